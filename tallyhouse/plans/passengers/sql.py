@@ -81,7 +81,7 @@ _COLUMN_KINDS = {
 
 
 def _column_profile(number: int, name: str, kind: str) -> str:
-    present = f"nullif({name}, 'nan'::DOUBLE)" if kind == "float" else name
+    present = f"CASE WHEN NOT isnan({name}) THEN 1 END" if kind == "float" else name
     measured = kind in ("integer", "float") and name != "row_id"
     finite = f"CASE WHEN isfinite({name}::DOUBLE) THEN {name} END" if measured else "NULL"
     return f"""

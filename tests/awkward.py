@@ -20,12 +20,12 @@ RUNS = [
 CSV_TEXTS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     " \t\r\n\n",
     "page,views",
     "a,a,,a.1\n",
     "page,views\nhome,50\ncart,70\nhome,20\n,99\nNA,98\nhelp,0\nfaq,30\n",
-    '﻿\r\n"key, quoted",value\r\n"two\r\n\r\nlines", 7\r\n"say ""hi""",+7\r\n \t\r\nback\\slash,7.0e+00\r\n"",7',
+    '\ufeff\r\n"key, quoted",value\r\n"two\r\n\r\nlines", 7\r\n"say ""hi""",+7\r\n \t\r\nback\\slash,7.0e+00\r\n"",7',
     'k,v\n00042,.5\n"NA",3\n k,1,204\nk ,"1,204"\nK,12%\nd,7d\nshort\nnegative,-1\nhuge,1e999\ntab,\t5\npoint,5.\n',
     "k,v\nbig,9007199254740993\npadded,+0042\n[],-0\nemoji 🌿,1E2\nｚ,1E2\n",
     "k,v,\nx,1,\n",
@@ -128,9 +128,9 @@ TEXTS = [
     " \t… — ",
     "The cat, the HAT!",
     "don't stop_me 42",
-    "Café caf 日本 café",
+    "Café caf 日本 cafe\u0301",
     "ΟΔΟΣ οδος ΣΑΣ. İstanbul STRAẞE",
-    "x² ½ 𠀐𠀑 ｚ🌿ｚ a b​c soft­hyphen",
+    "x² ½ 𠀐𠀑 ｚ🌿ｚ a\u00a0b\u200bc soft\u00adhyphen",
     "Привет привет, мир",
     " ".join(f"w{number % 130}" for number in range(3000)),
 ]
@@ -177,7 +177,7 @@ PASSENGER_LISTS = [
     '0,3,"Vram, Flubir",male,30,0,0,8.5,,S\n1,1,"Dwei ""Dee"", Jo",female,40,1,0,71,C85,C\n'
     "1,3,Ola,male,11.5,1,2,9,N/A,S\n0,2,Pim,female,12,0,1,9,,Q\n0,3,Ker,male,,0,0,9,,Q\n"
     "1,1,Lun,female,60,0,0,9,,\n,2,Tib,male,0.5,,1,9,,C\n",
-    "﻿Embarked,Age,Extra,Age,Survived,Pclass,Sex\r\n\r\nS,1e1,x,99,1.0,+2, male\r\nX,old,x,99,2,2147483648,\r\n"
+    "\ufeffEmbarked,Age,Extra,Age,Survived,Pclass,Sex\r\n\r\nS,1e1,x,99,1.0,+2, male\r\nX,old,x,99,2,2147483648,\r\n"
     'Embarked,Age,Extra,Age,Survived,Pclass,Sex\r\n"Q", 7 ,,,1.5,-2147483648,female,more\r\nC\r\ns,inf,,,1,4,female',
     "age,Name\n5,\"two\nlines\"\n",
 ]

@@ -53,3 +53,11 @@ def awkward_dir(tmp_path_factory, awkward):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    """The sample tables with the usual limits, then the awkward ones with `crowded` limits."""
+    if request.param == "awkward":
+        request.getfixturevalue("crowded")
+    return request.getfixturevalue(f"{request.param}_dir")
