@@ -19,24 +19,23 @@ _MISSING_FIELDS = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
 
 # Every repetition is possessive, so matching takes linear time and constant stack on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_FILE_START = r"\A\x{FEFF}?+"
-_LINE_START = rf"(?:{_FILE_START}|(?<=[\r\n]))"
-_NOT_BLANK = r"(?![ \t]*+(?:[\r\n]|\z))"
-_LINE = rf"{_FIELD}(?:,{_FIELD})*+"
+_LINE = rf'(?>[^"\r\n]*+(?!")|{_FIELD}(?:,{_FIELD})*+)'
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_PLAIN_NUMBER = r"\A(?!0[0-9])[0-9]{1,18}+(?:\.[0-9]++)?+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 
 
 def split_lines(text: ColumnOrName) -> Column:
     """The header and records of a file. Blank lines are skipped, and a quoted line break ends no line."""
-    pattern = f"{_LINE_START}{_NOT_BLANK}({_LINE})"
+    pattern = rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}(?![ \t]*+\z)({_LINE})"
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 1)
 
 
 def header_and_first_record(text: ColumnOrName) -> Column:
     """The file up to the end of its first record, which settles its columns and whether it has records."""
-    return F.regexp_extract(text, f"{_FILE_START}(?:{_BLANK_LINES}{_LINE}){{2}}", 0)
+    return F.regexp_extract(text, rf"\A{_BYTE_ORDER_MARK}(?:{_BLANK_LINES}{_LINE}){{2}}", 0)
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -57,6 +56,11 @@ def cell_text(field: ColumnOrName) -> Column:
     return F.when(~field.isin(_MISSING_FIELDS), unquote(field))
 
 
+def cells_at(line: ColumnOrName, places: ColumnOrName) -> Column:
+    """The cells of a line at the given places from 0; null where the line has no such place."""
+    return let(split_fields(line), lambda fields: F.transform(places, lambda place: cell_text(F.get(fields, place))))
+
+
 def column_names(header: ColumnOrName) -> Column:
     """The names in a header line. An empty one reads as `Unnamed: k`, and the j-th repeat of `a` as `a.j`."""
 
@@ -75,10 +79,16 @@ def column_names(header: ColumnOrName) -> Column:
     return let(F.transform(split_fields(header), name_at), number_repeats)
 
 
+def is_plain_number(cell: Column) -> Column:
+    """Whether a cell is a number in its most common spelling, which is surely finite and valid in JSON too."""
+    return cell.rlike(_PLAIN_NUMBER)
+
+
 def as_number(cell: ColumnOrName) -> Column:
     """The cell as a finite double, or null. A bare cast would also accept `7d`, `0x1p3` and `inf`."""
     cell = as_column(cell)
-    return F.when(cell.rlike(_NUMBER), finite_or_null(cell.try_cast("double")))
+    number = cell.try_cast("double")
+    return F.when(is_plain_number(cell), number).when(cell.rlike(_NUMBER), finite_or_null(number))
 
 
 def as_int(number: ColumnOrName) -> Column:

@@ -3,24 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, let
-from tallyhouse.functions.csv_text import cell_kind
+from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.csv_text import cell_kind, is_plain_number
 
+_NEEDS_NO_ESCAPE = r'\A[^"\\\x00-\x1F]*+\z'
 _INTEGER_PADDING = r"\A(?:\+|(-))?0*(?=[0-9])"
 
 
 def json_string(text: ColumnOrName) -> Column:
     """The text as a quoted and escaped JSON string; `null` for null."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    text, quote = as_column(text), F.lit('"')
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(_NEEDS_NO_ESCAPE), F.concat(quote, text, quote)).otherwise(escaped)
 
 
 def json_cell(cell: Column) -> Column:
     """A CSV cell as a JSON value. Integers keep their digits, so those beyond 2^53 stay exact."""
-    return let(
-        cell_kind(cell),
-        lambda kind: F.when(kind == "integer", F.regexp_replace(F.trim(cell), _INTEGER_PADDING, "$1"))
+    kind = cell_kind(cell)
+    return (
+        F.when(is_plain_number(cell), cell)
+        .when(kind == "integer", F.regexp_replace(F.trim(cell), _INTEGER_PADDING, "$1"))
         .when(kind == "decimal", cell.try_cast("double").cast("string"))
-        .otherwise(json_string(cell)),
+        .otherwise(json_string(cell))
     )
 
 

@@ -112,7 +112,7 @@ def kernel_density(
             .withColumn("x", smoothing.x_at("i"))
             .withColumn("t", (F.col("x") - F.col("mean")) / bandwidth - centre)
         )
-        weight = F.expr("exp(-0.5d * t * t)") * polynomial("moments", "t", accuracy.terms)
+        weight = F.expr("exp(-0.5d * t * t)") * polynomial(accuracy.moments, "t")
         return visits.groupBy(*curve, "i").agg(
             *(F.max(name).alias(name) for name in ("x", "n", "bandwidth")),
             F.sum(F.when(F.abs("t") <= accuracy.reach, weight).otherwise(0.0)).alias("weight"),

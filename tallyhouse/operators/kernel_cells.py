@@ -6,7 +6,7 @@ and a target at distance t from that centre,
 
     exp(-(t - u)^2 / 2) = exp(-t^2 / 2) * sum over k of t^k * [exp(-u^2 / 2) * u^k / k!]
 
-The bracket does not depend on the target, so one aggregation sums it per cell: the cell's `moments`. The series
+The bracket does not depend on the target, so one aggregation sums it per cell: the cell's moments. The series
 converges so fast that the result is the plain sum to floating-point accuracy; this is not binning.
 
 The summary is small whatever the data. A bandwidth is proportional to the standard deviation, which limits how
@@ -16,6 +16,7 @@ the very worst, and a few thousand if they are bell-shaped.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numeric import is_finite
+
 CELL_WIDTH = 0.5
 
 BandwidthRule = Callable[[Column, Column], Column]
@@ -34,9 +37,13 @@ class Accuracy(NamedTuple):
     terms: int
     reach: float
 
+    @property
+    def moments(self) -> list[str]:
+        return [f"moment_{k}" for k in range(self.terms)]
+
 
-# A kernel is off by under 1e-15 of its peak, and by under 1e-10 of itself wherever it exceeds 1e-25.
-EXACT = Accuracy(terms=22, reach=13.0)
+# A kernel is off by under 1e-15 of its peak, and by under 1e-10 of itself down to 1e-18 of it.
+EXACT = Accuracy(terms=20, reach=13.0)
 # A kernel is off by under 1e-11 of its peak, and by under 1e-3 of itself within reach.
 CLOSE = Accuracy(terms=12, reach=9.0)
 
@@ -58,8 +65,8 @@ def summarise_samples(df: DataFrame, value: str | Column, by: Sequence[str], *mo
 
 
 def has_spread() -> Column:
-    """Whether the sample behind a row of `sample_totals` holds two different values."""
-    return (F.col("smallest") < F.col("largest")) & (F.col("deviation") > 0)
+    """Whether the sample behind a row of `sample_totals` holds two different values, at a measurable distance."""
+    return (F.col("smallest") < F.col("largest")) & (F.col("deviation") > 0) & is_finite("deviation")
 
 
 def bandwidth_by(rule: BandwidthRule) -> Column:
@@ -67,6 +74,11 @@ def bandwidth_by(rule: BandwidthRule) -> Column:
     return F.when(has_spread(), rule(F.col("n"), F.col("deviation")))
 
 
+def with_bandwidth(totals: DataFrame, rule: BandwidthRule) -> DataFrame:
+    """Add the `bandwidth` to rows that carry `sample_totals`, and drop those whose sample has none."""
+    return totals.where(has_spread()).withColumn("bandwidth", rule(F.col("n"), F.col("deviation")))
+
+
 def with_cell(rows: DataFrame, value: str) -> DataFrame:
     """Add the `cell` and the `offset` in it. Rows carry their group's `bandwidth`, and its `mean` as origin."""
     position = (F.col(value) - F.col("mean")) / F.col("bandwidth")
@@ -75,29 +87,30 @@ def with_cell(rows: DataFrame, value: str) -> DataFrame:
 
 
 def cell_moments(placed: DataFrame, by: Sequence[str], accuracy: Accuracy, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per group and occupied cell: `cell_size`, `moments`, and the per-group columns in `carry`."""
-    sums = (f"sum(weight{' * offset' * k}) / {math.factorial(k)}d" for k in range(accuracy.terms))
-    return (
-        placed.withColumn("weight", F.expr("exp(-0.5d * offset * offset)"))
-        .groupBy(*by, "cell")
-        .agg(
-            F.count("*").alias("cell_size"),
-            F.expr(f"array({', '.join(sums)})").alias("moments"),
-            *(F.max(name).alias(name) for name in carry),
-        )
+    """One row per group and occupied cell: `cell_size`, the moments, and the per-group columns in `carry`."""
+    # Each power is a product of repeated squares, which is far cheaper than `pow` and quick to compile.
+    squares = ["offset"]
+    powers = placed.withColumn("weight", F.expr("exp(-0.5d * offset * offset)"))
+    while 2 ** len(squares) < accuracy.terms:
+        squares.append(f"offset_{2 ** len(squares)}")
+        powers = powers.withColumn(squares[-1], F.expr(f"{squares[-2]} * {squares[-2]}"))
+
+    def moment(k: int, name: str) -> Column:
+        factors = ["weight", *(square for bit, square in enumerate(squares) if k >> bit & 1)]
+        return F.expr(f"sum({' * '.join(factors)}) * {1 / math.factorial(k)}d AS {name}")
+
+    return powers.groupBy(*by, "cell").agg(
+        F.count("*").alias("cell_size"),
+        *(moment(k, name) for k, name in enumerate(accuracy.moments)),
+        *(F.max(name).alias(name) for name in carry),
     )
 
 
-def polynomial(coefficients: str, variable: str, terms: int) -> Column:
-    """Horner's rule over an array column, written out so that it compiles to straight-line code."""
-    text = f"{coefficients}[{terms - 1}]"
-    for k in reversed(range(terms - 1)):
-        text = f"({text}) * {variable} + {coefficients}[{k}]"
-    return F.expr(text)
+def polynomial(coefficients: Sequence[str], variable: str) -> Column:
+    """Horner's rule over columns of coefficients, the constant one first."""
+    return F.expr(reduce(lambda inner, lower: f"({inner}) * {variable} + {lower}", reversed(coefficients)))
 
 
-def moment_matrix(moments: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The `moments` of some cells inside a task, one row per cell."""
-    if isinstance(moments, pa.ChunkedArray):
-        moments = moments.combine_chunks()
-    return moments.flatten().to_numpy().reshape(len(moments), -1)
+def moment_matrix(cells: pa.Table) -> np.ndarray:
+    """The moments of some cells of `CLOSE` accuracy inside a task, one row per cell."""
+    return np.column_stack([cells[name].to_numpy() for name in CLOSE.moments])

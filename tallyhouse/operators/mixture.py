@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import is_finite
 from tallyhouse.operators.kernel_cells import has_spread, summarise_samples
 from tallyhouse.operators.skew import find_hot_groups, join_null_safe
-from tallyhouse.session import checkpoint
 
 # No component gets narrower than this share of its group's deviation, or it could collapse onto one value.
 MIN_DEVIATION = 0.01
@@ -85,19 +84,19 @@ def _expect_everywhere(standardised: DataFrame, parameters: np.ndarray) -> np.nd
 
 def _fit_hot_groups(rows: DataFrame, value: str, by: Sequence[str], iterations: int) -> DataFrame:
     """There are at most MAX_HOT_GROUPS of these, which bounds what is collected and broadcast."""
-    samples = summarise_samples(rows, value, by).where(has_spread())
-    samples = checkpoint(samples.repartition(1).withColumn("group_no", F.monotonically_increasing_id()))
-    parameters = _start(samples.count())
-    if parameters.size:
+    spark = rows.sparkSession
+    samples = summarise_samples(rows, value, by).where(has_spread()).toArrow()
+    parameters = _start(len(samples))
+    if len(samples):
+        numbered = spark.createDataFrame(samples.append_column("group_no", [np.arange(len(samples))]))
         z = (F.col(value) - F.col("mean")) / F.col("deviation")
-        standardised = join_null_safe(rows, F.broadcast(samples), by).select("group_no", z.alias("z")).persist()
+        standardised = join_null_safe(rows, F.broadcast(numbered), by).select("group_no", z.alias("z")).persist()
         try:
             for _ in range(iterations):
                 parameters = _maximise(parameters, _expect_everywhere(standardised, parameters))
         finally:
             standardised.unpersist()
-    fits = pa.table({"group_no": np.arange(parameters.shape[2]), "fit": _by_group(parameters)})
-    return samples.join(rows.sparkSession.createDataFrame(fits), "group_no").drop("group_no")
+    return spark.createDataFrame(samples.append_column("fit", _by_group(parameters)))
 
 
 def fit_two_gaussians(df: DataFrame, value: str, by: Sequence[str], iterations: int = 20) -> DataFrame:

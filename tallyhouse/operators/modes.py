@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial.polynomial import polyder, polyval
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +12,10 @@ from tallyhouse.functions.numeric import SQRT_TWO_PI, is_finite, silverman_bandw
 from tallyhouse.operators.kernel_cells import (
     CELL_WIDTH,
     CLOSE,
-    bandwidth_by,
     cell_moments,
     moment_matrix,
     sample_totals,
+    with_bandwidth,
     with_cell,
 )
 from tallyhouse.operators.ranking import exact_percentiles
@@ -24,41 +25,39 @@ from tallyhouse.operators.skew import Groups, per_group
 _STRIDE = np.linspace(0, 0.5, 65)
 
 
-def _height_and_slope(centres: np.ndarray, moments: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of kernels and its derivative at a few neighbouring positions."""
-    near = slice(*np.searchsorted(centres, [at.min() - CLOSE.reach, at.max() + CLOSE.reach]))
-    distance = at[:, None] - centres[near]
-    series, derivative = np.zeros_like(distance), np.zeros_like(distance)
-    for moment in moments[near].T[::-1]:
-        derivative = derivative * distance + series
-        series = series * distance + moment
-    bell = np.exp(-(distance**2) / 2)
-    return (bell * series).sum(axis=1), (bell * (derivative - distance * series)).sum(axis=1)
-
-
-def _climb(centres: np.ndarray, moments: np.ndarray, position: float) -> dict[str, float]:
-    """The first maximum uphill of a position. Mean shift would crawl on a plateau; this walk does not."""
-    _, (slope,) = _height_and_slope(centres, moments, np.array([position]))
-    direction = 1.0 if slope >= 0 else -1.0
-    while True:
-        path = position + direction * _STRIDE
-        rise = direction * _height_and_slope(centres, moments, path)[1]
-        if not (rise[1:] > 0).all():
-            break
-        position = path[-1]
-    past = 1 + np.argmin(rise[1:] > 0)
-    top = np.interp(0.0, rise[[past, past - 1]], path[[past, past - 1]]) if rise[past - 1] > 0 else path[past - 1]
-    (height,), _ = _height_and_slope(centres, moments, np.array([top]))
-    return {"top": float(top), "height": float(height)}
+class _Landscape:
+    """The sum of one group's kernels and its slope, at positions measured in bandwidths."""
+
+    def __init__(self, cells: pa.Table):
+        self._centres = cells["cell"].to_numpy() * CELL_WIDTH
+        self._heights = moment_matrix(cells).T
+        # The derivative of exp(-t^2 / 2) * p(t) is exp(-t^2 / 2) * (p'(t) - t * p(t)).
+        self._slopes = np.pad(polyder(self._heights), [(0, 2), (0, 0)]) - np.pad(self._heights, [(1, 0), (0, 0)])
+
+    def _evaluate(self, coefficients: np.ndarray, at: np.ndarray) -> np.ndarray:
+        near = slice(*np.searchsorted(self._centres, [at.min() - CLOSE.reach, at.max() + CLOSE.reach]))
+        distance = at[:, None] - self._centres[near]
+        return (np.exp(-(distance**2) / 2) * polyval(distance, coefficients[:, near], tensor=False)).sum(axis=1)
+
+    def climb(self, position: float) -> dict[str, float]:
+        """The first maximum uphill of a position. Mean shift would crawl on a plateau; this walk does not."""
+        direction = 1.0 if self._evaluate(self._slopes, np.array([position]))[0] >= 0 else -1.0
+        while True:
+            path = position + direction * _STRIDE
+            rise = direction * self._evaluate(self._slopes, path)
+            if not (rise[1:] > 0).all():
+                break
+            position = path[-1]
+        last_up = np.argmin(rise[1:] > 0)
+        around = [last_up + 1, last_up]
+        top = np.interp(0.0, rise[around], path[around]) if rise[last_up] > 0 else path[last_up]
+        return {"top": float(top), "height": float(self._evaluate(self._heights, np.array([top]))[0])}
 
 
 def _climb_all(summaries: pa.Array, starts: pa.Array) -> pa.Array:
     """For each group, the summit that each of its starting positions leads to."""
-    summits = []
-    for summary, positions in zip(summaries, starts.to_pylist()):
-        cells, moments = summary.values.flatten()
-        centres, matrix = cells.to_numpy() * CELL_WIDTH, moment_matrix(moments)
-        summits.append([_climb(centres, matrix, position) for position in positions])
+    landscapes = (_Landscape(pa.Table.from_struct_array(summary.values)) for summary in summaries)
+    summits = [list(map(landscape.climb, positions)) for landscape, positions in zip(landscapes, starts.to_pylist())]
     return pa.array(summits, pa.list_(pa.struct({"top": pa.float64(), "height": pa.float64()})))
 
 
@@ -74,11 +73,10 @@ def climb_to_modes(
     mean, bandwidth = F.col("mean"), F.col("bandwidth")
 
     def summarise(rows: DataFrame, groups: Groups) -> DataFrame:
-        sized = groups.with_totals(rows, **sample_totals(value))
-        sized = sized.withColumn("bandwidth", bandwidth_by(silverman_bandwidth)).where(is_finite(bandwidth))
+        sized = with_bandwidth(groups.with_totals(rows, **sample_totals(value)), silverman_bandwidth)
         cells = cell_moments(with_cell(sized, value), by, CLOSE, carry=["n", "mean", "bandwidth"])
         return cells.groupBy(*by, "n", "mean", "bandwidth").agg(
-            F.sort_array(F.collect_list(F.struct("cell", "moments"))).alias("summary")
+            F.sort_array(F.collect_list(F.struct("cell", *CLOSE.moments))).alias("summary")
         )
 
     start = F.struct(F.col("percent").alias("start_percent"), F.col(value).alias("start_x"))

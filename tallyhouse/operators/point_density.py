@@ -1,54 +1,53 @@
 """The kernel density at the observations themselves, without ever pairing two of them.
 
-Within one kernel cell the sum of all kernels is smooth enough to be a short polynomial. Those polynomials are
-worked out from a group's cell summary, which is small, and joined back to the rows by cell.
+Within one kernel cell the sum of all kernels is so smooth that its values at a dozen nodes determine it, to
+within 0.1%. Those values follow from the group's cell summary, which is small however many rows it has.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import SQRT_TWO_PI, is_finite, silverman_bandwidth
 from tallyhouse.operators.kernel_cells import (
     CELL_WIDTH,
     CLOSE,
-    bandwidth_by,
     cell_moments,
-    has_spread,
     moment_matrix,
     polynomial,
+    sample_totals,
     summarise_samples,
+    with_bandwidth,
     with_cell,
 )
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import Groups, join_summary, per_group
 
-_LOCAL_TERMS = 10
 _CELLS_AT_ONCE = 4096
 _REACH_CELLS = int(CLOSE.reach / CELL_WIDTH)
 _STEPS = np.arange(-_REACH_CELLS, _REACH_CELLS + 1)
+_POWERS = np.arange(CLOSE.terms)
+_NODES = np.polynomial.chebyshev.chebpts1(CLOSE.terms) * CELL_WIDTH / 2
+_DISTANCES = (_NODES - _STEPS[:, None] * CELL_WIDTH)[:, None, :]
 
+# From the moments of all cells in reach to the sum of their kernels at a cell's nodes.
+_TO_NODES = (np.exp(-(_DISTANCES**2) / 2) * _DISTANCES ** _POWERS[:, None]).reshape(-1, len(_NODES))
+# From a function's values at the nodes to the polynomial through them.
+_TO_POLYNOMIAL = np.linalg.inv(np.vander(_NODES, increasing=True)).T
+# From a cell's moments to node weights with which any smooth function sums as it would over the cell's points.
+_TO_QUADRATURE = (_TO_POLYNOMIAL * list(map(math.factorial, _POWERS))).T * np.exp(_NODES**2 / 2)
 
-def _translation() -> np.ndarray:
-    """The matrix from the moments of all cells in reach to a cell's polynomial, fitted at Chebyshev nodes."""
-    nodes = np.polynomial.chebyshev.chebpts1(_LOCAL_TERMS) * CELL_WIDTH / 2
-    distance = (nodes[:, None] - _STEPS * CELL_WIDTH)[:, :, None]
-    at_nodes = np.exp(-(distance**2) / 2) * distance ** np.arange(CLOSE.terms)
-    return np.linalg.solve(np.vander(nodes, increasing=True), at_nodes.reshape(_LOCAL_TERMS, -1)).T
 
-
-_TRANSLATION = _translation()
-
-
-def _local_polynomials(summary: pa.Table) -> pa.Table:
-    """For each cell of one group, the weight of all other points as a polynomial in a point's offset."""
-    summary = summary.sort_by("cell")
+def _weight_of_others(summary: pa.Table) -> np.ndarray:
+    """At each node of each cell, sorted, the sum of exp(-z^2 / 2) that a point there gets from all other points."""
     cells, shared = summary["cell"].to_numpy(), summary["cell_size"].to_numpy() > 1
-    moments = np.vstack([moment_matrix(summary["moments"]), np.zeros(CLOSE.terms)])
+    moments = np.vstack([moment_matrix(summary), np.zeros(CLOSE.terms)])
     nothing = len(cells)
-    local = np.empty((len(cells), _LOCAL_TERMS))
+    weights = np.empty((len(cells), len(_NODES)))
     for start in range(0, len(cells), _CELLS_AT_ONCE):
         part = slice(start, start + _CELLS_AT_ONCE)
         wanted = cells[part, None] + _STEPS
@@ -56,38 +55,30 @@ def _local_polynomials(summary: pa.Table) -> pa.Table:
         found[cells[found] != wanted] = nothing
         # A point alone in its cell is left out by skipping the cell; subtracting it would drown a faint rest.
         found[~shared[part], _REACH_CELLS] = nothing
-        local[part] = moments[found].reshape(len(wanted), -1) @ _TRANSLATION
-    local[shared, 0] -= 1
-    coefficients = pa.FixedSizeListArray.from_arrays(local.ravel(), _LOCAL_TERMS).cast(pa.list_(pa.float64()))
-    return summary.drop_columns(["cell_size", "moments"]).append_column("local", coefficients)
+        weights[part] = moments[found].reshape(len(wanted), -1) @ _TO_NODES
+    return weights - shared[:, None]
 
 
-def with_neighbour_weight(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Add `neighbour_weight`: the sum of exp(-z^2 / 2) over all other rows of the group, within 0.1%.
+def point_density(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Add each finite row's `density` in its own group. Groups without two different values are dropped.
 
-    Rows carry their group's `mean` and `bandwidth`.
+    Each cell gets a polynomial in the offset, which is joined back to the cell's rows.
     """
-    placed = with_cell(rows, value)
-    cells = cell_moments(placed, by, CLOSE)
-    schema = cells.select(*by, "cell").schema.toDDL() + ", local array<double>"
-    polynomials = cells.groupBy(*by).applyInArrow(_local_polynomials, schema)
-    weight = F.greatest(polynomial("local", "offset", _LOCAL_TERMS), F.lit(0.0))
-    return join_summary(placed, polynomials, [*by, "cell"]).select(*rows.columns, weight.alias("neighbour_weight"))
+    coefficients = [f"coefficient_{power}" for power in _POWERS]
 
+    def polynomials(summary: pa.Table) -> pa.Table:
+        summary = summary.sort_by("cell")
+        fitted = (_weight_of_others(summary) + 1) @ _TO_POLYNOMIAL
+        return pa.table({**{name: summary[name] for name in cell}, **dict(zip(coefficients, fitted.T))})
 
-def with_bandwidth(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """The finite rows of groups with two different values, with the group's `n`, `mean` and `bandwidth`."""
+    cell = [*by, "cell"]
     rows = df.where(is_finite(value))
-    samples = summarise_samples(rows, value, by).where(has_spread())
-    bandwidth = bandwidth_by(silverman_bandwidth).alias("bandwidth")
-    return join_summary(rows, samples.select(*by, "n", "mean", bandwidth), by)
-
-
-def point_density(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Add each row's `density` in its own group, its own kernel included."""
-    density = (F.col("neighbour_weight") + 1) / (F.col("n") * F.col("bandwidth") * SQRT_TWO_PI)
-    weighted = with_neighbour_weight(with_bandwidth(df, value, by), value, by)
-    return weighted.select(*df.columns, density.alias("density"))
+    samples = with_bandwidth(summarise_samples(rows, value, by), silverman_bandwidth)
+    placed = with_cell(join_summary(rows, samples.select(*by, "n", "mean", "bandwidth"), by), value)
+    schema = ", ".join([placed.select(*cell).schema.toDDL(), *(f"{name} double" for name in coefficients)])
+    per_cell = cell_moments(placed, by, CLOSE).groupBy(*by).applyInArrow(polynomials, schema)
+    density = polynomial(coefficients, "offset") / (F.col("n") * F.col("bandwidth") * SQRT_TWO_PI)
+    return join_summary(placed, per_cell, cell).select(*df.columns, density.alias("density"))
 
 
 def cross_validate_bandwidth(
@@ -97,24 +88,33 @@ def cross_validate_bandwidth(
     factors: Sequence[float] = (0.25, 0.5, 1.0, 2.0, 4.0),
     floor: float = 0.001,
 ) -> DataFrame:
-    """Score multiples of Silverman's bandwidth by leave-one-out log-likelihood, and mark the best as `chosen`.
+    """Score multiples of Silverman's bandwidth by mean leave-one-out log-likelihood; the best is `chosen`.
 
-    `floor` is added to each left-out density, so that one isolated point cannot decide the matter.
+    `floor` is added to each left-out density, so that one isolated point cannot decide the matter. The sum
+    over a cell's points is taken from its moments, so the rows are not needed a second time.
     """
-    trials = (
-        with_bandwidth(df.select(*by, value), value, by)
-        .withColumn("factor", F.explode(F.lit([float(factor) for factor in factors])))
-        .withColumn("bandwidth", F.col("bandwidth") * F.col("factor"))
-    )
-    left_out = F.col("neighbour_weight") / ((F.col("n") - 1) * F.col("bandwidth") * SQRT_TWO_PI)
-    scores = (
-        with_neighbour_weight(trials, value, [*by, "factor"])
-        .groupBy(*by, "factor")
-        .agg(
-            F.max("n").alias("n"),
-            F.max("bandwidth").alias("bandwidth"),
-            F.avg(F.log(left_out + floor)).alias("score"),
+    factors = sorted(set(map(float, factors)))
+
+    def score(summary: pa.Table, factor: float) -> dict:
+        summary = summary.filter(pc.equal(summary["factor"], factor)).sort_by("cell")
+        trial = summary.select([*by, "factor", "n", "bandwidth"]).slice(0, 1).to_pylist()[0]
+        left_out = _weight_of_others(summary) / ((trial["n"] - 1) * trial["bandwidth"] * SQRT_TWO_PI)
+        total = np.vdot(moment_matrix(summary) @ _TO_QUADRATURE, np.log(left_out + floor))
+        return {**trial, "score": float(total) / trial["n"]}
+
+    def compare(summary: pa.Table) -> pa.Table:
+        trials = [score(summary, factor) for factor in factors]
+        best = max(trials, key=lambda trial: (trial["score"], trial["factor"]))
+        return pa.Table.from_pylist([{**trial, "chosen": trial is best} for trial in trials])
+
+    def recipe(rows: DataFrame, groups: Groups) -> DataFrame:
+        trials = (
+            with_bandwidth(groups.with_totals(rows, **sample_totals(value)), silverman_bandwidth)
+            .withColumn("factor", F.explode(F.lit(factors)))
+            .withColumn("bandwidth", F.col("bandwidth") * F.col("factor"))
         )
-    )
-    best_first = Window.partitionBy(*by).orderBy(F.desc("score"), F.desc("factor"))
-    return scores.withColumn("chosen", F.row_number().over(best_first) == 1)
+        cells = cell_moments(with_cell(trials, value), [*by, "factor"], CLOSE, carry=["n", "bandwidth"])
+        figures = "factor double, n bigint, bandwidth double, score double, chosen boolean"
+        return cells.groupBy(*by).applyInArrow(compare, f"{rows.select(*by).schema.toDDL()}, {figures}")
+
+    return per_group(df.where(is_finite(value)).select(*by, value).dropna(), by, recipe)

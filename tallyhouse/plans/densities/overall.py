@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import tokenize
-from tallyhouse.operators.density import Smoothing, grouped_density, kernel_density, scaled_kernels
+from tallyhouse.operators.density import Smoothing, grouped_density, kernel_density, kernel_matrix, scaled_kernels
 from tallyhouse.operators.frames import named, without_noise
 from tallyhouse.session import checkpoint, scratch_folder
 from tallyhouse.sources.journal import publish
@@ -23,6 +23,12 @@ def kernel_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_density_curve(OBSERVATIONS.read(spark, data_dir), "reading", scratch_folder(spark, "density"))
 
 
+def observation_kernels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered reading adds to the density curve: its unscaled kernel at every grid point."""
+    readings = OBSERVATIONS.read(spark, data_dir, spread=True).select("point_id", "reading")
+    return without_noise(kernel_matrix(readings, "reading").drop("reading"))
+
+
 def scaled_kernel_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement's own kernel on the shared grid, scaled to a peak of 0.4 for drawing."""
     return without_noise(scaled_kernels(OBSERVATIONS.read(spark, data_dir, spread=True), "reading", "point_id"))

@@ -12,7 +12,6 @@ from tallyhouse.operators.density import (
     density_peaks,
     grouped_density,
     kernel_density,
-    kernel_matrix,
     rug,
 )
 from tallyhouse.operators.frames import without_noise
@@ -63,12 +62,6 @@ def series_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_noise(curves.select("series", "i", "x", "kernel_sum", "density"))
 
 
-def series_kernel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivered measurement adds to its series' curve: its unscaled kernel at every grid point."""
-    readings = _readings(spark, data_dir).select("point_id", "series", "reading")
-    return without_noise(kernel_matrix(readings, "reading", SERIES).drop("reading"))
-
-
 def series_density_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peaks of each series' curve. A series with more than one mixes different populations."""
     peaks = density_peaks(grouped_density(_readings(spark, data_dir), "reading", SERIES, SILVERMAN), SERIES)

@@ -44,6 +44,10 @@ WITH {_ALL_READINGS}
 SELECT i, {shown("x")}, n, {shown("h", "bandwidth")}, {shown("kernel_sum")}, {shown("density")} FROM curves
 """
 
+OBSERVATION_KERNELS = f"""
+WITH {_ALL_READINGS} SELECT point_id, i, {shown("x")}, {shown(KERNEL, "kernel")} FROM sample JOIN grid USING (whole)
+"""
+
 SCALED_KERNEL_CURVES = f"""
 WITH {_ALL_READINGS}
 SELECT point_id, i, {shown("x")},
@@ -71,10 +75,6 @@ SERIES_DENSITY_CURVES = f"""
 WITH {_SERIES} SELECT series, i, {shown("x")}, {shown("kernel_sum")}, {shown("density")} FROM curves
 """
 
-SERIES_KERNEL_MATRIX = f"""
-WITH {_SERIES} SELECT point_id, series, i, {shown("x")}, {shown(KERNEL, "kernel")} FROM sample JOIN grid USING (series)
-"""
-
 SERIES_DENSITY_PEAKS = f"""
 WITH {_SERIES},
 peaks AS (

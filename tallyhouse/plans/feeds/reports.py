@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import feed_names
+from tallyhouse.functions.csv_text import as_number
 from tallyhouse.functions.cut_rule import DEFAULT_RULE, CutRule
 from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.feed_entries import feed_entries
-from tallyhouse.functions.csv_text import as_number
 from tallyhouse.functions.json_text import json_object, json_string
 from tallyhouse.operators.ranking import last_per_group
+from tallyhouse.operators.skew import join_summary
 from tallyhouse.plans.feeds.audits import rejected_files, with_status
 from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, SLOT, eligible_files, period_start
 from tallyhouse.session import checkpoint, scratch_folder
@@ -52,14 +53,19 @@ def explode_entries(feeds: DataFrame, before: Sequence[str], after: Sequence[str
     )
 
 
-def document_pieces(feeds: DataFrame, report: Sequence[str] = PERIOD) -> DataFrame:
-    """Each feed as the `text` that it adds to its report's JSON document, with that report's `start_date`.
+def render(feeds: DataFrame) -> DataFrame:
+    """Replace each feed's entries by their JSON object, `body`, and their number, `n_entries`."""
+    size = F.size("entries").cast("long")
+    return feeds.withColumns({"body": json_object("entries"), "n_entries": size}).drop("entries")
+
+
+def document_pieces(rendered: DataFrame, report: Sequence[str] = PERIOD) -> DataFrame:
+    """Each rendered feed as the `text` that it adds to its report's JSON document, with that report's `start_date`.
 
     A report's pieces, in order of `file_name`, are its document. That order keeps each audience together.
     """
     in_order = Window.partitionBy(*report).orderBy("file_name")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rendered = feeds.withColumns({"body": json_object("entries"), "n_entries": F.size("entries")}).drop("entries")
     placed = rendered.withColumns(
         {
             "start_date": F.last("start_date").over(whole),
@@ -82,9 +88,11 @@ def document_pieces(feeds: DataFrame, report: Sequence[str] = PERIOD) -> DataFra
     return placed.withColumn("text", F.concat(opening, json_string("report"), F.lit(":"), "body", closing))
 
 
-def write_documents(feeds: DataFrame, root: str, folder: Column, name: Column, report: Sequence[str] = PERIOD) -> int:
-    """Stream each report's feeds into the file `<root>/<folder>/<name>`; no report has to fit in memory."""
-    pieces = document_pieces(feeds, report).sortWithinPartitions(*report, "file_name")
+def write_documents(
+    rendered: DataFrame, root: str, folder: Column, name: Column, report: Sequence[str] = PERIOD
+) -> int:
+    """Stream each report's rendered feeds into the file `<root>/<folder>/<name>`; no report has to fit in memory."""
+    pieces = document_pieces(rendered, report).sortWithinPartitions(*report, "file_name")
     return write_files(pieces.withColumns({"file_key": F.xxhash64(*report), "folder": folder, "name": name}), root)
 
 
@@ -114,8 +122,8 @@ def publish_reports(
             feeds = increment.replace("feeds", feeds)
             increment.replace("rejected", rejected_files(files))
             name = report_name(timestamp_literal(created_ts or run_ts))
-            write_documents(feeds, target, _dated_folder(run_ts), name)
-    dated = feeds.drop("start_date").join(feeds.groupBy(*PERIOD).agg(period_start()), list(PERIOD))
+            write_documents(render(feeds), target, _dated_folder(run_ts), name)
+    dated = join_summary(feeds.drop("start_date"), feeds.groupBy(*PERIOD).agg(period_start()), PERIOD)
     return explode_entries(dated, ["advertiser", "start_date", "end_date", "audience", "report"])
 
 
@@ -131,7 +139,7 @@ def publish_documents(files: DataFrame, target: str, run_ts: datetime, rule: Cut
     """
     in_order = F.sort_array(F.collect_list(F.struct("file_name", "text")))
     documents = (
-        document_pieces(build_feeds(files, rule))
+        document_pieces(render(build_feeds(files, rule)))
         .groupBy("advertiser", "start_date", "end_date")
         .agg(
             report_name(timestamp_literal(run_ts)).alias("report_name"),

@@ -15,7 +15,7 @@ from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.plans.feeds.archive import ledger, store_archive
 from tallyhouse.plans.feeds.manifest import PRECEDENCE, SLOT
 from tallyhouse.plans.feeds.notifications import DEFAULT_SETTINGS, MessageSettings, store_outbox
-from tallyhouse.plans.feeds.reports import explode_entries, report_name, with_entries, write_documents
+from tallyhouse.plans.feeds.reports import explode_entries, render, report_name, with_entries, write_documents
 from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, planned_reports, run_folder
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.journal import Increment, Journal
@@ -37,22 +37,26 @@ def with_run_entries(winners: DataFrame, schedule: Schedule) -> DataFrame:
     return with_entries(schedule.with_settings(winners, "min_value"), CutRule(F.col("min_value")))
 
 
-def _work_off(increment: Increment, taken: DataFrame, schedule: Schedule, stores: str, settings: MessageSettings):
+def _work_off(
+    increment: Increment, taken: DataFrame, schedule: Schedule, stores: str, settings: MessageSettings
+) -> None:
+    """Archive the files of some runs, write their reports from the archive, and only then announce them."""
     archive = store_archive(increment, taken)
     increment.append("ledger", ledger(taken, archive, schedule))
 
-    feeds = increment.append("feeds", with_run_entries(last_per_group(archive, RUN_SLOT, PRECEDENCE), schedule))
+    winners = last_per_group(archive, RUN_SLOT, PRECEDENCE)
+    feeds = increment.append("feeds", render(with_run_entries(winners, schedule)))
     addressed = schedule.with_settings(feeds, "target_bucket", "target_root", "created_ts")
     write_documents(addressed, stores, run_folder(), report_name("created_ts"), RUN_REPORT)
 
-    reports = planned_reports(archive, schedule, F.count("*").alias("n_files"))
-    sizes = feeds.groupBy(*RUN_REPORT).agg(F.sum(F.size("entries")).alias("n_entries"))
+    # Rows of the archive count as files; rows of feeds bring their number of entries.
+    parts = feeds.unionByName(archive, allowMissingColumns=True)
+    figures = F.count_if(F.isnull("n_entries")).alias("n_files"), F.sum("n_entries").alias("n_entries")
     n_messages = F.coalesce(F.array_size(F.split("destinations", ",")), F.lit(0)).alias("n_messages")
-    summary = reports.join(sizes, list(RUN_REPORT)).select(
+    summary = planned_reports(parts, schedule, *figures).select(
         "run_ts", "advertiser", "start_date", "end_date", "report_key", "n_files", "n_entries", n_messages
     )
-    increment.append("reports", summary)
-    store_outbox(increment, reports, settings)
+    store_outbox(increment, increment.append("reports", summary).join(schedule.runs, "run_ts"), settings)
 
 
 def run_feed_job(

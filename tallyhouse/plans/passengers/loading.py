@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import as_int, as_number, cell_text, split_fields
+from tallyhouse.functions.csv_text import as_int, as_number, cells_at
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.csv_files import read_csv_folder, with_records
 from tallyhouse.sources.journal import Journal
@@ -19,15 +19,6 @@ class Field(NamedTuple):
     name: str
     data_type: str
 
-    @property
-    def cell(self) -> str:
-        return f"{self.name}_cell"
-
-    def typed(self) -> Column:
-        if self.data_type == "string":
-            return F.col(self.cell)
-        return as_int(as_number(self.cell)) if self.data_type == "int" else as_number(self.cell)
-
 
 SCHEMA = (
     Field("Survived", "survived", "int"),
@@ -42,6 +33,7 @@ SCHEMA = (
     Field("Embarked", "embarked", "string"),
 )
 _NUMERIC = [field for field in SCHEMA if field.data_type != "string"]
+_NUMERIC_FIRST = [*_NUMERIC, *(field for field in SCHEMA if field not in _NUMERIC)]
 
 
 def read_passenger_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -50,29 +42,30 @@ def read_passenger_folder(spark: SparkSession, root: str) -> DataFrame:
     return files.select(F.col("file_id").alias("list_id"), "file_name", "csv_text")
 
 
+def _typed(field: Field) -> Column:
+    place = _NUMERIC_FIRST.index(field)
+    value = F.get("numbers" if field in _NUMERIC else "cells", place)
+    return (as_int(value) if field.data_type == "int" else value).alias(field.name)
+
+
 def parse_passengers(files: DataFrame) -> DataFrame:
     """One typed row per record. A cell that does not fit its type is null, and is kept in the map `bad_cells`."""
-    places = F.array(*(F.array_position("columns", field.header).cast("int") - 1 for field in SCHEMA))
-    records = (
+    headers = F.lit([field.header for field in _NUMERIC_FIRST])
+    typed = (
         with_records(files)
-        .withColumn("places", places)
+        .withColumn("places", F.transform(headers, lambda name: F.array_position("columns", name).cast("int") - 1))
         .select("list_id", "file_name", "places", F.posexplode("records").alias("place", "record"))
-        .withColumn("fields", split_fields("record"))
-    )
-    cells = records.select(
-        "list_id",
-        "file_name",
-        (F.col("place") + 1).cast("long").alias("record_no"),
-        *(cell_text(F.expr(f"get(fields, places[{k}])")).alias(field.cell) for k, field in enumerate(SCHEMA)),
+        .withColumn("cells", cells_at("record", "places"))
+        .withColumn("numbers", F.transform(F.slice("cells", 1, len(_NUMERIC)), as_number))
+        .withColumn("record_no", (F.col("place") + 1).cast("long"))
+        .select("list_id", "file_name", "record_no", *map(_typed, SCHEMA), "cells")
     )
-    typed = cells.withColumns({field.name: field.typed() for field in SCHEMA})
-    misfits = {field.header: F.when(F.isnull(field.name), F.col(field.cell)) for field in _NUMERIC}
-    n_bad = sum(misfit.isNotNull().cast("int") for misfit in misfits.values())
-    bad_cells = F.map_from_arrays(F.lit(list(misfits)), F.array(*misfits.values()))
+    misfits = [F.when(F.isnull(field.name), F.get("cells", place)) for place, field in enumerate(_NUMERIC)]
+    bad_cells = F.map_from_arrays(F.slice(headers, 1, len(_NUMERIC)), F.array(*misfits))
     return (
-        typed.withColumn("n_bad_cells", n_bad)
+        typed.withColumn("n_bad_cells", sum(misfit.isNotNull().cast("int") for misfit in misfits))
         .withColumn("bad_cells", F.when(F.col("n_bad_cells") > 0, bad_cells))
-        .drop(*(field.cell for field in SCHEMA))
+        .drop("cells")
     )
 
 

@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.ranking import with_position
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.folders import list_files, with_text
 
 
 def read_csv_folder(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """A snapshot of a folder: `file_id` in path order, `file_name`, `arrived_at` and `csv_text`.
+    """A snapshot of a folder: `file_id`, `file_name`, `arrived_at` and `csv_text`.
 
-    Every file has a row, zero-byte ones too, but only those that are `wanted` are opened.
+    Every file has a row, zero-byte ones too, but only those that are `wanted` are opened. The id is a hash of
+    the path and the time of the upload, so it stays the same as other files come and go.
     """
-    files = with_text(list_files(spark, root), root, wanted)
-    return with_position(checkpoint(files), [], ["path"]).select(
-        F.col("position").alias("file_id"),
+    files = with_text(list_files(spark, root), root, wanted).select(
+        F.xxhash64("path", "modified_at").alias("file_id"),
         "file_name",
         F.col("modified_at").alias("arrived_at"),
         F.col("text").alias("csv_text"),
     )
+    return checkpoint(files)
 
 
 def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cut_rule import DEFAULT_RULE, CutRule
 from tallyhouse.functions.feed_names import NAME_FIELDS, report_name
 from tallyhouse.operators.ranking import adaptive_cut, last_per_group
-from tallyhouse.operators.skew import per_group
+from tallyhouse.operators.skew import SlicedGroups, find_hot_groups
 from tallyhouse.plans.feed_rows.ranking import FEED, ROW, is_usable, largest_first
 from tallyhouse.plans.feeds.archive import size_bytes
 from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, eligible_files
-from tallyhouse.plans.feeds.reports import write_documents
+from tallyhouse.plans.feeds.reports import render, write_documents
 from tallyhouse.plans.feeds.runs import RUN_SLOT, with_run_entries
 from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, run_folder
 from tallyhouse.session import scratch_folder
@@ -35,7 +35,8 @@ def keep_intake_ledger(files: DataFrame, root: str) -> DataFrame:
 
 def stream_feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake ledger after all uploads have streamed by: each feed file with its fields, size and records."""
-    return keep_intake_ledger(replay(spark, FEED_FILES, data_dir), scratch_folder(spark, "intake"))
+    stream = replay(spark, FEED_FILES, data_dir, "arrived_at")
+    return keep_intake_ledger(stream, scratch_folder(spark, "intake"))
 
 
 def keep_reports(files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
@@ -49,8 +50,8 @@ def keep_reports(files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
     name = report_name("advertiser", "end_date", stamp="run_ts")
 
     def report(taken: DataFrame, increment: Increment) -> None:
-        feeds = with_run_entries(last_per_group(taken, RUN_SLOT, PRECEDENCE), schedule)
-        feeds = increment.append("deliveries", feeds.withColumn("n_entries", F.size("entries").cast("long")))
+        winners = last_per_group(taken, RUN_SLOT, PRECEDENCE)
+        feeds = increment.append("deliveries", render(with_run_entries(winners, schedule)))
         if increment.journal.has("deliveries"):
             recent = increment.journal.read("deliveries").where(F.col("run_ts") >= feeds.agg(F.min("run_ts")).scalar())
             reopened = recent.join(feeds.select(*RUN_REPORT).distinct(), list(RUN_REPORT), "left_semi")
@@ -67,7 +68,7 @@ def keep_reports(files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
 
 def stream_feed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edition of every report after all uploads have streamed by, as one row per feed in it."""
-    files = replay(spark, FEED_FILES, data_dir)
+    files = replay(spark, FEED_FILES, data_dir, "arrived_at")
     return keep_reports(files, FEED_RUNS.read(spark, data_dir), scratch_folder(spark, "report-stream"))
 
 
@@ -94,14 +95,15 @@ def keep_publishable_rows(rows: DataFrame, root: str, rule: CutRule = DEFAULT_RU
         )
         weights = increment.upsert("feed_weights", weights, key=FEED)
 
-        # What the rule drops from the batch alone, it drops from the whole feed too.
-        entrants = per_group(
-            arrived, FEED, lambda part, feeds: adaptive_cut(part, feeds, "entry_value", largest_first(), rule)
-        )
+        # Hot feeds are thinned first. What the rule drops from the batch alone, it drops from the whole feed too.
+        entrants, is_hot = arrived, find_hot_groups(arrived, FEED)
+        if is_hot is not None:
+            thinned = adaptive_cut(arrived.where(is_hot), SlicedGroups(FEED), "entry_value", largest_first(), rule)
+            entrants = arrived.where(~is_hot).unionByName(thinned.select(*ROW))
         holders = journal.read_or_empty("kept_rows", kept_schema).join(weights, list(FEED), "left_semi")
-        field = entrants.select(*ROW).unionByName(holders.where("cut_rule = 'top'"), allowMissingColumns=True)
+        field = entrants.unionByName(holders.where("cut_rule = 'top'"), allowMissingColumns=True)
 
-        # At most twice the top rows of a feed meet in a window; the rows of a heavy feed are judged one by one.
+        # A heavy feed may be of any length, so its rows do not meet in a window; they are judged one by one.
         contest = Window.partitionBy(*FEED, F.when(heavy, F.col("row_id"))).orderBy(*largest_first())
         keeps = F.when(heavy, rule.reaches_minimum("entry_value")).otherwise(F.row_number().over(contest) <= rule.top_rows)
         changes = (
@@ -110,11 +112,12 @@ def keep_publishable_rows(rows: DataFrame, root: str, rule: CutRule = DEFAULT_RU
             .where(~F.col("verdict").eqNullSafe(F.col("cut_rule")))
             .select(*ROW, F.col("verdict").alias("cut_rule"))
         )
-        increment.upsert("kept_rows", changes, key=[*FEED, "row_id"], delete=F.isnull("cut_rule"))
+        increment.upsert("kept_rows", changes, key=["row_id", *FEED], delete=F.isnull("cut_rule"))
 
     return commit_batches(usable, root, update).read_or_empty("kept_rows", kept_schema)
 
 
 def stream_adaptive_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's publishable rows after all rows have streamed by: its top 1000, or all of at least 150."""
-    return keep_publishable_rows(replay(spark, FEED_ROWS, data_dir), scratch_folder(spark, "top-rows-stream"))
+    stream = replay(spark, FEED_ROWS, data_dir, "arrived_at")
+    return keep_publishable_rows(stream, scratch_folder(spark, "top-rows-stream"))

@@ -19,6 +19,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,17 +28,17 @@ def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch:
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(spark: SparkSession, table: Table, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, table: Table, data_dir: str, time: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, as for a backfill.
 
     A batch takes whole files. A table with enough of them is streamed where it lies; one with too few is first
-    copied, unchanged, into more.
+    copied, unchanged and in order of its `time` column, into more.
     """
     folder = table.path(data_dir)
     if Location(spark, folder).file_count() <= batches:
         folder = scratch_folder(spark, f"replay-{table.name}")
         files = batches * spark.sparkContext.defaultParallelism
-        table.read(spark, data_dir).repartition(files, *table.key).write.parquet(folder)
+        table.read(spark, data_dir).repartitionByRange(files, time, *table.key).write.parquet(folder)
     return read_stream(spark, table, folder, -(-Location(spark, folder).file_count() // batches))
 
 

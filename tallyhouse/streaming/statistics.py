@@ -3,8 +3,7 @@
 Tasks aggregate before they shuffle, so a hot key adds one row per task to its partition of the state.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
@@ -17,6 +16,9 @@ from tallyhouse.session import scratch_folder
 from tallyhouse.sources.tables import BOOK_LINES, OBSERVATIONS, PASSENGERS
 from tallyhouse.streaming.runner import keep_current, replay
 
+# One grid point per row would cost a lookup per point, and a whole grid per row is too wide to compile.
+_POINTS_PER_STATE_ROW = 20
+
 
 def keep_word_counts(lines: DataFrame, root: str) -> DataFrame:
     """Maintain the table `word_counts`: each word's occurrences and when it was last loaded."""
@@ -30,7 +32,8 @@ def keep_word_counts(lines: DataFrame, root: str) -> DataFrame:
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts, after all book lines have streamed by."""
-    return keep_word_counts(replay(spark, BOOK_LINES, data_dir), scratch_folder(spark, "word-stream"))
+    stream = replay(spark, BOOK_LINES, data_dir, "loaded_at")
+    return keep_word_counts(stream, scratch_folder(spark, "word-stream"))
 
 
 def keep_cohort_means(passengers: DataFrame, root: str) -> DataFrame:
@@ -54,7 +57,8 @@ def keep_cohort_means(passengers: DataFrame, root: str) -> DataFrame:
 
 def stream_cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running survival and age per cohort, after all passenger entries have streamed by."""
-    return keep_cohort_means(replay(spark, PASSENGERS, data_dir), scratch_folder(spark, "cohort-stream"))
+    stream = replay(spark, PASSENGERS, data_dir, "received_at")
+    return keep_cohort_means(stream, scratch_folder(spark, "cohort-stream"))
 
 
 def keep_monthly_bandwidths(observations: DataFrame, root: str) -> DataFrame:
@@ -75,7 +79,8 @@ def keep_monthly_bandwidths(observations: DataFrame, root: str) -> DataFrame:
 
 def stream_monthly_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' monthly extent and bandwidth, after all deliveries, late and repeated, have streamed by."""
-    return keep_monthly_bandwidths(replay(spark, OBSERVATIONS, data_dir), scratch_folder(spark, "bandwidth-stream"))
+    stream = replay(spark, OBSERVATIONS, data_dir, "observed_at")
+    return keep_monthly_bandwidths(stream, scratch_folder(spark, "bandwidth-stream"))
 
 
 def keep_series_densities(
@@ -88,32 +93,32 @@ def keep_series_densities(
 ) -> DataFrame:
     """Maintain the table `series_densities`: a kernel density per series.
 
-    Grid and bandwidth are fixed beforehand, which makes the sums additive: a series' state is one row.
+    Grid and bandwidth are fixed beforehand, which makes the sums additive and the state per series constant.
     """
 
-    def weight_at(x: float) -> str:
-        z = f"((reading - {x}d) / {bandwidth}d)"
+    def weight_at(place: int) -> str:
+        z = f"(first_z + {place * (high - low) / (points - 1) / bandwidth}d)"
         return f"sum(if(abs({z}) <= {EXACT.reach}d, exp(-0.5d * {z} * {z}), 0d))"
 
-    weights = F.expr(f"array({', '.join(map(weight_at, np.linspace(low, high, points)))})")
-    kernel_sum = F.col("weight") / (bandwidth * SQRT_TWO_PI)
+    def x_at(i: str) -> Column:
+        return grid_point(F.lit(low), F.lit(high), points, i)
+
+    weights = F.expr(f"array({', '.join(map(weight_at, range(_POINTS_PER_STATE_ROW)))})")
     curves = (
         observations.where(F.col("series").isNotNull() & is_finite("reading"))
-        .groupBy("series")
+        .withColumn("first_i", F.explode(F.lit(list(range(0, points, _POINTS_PER_STATE_ROW)))))
+        .withColumn("first_z", (x_at("first_i") - F.col("reading")) / bandwidth)
+        .groupBy("series", "first_i")
         .agg(F.count("*").alias("n"), weights.alias("weights"))
-        .select("series", "n", F.posexplode("weights").alias("i", "weight"))
-        .select(
-            "series",
-            "i",
-            grid_point(F.lit(low), F.lit(high), points, "i").alias("x"),
-            "n",
-            kernel_sum.alias("kernel_sum"),
-            (kernel_sum / F.col("n")).alias("density"),
-        )
+        .select("*", F.posexplode("weights").alias("place", "weight"))
+        .withColumns({"i": F.col("first_i") + F.col("place"), "kernel_sum": F.col("weight") / (bandwidth * SQRT_TWO_PI)})
+        .where(F.col("i") < points)
+        .select("series", "i", x_at("i").alias("x"), "n", "kernel_sum", F.expr("kernel_sum / n AS density"))
     )
     return keep_current(without_noise(curves), root, "series_densities", ["series", "i"])
 
 
 def stream_series_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' running density on the grid from -8 to 8, after all measurements have streamed by."""
-    return keep_series_densities(replay(spark, OBSERVATIONS, data_dir), scratch_folder(spark, "density-stream"))
+    stream = replay(spark, OBSERVATIONS, data_dir, "observed_at")
+    return keep_series_densities(stream, scratch_folder(spark, "density-stream"))

@@ -4,21 +4,13 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
-from tallyhouse.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import local_session, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
-    }
-    session = build_session("tallyhouse tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyhouse.session import build_session
 from tallyhouse.sources.tables import TABLES, Table
 
 _ARROW_TYPES = {
@@ -22,6 +23,17 @@ _ARROW_TYPES = {
 }
 
 
+def local_session():
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
+    session = build_session("tallyhouse tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def write_rows(path: Path, table: Table, rows: Iterable[tuple]) -> None:
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, table.schema.split(",")))
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -44,14 +44,20 @@ def test_the_inventory_misses_no_file(spark, tmp_path):
 
 def test_only_wanted_files_are_opened(spark, tmp_path):
     files = read_csv_folder(spark, fill(tmp_path), wanted=F.col("file_name").endswith(".csv"))
-    assert [tuple(row) for row in files.drop("arrived_at").orderBy("file_id").collect()] == [
-        (1, ".hidden", None),
-        (2, "50%25 é.gz", None),
-        (3, "A.csv", "\ufeffk\r\n"),
-        (4, "_READY", None),
-        (5, "a.csv", "nested"),
-        (6, "a.csv", "bad \ufffd byte"),
-    ]
+    texts = [("A.csv", "\ufeffk\r\n"), ("a.csv", "nested"), ("a.csv", "bad \ufffd byte")]
+    unopened = [(name, None) for name in (".hidden", "50%25 é.gz", "_READY")]
+    assert_same_rows(files.select("file_name", "csv_text").collect(), texts + unopened)
+
+
+def test_a_file_keeps_its_id_when_others_arrive(spark, tmp_path):
+    def ids():
+        return {row.file_id for row in read_csv_folder(spark, str(tmp_path), wanted=F.lit(False)).collect()}
+
+    fill(tmp_path)
+    before = ids()
+    (tmp_path / "0 first in order").write_text("")
+    after = ids()
+    assert len(before) == len(CONTENTS) and len(after - before) == 1 and before < after
 
 
 def test_pieces_are_joined_and_names_cannot_leave_the_root(spark, tmp_path):

@@ -50,9 +50,8 @@ def test_loading_twice_keeps_each_record_and_bad_cell_once(spark, tmp_path):
         load_passengers(files, str(tmp_path / "out"))
     tables = Journal(spark, tmp_path / "out")
     assert_same_rows(tables.read("passengers").select("age", "pclass").collect(), [(None, 1), (4.0, None)])
-    assert_same_rows(
-        tables.read("bad_cells").collect(), [(2, "list1.csv", 1, "Age", "old"), (2, "list1.csv", 2, "Pclass", "1.5")]
-    )
+    bad_cells = tables.read("bad_cells").drop("list_id").collect()
+    assert_same_rows(bad_cells, [("list1.csv", 1, "Age", "old"), ("list1.csv", 2, "Pclass", "1.5")])
 
 
 @pytest.mark.parametrize(("start", "stop"), [(3, 8), (890, 2000), (4, 4)])

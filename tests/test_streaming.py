@@ -118,7 +118,7 @@ def test_rows_are_displaced_until_the_feed_turns_heavy(spark, tmp_path):
 
 
 def test_a_table_of_one_file_is_replayed_in_several_batches(spark, sample_dir, tmp_path):
-    statistics.keep_cohort_means(replay(spark, tables.PASSENGERS, sample_dir), str(tmp_path))
+    statistics.keep_cohort_means(replay(spark, tables.PASSENGERS, sample_dir, "received_at"), str(tmp_path))
     assert len(Journal(spark, tmp_path / "tables").done()) == 3
 
 
