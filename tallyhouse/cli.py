@@ -26,12 +26,12 @@ from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.journal import Journal, publish
 from tallyhouse.sources.text_files import scan_text
-from tallyhouse.streaming import feeds, statistics
+from tallyhouse.streaming import feeds, statistics, top_rows
 from tallyhouse.streaming.runner import read_stream
 
 STREAMS = {
     "feed-intake": (tables.FEED_FILES, feeds.keep_intake_ledger),
-    "top-rows": (tables.FEED_ROWS, feeds.keep_publishable_rows),
+    "top-rows": (tables.FEED_ROWS, top_rows.keep_publishable_rows),
     "word-counts": (tables.BOOK_LINES, statistics.keep_word_counts),
     "cohort-means": (tables.PASSENGERS, statistics.keep_cohort_means),
     "bandwidths": (tables.OBSERVATIONS, statistics.keep_monthly_bandwidths),

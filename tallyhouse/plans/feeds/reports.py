@@ -7,7 +7,7 @@ the working table has one row per feed, and a report is put together only as it
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import feed_names
@@ -15,11 +15,10 @@ from tallyhouse.functions.csv_text import as_number
 from tallyhouse.functions.cut_rule import DEFAULT_RULE, CutRule
 from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.feed_entries import feed_entries
-from tallyhouse.functions.json_text import json_object, json_string
 from tallyhouse.operators.ranking import last_per_group
-from tallyhouse.operators.skew import join_summary
 from tallyhouse.plans.feeds.audits import rejected_files, with_status
-from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, SLOT, eligible_files, period_start
+from tallyhouse.plans.feeds.documents import lay_out, render, whole_documents, write_documents
+from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, SLOT, eligible_files
 from tallyhouse.session import checkpoint, scratch_folder
 from tallyhouse.sources.folders import write_files
 from tallyhouse.sources.journal import Journal
@@ -30,9 +29,10 @@ QUERY_RUN_TIME = datetime(2025, 2, 1, 8)
 
 
 def with_entries(winners: DataFrame, rule: CutRule) -> DataFrame:
-    """Replace each file's content by its `status` and its `entries` in report order."""
+    """Replace each file's content by its `status`, its `entries` in report order and their number, `n_entries`."""
     entries = feed_entries("status", "columns", "records", rule)
-    return with_status(winners).select(*winners.drop("csv_text").columns, "status", entries.alias("entries"))
+    feeds = with_status(winners).select(*winners.drop("csv_text").columns, "status", entries.alias("entries"))
+    return feeds.withColumn("n_entries", F.size("entries").cast("long"))
 
 
 def build_feeds(files: DataFrame, rule: CutRule = DEFAULT_RULE) -> DataFrame:
@@ -53,49 +53,6 @@ def explode_entries(feeds: DataFrame, before: Sequence[str], after: Sequence[str
     )
 
 
-def render(feeds: DataFrame) -> DataFrame:
-    """Replace each feed's entries by their JSON object, `body`, and their number, `n_entries`."""
-    size = F.size("entries").cast("long")
-    return feeds.withColumns({"body": json_object("entries"), "n_entries": size}).drop("entries")
-
-
-def document_pieces(rendered: DataFrame, report: Sequence[str] = PERIOD) -> DataFrame:
-    """Each rendered feed as the `text` that it adds to its report's JSON document, with that report's `start_date`.
-
-    A report's pieces, in order of `file_name`, are its document. That order keeps each audience together.
-    """
-    in_order = Window.partitionBy(*report).orderBy("file_name")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rendered.withColumns(
-        {
-            "start_date": F.last("start_date").over(whole),
-            "previous_audience": F.lag("audience").over(in_order),
-            "is_last": F.lead("file_name").over(in_order).isNull(),
-        }
-    )
-    audience = json_string("audience")
-    heading = F.format_string(
-        '{"advertiser":%s,"period":%s,"start_date":%s,"end_date":%s,"data":{%s:{',
-        *map(json_string, ("advertiser", F.lit(feed_names.PERIOD), "start_date", "end_date")),
-        audience,
-    )
-    opening = (
-        F.when(F.isnull("previous_audience"), heading)
-        .when(F.col("previous_audience") != F.col("audience"), F.format_string("},%s:{", audience))
-        .otherwise(",")
-    )
-    closing = F.when(F.col("is_last"), "}}}").otherwise("")
-    return placed.withColumn("text", F.concat(opening, json_string("report"), F.lit(":"), "body", closing))
-
-
-def write_documents(
-    rendered: DataFrame, root: str, folder: Column, name: Column, report: Sequence[str] = PERIOD
-) -> int:
-    """Stream each report's rendered feeds into the file `<root>/<folder>/<name>`; no report has to fit in memory."""
-    pieces = document_pieces(rendered, report).sortWithinPartitions(*report, "file_name")
-    return write_files(pieces.withColumns({"file_key": F.xxhash64(*report), "folder": folder, "name": name}), root)
-
-
 def report_name(created_ts: Column | str) -> Column:
     return feed_names.report_name("advertiser", "start_date", "end_date", stamp=created_ts)
 
@@ -119,12 +76,11 @@ def publish_reports(
     feeds = build_feeds(files, CutRule(min_value))
     if not eligible_files(files).isEmpty():
         with Journal(files.sparkSession, f"{target}/tables").increment() as increment:
-            feeds = increment.replace("feeds", feeds)
             increment.replace("rejected", rejected_files(files))
+            feeds = lay_out(increment.replace("feeds", feeds), PERIOD)
             name = report_name(timestamp_literal(created_ts or run_ts))
-            write_documents(render(feeds), target, _dated_folder(run_ts), name)
-    dated = join_summary(feeds.drop("start_date"), feeds.groupBy(*PERIOD).agg(period_start()), PERIOD)
-    return explode_entries(dated, ["advertiser", "start_date", "end_date", "audience", "report"])
+            write_documents(render(feeds), PERIOD, target, _dated_folder(run_ts), name)
+    return explode_entries(feeds, ["advertiser", "start_date", "end_date", "audience", "report"])
 
 
 def feed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,22 +89,11 @@ def feed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_documents(files: DataFrame, target: str, run_ts: datetime, rule: CutRule = DEFAULT_RULE) -> DataFrame:
-    """Write the same documents as `publish_reports`, and return each as one row with its name and size.
+    """Write each report as one file in `<target>/<day before the run>/`, and return it as one row.
 
     A document in a row has to fit in memory. `publish_reports` has no such limit.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("file_name", "text")))
-    documents = (
-        document_pieces(render(build_feeds(files, rule)))
-        .groupBy("advertiser", "start_date", "end_date")
-        .agg(
-            report_name(timestamp_literal(run_ts)).alias("report_name"),
-            F.count_if(~F.col("audience").eqNullSafe(F.col("previous_audience"))).alias("n_audiences"),
-            F.count("*").alias("n_feeds"),
-            F.sum("n_entries").alias("n_entries"),
-            F.array_join(in_order["text"], "").alias("document"),
-        )
-    )
+    documents = whole_documents(render(build_feeds(files, rule)), report_name(timestamp_literal(run_ts)))
     documents = checkpoint(documents)
     name = F.col("report_name")
     as_files = {"file_key": name, "folder": _dated_folder(run_ts), "name": name, "text": F.col("document")}

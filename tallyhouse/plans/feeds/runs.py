@@ -13,9 +13,10 @@ from tallyhouse.functions.cut_rule import CutRule
 from tallyhouse.functions.feed_entries import ENTRIES_TYPE
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.plans.feeds.archive import ledger, store_archive
+from tallyhouse.plans.feeds.documents import lay_out, render, write_documents
 from tallyhouse.plans.feeds.manifest import PRECEDENCE, SLOT
 from tallyhouse.plans.feeds.notifications import DEFAULT_SETTINGS, MessageSettings, store_outbox
-from tallyhouse.plans.feeds.reports import explode_entries, render, report_name, with_entries, write_documents
+from tallyhouse.plans.feeds.reports import explode_entries, report_name, with_entries
 from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, planned_reports, run_folder
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.journal import Increment, Journal
@@ -46,8 +47,8 @@ def _work_off(
 
     winners = last_per_group(archive, RUN_SLOT, PRECEDENCE)
     feeds = increment.append("feeds", render(with_run_entries(winners, schedule)))
-    addressed = schedule.with_settings(feeds, "target_bucket", "target_root", "created_ts")
-    write_documents(addressed, stores, run_folder(), report_name("created_ts"), RUN_REPORT)
+    addressed = schedule.with_settings(lay_out(feeds, RUN_REPORT), "target_bucket", "target_root", "created_ts")
+    write_documents(addressed, RUN_REPORT, stores, run_folder(), report_name("created_ts"))
 
     # Rows of the archive count as files; rows of feeds bring their number of entries.
     parts = feeds.unionByName(archive, allowMissingColumns=True)

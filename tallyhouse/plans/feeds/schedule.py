@@ -30,8 +30,8 @@ class Schedule:
 
     def run_of(self, arrived_at: str) -> Column:
         """The run that takes a file; null if it has to wait for one that is not scheduled yet."""
-        times = F.from_json(F.lit(str([str(time) for time in self.times])), "array<string>")
-        return F.get(F.filter(times.cast("array<timestamp_ntz>"), lambda run: run >= F.col(arrived_at)), 0)
+        times = F.split(F.lit(",".join(map(str, self.times))), ",").try_cast("array<timestamp_ntz>")
+        return F.get(F.filter(times, lambda run: run >= F.col(arrived_at)), 0)
 
     def with_settings(self, df: DataFrame, *settings: str, how: str = "inner") -> DataFrame:
         return df.join(self.runs.select("run_ts", *settings), "run_ts", how)

@@ -55,30 +55,35 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self._uri = re.sub(r"\As3[an]:", "s3:", Location(spark, root).uri())
+        self._last_parent = None
 
     @cached_property
-    def _files(self) -> arrow_fs.FileSystem:
-        files, root = arrow_fs.FileSystem.from_uri(self._uri)
-        return arrow_fs.SubTreeFileSystem(root, files)
+    def _connection(self) -> tuple[arrow_fs.FileSystem, str]:
+        return arrow_fs.FileSystem.from_uri(self._uri)
 
-    def children(self, path: str) -> list[arrow_fs.FileInfo]:
-        found = self._files.get_file_info(arrow_fs.FileSelector(path))
-        return [info for info in found if not info.base_name.startswith(_DRAFT)]
+    def children(self, path: str) -> dict[str, arrow_fs.FileInfo]:
+        """The files and folders directly under a subfolder, by their relative paths."""
+        files, root = self._connection
+        found = files.get_file_info(arrow_fs.FileSelector(posixpath.join(root, path)))
+        return {posixpath.join(path, info.base_name): info for info in found if not info.base_name.startswith(_DRAFT)}
 
     def open(self, path: str) -> pa.NativeFile:
-        return self._files.open_input_stream(path, compression=None)
+        files, root = self._connection
+        return files.open_input_stream(posixpath.join(root, path), compression=None)
 
     def write(self, names: Sequence[str], pieces: Iterable[bytes]) -> None:
         """Write a file under a draft name and then give it its own, so a repeated task leaves one whole copy."""
-        path = "/".join(map(escape_name, names))
+        files, root = self._connection
+        path = posixpath.join(root, *map(escape_name, names))
         parent = posixpath.dirname(path)
         draft = posixpath.join(parent, f"{_DRAFT}{uuid.uuid4().hex}")
-        if parent:
-            self._files.create_dir(parent)
-        with self._files.open_output_stream(draft, compression=None) as stream:
+        if parent != self._last_parent:
+            files.create_dir(parent)
+            self._last_parent = parent
+        with files.open_output_stream(draft, compression=None) as stream:
             for piece in pieces:
                 stream.write(piece)
-        self._files.move(draft, path)
+        files.move(draft, path)
 
 
 def write_files(pieces: DataFrame, root: str) -> int:
@@ -113,13 +118,14 @@ def list_files(spark: SparkSession, root: str, escaped: bool = False) -> DataFra
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in (source.children(path) for batch in batches for path in batch["path"].to_pylist()):
+            infos = found.values()
             yield pa.record_batch(
                 {
-                    "path": pa.array([info.path for info in found], pa.string()),
-                    "file_name": pa.array([name_of(info.path) for info in found], pa.string()),
-                    "is_folder": pa.array([i.type == arrow_fs.FileType.Directory for i in found], pa.bool_()),
-                    "size_bytes": pa.array([info.size for info in found], pa.int64()),
-                    "modified_at": pa.array([info.mtime for info in found], pa.timestamp("us")),
+                    "path": pa.array(list(found), pa.string()),
+                    "file_name": pa.array(map(name_of, found), pa.string()),
+                    "is_folder": pa.array([info.type == arrow_fs.FileType.Directory for info in infos], pa.bool_()),
+                    "size_bytes": pa.array([info.size for info in infos], pa.int64()),
+                    "modified_at": pa.array([info.mtime for info in infos], pa.timestamp("us")),
                 }
             )
 

@@ -105,9 +105,13 @@ class Increment:
         """Make these rows the whole table. Earlier copies stay on disk but are no longer read."""
         return self._write(table, rows, whole=True)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], delete: Column | bool = False) -> DataFrame:
-        """Add rows with distinct keys. Each replaces the stored row with its key or, where `delete`, removes it."""
-        rows = rows.withColumns({_VERSION: F.lit(self.number), _DELETED: F.lit(delete)})
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], delete: str | None = None) -> DataFrame:
+        """Add rows with distinct keys, each in place of any stored row with its key.
+
+        `delete` names a boolean column, which is not stored; where it is true, the key is taken out instead.
+        """
+        rows = rows.withColumnRenamed(delete, _DELETED) if delete else rows.withColumn(_DELETED, F.lit(False))
+        rows = rows.withColumn(_VERSION, F.lit(self.number))
         whole = len(self.journal.folders(table)) >= COMPACT_AFTER
         if whole:
             stored = self.journal.read(table).withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)})

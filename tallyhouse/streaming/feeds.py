@@ -1,22 +1,20 @@
-"""Feeds as they arrive: an intake ledger, reports in editions, and each feed's publishable rows."""
+"""Feed files as they arrive: an intake ledger, and reports in editions."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cut_rule import DEFAULT_RULE, CutRule
 from tallyhouse.functions.feed_names import NAME_FIELDS, report_name
-from tallyhouse.operators.ranking import adaptive_cut, last_per_group
-from tallyhouse.operators.skew import SlicedGroups, find_hot_groups
-from tallyhouse.plans.feed_rows.ranking import FEED, ROW, is_usable, largest_first
+from tallyhouse.operators.ranking import last_per_group
+from tallyhouse.operators.skew import join_summary
 from tallyhouse.plans.feeds.archive import size_bytes
+from tallyhouse.plans.feeds.documents import lay_out, render, write_documents
 from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, eligible_files
-from tallyhouse.plans.feeds.reports import render, write_documents
 from tallyhouse.plans.feeds.runs import RUN_SLOT, with_run_entries
 from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, run_folder
-from tallyhouse.session import scratch_folder
+from tallyhouse.session import checkpoint, scratch_folder
 from tallyhouse.sources.csv_files import with_records
 from tallyhouse.sources.journal import Increment
-from tallyhouse.sources.tables import FEED_FILES, FEED_ROWS, FEED_RUNS
+from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
 from tallyhouse.streaming.runner import commit_batches, drain, replay
 
 _DELIVERIES_SCHEMA = (
@@ -55,14 +53,14 @@ def keep_reports(files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
         if increment.journal.has("deliveries"):
             recent = increment.journal.read("deliveries").where(F.col("run_ts") >= feeds.agg(F.min("run_ts")).scalar())
             reopened = recent.join(feeds.select(*RUN_REPORT).distinct(), list(RUN_REPORT), "left_semi")
-            feeds = last_per_group(feeds.unionByName(reopened), RUN_SLOT, PRECEDENCE)
-        addressed = schedule.with_settings(feeds, "target_bucket", "target_root")
-        write_documents(addressed, f"{root}/stores", run_folder(), name, RUN_REPORT)
+            feeds = checkpoint(last_per_group(feeds.unionByName(reopened), RUN_SLOT, PRECEDENCE))
+        addressed = schedule.with_settings(lay_out(feeds, RUN_REPORT), "target_bucket", "target_root")
+        write_documents(addressed, RUN_REPORT, f"{root}/stores", run_folder(), name)
 
     deliveries = commit_batches(schedule.files_of(files), root, report).read_or_empty("deliveries", _DELIVERIES_SCHEMA)
     edition = F.row_number().over(Window.partitionBy(*PERIOD).orderBy("run_ts"))
     editions = deliveries.select(*RUN_REPORT).distinct().withColumn("edition", edition)
-    reported = last_per_group(deliveries, RUN_SLOT, PRECEDENCE).join(editions, list(RUN_REPORT))
+    reported = join_summary(last_per_group(deliveries, RUN_SLOT, PRECEDENCE), editions, RUN_REPORT)
     return reported.select(*RUN_SLOT, "edition", "file_id", "n_entries")
 
 
@@ -70,54 +68,3 @@ def stream_feed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edition of every report after all uploads have streamed by, as one row per feed in it."""
     files = replay(spark, FEED_FILES, data_dir, "arrived_at")
     return keep_reports(files, FEED_RUNS.read(spark, data_dir), scratch_folder(spark, "report-stream"))
-
-
-def keep_publishable_rows(rows: DataFrame, root: str, rule: CutRule = DEFAULT_RULE) -> DataFrame:
-    """Maintain the table `kept_rows`: what the rule keeps of each feed so far, with the `cut_rule` that applies.
-
-    A batch writes only changes. Its rows compete with the stored top rows of the feeds that it touches; the
-    rows of a feed that has turned heavy are final. `feed_weights` remembers each feed's heavy values.
-    """
-    if rule.min_value <= rule.heavy_value:
-        raise ValueError("The minimum must exceed the heavy value, or a displaced row could qualify again.")
-    usable = rows.where(is_usable()).select(*ROW)
-    kept_schema = usable.withColumn("cut_rule", F.lit("")).schema
-    weights_schema = usable.select(*FEED, F.lit(0).cast("long").alias("n_heavy")).schema
-    heavy = rule.is_heavy_feed("n_heavy")
-
-    def update(arrived: DataFrame, increment: Increment) -> None:
-        journal = increment.journal
-        weights = (
-            arrived.groupBy(*FEED)
-            .agg(F.count_if(rule.is_heavy_value("entry_value")).alias("added"))
-            .join(journal.read_or_empty("feed_weights", weights_schema), list(FEED), "left")
-            .select(*FEED, (F.col("added") + F.zeroifnull("n_heavy")).alias("n_heavy"))
-        )
-        weights = increment.upsert("feed_weights", weights, key=FEED)
-
-        # Hot feeds are thinned first. What the rule drops from the batch alone, it drops from the whole feed too.
-        entrants, is_hot = arrived, find_hot_groups(arrived, FEED)
-        if is_hot is not None:
-            thinned = adaptive_cut(arrived.where(is_hot), SlicedGroups(FEED), "entry_value", largest_first(), rule)
-            entrants = arrived.where(~is_hot).unionByName(thinned.select(*ROW))
-        holders = journal.read_or_empty("kept_rows", kept_schema).join(weights, list(FEED), "left_semi")
-        field = entrants.unionByName(holders.where("cut_rule = 'top'"), allowMissingColumns=True)
-
-        # A heavy feed may be of any length, so its rows do not meet in a window; they are judged one by one.
-        contest = Window.partitionBy(*FEED, F.when(heavy, F.col("row_id"))).orderBy(*largest_first())
-        keeps = F.when(heavy, rule.reaches_minimum("entry_value")).otherwise(F.row_number().over(contest) <= rule.top_rows)
-        changes = (
-            field.join(weights, list(FEED))
-            .withColumn("verdict", F.when(keeps, rule.label("n_heavy")))
-            .where(~F.col("verdict").eqNullSafe(F.col("cut_rule")))
-            .select(*ROW, F.col("verdict").alias("cut_rule"))
-        )
-        increment.upsert("kept_rows", changes, key=["row_id", *FEED], delete=F.isnull("cut_rule"))
-
-    return commit_batches(usable, root, update).read_or_empty("kept_rows", kept_schema)
-
-
-def stream_adaptive_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's publishable rows after all rows have streamed by: its top 1000, or all of at least 150."""
-    stream = replay(spark, FEED_ROWS, data_dir, "arrived_at")
-    return keep_publishable_rows(stream, scratch_folder(spark, "top-rows-stream"))

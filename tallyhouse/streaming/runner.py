@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -42,6 +43,19 @@ def replay(spark: SparkSession, table: Table, data_dir: str, time: str, batches:
     return read_stream(spark, table, folder, -(-Location(spark, folder).file_count() // batches))
 
 
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Keep the first of all rows with the same key, however far apart they arrive. Keys stay in the state for good.
+
+    Spark would send every copy of a row to one task, so copies are first dropped within each Arrow batch.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the session is left as it was."""

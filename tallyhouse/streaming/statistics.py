@@ -14,7 +14,7 @@ from tallyhouse.operators.words import explode_words
 from tallyhouse.plans.passengers.register import with_labels
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.tables import BOOK_LINES, OBSERVATIONS, PASSENGERS
-from tallyhouse.streaming.runner import keep_current, replay
+from tallyhouse.streaming.runner import drop_redeliveries, keep_current, replay
 
 # One grid point per row would cost a lookup per point, and a whole grid per row is too wide to compile.
 _POINTS_PER_STATE_ROW = 20
@@ -62,17 +62,12 @@ def stream_cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_monthly_bandwidths(observations: DataFrame, root: str) -> DataFrame:
-    """Maintain the table `monthly_bandwidths`: each series' extent and bandwidth per month of measurement.
-
-    A measurement counts once however late it is delivered again, so its id stays in the state for good.
-    """
+    """Maintain the table `monthly_bandwidths`: each series' extent and bandwidth per month of measurement."""
     month = ["series", "month_start"]
-    points = (
-        observations.where(is_finite("reading"))
-        .select("point_id", "series", month_start("observed_at").alias("month_start"), "reading")
-        .dropna(subset=month)
-        .dropDuplicates(["point_id"])
+    deliveries = observations.where(is_finite("reading")).select(
+        "point_id", "series", month_start("observed_at").alias("month_start"), "reading"
     )
+    points = drop_redeliveries(deliveries.dropna(subset=month), "point_id")
     figures = summarise_samples(points, "reading", month).withColumn("bandwidth", bandwidth_by(silverman_bandwidth))
     return keep_current(without_noise(figures.drop("deviation")), root, "monthly_bandwidths", month)
 

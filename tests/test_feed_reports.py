@@ -10,13 +10,14 @@ from collections import Counter
 import pytest
 
 from tallyhouse.functions.csv_text import MISSING_TOKENS
+from tallyhouse.plans.feeds.documents import FILE_ENTRIES_SETTING
 from tallyhouse.plans.feeds.drop_folder import read_drop_folder
 from tallyhouse.plans.feeds.reports import QUERY_RUN_TIME, feed_report_documents, publish_documents, publish_reports
 from tallyhouse.sources.folders import escape_name
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import FEED_FILES
 from tests.awkward import FIRST_RUN, VALUE_RUNS, feed_name
-from tests.support import assert_same_rows, files_under, run_sql
+from tests.support import assert_same_rows, files_under, run_sql, session_settings
 
 NAME = re.compile(r"([^-]*)-analytics-([^-]*)-([^-]*)-mom-([^-]*)-([0-9]{8})-([0-9]{8})\.csv")
 
@@ -88,6 +89,28 @@ def test_running_twice_leaves_one_copy_of_each_document(spark, awkward_dir, tmp_
     assert written == {escape_name(name): text for name, text in plain_documents(awkward_dir).items()}
 
 
+def test_oversized_reports_are_split_into_parts_that_hold_every_feed_once(spark, awkward_dir, tmp_path):
+    def feeds_in(documents):
+        return sorted(
+            (document["advertiser"], document["start_date"], document["end_date"], audience, report, json.dumps(feed))
+            for document in documents
+            for audience, reports in document["data"].items()
+            for report, feed in reports.items()
+        )
+
+    with session_settings(spark, {FILE_ENTRIES_SETTING: "2000"}):
+        for _ in range(2):
+            publish_reports(FEED_FILES.read(spark, awkward_dir), str(tmp_path), QUERY_RUN_TIME)
+    written = {name: json.loads(content) for name, content in files_under(tmp_path / "20250131").items()}
+    whole = plain_documents(awkward_dir)
+
+    assert feeds_in(written.values()) == feeds_in(map(json.loads, whole.values()))
+    (first,) = (name for name, document in written.items() if document.get("part") == 1)
+    assert first in whole and written[first]["parts"] == 3
+    later = written.keys() - set(map(escape_name, whole))
+    assert later == {first.replace(".json", f".{part}-of-3.json") for part in (2, 3)}
+
+
 def test_a_real_folder_with_every_status(spark, tmp_path):
     contents = {
         feed_name("accounts", "other"): "a,b\n1,2\n",

@@ -16,6 +16,7 @@ CONTENTS = {
     "A.csv": b"\xef\xbb\xbfk\r\n",
     "a.csv": b"bad \xff byte",
     "50%25 é.gz": b"not compressed",
+    "backup:old": b"looks like an address",
     "_deep/er/a.csv": b"nested",
 }
 
@@ -45,7 +46,7 @@ def test_the_inventory_misses_no_file(spark, tmp_path):
 def test_only_wanted_files_are_opened(spark, tmp_path):
     files = read_csv_folder(spark, fill(tmp_path), wanted=F.col("file_name").endswith(".csv"))
     texts = [("A.csv", "\ufeffk\r\n"), ("a.csv", "nested"), ("a.csv", "bad \ufffd byte")]
-    unopened = [(name, None) for name in (".hidden", "50%25 é.gz", "_READY")]
+    unopened = [(name, None) for name in (".hidden", "50%25 é.gz", "_READY", "backup:old")]
     assert_same_rows(files.select("file_name", "csv_text").collect(), texts + unopened)
 
 

@@ -40,7 +40,8 @@ def test_upserts_and_deletes_hold_across_compaction(spark, tmp_path, monkeypatch
     for changes in [{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"c": None, "d": 3}, {"b": 4}, {"a": 5, "x": None}]:
         journal = Journal(spark, tmp_path)
         with journal.increment() as increment:
-            written = increment.upsert("rows", pairs(spark, *changes.items()), ["key"], delete=F.isnull("value"))
+            rows = pairs(spark, *changes.items()).withColumn("gone", F.isnull("value"))
+            written = increment.upsert("rows", rows, ["key"], delete="gone")
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(written.collect()) == {key: value for key, value in changes.items() if value}
         assert_same_rows(journal.read("rows").collect(), expected.items())

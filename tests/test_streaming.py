@@ -10,7 +10,7 @@ from tallyhouse.functions.cut_rule import CutRule
 from tallyhouse.sources import tables
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.storage import Location
-from tallyhouse.streaming import feeds, sql, statistics
+from tallyhouse.streaming import feeds, sql, statistics, top_rows
 from tallyhouse.streaming.runner import read_stream, replay
 from tests.awkward import FIRST_RUN, HOUR, RUNS, feed_name
 from tests.support import assert_matches_sql, files_under, write_rows
@@ -25,7 +25,7 @@ JOURNALED = {
     "cohorts": (tables.PASSENGERS, statistics.keep_cohort_means, sql.STREAM_COHORT_MEANS),
     "bandwidths": (tables.OBSERVATIONS, statistics.keep_monthly_bandwidths, sql.STREAM_MONTHLY_BANDWIDTH),
     "densities": (tables.OBSERVATIONS, statistics.keep_series_densities, sql.STREAM_SERIES_DENSITY),
-    "top rows": (tables.FEED_ROWS, feeds.keep_publishable_rows, sql.STREAM_ADAPTIVE_TOP_ROWS),
+    "top rows": (tables.FEED_ROWS, top_rows.keep_publishable_rows, sql.STREAM_ADAPTIVE_TOP_ROWS),
     "reports": (tables.FEED_FILES, keep_reports, sql.STREAM_FEED_REPORTS),
 }
 
@@ -110,7 +110,7 @@ def test_rows_are_displaced_until_the_feed_turns_heavy(spark, tmp_path):
     def kept_after(arrivals):
         return {row.row_id: row.cut_rule for row in inbox.deliver(arrivals).run().collect()}
 
-    inbox = Inbox(spark, tmp_path, tables.FEED_ROWS, feeds.keep_publishable_rows)
+    inbox = Inbox(spark, tmp_path, tables.FEED_ROWS, top_rows.keep_publishable_rows)
     assert kept_after(rows(range(1000, 2000), 1.0)) == dict.fromkeys(range(1000, 2000), "top")
     assert kept_after(rows(range(998), 120.0) + rows([998], 150.0)) == dict.fromkeys([*range(999), 1000], "top")
     assert kept_after(rows([2000, 2001], 101.0)) == {998: "minimum"}
@@ -124,4 +124,4 @@ def test_a_table_of_one_file_is_replayed_in_several_batches(spark, sample_dir, t
 
 def test_a_minimum_that_could_bring_back_displaced_rows_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="minimum"):
-        feeds.keep_publishable_rows(read_stream(spark, tables.FEED_ROWS, str(tmp_path)), "unused", CutRule(min_value=50))
+        top_rows.keep_publishable_rows(read_stream(spark, tables.FEED_ROWS, str(tmp_path)), "unused", CutRule(min_value=50))
