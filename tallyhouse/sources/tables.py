@@ -16,6 +16,8 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class Table(NamedTuple):
+    """An input table. Its `key` identifies a row, and is empty if rows may repeat."""
+
     name: str
     key: tuple[str, ...]
     schema: str
@@ -67,8 +69,6 @@ PASSENGERS = Table(
     "fare double, cabin string, embarked string, received_at timestamp_ntz",
 )
 PASSENGER_FILES = Table("passenger_files", ("list_id",), "list_id bigint, file_name string, csv_text string")
-OBSERVATIONS = Table(
-    "observations", ("point_id",), "point_id bigint, series string, reading double, observed_at timestamp_ntz"
-)
+OBSERVATIONS = Table("observations", (), "point_id bigint, series string, reading double, observed_at timestamp_ntz")
 
 TABLES = (FEED_FILES, FEED_RUNS, FEED_ROWS, BOOK_LINES, DOCUMENTS, PASSENGERS, PASSENGER_FILES, OBSERVATIONS)

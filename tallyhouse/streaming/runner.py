@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.session import scratch_folder
@@ -39,7 +40,9 @@ def replay(spark: SparkSession, table: Table, data_dir: str, time: str, batches:
     if Location(spark, folder).file_count() <= batches:
         folder = scratch_folder(spark, f"replay-{table.name}")
         files = batches * spark.sparkContext.defaultParallelism
-        table.read(spark, data_dir).repartitionByRange(files, time, *table.key).write.parquet(folder)
+        # The row number lets a crowd of rows with the same time be split between files.
+        numbered = table.read(spark, data_dir).withColumn("_row", F.monotonically_increasing_id())
+        numbered.repartitionByRange(files, time, "_row").drop("_row").write.parquet(folder)
     return read_stream(spark, table, folder, -(-Location(spark, folder).file_count() // batches))
 
 
