@@ -17,26 +17,27 @@ from tallyhouse.plans.feeds.drop_folder import folder_inventory, read_drop_folde
 from tallyhouse.plans.feeds.notifications import dispatch, spool_sender
 from tallyhouse.plans.feeds.reports import publish_reports
 from tallyhouse.plans.feeds.runs import run_feed_job, update_current_entries
+from tallyhouse.plans.feeds.schedule import Schedule
 from tallyhouse.plans.passengers.cohorts import write_cohort_report
 from tallyhouse.plans.passengers.loading import load_passengers, read_passenger_folder
 from tallyhouse.plans.passengers.models import predict_survival
 from tallyhouse.plans.words.listing import merge_monthly_loads, write_word_list
 from tallyhouse.session import build_session
 from tallyhouse.sources import tables
-from tallyhouse.sources.csv_files import scan_csv
+from tallyhouse.sources.csv_files import scan_csv, stream_csv_folder
 from tallyhouse.sources.journal import Journal, publish
 from tallyhouse.sources.text_files import scan_text
 from tallyhouse.streaming import feeds, statistics, top_rows
 from tallyhouse.streaming.runner import read_stream
 
 STREAMS = {
-    "feed-intake": (tables.FEED_FILES, feeds.keep_intake_ledger),
     "top-rows": (tables.FEED_ROWS, top_rows.keep_publishable_rows),
     "word-counts": (tables.BOOK_LINES, statistics.keep_word_counts),
     "cohort-means": (tables.PASSENGERS, statistics.keep_cohort_means),
     "bandwidths": (tables.OBSERVATIONS, statistics.keep_monthly_bandwidths),
     "densities": (tables.OBSERVATIONS, statistics.keep_series_densities),
 }
+_CSV_FOLDER = "a folder of CSV files"
 _RAW_READERS = {
     tables.FEED_FILES: read_drop_folder,
     tables.PASSENGER_FILES: read_passenger_folder,
@@ -55,15 +56,23 @@ def _feed_reports(spark: SparkSession, args: Namespace) -> None:
     publish_reports(_source(spark, args, tables.FEED_FILES), args.target, args.run_ts, args.created_ts, args.min_value)
 
 
+def _scheduled(spark: SparkSession, args: Namespace, journal: str) -> tuple[DataFrame, DataFrame]:
+    """The files and the runs of a scheduled job. In a folder, files that earlier runs took are not opened."""
+    runs = tables.FEED_RUNS.read_path(spark, args.runs)
+    if not args.raw:
+        return tables.FEED_FILES.read_path(spark, args.source), runs
+    return read_drop_folder(spark, args.source, after=Schedule(runs).done_until(Journal(spark, journal))), runs
+
+
 def _feed_runs(spark: SparkSession, args: Namespace) -> None:
     """Carry out the scheduled runs that are not done yet: report, archive and fill the outbox."""
-    files, runs = _source(spark, args, tables.FEED_FILES), tables.FEED_RUNS.read_path(spark, args.runs)
+    files, runs = _scheduled(spark, args, f"{args.target}/tables")
     run_feed_job(files, runs, args.target, args.first, args.last, args.runs_per_increment)
 
 
 def _feed_current(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of current report entries up to date."""
-    files, runs = _source(spark, args, tables.FEED_FILES), tables.FEED_RUNS.read_path(spark, args.runs)
+    files, runs = _scheduled(spark, args, args.target)
     update_current_entries(files, runs, args.target, args.last, args.runs_per_increment)
 
 
@@ -95,7 +104,7 @@ def _load_passengers(spark: SparkSession, args: Namespace) -> None:
 
 def _cohort_report(spark: SparkSession, args: Namespace) -> None:
     """Profile raw passenger lists and break down survival and age by cohort."""
-    write_cohort_report(_source(spark, args, tables.PASSENGER_FILES), args.target)
+    write_cohort_report(_source(spark, args, tables.PASSENGER_FILES), args.target, args.error_bars)
 
 
 def _predict_survival(spark: SparkSession, args: Namespace) -> None:
@@ -119,10 +128,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     keep(read_stream(spark, table, args.source), args.target)
 
 
+def _arriving_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_csv_folder(spark, args.source) if args.raw else read_stream(spark, tables.FEED_FILES, args.source)
+
+
+def _stream_intake(spark: SparkSession, args: Namespace) -> None:
+    """Add newly arrived feed files to the intake ledger."""
+    feeds.keep_intake_ledger(_arriving_files(spark, args), args.target)
+
+
 def _stream_reports(spark: SparkSession, args: Namespace) -> None:
     """Work newly arrived feed files into editions of their reports."""
-    runs = tables.FEED_RUNS.read_path(spark, args.runs)
-    feeds.keep_reports(read_stream(spark, tables.FEED_FILES, args.source), runs, args.target)
+    feeds.keep_reports(_arriving_files(spark, args), tables.FEED_RUNS.read_path(spark, args.runs), args.target)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -150,31 +167,34 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    reports = job("feed-reports", _feed_reports, raw="a folder of CSV files")
+    reports = job("feed-reports", _feed_reports, raw=_CSV_FOLDER)
     reports.add_argument("--min-value", type=float, default=DEFAULT_RULE.min_value, help="kept in heavy feeds")
     reports.add_argument("--run-ts", type=_utc, default=now, help="dates the folder of the reports (default: now)")
     reports.add_argument("--created-ts", type=_utc, help="stamps their names (default: the run time)")
 
-    runs = job("feed-runs", _feed_runs, raw="a folder of CSV files")
+    runs = job("feed-runs", _feed_runs, raw=_CSV_FOLDER)
     runs.add_argument("--first", type=_utc, help="the first run to carry out (default: the earliest)")
-    current = job("feed-current", _feed_current, raw="a folder of CSV files")
+    current = job("feed-current", _feed_current, raw=_CSV_FOLDER)
     for command in (runs, current):
         command.add_argument("--last", type=_utc, default=now, help="the last run to carry out (default: now)")
         command.add_argument("--runs-per-increment", type=int, help="runs committed together (default: all)")
-    for command in (runs, current, job("stream-reports", _stream_reports)):
+    for command in (runs, current, job("stream-reports", _stream_reports, raw=_CSV_FOLDER)):
         command.add_argument("--runs", required=True, help="the Parquet table of runs and their settings")
 
     sending = job("feed-dispatch", _feed_dispatch)
     sending.add_argument("--sender", help="module:function that sends one message (default: spool folders)")
 
+    job("stream-intake", _stream_intake, raw=_CSV_FOLDER)
     job("inventory", _inventory)
     job("word-list", _word_list, raw="UTF-8 text")
     job("merge-words", _merge_words)
-    job("load-passengers", _load_passengers, raw="a folder of CSV files")
-    job("cohort-report", _cohort_report, raw="a folder of CSV files")
+    job("load-passengers", _load_passengers, raw=_CSV_FOLDER)
     job("predict-survival", _predict_survival)
     job("profile", _profile, raw="CSV with a header")
 
+    cohorts = job("cohort-report", _cohort_report, raw=_CSV_FOLDER)
+    cohorts.add_argument("--error-bars", action="store_true", help="add a bootstrap interval to each mean")
+
     density = job("density", _density, raw="CSV with a header")
     density.add_argument("--column", required=True)
     density.add_argument("--points", type=int, default=100, help="the size of the grid")

@@ -53,13 +53,13 @@ def count_heavy(usable: ColumnOrName, rule: CutRule) -> Column:
 
 def cut_pairs(usable: ColumnOrName, rule: CutRule) -> Column:
     """The pairs that the rule keeps, largest first."""
-    return let(
-        F.sort_array(usable, asc=False),
-        lambda ranked: F.when(
-            rule.is_heavy_feed(count_heavy(ranked, rule)),
-            F.filter(ranked, lambda pair: rule.reaches_minimum(pair["number"])),
-        ).otherwise(F.slice(ranked, 1, rule.top_rows)),
-    )
+
+    def cut(pairs: Column) -> Column:
+        by_minimum = F.sort_array(F.filter(pairs, lambda pair: rule.reaches_minimum(pair["number"])), asc=False)
+        by_place = F.slice(F.sort_array(pairs, asc=False), 1, rule.top_rows)
+        return F.when(rule.is_heavy_feed(count_heavy(pairs, rule)), by_minimum).otherwise(by_place)
+
+    return let(as_column(usable), cut)
 
 
 def _entry(key: Column, cell: Column) -> Column:

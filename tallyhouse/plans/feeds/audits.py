@@ -1,5 +1,7 @@
 """What is inside the feed files, what is wrong with them, and what becomes of their records."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,14 +12,12 @@ from tallyhouse.functions.dates import month_ending_on
 from tallyhouse.functions.feed_names import FORMATS, name_fields, name_verdict
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.operators.skew import Groups, per_group
-from tallyhouse.plans.feeds.manifest import PRECEDENCE, SLOT, eligible_files
+from tallyhouse.plans.feeds.manifest import PRECEDENCE, SLOT, SUBJECT, eligible_files
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.csv_files import explode_cells, with_records, without_later_records
 from tallyhouse.sources.journal import publish
 from tallyhouse.sources.tables import FEED_FILES
 
-SUBJECT = ("advertiser", "audience", "report")
-
 
 def _feeds(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     return eligible_files(FEED_FILES.read(spark, data_dir, spread))
@@ -48,8 +48,8 @@ def feed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_status_audit(files: DataFrame, root: str) -> DataFrame:
     """Store each feed file's width, length and status as the table `audit` under `root`."""
-    audit = with_status(eligible_files(files))
-    return publish(audit.select("file_id", "advertiser", "file_format", "n_columns", "n_records", "status"), root, "audit")
+    columns = ("file_id", "advertiser", "file_format", "n_columns", "n_records", "status")
+    return publish(with_status(eligible_files(files)).select(*columns), root, "audit")
 
 
 def feed_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +107,8 @@ def reconcile_records(files: DataFrame, rule: CutRule = DEFAULT_RULE) -> DataFra
         "n_repeated": F.size(F.array_distinct("uncut.key")),
         "n_kept": F.lit(0),
     }
-    left_before = [F.col("n_records"), *left_after.values()]
-    counts = ((before - after).cast("long").alias(name) for before, (name, after) in zip(left_before, left_after.items()))
+    steps = pairwise([F.col("n_records"), *left_after.values()])
+    counts = ((before - after).cast("long").alias(name) for name, (before, after) in zip(left_after, steps))
     return staged.select("file_id", rule.label("n_heavy").alias("cut_rule"), "n_records", "n_heavy", *counts)
 
 

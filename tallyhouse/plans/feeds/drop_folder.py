@@ -1,8 +1,11 @@
 """The drop folder as real files, rather than as the `feed_files` table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.feed_names import is_eligible
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.session import scratch_folder
@@ -13,9 +16,13 @@ from tallyhouse.sources.tables import FEED_FILES
 FILES_PER_SUBFOLDER = 1000
 
 
-def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A folder and its subfolders in the shape of `feed_files`. Stray files are listed but not opened."""
-    return read_csv_folder(spark, root, wanted=is_eligible("file_name"))
+def read_drop_folder(spark: SparkSession, root: str, after: datetime | None = None) -> DataFrame:
+    """A folder and its subfolders in the shape of `feed_files`, where a file arrives when it was last modified.
+
+    Stray files, and files that arrived no later than `after`, are listed but not opened.
+    """
+    is_new = F.lit(True) if after is None else F.col("modified_at") > timestamp_literal(after)
+    return read_csv_folder(spark, root, wanted=is_eligible("file_name") & is_new)
 
 
 def export_uploads(files: DataFrame, root: str) -> int:

@@ -11,8 +11,11 @@ from tallyhouse.sources.tables import FEED_FILES
 # A report covers one period of an advertiser, and has one slot for each of its feeds.
 PERIOD = ("advertiser", "end_date")
 SLOT = (*PERIOD, "audience", "report")
+# The feeds of one subject follow each other from period to period.
+SUBJECT = ("advertiser", "audience", "report")
 # Of several files for a slot, the greatest in these columns wins, however bad its content.
 PRECEDENCE = ("file_name", "arrived_at", "file_id")
+# The last run for a month is at noon on the first day of the next.
 LAST_POLL_HOUR = 12
 
 
@@ -64,15 +67,14 @@ def feed_delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A feed is expected in every month from its first one to its advertiser's last.
     """
-    subject = ("advertiser", "audience", "report")
     month, arrived_at = F.col("month"), F.col("arrived_at")
     deliveries = (
         eligible_files(FEED_FILES.read(spark, data_dir))
-        .groupBy(*subject, "end_date")
+        .groupBy(*SUBJECT, "end_date")
         .agg(F.min("arrived_at").alias("arrived_at"))
         .withColumn("month", month_ending_on("end_date"))
         .where(month.isNotNull())
-        .withColumn("is_first", month == F.min(month).over(Window.partitionBy(*subject)))
+        .withColumn("is_first", month == F.min(month).over(Window.partitionBy(*SUBJECT)))
     )
     last_poll = F.add_months(month, 1).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(LAST_POLL_HOUR))
     months = deliveries.groupBy("advertiser", "month").agg(

@@ -1,8 +1,11 @@
-"""Which run takes which files. A file belongs to the earliest run at or after its arrival."""
+"""Which run takes which files. A file belongs to the earliest run at or after its arrival.
+
+A run is carried out once, so it must not be asked for before its time, when some of its files may still come.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import batched
+from itertools import batched, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +26,10 @@ class Schedule:
     """The table of runs with their settings. It lists the calendar, so it does not grow with the data."""
 
     def __init__(self, runs: DataFrame):
-        self.runs = runs
         self.times = sorted(run[0] for run in runs.select("run_ts").take(MAX_RUNS + 1))
         if len(self.times) > MAX_RUNS:
             raise ValueError(f"A schedule may list at most {MAX_RUNS} runs.")
+        self.runs = F.broadcast(runs)
 
     def run_of(self, arrived_at: str) -> Column:
         """The run that takes a file; null if it has to wait for one that is not scheduled yet."""
@@ -59,6 +62,11 @@ class Schedule:
         due = [run for run in self.times if (first or run) <= run <= (last or run) and str(run) not in done]
         return list(batched(due, per_increment or MAX_RUNS))
 
+    def done_until(self, journal: Journal) -> datetime | None:
+        """The run up to which the journal lacks none. Files that arrived by then need not be read again."""
+        done = journal.done()
+        return max(takewhile(lambda run: str(run) in done, self.times), default=None)
+
     def _arrival_ranges(self, due: Sequence[datetime]) -> list[tuple[datetime | None, datetime]]:
         """Consecutive runs share one range."""
         previous = dict(zip(self.times, [None, *self.times]))
@@ -83,13 +91,13 @@ def planned_reports(taken: DataFrame, schedule: Schedule, *figures: Column) -> D
 
 def feed_pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scheduled run, how much new work it finds, whether it goes on, and the dates that it uses."""
-    schedule = Schedule(FEED_RUNS.read(spark, data_dir))
+    runs = FEED_RUNS.read(spark, data_dir)
+    taken = Schedule(runs).files_of(FEED_FILES.read(spark, data_dir))
     work = (
-        schedule.files_of(FEED_FILES.read(spark, data_dir))
-        .groupBy("run_ts", "advertiser")
+        taken.groupBy("run_ts", "advertiser")
         .agg(F.count_distinct("file_name").alias("n_files"))
         .groupBy("run_ts")
         .agg(F.sum("n_files").alias("n_files"), F.count("*").alias("n_advertisers"))
     )
-    runs = schedule.runs.select("run_ts").join(work, "run_ts", "left").fillna(0)
-    return runs.withColumns({"proceed": F.col("n_files") > 0, **run_dates("run_ts")})
+    every_run = runs.select("run_ts").join(work, "run_ts", "left").fillna(0)
+    return every_run.withColumns({"proceed": F.col("n_files") > 0, **run_dates("run_ts")})

@@ -7,7 +7,8 @@ _LAST_FIRST = "file_name DESC, arrived_at DESC, file_id DESC"
 
 _NAMED = r"""
 judged AS (
-  SELECT *, CASE WHEN NOT regexp_full_match(file_name, '(?s).*-analytics-.*-.*-mom-.*-\d{8}-\d{8}.csv.*') THEN 'no_match'
+  SELECT *, CASE WHEN NOT regexp_full_match(file_name, '(?s).*-analytics-.*-.*-mom-.*-\d{8}-\d{8}.csv.*')
+                 THEN 'no_match'
                  WHEN NOT regexp_matches(file_name, 'counts|key_value') THEN 'wrong_kind'
                  WHEN split_part(file_name, '-', 1) = 'default' THEN 'excluded'
                  WHEN len(string_split(file_name, '-')) > 8
@@ -232,9 +233,11 @@ FROM winners LEFT JOIN entries USING (file_id)
 
 FEED_PENDING_WORK = f"""
 WITH {_NAMED}
-SELECT run_ts, count(DISTINCT file_name) AS n_files, count(DISTINCT advertiser) AS n_advertisers, n_files > 0 AS proceed,
+SELECT run_ts, count(DISTINCT file_name) AS n_files, count(DISTINCT advertiser) AS n_advertisers,
+       n_files > 0 AS proceed,
        strftime(run_ts, '%Y-%m-%d') AS run_day, strftime(run_ts - INTERVAL 1 DAY, '%Y-%m-%d') AS previous_day,
-       strftime(run_ts, '%Y%m%d') AS run_day_compact, strftime(run_ts - INTERVAL 1 DAY, '%Y%m%d') AS previous_day_compact
+       strftime(run_ts, '%Y%m%d') AS run_day_compact,
+       strftime(run_ts - INTERVAL 1 DAY, '%Y%m%d') AS previous_day_compact
 FROM feed_runs LEFT JOIN eligible USING (run_ts) GROUP BY run_ts
 """
 

@@ -37,13 +37,14 @@ def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(PASSENGERS.read(spark, data_dir))
 
 
-def write_cohort_report(files: DataFrame, root: str) -> DataFrame:
+def write_cohort_report(files: DataFrame, root: str, error_bars: bool = False) -> DataFrame:
     """Store the typed `passengers`, their `profile` and the `breakdowns` under `root`; return the last."""
+    break_down = cohort_intervals if error_bars else cohort_means
     with Journal(files.sparkSession, root).increment() as increment:
         typed = parse_passengers(files).select(*(field.name for field in SCHEMA))
         passengers = increment.replace("passengers", typed)
         increment.replace("profile", profile(passengers))
-        return increment.replace("breakdowns", cohort_means(with_labels(passengers), BREAKDOWNS))
+        return increment.replace("breakdowns", break_down(with_labels(passengers), BREAKDOWNS))
 
 
 def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:

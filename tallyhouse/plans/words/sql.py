@@ -46,7 +46,9 @@ FROM (SELECT book_id, word, count(*) AS n FROM words GROUP BY ALL) QUALIFY posit
 
 BOOK_VOCABULARY_PROFILE = f"""
 WITH {BOOK_WORDS},
-counts AS (SELECT book_id, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_books FROM words GROUP BY book_id, word),
+counts AS (
+  SELECT book_id, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_books FROM words GROUP BY book_id, word
+),
 books AS (
   SELECT book_id, count(*) AS n_lines, count(*) FILTER (coalesce(len({words_in("line_text")}), 0) = 0) AS n_blank
   FROM book_lines GROUP BY book_id

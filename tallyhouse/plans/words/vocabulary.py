@@ -34,12 +34,8 @@ def book_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     overall = counts.groupBy("word").agg(F.sum("n").alias("n_overall"))
     overall_share = F.col("n_overall") / counts.agg(F.sum("n")).scalar()
     lift = F.col("n") / F.col("n_book") / overall_share
-    # A word is among a book's leaders only once, and adaptive execution splits the words that most books share.
-    return (
-        per_group(counts, ["book_id"], leaders)
-        .join(overall.hint("merge"), "word")
-        .select("book_id", "word", F.col("position").cast("int"), "n", lift.alias("lift"))
-    )
+    top_words = join_summary(per_group(counts, ["book_id"], leaders), overall, ["word"])
+    return top_words.select("book_id", "word", "position", "n", lift.alias("lift"))
 
 
 def book_vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,23 @@ def read_csv_folder(spark: SparkSession, root: str, wanted: Column) -> DataFrame
     return checkpoint(files)
 
 
+def stream_csv_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
+    """The `.csv` files that appear under a folder, as a stream with the columns of `read_csv_folder`.
+
+    Spark's file stream takes each path once and gives no row for a zero-byte file.
+    """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFilesPerTrigger": files_per_batch}
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(schema).options(**options).load(root)
+    since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("arrived_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )
+
+
 def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Filters cannot be pushed through a generator, so they never recompute it."""
     return df.withColumn(name, F.explode(F.array(value)))

@@ -26,7 +26,8 @@ _DELIVERIES_SCHEMA = (
 def keep_intake_ledger(files: DataFrame, root: str) -> DataFrame:
     """Append each arriving feed file, exactly once, to the Parquet table at `<root>/ledger`."""
     spark, ledger = files.sparkSession, f"{root}/ledger"
-    intake = with_records(eligible_files(files)).select("file_id", *NAME_FIELDS, "arrived_at", size_bytes(), "n_records")
+    feeds = with_records(eligible_files(files))
+    intake = feeds.select("file_id", *NAME_FIELDS, "arrived_at", size_bytes(), "n_records")
     drain(spark, intake.writeStream.format("parquet").option("path", ledger), root)
     return spark.read.schema(intake.schema).parquet(ledger)
 

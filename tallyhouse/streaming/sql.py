@@ -6,7 +6,9 @@ from tallyhouse.plans.feeds.sql import PARSED, RUN_WINNERS, SLOT, entries_of
 from tallyhouse.plans.passengers.sql import labelled
 from tallyhouse.plans.words.sql import BOOK_WORDS
 
-STREAM_WORD_COUNTS = f"WITH {BOOK_WORDS} SELECT word, count(*) AS n, max(loaded_at) AS last_seen FROM words GROUP BY word"
+STREAM_WORD_COUNTS = f"""
+WITH {BOOK_WORDS} SELECT word, count(*) AS n, max(loaded_at) AS last_seen FROM words GROUP BY word
+"""
 
 STREAM_COHORT_MEANS = f"""
 WITH {labelled()}

@@ -106,8 +106,9 @@ def keep_series_densities(
         .groupBy("series", "first_i")
         .agg(F.count("*").alias("n"), weights.alias("weights"))
         .select("*", F.posexplode("weights").alias("place", "weight"))
-        .withColumns({"i": F.col("first_i") + F.col("place"), "kernel_sum": F.col("weight") / (bandwidth * SQRT_TWO_PI)})
+        .withColumn("i", F.col("first_i") + F.col("place"))
         .where(F.col("i") < points)
+        .withColumn("kernel_sum", F.col("weight") / (bandwidth * SQRT_TWO_PI))
         .select("series", "i", x_at("i").alias("x"), "n", "kernel_sum", F.expr("kernel_sum / n AS density"))
     )
     return keep_current(without_noise(curves), root, "series_densities", ["series", "i"])

@@ -165,7 +165,8 @@ def _passengers(draw: random.Random) -> list[tuple]:
         ["S", "S", "C", "Q", None, "s", " S", ""],
     )
     rows = [tuple(map(draw.choice, choices)) for _ in range(900)]
-    rows += [("Lost", 0, 9, "unknown", None, 0, 0, None, None, None), ("Lost", 0, 8, "twin", 40.0, 1, 0, 1.0, "", "X")] * 2
+    rows += [("Lost", 0, 9, "unknown", None, 0, 0, None, None, None)] * 2
+    rows += [("Lost", 0, 8, "twin", 40.0, 1, 0, 1.0, "", "X")] * 2
     ids = draw.sample(range(-500, 5000), len(rows))
     return [(row_id, *row, _moment(draw)) for row_id, row in zip(ids, rows)]
 
@@ -197,7 +198,8 @@ def _observations(draw: random.Random) -> list[tuple]:
         "unusable": [],
         None: [1.0, 2.0, 2.0],
     }
-    points = [(series, reading) for series, readings in samples.items() for reading in [*readings, None, nan, inf, -inf]]
+    unusable = [None, nan, inf, -inf]
+    points = [(series, reading) for series, readings in samples.items() for reading in readings + unusable]
     draw.shuffle(points)
     rows = [(number, *point, _moment(draw) if number % 19 else None) for number, point in enumerate(points)]
     return rows + draw.choices(rows, k=60)
@@ -212,6 +214,6 @@ def awkward_tables(seed: int = 7) -> dict[tables.Table, list[tuple]]:
         tables.BOOK_LINES: _book_lines(draw),
         tables.DOCUMENTS: _documents(draw),
         tables.PASSENGERS: _passengers(draw),
-        tables.PASSENGER_FILES: [(k, "list.csv", text) for k, text in enumerate(PASSENGER_LISTS + PASSENGER_LISTS[2:3])],
+        tables.PASSENGER_FILES: [(number, "list.csv", text) for number, text in enumerate(PASSENGER_LISTS * 2)],
         tables.OBSERVATIONS: _observations(draw),
     }

@@ -1,34 +1,55 @@
 """Every job runs from the command line and leaves its output where it says."""
 
+import json
+import os
+from datetime import UTC
+
 import pytest
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.cli import main
 from tallyhouse.sources.journal import Journal
-from tests.awkward import feed_name
-from tests.support import files_under
+from tests.awkward import FIRST_RUN, HOUR, feed_name
+from tests.support import files_under, session_settings
 
-# A job, its input table, further arguments, and the folder and name of a table that it must leave.
+# A job, its input table, further arguments, and a table that it must leave.
 TABLE_JOBS = [
-    ("feed-current", "feed_files", "--runs {runs}", "", "current_feeds"),
-    ("merge-words", "book_lines", "", "", "word_counts"),
-    ("load-passengers", "passenger_files", "", "", "bad_cells"),
-    ("cohort-report", "passenger_files", "", "", "breakdowns"),
-    ("predict-survival", "passengers", "", "", "predictions"),
-    ("profile", "feed_rows", "", "", "profile"),
+    ("feed-current", "feed_files", "--runs {runs}", "current_feeds"),
+    ("merge-words", "book_lines", "", "word_counts"),
+    ("load-passengers", "passenger_files", "", "bad_cells"),
+    ("cohort-report", "passenger_files", "--error-bars", "breakdowns"),
+    ("predict-survival", "passengers", "", "predictions"),
+    ("profile", "feed_rows", "", "profile"),
 ]
 
 
-@pytest.mark.parametrize(("job", "source", "options", "folder", "table"), TABLE_JOBS)
-def test_jobs_on_tables(spark, awkward_dir, tmp_path, job, source, options, folder, table):
+@pytest.mark.parametrize(("job", "source", "options", "table"), TABLE_JOBS)
+def test_jobs_on_tables(spark, awkward_dir, tmp_path, job, source, options, table):
     options = options.format(runs=f"{awkward_dir}/feed_runs.parquet").split()
     main([job, f"{awkward_dir}/{source}.parquet", str(tmp_path), *options])
-    assert not Journal(spark, tmp_path / folder).read(table).isEmpty()
+    assert not Journal(spark, tmp_path).read(table).isEmpty()
+
+
+def upload(folder, report, arrived_at):
+    folder.mkdir(exist_ok=True)
+    path = folder / feed_name(report)
+    path.write_text("k,v\nhome,3\n")
+    os.utime(path, (arrived_at.replace(tzinfo=UTC).timestamp(),) * 2)
+
+
+@pytest.mark.parametrize("job", ["feed-runs", "stream-reports"])
+def test_a_drop_folder_that_fills_up_between_runs(spark, awkward_dir, tmp_path, job):
+    command = [job, str(tmp_path / "in"), str(tmp_path / "out"), "--raw", "--runs", f"{awkward_dir}/feed_runs.parquet"]
+    for report, run in [("early 100%", FIRST_RUN), ("late é", FIRST_RUN + HOUR)]:
+        upload(tmp_path / "in", report, run)
+        with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+            main([*command, "--last", str(run)] if job == "feed-runs" else command)
+    documents = [json.loads(text) for _, text in sorted(files_under(tmp_path / "out" / "stores").items())]
+    assert [document["data"]["all"] for document in documents] == [{"early 100%": {"home": 3}}, {"late é": {"home": 3}}]
 
 
 def test_from_a_drop_folder_to_reports(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / feed_name("pages")).write_text("k,v\nhome,3\n")
+    upload(tmp_path / "in", "pages", FIRST_RUN)
     main(["feed-reports", str(tmp_path / "in"), str(tmp_path / "out"), "--raw", "--run-ts", "2024-02-01T09:00+01:00"])
     assert list(files_under(tmp_path / "out" / "20240131")) == ["acme-analytics-mom-20240101-20240131_1706774400.json"]
 

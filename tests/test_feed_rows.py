@@ -49,7 +49,8 @@ def test_quantiles(spark, data_dir):
 
 def test_estimates_hold_once_the_sketches_have_to_forget(spark, tmp_path):
     values = np.random.default_rng(2).lognormal(size=300_000).tolist()
-    rows = [(k, "acme", "all", "pages", FIRST_RUN.date(), f"key{k}", value, FIRST_RUN) for k, value in enumerate(values)]
+    feed = ("acme", "all", "pages", FIRST_RUN.date())
+    rows = [(k, *feed, f"key{k}", value, FIRST_RUN) for k, value in enumerate(values)]
     data_dir = write_tables(tmp_path, {FEED_ROWS: rows})
     test_quantiles(spark, data_dir)
     test_distinct_keys(spark, data_dir)

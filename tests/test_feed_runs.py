@@ -56,7 +56,8 @@ def test_a_stopped_and_resumed_job_leaves_what_an_unbroken_one_does(spark, files
         run_feed_job(files, runs, str(broken))
     assert {row.run_ts for row in Journal(spark, broken / "tables").read("outbox").collect()} == {second_run}
 
-    assert_matches_sql(run_feed_job(files, runs, str(broken), runs_per_increment=3), sql.FEED_SCHEDULED_RUNS, awkward_dir)
+    resumed = run_feed_job(files, runs, str(broken), runs_per_increment=3)
+    assert_matches_sql(resumed, sql.FEED_SCHEDULED_RUNS, awkward_dir)
     assert files_under(broken / "stores") == files_under(whole / "stores")
     for root in (whole, broken):
         tables = Journal(spark, root / "tables")
@@ -119,7 +120,7 @@ def test_each_destination_reads_its_own_messages_once(spark, files, runs, awkwar
 
 def test_failed_sends_are_recorded_and_only_they_are_tried_again(spark, awkward_dir, tmp_path):
     outbox = feed_notification_outbox(spark, awkward_dir).where("destination IN ('board', 'audit')")
-    payloads = {name: sorted(m.payload for m in outbox.collect() if m.destination == name) for name in ("board", "audit")}
+    payloads = dict(outbox.groupBy("destination").agg(F.sort_array(F.collect_list("payload"))).collect())
     spool = spool_sender(spark, str(tmp_path / "first"))
 
     def audit_is_down(destination, delivery_id, payload):

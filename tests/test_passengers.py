@@ -76,11 +76,11 @@ def assert_plausible_interval(row, values):
 
 def test_cohort_intervals(spark, data_dir):
     passengers = labelled(data_dir).astype({"pclass": "Int64"}).assign(no_hue="")
-    cohorts = {
-        (breakdown.name, str(x), hue): group[breakdown.measure].to_numpy()
-        for breakdown in ERROR_BAR_BREAKDOWNS
-        for (x, hue), group in passengers.dropna(subset=breakdown.measure).groupby([breakdown.x, breakdown.hue or "no_hue"])
-    }
+    cohorts = {}
+    for breakdown in ERROR_BAR_BREAKDOWNS:
+        measured = passengers.dropna(subset=breakdown.measure)
+        for (x, hue), group in measured.groupby([breakdown.x, breakdown.hue or "no_hue"]):
+            cohorts[breakdown.name, str(x), hue] = group[breakdown.measure].to_numpy()
     intervals = cohort_bootstrap_intervals(spark, data_dir).collect()
     assert len(intervals) == len(cohorts)
     for row in intervals:
@@ -132,7 +132,8 @@ def test_logistic_fit_at_the_extremes(spark):
 
 
 def test_predictions_cover_everyone(spark, data_dir):
-    scored = labelled(data_dir).merge(survival_prediction(spark, data_dir).toPandas(), "outer", "row_id", validate="1:1")
+    predictions = survival_prediction(spark, data_dir).toPandas()
+    scored = labelled(data_dir).merge(predictions, "outer", "row_id", validate="1:1")
     folds = np.select([~scored.survived.isin([0, 1]), scored.row_id % 5 == 0], ["unlabelled", "test"], "train")
     assert (scored.fold == folds).all()
     assert scored.probability.between(0, 1, inclusive="neither").all()

@@ -93,7 +93,8 @@ def test_summaries_join_on_null_keys_too(spark, table, either_route, how):
 
 def test_a_hot_group_of_tied_values_is_ranked_by_many_tasks(spark):
     rows = spark.range(240_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
-    with session_settings(spark, {skew.HOT_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {skew.HOT_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
         ranked = with_position(rows.withColumn("value", F.lit(1)), ["key"], largest_first())
         shares = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
     assert max(share[1] for share in shares) < 80_000 / 4

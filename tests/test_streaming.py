@@ -91,8 +91,8 @@ def test_intake_takes_each_file_once(spark, awkward, awkward_dir, tmp_path):
 
 def test_a_run_that_spans_batches_has_one_report_and_a_late_file_another(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, tables.FEED_FILES, keep_reports)
-    inbox.deliver([(1, feed_name("late"), FIRST_RUN + HOUR, "k,v\nc,3"), (2, feed_name("pages"), FIRST_RUN, "k,v\na,1")])
-    inbox.run()
+    late = (1, feed_name("late"), FIRST_RUN + HOUR, "k,v\nc,3")
+    inbox.deliver([late, (2, feed_name("pages"), FIRST_RUN, "k,v\na,1")]).run()
     reported = inbox.deliver([(3, feed_name("zones", start="20240115"), FIRST_RUN, "k,v\nb,2")]).run()
 
     assert {row.report: row.edition for row in reported.collect()} == {"pages": 1, "zones": 1, "late": 2}
@@ -123,5 +123,6 @@ def test_a_table_of_one_file_is_replayed_in_several_batches(spark, sample_dir, t
 
 
 def test_a_minimum_that_could_bring_back_displaced_rows_is_refused(spark, tmp_path):
+    rows = read_stream(spark, tables.FEED_ROWS, str(tmp_path))
     with pytest.raises(ValueError, match="minimum"):
-        top_rows.keep_publishable_rows(read_stream(spark, tables.FEED_ROWS, str(tmp_path)), "unused", CutRule(min_value=50))
+        top_rows.keep_publishable_rows(rows, str(tmp_path / "job"), CutRule(min_value=50))
