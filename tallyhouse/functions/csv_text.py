@@ -22,6 +22,10 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _LINE = rf'(?>[^"\r\n]*+(?!")|{_FIELD}(?:,{_FIELD})*+)'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+# The next line of a text that may break off anywhere, if that line is complete.
+COMPLETE_LINE = rf"{_BLANK_LINES}{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+[\r\n]"
+
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _PLAIN_NUMBER = r"\A(?!0[0-9])[0-9]{1,18}+(?:\.[0-9]++)?+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"

@@ -1,5 +1,11 @@
 """CSV sources. Files that each have their own header are held one per row, in a `csv_text` column."""
 
+import io
+import re
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,20 +14,46 @@ from tallyhouse.operators.frames import named
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.folders import list_files, with_text
 
+PIECE_CHARACTERS = 4_000_000
 
-def read_csv_folder(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """A snapshot of a folder: `file_id`, `file_name`, `arrived_at` and `csv_text`.
 
-    Every file has a row, zero-byte ones too, but only those that are `wanted` are opened. The id is a hash of
-    the path and the time of the upload, so it stays the same as other files come and go.
-    """
-    files = with_text(list_files(spark, root), root, wanted).select(
+def _identified(files: DataFrame) -> DataFrame:
+    """The id is a hash of the path and the time of the upload, so it stays the same as other files come and go."""
+    return files.select(
         F.xxhash64("path", "modified_at").alias("file_id"),
         "file_name",
         F.col("modified_at").alias("arrived_at"),
         F.col("text").alias("csv_text"),
+        F.col("offset").alias("earlier_records"),
     )
-    return checkpoint(files)
+
+
+def read_csv_folder(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+    """A snapshot of a folder: `file_id`, `file_name`, `arrived_at` and `csv_text`.
+
+    Every file has a row, zero-byte ones too, but only those that are `wanted` are opened.
+    """
+    return checkpoint(_identified(with_text(list_files(spark, root), root, wanted)).drop("earlier_records"))
+
+
+def cut_between_records(file: BinaryIO, characters: int) -> Iterator[tuple[int, str]]:
+    """A CSV file as shorter ones that each repeat the header, with the number of records before each."""
+    text = io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="")
+    next_line = re.compile(csv_text.COMPLETE_LINE).match
+    header, lines_done, held = "", 0, text.read(characters)
+    while more := text.read(characters):
+        opening, earlier_records, cut = header, max(lines_done - 1, 0), 0
+        while line := next_line(held, cut):
+            header, lines_done, cut = header or line.group(), lines_done + 1, line.end()
+        yield earlier_records, opening + held[:cut]
+        held = held[cut:] + more
+    yield max(lines_done - 1, 0), header + held
+
+
+def read_csv_pieces(spark: SparkSession, root: str, wanted: Column, characters: int = PIECE_CHARACTERS) -> DataFrame:
+    """`read_csv_folder` for files of any size. A long file becomes many rows, each with its `earlier_records`."""
+    pieces = with_text(list_files(spark, root), root, wanted, partial(cut_between_records, characters=characters))
+    return checkpoint(_identified(pieces).repartition("file_id", "earlier_records"))
 
 
 def stream_csv_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:

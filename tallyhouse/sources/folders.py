@@ -9,9 +9,10 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, reduce
 from itertools import groupby
+from typing import BinaryIO
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -34,6 +35,8 @@ _OPEN_COST_BYTES = 16 * 1024
 
 _LISTING = "path string, file_name string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 
+TextPieces = Callable[[BinaryIO], Iterator[tuple[int, str]]]
+
 
 def escape_name(name: str) -> str:
     """A relative path for any name that cannot leave its folder. Ordinary names come back as they are."""
@@ -156,27 +159,42 @@ def with_checksum(listing: DataFrame, root: str) -> DataFrame:
     return listing.withColumn("checksum", checksum("path"))
 
 
-def with_text(listing: DataFrame, root: str, wanted: Column) -> DataFrame:
+def whole_text(file: BinaryIO) -> Iterator[tuple[int, str]]:
+    """Bytes that are not UTF-8 read as the replacement character, so one bad file cannot stop a job."""
+    yield 0, file.read().decode(errors="replace")
+
+
+def with_text(listing: DataFrame, root: str, wanted: Column, pieces: TextPieces = whole_text) -> DataFrame:
     """Add the content of the `wanted` files as `text`; the others are not opened and get null.
 
-    Bytes that are not UTF-8 read as the replacement character, so one bad file cannot stop a job.
+    A file has one row for each of its `pieces`, with the piece's `offset`.
     """
     source = Folder(listing.sparkSession, root)
 
-    def text_of(path: str) -> str:
-        with source.open(path) as stream:
-            return stream.read().decode(errors="replace")
+    def pieces_of(path: str | None) -> Iterator[tuple[int, str | None]]:
+        if path is None:
+            yield 0, None
+        else:
+            with source.open(path) as file:
+                yield from pieces(file)
+
+    def as_batch(files: pa.RecordBatch, held: list[tuple[int, int, str | None]]) -> pa.RecordBatch:
+        rows, offsets, texts = zip(*held)
+        listed = files.drop_columns("to_open").take(list(rows))
+        return listed.append_column("offset", pa.array(offsets)).append_column("text", pa.array(texts, pa.string()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, held = [], 0
-            for end, path in enumerate(batch["text"].to_pylist(), 1):
-                texts.append(None if path is None else text_of(path))
-                held += len(texts[-1] or "")
-                if held >= _BATCH_BYTES or end == batch.num_rows:
-                    rows = batch.slice(end - len(texts), len(texts)).drop_columns("text")
-                    yield rows.append_column("text", pa.array(texts, pa.string()))
-                    texts, held = [], 0
-
-    requests = listing.withColumn("text", F.when(wanted, F.col("path")))
-    return requests.mapInArrow(read, requests.schema)
+        for files in batches:
+            held, size = [], 0
+            for row, path in enumerate(files["to_open"].to_pylist()):
+                for offset, text in pieces_of(path):
+                    held.append((row, offset, text))
+                    size += len(text or "")
+                    if size >= _BATCH_BYTES:
+                        yield as_batch(files, held)
+                        held, size = [], 0
+            if held:
+                yield as_batch(files, held)
+
+    requests = listing.withColumn("to_open", F.when(wanted, F.col("path")))
+    return requests.mapInArrow(read, f"{listing.schema.toDDL()}, offset bigint, text string")

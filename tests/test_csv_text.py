@@ -1,5 +1,6 @@
 """Reading CSV text. The broken files here are made up for the tests."""
 
+import io
 import json
 
 import pytest
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import MISSING_TOKENS, as_int, as_number, cell_kind
 from tallyhouse.functions.json_text import json_cell
-from tallyhouse.sources.csv_files import explode_cells, scan_csv, with_records, without_later_records
+from tallyhouse.sources.csv_files import (
+    cut_between_records,
+    explode_cells,
+    scan_csv,
+    with_records,
+    without_later_records,
+)
 from tests.awkward import CSV_TEXTS
 from tests.support import assert_same_rows, rows_of
 
@@ -36,16 +43,34 @@ def csv_files(draw):
     return text + draw(breaks | st.just("")), width, records
 
 
-@settings(max_examples=15, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(csv_files(), min_size=20, max_size=20))
-def test_written_files_read_back_exactly(spark, files):
-    expected = [
+def cells_of(files):
+    return [
         (file_id, record_no, k + 1, f"c{k}", None if k >= len(record) or record[k] in MISSING_TOKENS else record[k])
         for file_id, (_, width, records) in enumerate(files)
         for record_no, record in enumerate(records, 1)
         for k in range(width)
     ]
-    assert_same_rows(rows_of(explode_cells(files_of(spark, [text for text, _, _ in files]), "file_id")), expected)
+
+
+@settings(max_examples=15, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(csv_files(), min_size=20, max_size=20))
+def test_written_files_read_back_exactly(spark, files):
+    cells = explode_cells(files_of(spark, [text for text, _, _ in files]), "file_id")
+    assert_same_rows(rows_of(cells), cells_of(files))
+
+
+@settings(max_examples=15, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(csv_files(), min_size=20, max_size=20), st.integers(1, 40))
+def test_files_cut_anywhere_keep_their_records_and_numbers(spark, files, characters):
+    pieces = [
+        (file_id, *piece)
+        for file_id, (text, _, _) in enumerate(files)
+        for piece in cut_between_records(io.BytesIO(text.encode()), characters)
+    ]
+    table = spark.createDataFrame(pieces, "file_id long, earlier long, csv_text string")
+    cells = explode_cells(table, "file_id", "earlier").where("record_no > 0")
+    renumbered = cells.withColumn("record_no", F.expr("record_no + earlier")).drop("earlier")
+    assert_same_rows(rows_of(renumbered), cells_of(files))
 
 
 def test_empty_and_repeated_column_names(spark):

@@ -8,7 +8,7 @@ from tallyhouse.operators.frames import head_rows
 from tallyhouse.operators.logistic import fit_logistic
 from tallyhouse.plans.passengers import sql
 from tallyhouse.plans.passengers.cohorts import ERROR_BAR_BREAKDOWNS, cohort_bootstrap_intervals, write_cohort_report
-from tallyhouse.plans.passengers.loading import load_passengers, read_passenger_folder
+from tallyhouse.plans.passengers.loading import load_passengers, parse_passengers, read_passenger_folder
 from tallyhouse.plans.passengers.models import (
     predict_survival,
     score_survival,
@@ -54,6 +54,15 @@ def test_loading_twice_keeps_each_record_and_bad_cell_once(spark, tmp_path):
     assert_same_rows(bad_cells, [("list1.csv", 1, "Age", "old"), ("list1.csv", 2, "Pclass", "1.5")])
 
 
+def test_a_long_list_is_read_in_pieces_with_its_records_numbered_throughout(spark, tmp_path):
+    name = "x" * 500 + "\n" + "é" * 500
+    text = "Pclass,Name\n" + "".join(f'{number},"{name}"\n' for number in range(1, 10_001))
+    files = folder_of(spark, tmp_path / "in", text)
+    assert files.where("file_name = 'list0.csv'").count() == 3
+    records = parse_passengers(files).select("record_no", "pclass", F.col("full_name") == name)
+    assert_same_rows(rows_of(records), [(number, number, True) for number in range(1, 10_001)])
+
+
 @pytest.mark.parametrize(("start", "stop"), [(3, 8), (890, 2000), (4, 4)])
 def test_any_slice_with_columns_by_name_or_place(spark, awkward, awkward_dir, either_route, start, stop):
     shown = preview(PASSENGERS.read(spark, awkward_dir), [0, "sex", 1], start, stop)
