@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.session import scratch_folder
+from tallyhouse.session import is_local, scratch_folder
 from tallyhouse.sources.journal import Increment, Journal
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.tables import Table
@@ -61,8 +61,12 @@ def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the session is left as it was."""
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    """Fill in settings that the session leaves open. A query copies them as it starts; then they are taken back."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Adaptive execution cannot merge state partitions, and every batch commits each of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:
