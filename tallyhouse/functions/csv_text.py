@@ -19,6 +19,7 @@ _MISSING_FIELDS = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
 
 # Every repetition is possessive, so matching takes linear time and constant stack on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+# A line without quotes, the usual case, is taken in one sweep rather than field by field.
 _LINE = rf'(?>[^"\r\n]*+(?!")|{_FIELD}(?:,{_FIELD})*+)'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"

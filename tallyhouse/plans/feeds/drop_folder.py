@@ -16,13 +16,14 @@ from tallyhouse.sources.tables import FEED_FILES
 FILES_PER_SUBFOLDER = 1000
 
 
-def read_drop_folder(spark: SparkSession, root: str, after: datetime | None = None) -> DataFrame:
+def read_drop_folder(spark: SparkSession, root: str, after: datetime | None = None, escaped: bool = False) -> DataFrame:
     """A folder and its subfolders in the shape of `feed_files`, where a file arrives when it was last modified.
 
-    Stray files, and files that arrived no later than `after`, are listed but not opened.
+    Stray files, and files that arrived no later than `after`, are listed but not opened. Set `escaped` for a
+    folder that `export_uploads` wrote.
     """
     is_new = F.lit(True) if after is None else F.col("modified_at") > timestamp_literal(after)
-    return read_csv_folder(spark, root, wanted=is_eligible("file_name") & is_new)
+    return read_csv_folder(spark, root, wanted=is_eligible("file_name") & is_new, escaped=escaped)
 
 
 def export_uploads(files: DataFrame, root: str) -> int:

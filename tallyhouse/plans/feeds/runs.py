@@ -50,11 +50,10 @@ def _work_off(
     addressed = schedule.with_settings(lay_out(feeds, RUN_REPORT), "target_bucket", "target_root", "created_ts")
     write_documents(addressed, RUN_REPORT, stores, run_folder(), report_name("created_ts"))
 
-    # Rows of the archive count as files; rows of feeds bring their number of entries.
-    parts = feeds.unionByName(archive, allowMissingColumns=True)
-    figures = F.count_if(F.isnull("n_entries")).alias("n_files"), F.sum("n_entries").alias("n_entries")
+    reports = planned_reports(archive, schedule, F.count("*").alias("n_files"))
+    sizes = feeds.groupBy(*RUN_REPORT).agg(F.sum("n_entries").alias("n_entries"))
     n_messages = F.coalesce(F.array_size(F.split("destinations", ",")), F.lit(0)).alias("n_messages")
-    summary = planned_reports(parts, schedule, *figures).select(
+    summary = reports.join(sizes, list(RUN_REPORT)).select(
         "run_ts", "advertiser", "start_date", "end_date", "report_key", "n_files", "n_entries", n_messages
     )
     store_outbox(increment, increment.append("reports", summary).join(schedule.runs, "run_ts"), settings)

@@ -28,12 +28,13 @@ def _identified(files: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_folder(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+def read_csv_folder(spark: SparkSession, root: str, wanted: Column, escaped: bool = False) -> DataFrame:
     """A snapshot of a folder: `file_id`, `file_name`, `arrived_at` and `csv_text`.
 
     Every file has a row, zero-byte ones too, but only those that are `wanted` are opened.
     """
-    return checkpoint(_identified(with_text(list_files(spark, root), root, wanted)).drop("earlier_records"))
+    files = with_text(list_files(spark, root, escaped), root, wanted)
+    return checkpoint(_identified(files).drop("earlier_records"))
 
 
 def cut_between_records(file: BinaryIO, characters: int) -> Iterator[tuple[int, str]]:

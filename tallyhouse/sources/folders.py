@@ -54,10 +54,12 @@ def unescape_name(path: str) -> str:
 
 
 class Folder:
-    """A handle on a folder that can be sent to tasks. It connects where it is first used."""
+    """A handle on a folder that can be sent to tasks. A single file reads as a folder that holds only itself."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._uri = re.sub(r"\As3[an]:", "s3:", Location(spark, root).uri())
+        location = Location(spark, root)
+        self._uri = re.sub(r"\As3[an]:", "s3:", location.uri())
+        self._is_file = location.is_file()
         self._last_parent = None
 
     @cached_property
@@ -67,12 +69,12 @@ class Folder:
     def children(self, path: str) -> dict[str, arrow_fs.FileInfo]:
         """The files and folders directly under a subfolder, by their relative paths."""
         files, root = self._connection
-        found = files.get_file_info(arrow_fs.FileSelector(posixpath.join(root, path)))
+        found = files.get_file_info([root] if self._is_file else arrow_fs.FileSelector(posixpath.join(root, path)))
         return {posixpath.join(path, info.base_name): info for info in found if not info.base_name.startswith(_DRAFT)}
 
     def open(self, path: str) -> pa.NativeFile:
         files, root = self._connection
-        return files.open_input_stream(posixpath.join(root, path), compression=None)
+        return files.open_input_stream(root if self._is_file else posixpath.join(root, path), compression=None)
 
     def write(self, names: Sequence[str], pieces: Iterable[bytes]) -> None:
         """Write a file under a draft name and then give it its own, so a repeated task leaves one whole copy."""

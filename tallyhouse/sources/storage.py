@@ -20,12 +20,22 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
     def file_count(self) -> int:
         return self._fs.getContentSummary(self._path).getFileCount()
 
+    def parquet_parts(self) -> int:
+        """How many tasks can at least share the reading: the files of a folder, or the row groups of a file."""
+        if not self.is_file():
+            return self.file_count()
+        reader = self._spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._fs.getConf(), self._path).getBlocks().size()
+
     def matches(self) -> list[str]:
         """The existing paths that this one describes as a glob pattern."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.storage import Location
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Spark cuts a scan into tasks of at least 4 MiB and at most 128 MiB, but never within a row group.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 * 1024 * 1024, 128 * 1024 * 1024
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -15,6 +16,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _leaves_cores_idle(table: Location, cores: int) -> bool:
+    per_core = table.size_bytes() / cores
+    return per_core < _MIN_TASK_BYTES or (per_core < _MAX_TASK_BYTES and table.parquet_parts() < 2 * cores)
+
+
 class Table(NamedTuple):
     """An input table. Its `key` identifies a row, and is empty if rows may repeat."""
 
@@ -31,14 +37,11 @@ class Table(NamedTuple):
     def read_path(self, spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
         """Read the table. Ask for `spread` when heavy work per row follows.
 
-        A Parquet row group cannot be split, so a table with less than one per core leaves cores idle. Only
-        such a table is dealt out to all cores; a larger one is never shuffled for this.
+        A small table whose scan would leave cores idle is then dealt out to all of them. A large one never is.
         """
         df = spark.read.schema(self.schema).parquet(path)
         cores = spark.sparkContext.defaultParallelism
-        if spread and Location(spark, path).size_bytes() < cores * _ROW_GROUP_BYTES:
-            return df.repartition(cores, *self.key)
-        return df
+        return df.repartition(cores, *self.key) if spread and _leaves_cores_idle(Location(spark, path), cores) else df
 
 
 FEED_FILES = Table(

@@ -43,6 +43,11 @@ def test_the_inventory_misses_no_file(spark, tmp_path):
     assert_same_rows(inventory.collect(), expected)
 
 
+def test_a_single_file_reads_as_a_folder_of_one(spark, tmp_path):
+    inventory = folder_inventory(spark, f"{fill(tmp_path)}/_deep/er/a.csv").select("file_name", "checksum")
+    assert_same_rows(inventory.collect(), [("a.csv", hashlib.md5(b"nested").hexdigest())])
+
+
 def test_only_wanted_files_are_opened(spark, tmp_path):
     files = read_csv_folder(spark, fill(tmp_path), wanted=F.col("file_name").endswith(".csv"))
     texts = [("A.csv", "\ufeffk\r\n"), ("a.csv", "nested"), ("a.csv", "bad \ufffd byte")]

@@ -3,12 +3,15 @@
 import re
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.plans.feeds.reports import build_feeds
 from tallyhouse.plans.feeds.schedule import Schedule
 from tallyhouse.session import shared_folder
+from tallyhouse.sources import tables
 from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
 from tests.support import session_settings
 
@@ -63,6 +66,15 @@ def test_a_single_run_scans_only_its_own_arrivals(spark, sample_dir, plan_of):
     assert "GreaterThan(arrived_at" in plan and "LessThanOrEqual(arrived_at" in plan
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_dealt_out"), [(10_000, True), (10, False)])
+def test_a_table_is_spread_only_if_its_row_groups_leave_cores_idle(
+    spark, tmp_path, plan_of, monkeypatch, rows_per_group, is_dealt_out
+):
+    monkeypatch.setattr(tables, "_MIN_TASK_BYTES", 1)
+    pq.write_table(pa.table({"file_id": range(10_000)}), FEED_FILES.path(tmp_path), row_group_size=rows_per_group)
+    assert ("Exchange" in plan_of(FEED_FILES.read(spark, str(tmp_path), spread=True))) == is_dealt_out
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
