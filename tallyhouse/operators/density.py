@@ -25,6 +25,7 @@ from tallyhouse.operators.kernel_cells import (
     BandwidthRule,
     bandwidth_by,
     cell_moments,
+    finite_sample,
     polynomial,
     sample_totals,
     with_cell,
@@ -98,11 +99,13 @@ def kernel_density(
         placed = with_cell(_with_extent(rows, groups, value, smoothing), value)
         cells = cell_moments(placed, curve, accuracy, carry=["mean", "bandwidth", "grid_low", "grid_high"])
 
-        # A cell visits the grid points in its reach. A curve's first cell visits all, so that none is left out.
+        # A curve has few cells however many rows it has. Its bandwidth gives the window a key if nothing else does.
         whole_curve = Window.partitionBy(*curve, "bandwidth")
         cells = cells.withColumns(
             {"n": F.sum("cell_size").over(whole_curve), "first_cell": F.min("cell").over(whole_curve)}
         )
+
+        # A cell visits the grid points in its reach. A curve's first cell visits all, so that none is left out.
         in_reach = smoothing.indices_around(F.col("mean") + centre * bandwidth, bandwidth * accuracy.reach)
         visited = F.when(F.col("cell") > F.col("first_cell"), in_reach).otherwise(
             F.sequence(F.lit(0), F.lit(smoothing.points - 1))
@@ -118,7 +121,7 @@ def kernel_density(
             F.sum(F.when(F.abs("t") <= accuracy.reach, weight).otherwise(0.0)).alias("weight"),
         )
 
-    weights = per_group(df.where(is_finite(value)).select(*curve, value), by, recipe)
+    weights = per_group(finite_sample(df, value, curve), by, recipe)
     kernel_sum = F.col("weight") / (bandwidth * SQRT_TWO_PI)
     return weights.withColumns({"kernel_sum": kernel_sum, "density": kernel_sum / F.col("n")}).drop("weight")
 
@@ -153,7 +156,7 @@ def kernel_matrix(
         on_grid = _with_extent(rows, groups, value, smoothing).select(*df.columns, "bandwidth", grid)
         return on_grid.withColumn("kernel", normal_pdf("x", value, "bandwidth")).drop("bandwidth")
 
-    return per_group(df.where(is_finite(value)), by, recipe)
+    return per_group(finite_sample(df, value, df.columns), by, recipe)
 
 
 def scaled_kernels(
@@ -183,7 +186,7 @@ def scaled_kernels(
             .where(F.col("scaled") >= NEGLIGIBLE)
         )
 
-    return per_group(df.where(is_finite(value)), [], recipe)
+    return per_group(finite_sample(df, value, [point]), [], recipe)
 
 
 def density_peaks(curves: DataFrame, by: Sequence[str], min_share: float = 0.05, tie: float = 1e-9) -> DataFrame:

@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import is_finite
 
 CELL_WIDTH = 0.5
+_WORKING_COLUMNS = frozenset(
+    "n mean deviation smallest largest bandwidth cell offset weight factor nearest i x t kernel density".split()
+)
 
 BandwidthRule = Callable[[Column, Column], Column]
 
@@ -48,6 +51,14 @@ EXACT = Accuracy(terms=20, reach=13.0)
 CLOSE = Accuracy(terms=12, reach=9.0)
 
 
+def finite_sample(df: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:
+    """The rows with a finite `value`, as a double, and with the columns in `keep`."""
+    columns = dict.fromkeys([*keep, value])
+    if clashes := _WORKING_COLUMNS.intersection(name.lower() for name in columns):
+        raise ValueError(f"Rename {sorted(clashes)} first: the density operators use these names themselves.")
+    return df.where(is_finite(value)).select(*columns).withColumn(value, F.col(value).cast("double"))
+
+
 def sample_totals(value: str | Column) -> dict[str, Column]:
     """The aggregates of a sample from which its grid and bandwidth follow."""
     return {

@@ -6,14 +6,14 @@ values, with parameters laid out as [weight | mean | deviation][component][group
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import is_finite
-from tallyhouse.operators.kernel_cells import has_spread, summarise_samples
+from tallyhouse.operators.kernel_cells import finite_sample, has_spread, summarise_samples
 from tallyhouse.operators.skew import find_hot_groups, join_null_safe
 
 # No component gets narrower than this share of its group's deviation, or it could collapse onto one value.
@@ -104,13 +104,13 @@ def fit_two_gaussians(df: DataFrame, value: str, by: Sequence[str], iterations:
 
     Component 1 starts below the mean and component 2 above. Groups without two different values are skipped.
     """
-    rows = df.where(is_finite(value)).select(*by, F.col(value).cast("double"))
-    is_hot = find_hot_groups(rows, by)
-    if is_hot is None:
-        fits = _fit_whole_groups(rows, value, by, iterations)
-    else:
-        ordinary = _fit_whole_groups(rows.where(~is_hot), value, by, iterations)
-        fits = ordinary.unionByName(_fit_hot_groups(rows.where(is_hot), value, by, iterations))
+    rows = finite_sample(df, value, by)
+    # Hot groups are found a bounded number at a time. None may be left, since the rest are held in memory whole.
+    hot_fits = []
+    while (is_hot := find_hot_groups(rows, by)) is not None:
+        hot_fits.append(_fit_hot_groups(rows.where(is_hot), value, by, iterations))
+        rows = rows.where(~is_hot)
+    fits = reduce(DataFrame.unionByName, hot_fits, _fit_whole_groups(rows, value, by, iterations))
     weight, mean, deviation = (F.element_at("fit", F.col("component") + 2 * row) for row in range(3))
     return fits.withColumn("component", F.explode(F.lit([1, 2]))).select(
         *by,

@@ -8,11 +8,12 @@ from numpy.polynomial.polynomial import polyder, polyval
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import SQRT_TWO_PI, is_finite, silverman_bandwidth
+from tallyhouse.functions.numeric import SQRT_TWO_PI, silverman_bandwidth
 from tallyhouse.operators.kernel_cells import (
     CELL_WIDTH,
     CLOSE,
     cell_moments,
+    finite_sample,
     moment_matrix,
     sample_totals,
     with_bandwidth,
@@ -67,9 +68,9 @@ def climb_to_modes(
     """From each of a group's exact percentiles (`start_x`), the first maximum uphill: `mode_x`, `mode_density`.
 
     The walk runs on the group's kernel cells, not on its rows, so no step needs another pass over the data.
-    Groups without two different values are skipped.
+    Groups with a null key or without two different values are skipped.
     """
-    sample = df.where(is_finite(value)).select(*by, value)
+    sample = finite_sample(df, value, by)
     mean, bandwidth = F.col("mean"), F.col("bandwidth")
 
     def summarise(rows: DataFrame, groups: Groups) -> DataFrame:

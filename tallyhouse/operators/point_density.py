@@ -13,11 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import SQRT_TWO_PI, is_finite, silverman_bandwidth
+from tallyhouse.functions.numeric import SQRT_TWO_PI, silverman_bandwidth
 from tallyhouse.operators.kernel_cells import (
     CELL_WIDTH,
     CLOSE,
     cell_moments,
+    finite_sample,
     moment_matrix,
     polynomial,
     sample_totals,
@@ -72,7 +73,7 @@ def point_density(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         return pa.table({**{name: summary[name] for name in cell}, **dict(zip(coefficients, fitted.T))})
 
     cell = [*by, "cell"]
-    rows = df.where(is_finite(value))
+    rows = finite_sample(df, value, df.columns)
     samples = with_bandwidth(summarise_samples(rows, value, by), silverman_bandwidth)
     placed = with_cell(join_summary(rows, samples.select(*by, "n", "mean", "bandwidth"), by), value)
     schema = ", ".join([placed.select(*cell).schema.toDDL(), *(f"{name} double" for name in coefficients)])
@@ -91,7 +92,8 @@ def cross_validate_bandwidth(
     """Score multiples of Silverman's bandwidth by mean leave-one-out log-likelihood; the best is `chosen`.
 
     `floor` is added to each left-out density, so that one isolated point cannot decide the matter. The sum
-    over a cell's points is taken from its moments, so the rows are not needed a second time.
+    over a cell's points is taken from its moments, so the rows are not needed a second time. Groups with a null key
+    or without two different values are skipped.
     """
     factors = sorted(set(map(float, factors)))
 
@@ -117,4 +119,4 @@ def cross_validate_bandwidth(
         figures = "factor double, n bigint, bandwidth double, score double, chosen boolean"
         return cells.groupBy(*by).applyInArrow(compare, f"{rows.select(*by).schema.toDDL()}, {figures}")
 
-    return per_group(df.where(is_finite(value)).select(*by, value).dropna(), by, recipe)
+    return per_group(finite_sample(df, value, by).dropna(), by, recipe)

@@ -1,5 +1,6 @@
 """The printed word list, and a stored word-count table that grows month by month."""
 
+import math
 from datetime import date, datetime, time
 from itertools import batched
 
@@ -43,16 +44,18 @@ def _lines_of(lines: DataFrame, months: tuple[date, ...]) -> DataFrame:
     return lines.where(in_range & month_start(loaded_at).cast("string").isin(*map(str, months)))
 
 
-def merge_monthly_loads(lines: DataFrame, root: str, months_per_increment: int = 1) -> DataFrame:
+def merge_monthly_loads(lines: DataFrame, root: str, max_increments: int | None = None) -> DataFrame:
     """Merge each month of lines into the `word_counts` table under `root`, and return that table.
 
     A calendar month of `loaded_at` is one load and must be offered complete. Months that were merged before
-    are skipped, so the job can be stopped, restarted or given the same lines again.
+    are skipped, so the job can be stopped, restarted or given the same lines again. Each month is committed
+    by itself, unless `max_increments` has a backlog merged several months at a time.
     """
     journal = Journal(lines.sparkSession, root)
     offered = {row[0] for row in lines.select(month_start("loaded_at")).distinct().collect()}
     pending = sorted(offered - set(map(date.fromisoformat, journal.done())))
-    for months in batched(pending, months_per_increment):
+    at_once = math.ceil(len(pending) / max_increments) if pending and max_increments else 1
+    for months in batched(pending, at_once):
         counts = _monthly_counts(_lines_of(lines, months))
         if journal.has("word_counts"):
             counts = counts.unionByName(journal.read("word_counts"))
@@ -70,4 +73,4 @@ def merge_monthly_loads(lines: DataFrame, root: str, months_per_increment: int =
 def word_counts_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's total count and span of months, built up by merging loads into a stored table."""
     lines = BOOK_LINES.read(spark, data_dir, spread=True)
-    return merge_monthly_loads(lines, scratch_folder(spark, "word-counts"), months_per_increment=5)
+    return merge_monthly_loads(lines, scratch_folder(spark, "word-counts"), max_increments=3)

@@ -6,6 +6,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.operators.density import Smoothing, kernel_density, kernel_matrix, scaled_kernels
 from tallyhouse.plans.densities import series as plans
 from tallyhouse.sources.tables import OBSERVATIONS
@@ -70,6 +71,17 @@ def test_scaled_kernels_peak_even_where_the_kernel_underflows(spark):
     assert_same_rows(curves.groupBy("id").max("scaled").collect(), [(0, 0.4), (1, 0.4), (2, 0.4)])
 
 
+def test_whole_numbers_and_decimals_are_values_too(spark):
+    numbers = spark.range(50).selectExpr("id", "cast(id AS decimal(9, 2)) AS exact", "cast(id AS double) AS floating")
+    for name in ("id", "exact"):
+        assert_same_rows(rows_of(kernel_density(numbers, name)), rows_of(kernel_density(numbers, "floating")))
+
+
+def test_a_column_that_would_be_overwritten_is_refused(spark):
+    with pytest.raises(ValueError, match="weight"):
+        kernel_density(column(spark, [1.0]).withColumnRenamed("id", "Weight"), "value", by=["Weight"])
+
+
 def test_fine_density(spark, data_dir):
     for curve, values in results(plans.approx_fine_density(spark, data_dir).orderBy("i"), samples(data_dir)):
         assert_allclose(curve.x, np.linspace(values.min() - 2, values.max() + 2, 1024), atol=1e-11)
@@ -127,3 +139,8 @@ def test_mixture(spark, data_dir):
     for fit, values in results(plans.series_mixture_fit(spark, data_dir).orderBy("component"), samples(data_dir)):
         assert list(fit.component) == [1, 2] and set(fit.n) == {len(values)}
         assert_allclose(fit[["weight", "mean", "deviation"]], plain_mixture(values), rtol=1e-8, atol=1e-12)
+
+
+def test_mixture_with_more_hot_groups_than_are_found_at_once(spark, awkward_dir, crowded, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 3)
+    test_mixture(spark, awkward_dir)

@@ -54,7 +54,7 @@ def test_a_list_in_several_files_reads_in_position_order(spark, sample_dir, tmp_
 def test_months_count_once_in_any_order_and_however_often_they_are_offered(spark, awkward_dir, tmp_path):
     lines = BOOK_LINES.read(spark, awkward_dir)
     merge_monthly_loads(lines.where(F.month("loaded_at").isin(3, 6)), str(tmp_path))
-    merged = merge_monthly_loads(lines, str(tmp_path), months_per_increment=4)
+    merged = merge_monthly_loads(lines, str(tmp_path), max_increments=2)
     assert_matches_sql(merged, sql.WORD_COUNTS_MONTHLY_MERGE, awkward_dir)
     before = files_under(tmp_path)
     merge_monthly_loads(lines, str(tmp_path))
