@@ -10,7 +10,7 @@ from tallyhouse.operators.skew import Groups, Order, WholeGroups, per_group
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Number the rows of each group, or of the whole table, from 1 as `position`."""
+    """Number the rows of each group from 1 as `position`. Without keys, the whole table comes out sorted by it."""
     return per_group(df, by, lambda rows, groups: groups.with_position(rows, order))
 
 
@@ -34,6 +34,31 @@ def adaptive_cut(rows: DataFrame, groups: Groups, value: str, order: Order, rule
     return groups.top_k(counted.where(~heavy | rule.reaches_minimum(value)), order, rule.top_rows, exempt=heavy)
 
 
+def cut_and_merge_keys(
+    df: DataFrame, by: Sequence[str], key: str, value: str, tiebreak: str, rule: CutRule, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Cut each group by the rule, largest value first. Only then merge repeated keys, and number the rest.
+
+    A key takes the `position` of its first kept row, and the `value` and the columns in `carry` of its last.
+    """
+    order = ["_negated", tiebreak]
+
+    def recipe(rows: DataFrame, groups: Groups) -> DataFrame:
+        kept = adaptive_cut(groups.gather(rows, order), groups, value, order, rule)
+        keys = (
+            kept.withColumn("_place", groups.sort_key(order))
+            .groupBy(*by, "n_heavy", key)
+            .agg(
+                F.min("_place").alias("_first_place"),
+                F.min(value).alias(value),
+                *(F.max_by(name, "_place").alias(name) for name in carry),
+            )
+        )
+        return groups.with_position(keys, ["_first_place"]).drop("_first_place")
+
+    return per_group(df.withColumn("_negated", -F.col(value)), by, recipe)
+
+
 def _rank_spans(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each distinct value of a group with the ranks that its copies take among the group's `n` values."""
 

@@ -5,7 +5,7 @@ hot groups. `per_group` measures the groups first and runs one recipe in two way
 ordinary groups, and spread across the cluster over the hot ones. Both ways give the same rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +21,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Bounds whatever is broadcast per hot group. Any further group holds under 1/10,000 of the rows.
 MAX_HOT_GROUPS = 10_000
+_MOSTLY_HOT = 0.75
 _TOP_K_HEATS = 1024
 _GROUP, _SLICE = "_group", "_slice"
 
@@ -32,15 +33,31 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def _largest_groups(df: DataFrame, by: Sequence[str]) -> dict[int, int]:
+    """The sizes of the MAX_HOT_GROUPS largest groups, by the hash of their keys. Reads the key columns once."""
+    sizes = df.groupBy(F.xxhash64(*by).alias("key")).count()
+    return dict(sizes.orderBy(F.desc("count"), "key").limit(MAX_HOT_GROUPS).collect())
+
+
+def _only_hot(spark: SparkSession, sizes: Mapping[int, int]) -> dict[int, int]:
+    limit = hot_group_rows(spark)
+    return {key: size for key, size in sizes.items() if size > limit}
+
+
+def _is_among(by: Sequence[str], groups: Mapping[int, int]) -> Column:
+    """Groups are told apart by a hash. A collision only sends an ordinary group the hot way."""
+    return F.xxhash64(*by).isin(list(groups))
+
+
 def find_hot_groups(df: DataFrame, by: Sequence[str]) -> Column | None:
-    """A test for the rows of hot groups, or None if there are none. Reads the key columns once.
+    """A test for the rows of hot groups, or None if there are none."""
+    hot = _only_hot(df.sparkSession, _largest_groups(df, by))
+    return _is_among(by, hot) if hot else None
 
-    Groups are told apart by a hash. A collision only sends an ordinary group the hot way.
-    """
-    key = F.xxhash64(*by)
-    sizes = df.groupBy(key.alias("key")).count().where(F.col("count") > hot_group_rows(df.sparkSession))
-    hot = sizes.orderBy(F.desc("count"), "key").limit(MAX_HOT_GROUPS).collect()
-    return key.isin([group["key"] for group in hot]) if hot else None
+
+def _pinned(bounded: DataFrame) -> DataFrame:
+    """Compute a table of bounded size once, and broadcast it wherever it is joined."""
+    return F.broadcast(bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,8 +69,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, by: Sequence[str], how: st
 class Groups(Protocol):
     """What a recipe may do to each group. An `order` must leave no ties within a group."""
 
-    def gather(self, df: DataFrame) -> DataFrame:
-        """Partition by group where that is safe, so that finer aggregations and later steps share a shuffle."""
+    def gather(self, df: DataFrame, order: Order = ()) -> DataFrame:
+        """Partition and sort by group where that is safe, so that the steps that follow share a shuffle and a sort."""
+
+    def sort_key(self, order: Sequence[str]) -> Column:
+        """One value that compares within a group as the given columns do."""
 
     def with_totals(self, df: DataFrame, **totals: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
@@ -75,8 +95,13 @@ class WholeGroups(Groups):
         self._by = by
         self._window = Window.partitionBy(*by)
 
-    def gather(self, df: DataFrame) -> DataFrame:
-        return df.repartition(*self._by)
+    def gather(self, df: DataFrame, order: Order = ()) -> DataFrame:
+        gathered = df.repartition(*self._by)
+        return gathered.sortWithinPartitions(*self._by, *order) if order else gathered
+
+    def sort_key(self, order: Sequence[str]) -> Column:
+        # Spark aggregates numbers in a hash table, whereas it has to sort for a struct.
+        return F.row_number().over(self._window.orderBy(*order))
 
     def with_totals(self, df: DataFrame, **totals: Column) -> DataFrame:
         return df.withColumns({name: total.over(self._window) for name, total in totals.items()})
@@ -102,13 +127,16 @@ class SlicedGroups(Groups):
     def __init__(self, by: Sequence[str]):
         self._by = by
 
-    def gather(self, df: DataFrame) -> DataFrame:
+    def gather(self, df: DataFrame, order: Order = ()) -> DataFrame:
         return df
 
+    def sort_key(self, order: Sequence[str]) -> Column:
+        return F.struct(*order)
+
     def with_totals(self, df: DataFrame, **totals: Column) -> DataFrame:
         summary = df.groupBy(*self._by).agg(*(total.alias(name) for name, total in totals.items()))
         if self._by:
-            return join_null_safe(df, F.broadcast(checkpoint(summary)), self._by)
+            return join_null_safe(df, _pinned(summary), self._by)
         (only,) = summary.collect()
         return df.withColumns({f.name: F.lit(only[f.name]).cast(f.dataType) for f in summary.schema})
 
@@ -138,15 +166,11 @@ class SlicedGroups(Groups):
     def _shift(sliced: DataFrame, counter: str, size: Column, start: Column) -> DataFrame:
         """Make a counter that begins after `start` in each slice carry on from the slices before it."""
         earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        shift = F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_start")
+        shift = F.coalesce(F.sum(size).over(earlier), F.lit(0)) - start
         # At most one row per hot group plus one per partition.
-        shifts = (
-            sliced.groupBy(_GROUP, _SLICE)
-            .agg(size.alias("_size"), start.alias("_start"))
-            .select(_GROUP, _SLICE, shift.alias("_shift"))
-        )
+        shifts = _pinned(sliced.groupBy(_GROUP, _SLICE).agg(shift.alias("_shift")))
         return (
-            sliced.join(F.broadcast(shifts), [_GROUP, _SLICE])
+            sliced.join(shifts, [_GROUP, _SLICE])
             .withColumn(counter, F.col(counter) + F.col("_shift"))
             .drop(_GROUP, _SLICE, "_shift")
         )
@@ -156,9 +180,14 @@ def per_group(df: DataFrame, by: Sequence[str], recipe: Callable[[DataFrame, Gro
     """Apply `recipe(rows, groups)` to ordinary and to hot groups. Without keys, the table is one hot group."""
     if not by:
         return recipe(df, SlicedGroups(by))
-    is_hot = find_hot_groups(df, by)
-    if is_hot is None:
+    sizes = _largest_groups(df, by)
+    hot = _only_hot(df.sparkSession, sizes)
+    if not hot:
         return recipe(df, WholeGroups(by))
+    # A few small groups beside the hot ones are not worth another scan of the table.
+    if len(sizes) < MAX_HOT_GROUPS and sum(hot.values()) >= _MOSTLY_HOT * sum(sizes.values()):
+        return recipe(df, SlicedGroups(by))
+    is_hot = _is_among(by, hot)
     return recipe(df.where(~is_hot), WholeGroups(by)).unionByName(recipe(df.where(is_hot), SlicedGroups(by)))
 
 

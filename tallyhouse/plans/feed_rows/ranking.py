@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cut_rule import DEFAULT_RULE, CutRule
 from tallyhouse.functions.numeric import finite_or_null, is_finite
-from tallyhouse.operators.ranking import adaptive_cut, top_k_per_group, with_position
+from tallyhouse.operators.ranking import cut_and_merge_keys, top_k_per_group, with_position
 from tallyhouse.operators.skew import Groups, per_group
 from tallyhouse.sources.tables import FEED_ROWS, FEED_RUNS
 
@@ -40,17 +40,7 @@ def top_rows_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publishable_keys(rows: DataFrame, rule: CutRule = DEFAULT_RULE) -> DataFrame:
     """Cut each feed by the rule. Only then merge repeated keys, to their first place and their last value."""
-
-    def recipe(usable: DataFrame, feeds: Groups) -> DataFrame:
-        kept = adaptive_cut(usable, feeds, "entry_value", largest_first(), rule)
-        keys = kept.groupBy(*FEED, "entry_key").agg(
-            F.min("entry_value").alias("entry_value"),
-            F.min(F.struct(-F.col("entry_value"), "row_id")).alias("first_place"),
-            F.max("n_heavy").alias("n_heavy"),
-        )
-        return feeds.with_position(keys, ["first_place"])
-
-    keys = per_group(rows.where(is_usable()).select(*ROW), FEED, recipe)
+    keys = cut_and_merge_keys(rows.where(is_usable()).select(*ROW), FEED, "entry_key", "entry_value", "row_id", rule)
     return keys.select(*FEED, "entry_key", "entry_value", "position", rule.label("n_heavy").alias("cut_rule"))
 
 
@@ -82,14 +72,17 @@ def min_value_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     rule, value = DEFAULT_RULE, F.col("entry_value")
     usable = FEED_ROWS.read(spark, data_dir).where(is_usable()).select(*FEED, "entry_value")
     # The schedule is a short table of settings that does not grow with the data.
-    minimums = sorted({run[0] for run in FEED_RUNS.read(spark, data_dir).select("min_value").collect()})
+    minimums = sorted(run[0] for run in FEED_RUNS.read(spark, data_dir).select("min_value").distinct().collect())
     settings = F.lit(minimums).cast("array<int>")
     heavy = rule.is_heavy_feed("n_heavy")
 
     def recipe(rows: DataFrame, feeds: Groups) -> DataFrame:
         """One row per feed, with what it would keep under each minimum."""
         sized = feeds.with_totals(
-            rows, n_heavy=F.count_if(rule.is_heavy_value(value)), n_usable=F.count("*"), total=F.sum(value)
+            feeds.gather(rows, [value.desc()]),
+            n_heavy=F.count_if(rule.is_heavy_value(value)),
+            n_usable=F.count("*"),
+            total=F.sum(value),
         )
         kept = [F.when(~heavy | (value >= minimum), value) for minimum in minimums]
         return (

@@ -18,7 +18,7 @@ from tallyhouse.sources.text_files import write_lines
 def write_word_list(lines: DataFrame, target: str) -> DataFrame:
     """Count the words of `line_text` and write them, rarest first, as text files in the new folder `target`."""
     listing = word_frequencies(lines, "line_text")
-    write_lines(listing, "line", "position", target)
+    write_lines(listing, "line", target)
     return listing
 
 

@@ -8,6 +8,6 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
 
 
-def write_lines(df: DataFrame, line: str, order: str, path: str) -> None:
-    """Write a column to a new folder of text files that, taken by part number, read in the given order."""
-    df.orderBy(order).select(line).write.text(path)
+def write_lines(ordered: DataFrame, line: str, path: str) -> None:
+    """Write a column of a sorted table to a new folder of text files that, taken by part number, keep its order."""
+    ordered.select(line).write.text(path)
