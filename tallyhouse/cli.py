@@ -13,7 +13,7 @@ from tallyhouse.catalog import all_queries
 from tallyhouse.functions.cut_rule import DEFAULT_RULE
 from tallyhouse.operators.frames import profile
 from tallyhouse.plans.densities.overall import write_density_curve
-from tallyhouse.plans.feeds.drop_folder import folder_inventory, read_drop_folder
+from tallyhouse.plans.feeds.drop_folder import folder_inventory, read_drop_folder, read_drop_folder_pieces
 from tallyhouse.plans.feeds.notifications import dispatch, spool_sender
 from tallyhouse.plans.feeds.reports import publish_reports
 from tallyhouse.plans.feeds.runs import run_feed_job, update_current_entries
@@ -39,7 +39,7 @@ STREAMS = {
 }
 _CSV_FOLDER = "a folder of CSV files"
 _RAW_READERS = {
-    tables.FEED_FILES: read_drop_folder,
+    tables.FEED_FILES: read_drop_folder_pieces,
     tables.PASSENGER_FILES: read_passenger_folder,
     tables.BOOK_LINES: scan_text,
 }

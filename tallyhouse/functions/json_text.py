@@ -28,9 +28,9 @@ def json_cell(cell: Column) -> Column:
     )
 
 
-def json_object(entries: ColumnOrName) -> Column:
-    """An array of (key, cell) as a JSON object with its members in the array's order."""
+def json_members(entries: ColumnOrName) -> Column:
+    """An array of (key, cell) as the members of a JSON object, in the array's order and without the braces."""
     members = F.transform(
         entries, lambda entry: F.concat_ws(":", json_string(entry["key"]), json_cell(entry["cell"]))
     )
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    return F.array_join(members, ",")

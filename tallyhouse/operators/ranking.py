@@ -19,12 +19,12 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     return per_group(df, by, lambda rows, groups: groups.top_k(rows, order, k))
 
 
-def last_per_group(df: DataFrame, by: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def last_per_group(df: DataFrame, by: Sequence[str], precedence: Order) -> DataFrame:
     """The row of each group that is greatest in the `precedence` columns.
 
     Spark keeps one row per group in each task before it shuffles, so a hot group needs no special care.
     """
-    return WholeGroups(by).top_k(df, [F.desc(name) for name in precedence], 1).drop("position")
+    return WholeGroups(by).top_k(df, [F.desc(column) for column in precedence], 1).drop("position")
 
 
 def adaptive_cut(rows: DataFrame, groups: Groups, value: str, order: Order, rule: CutRule) -> DataFrame:

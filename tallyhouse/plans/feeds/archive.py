@@ -22,6 +22,9 @@ def store_archive(increment: Increment, taken: DataFrame) -> DataFrame:
     Of several uploads of a name before one run, the run finds only the last.
     """
     found = last_per_group(taken, ["run_ts", "file_name"], ["arrived_at", "file_id"])
+    if len(increment.units) > 1:
+        # Otherwise every task would write a small file for every run.
+        found = found.hint("rebalance", "run_ts")
     # Colons cannot be part of a Hadoop path.
     return increment.append("archive", found, part=F.translate(timestamp_text("run_ts"), " :", "T"))
 

@@ -14,7 +14,7 @@ from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.operators.skew import Groups, per_group
 from tallyhouse.plans.feeds.manifest import PRECEDENCE, SLOT, SUBJECT, eligible_files
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.csv_files import explode_cells, with_records, without_later_records
+from tallyhouse.sources.csv_files import explode_cells, first_pieces, with_records, without_later_records
 from tallyhouse.sources.journal import publish
 from tallyhouse.sources.tables import FEED_FILES
 
@@ -30,7 +30,7 @@ def with_status(feeds: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The uploads that give a report no data, with the `reason`: a verdict on the name or on the content."""
-    judged = with_status(without_later_records(files).withColumns(name_fields("file_name")))
+    judged = with_status(without_later_records(first_pieces(files)).withColumns(name_fields("file_name")))
     bad_content = F.when(F.col("status").isin(*feed_entries.REJECTED_STATUSES), F.col("status"))
     reason = F.coalesce(F.nullif(name_verdict("file_name"), F.lit("eligible")), bad_content)
     return judged.select("file_id", "file_name", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -1,7 +1,7 @@
 """Putting feeds together into JSON documents of the shape `data[audience][report][key]`.
 
-Each feed becomes the piece of text that it adds to its document, punctuation included. A document is then only
-its pieces in order of file name, which also keeps the feeds of an audience together.
+Each row of a feed becomes the text that it adds to its document, punctuation included. A document is then only
+those texts in order of file name, which also keeps the feeds of an audience together.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import feed_names
-from tallyhouse.functions.json_text import json_object, json_string
+from tallyhouse.functions.json_text import json_members, json_string
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.plans.feeds.manifest import PERIOD, period_start
 from tallyhouse.sources.folders import write_files
@@ -18,37 +18,48 @@ from tallyhouse.sources.folders import write_files
 FILE_ENTRIES_SETTING = "spark.tallyhouse.reportFileEntries"
 # About a gigabyte of JSON.
 DEFAULT_FILE_ENTRIES = 20_000_000
+_ORDER = ("file_name", "earlier_entries")
 
 
 def render(feeds: DataFrame) -> DataFrame:
-    """Replace each feed's entries by their JSON object, `body`."""
-    return feeds.withColumn("body", json_object("entries")).drop("entries")
+    """Replace the entries by their JSON text, `members`."""
+    return feeds.withColumn("members", json_members("entries")).drop("entries")
 
 
 def lay_out(feeds: DataFrame, report: Sequence[str]) -> DataFrame:
-    """Give each feed its report's `start_date` and `n_parts`, and the `part` that it goes in.
+    """Give each row of a feed its report's `start_date` and `n_parts`, and the `part` that it goes in.
 
     A report has one part, unless it is too large for one task to write or for any reader to load. Its feeds are
-    then dealt out by a hash, so that a rerun makes the same parts. The first part is never empty.
+    then dealt out by a hash, so that a rerun makes the same parts, and a feed that overfills a part goes on in
+    the next. The first part is never empty.
     """
     limit = int(feeds.sparkSession.conf.get(FILE_ENTRIES_SETTING, str(DEFAULT_FILE_ENTRIES)))
     reports = feeds.groupBy(*report).agg(
-        period_start(),
+        period_start().alias("report_start"),
+        (F.min("start_date") < F.max("start_date")).alias("starts_differ"),
         F.max("file_name").alias("last_name"),
-        F.ceil((F.sum("n_entries") + F.count("*")) / limit).alias("n_parts"),
+        F.ceil((F.sum("n_entries") + F.count_if(F.col("earlier_entries") == 0)) / limit).alias("n_parts"),
     )
-    dealt = F.pmod(F.xxhash64("audience", "report"), F.col("n_parts")) + 1
-    part = F.when(F.col("file_name") == F.col("last_name"), 1).otherwise(dealt)
-    return join_summary(feeds.drop("start_date"), reports, report).withColumn("part", part).drop("last_name")
+    # Most reports have nothing to tell their feeds. Leaving them out keeps the rest small enough to broadcast.
+    unusual = reports.where("starts_differ OR n_parts > 1").drop("starts_differ")
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    dealt = F.when(F.col("file_name") != F.col("last_name"), F.hash("audience", "report")).otherwise(0)
+    layout = {
+        "start_date": F.coalesce("report_start", "start_date"),
+        "n_parts": n_parts,
+        "part": F.pmod(dealt + F.floor(F.col("earlier_entries") / limit), n_parts) + 1,
+    }
+    return join_summary(feeds, unusual, report, "left").withColumns(layout).drop("report_start", "last_name")
 
 
 def _with_text(rendered: DataFrame, document: Sequence[str], further_members: Column) -> DataFrame:
-    in_order = Window.partitionBy(*document).orderBy("file_name")
+    in_order = Window.partitionBy(*document).orderBy(*_ORDER)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = rendered.withColumns(
         {
             "start_date": F.last("start_date").over(whole),
             "previous_audience": F.lag("audience").over(in_order),
+            "opens_feed": ~F.col("file_name").eqNullSafe(F.lag("file_name").over(in_order)),
             "is_last": F.lead("file_name").over(in_order).isNull(),
         }
     )
@@ -59,13 +70,14 @@ def _with_text(rendered: DataFrame, document: Sequence[str], further_members: Co
         further_members,
         audience,
     )
-    opening = (
+    before_feed = (
         F.when(F.isnull("previous_audience"), heading)
-        .when(F.col("previous_audience") != F.col("audience"), F.format_string("},%s:{", audience))
-        .otherwise(",")
+        .when(F.col("previous_audience") != F.col("audience"), F.format_string("}},%s:{", audience))
+        .otherwise("},")
     )
-    closing = F.when(F.col("is_last"), "}}}").otherwise("")
-    return placed.withColumn("text", F.concat(opening, json_string("report"), F.lit(":"), "body", closing))
+    opening = F.when(F.col("opens_feed"), F.concat(before_feed, json_string("report"), F.lit(":{")))
+    closing = F.when(F.col("is_last"), "}}}}").otherwise("")
+    return placed.withColumn("text", F.concat(opening.otherwise(","), "members", closing))
 
 
 def write_documents(laid_out: DataFrame, report: Sequence[str], root: str, folder: Column, name: Column) -> int:
@@ -82,20 +94,20 @@ def write_documents(laid_out: DataFrame, report: Sequence[str], root: str, folde
         "folder": folder,
         "name": F.when(F.col("part") > 1, later_name).otherwise(name),
     }
-    pieces = _with_text(laid_out, document, numbering.otherwise("")).sortWithinPartitions(*document, "file_name")
+    pieces = _with_text(laid_out, document, numbering.otherwise("")).sortWithinPartitions(*document, *_ORDER)
     return write_files(pieces.withColumns(address), root)
 
 
 def whole_documents(rendered: DataFrame, name: Column) -> DataFrame:
     """One row per advertiser and period: the `report_name`, the report's size and the `document` itself."""
-    in_order = F.sort_array(F.collect_list(F.struct("file_name", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "text")))
     return (
         _with_text(rendered, PERIOD, F.lit(""))
         .groupBy("advertiser", "start_date", "end_date")
         .agg(
             name.alias("report_name"),
             F.count_if(~F.col("audience").eqNullSafe(F.col("previous_audience"))).alias("n_audiences"),
-            F.count("*").alias("n_feeds"),
+            F.count_if(F.col("earlier_entries") == 0).alias("n_feeds"),
             F.sum("n_entries").alias("n_entries"),
             F.array_join(in_order["text"], "").alias("document"),
         )

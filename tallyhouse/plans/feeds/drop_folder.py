@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.feed_names import is_eligible
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.csv_files import read_csv_folder
+from tallyhouse.sources.csv_files import read_csv_folder, read_csv_pieces
 from tallyhouse.sources.folders import list_files, with_checksum, write_files
 from tallyhouse.sources.tables import FEED_FILES
 
@@ -26,6 +26,11 @@ def read_drop_folder(spark: SparkSession, root: str, after: datetime | None = No
     return read_csv_folder(spark, root, wanted=is_eligible("file_name") & is_new, escaped=escaped)
 
 
+def read_drop_folder_pieces(spark: SparkSession, root: str, escaped: bool = False) -> DataFrame:
+    """`read_drop_folder` for feeds of any size, as pieces from which reports can be made."""
+    return read_csv_pieces(spark, root, wanted=is_eligible("file_name"), escaped=escaped)
+
+
 def export_uploads(files: DataFrame, root: str) -> int:
     """Write the latest upload of each name as a real file, in subfolders that can be listed in parallel."""
     subfolders = files.count() // FILES_PER_SUBFOLDER + 1

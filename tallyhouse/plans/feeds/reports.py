@@ -1,23 +1,16 @@
-"""From feed files to one nested JSON report per advertiser and period.
+"""From feed files to one nested JSON report per advertiser and period, put together only as it is written."""
 
-Files are shuffled once, to settle which one fills each slot. Their entries are then made within the row, so
-the working table has one row per feed, and a report is put together only as it is written.
-"""
-
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import feed_names
-from tallyhouse.functions.csv_text import as_number
 from tallyhouse.functions.cut_rule import DEFAULT_RULE, CutRule
 from tallyhouse.functions.dates import timestamp_literal
-from tallyhouse.functions.feed_entries import feed_entries
-from tallyhouse.operators.ranking import last_per_group
-from tallyhouse.plans.feeds.audits import rejected_files, with_status
+from tallyhouse.plans.feeds.audits import rejected_files
 from tallyhouse.plans.feeds.documents import lay_out, render, whole_documents, write_documents
+from tallyhouse.plans.feeds.entries import explode_entries, fill_slots
 from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, SLOT, eligible_files
 from tallyhouse.session import checkpoint, scratch_folder
 from tallyhouse.sources.folders import write_files
@@ -28,29 +21,9 @@ from tallyhouse.sources.tables import FEED_FILES
 QUERY_RUN_TIME = datetime(2025, 2, 1, 8)
 
 
-def with_entries(winners: DataFrame, rule: CutRule) -> DataFrame:
-    """Replace each file's content by its `status`, its `entries` in report order and their number, `n_entries`."""
-    entries = feed_entries("status", "columns", "records", rule)
-    feeds = with_status(winners).select(*winners.drop("csv_text").columns, "status", entries.alias("entries"))
-    return feeds.withColumn("n_entries", F.size("entries").cast("long"))
-
-
 def build_feeds(files: DataFrame, rule: CutRule = DEFAULT_RULE) -> DataFrame:
-    """One row per slot: the file that wins it, with its entries."""
-    return with_entries(last_per_group(eligible_files(files), SLOT, PRECEDENCE), rule)
-
-
-def explode_entries(feeds: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
-    """One row per entry, with its value as a number or as text. A feed without entries gives position 0."""
-    entries = feeds.select(*before, *after, F.posexplode_outer("entries").alias("place", "entry"))
-    return entries.withColumn("value_number", as_number("entry.cell")).select(
-        *before,
-        F.coalesce(F.col("place") + 1, F.lit(0)).cast("long").alias("position"),
-        F.col("entry.key").alias("entry_key"),
-        "value_number",
-        F.when(F.isnull("value_number"), F.col("entry.cell")).alias("value_text"),
-        *after,
-    )
+    """The feed of every slot that the uploads have an eligible file for."""
+    return fill_slots(eligible_files(files), SLOT, PRECEDENCE, rule)
 
 
 def report_name(created_ts: Column | str) -> Column:

@@ -4,6 +4,7 @@ Neither job keeps time itself. Whatever triggers it says which runs are due, and
 off together, with the run as one more grouping key.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cut_rule import CutRule
 from tallyhouse.functions.feed_entries import ENTRIES_TYPE
-from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.plans.feeds.archive import ledger, store_archive
 from tallyhouse.plans.feeds.documents import lay_out, render, write_documents
+from tallyhouse.plans.feeds.entries import explode_entries, fill_slots
 from tallyhouse.plans.feeds.manifest import PRECEDENCE, SLOT
 from tallyhouse.plans.feeds.notifications import DEFAULT_SETTINGS, MessageSettings, store_outbox
-from tallyhouse.plans.feeds.reports import explode_entries, report_name, with_entries
+from tallyhouse.plans.feeds.reports import report_name
 from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, planned_reports, run_folder
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.journal import Increment, Journal
@@ -29,13 +30,15 @@ REPORTS_SCHEMA = (
 )
 CURRENT_SCHEMA = (
     "advertiser string, end_date string, audience string, report string, run_ts timestamp_ntz, file_id bigint, "
-    f"entries {ENTRIES_TYPE}"
+    f"earlier_entries bigint, entries {ENTRIES_TYPE}"
 )
+_CURRENT_KEY = (*SLOT, "earlier_entries")
 
 
-def with_run_entries(winners: DataFrame, schedule: Schedule) -> DataFrame:
-    """The entries of each file under the minimum of the run that takes it."""
-    return with_entries(schedule.with_settings(winners, "min_value"), CutRule(F.col("min_value")))
+def run_feeds(taken: DataFrame, schedule: Schedule, slot: Sequence[str] = RUN_SLOT) -> DataFrame:
+    """The feed of each slot, cut by the minimum of the run that takes its file. A later run's file wins."""
+    files = schedule.with_settings(taken, "min_value")
+    return fill_slots(files, slot, ("run_ts", *PRECEDENCE), CutRule(F.col("min_value")))
 
 
 def _work_off(
@@ -45,8 +48,7 @@ def _work_off(
     archive = store_archive(increment, taken)
     increment.append("ledger", ledger(taken, archive, schedule))
 
-    winners = last_per_group(archive, RUN_SLOT, PRECEDENCE)
-    feeds = increment.append("feeds", render(with_run_entries(winners, schedule)))
+    feeds = increment.append("feeds", render(run_feeds(archive, schedule)))
     addressed = schedule.with_settings(lay_out(feeds, RUN_REPORT), "target_bucket", "target_root", "created_ts")
     write_documents(addressed, RUN_REPORT, stores, run_folder(), report_name("created_ts"))
 
@@ -89,6 +91,15 @@ def feed_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed_job(files, runs, scratch_folder(spark, "feed-job"))
 
 
+def _replace_feeds(increment: Increment, taken: DataFrame, schedule: Schedule) -> None:
+    """A feed's first row replaces the stored one. Later rows are deleted, since the new feed may have fewer."""
+    feeds = run_feeds(taken, schedule, SLOT).select(*_CURRENT_KEY, "run_ts", "file_id", "entries")
+    later_rows = increment.journal.read_or_empty("current_feeds", CURRENT_SCHEMA).where("earlier_entries > 0")
+    outdated = later_rows.select(*_CURRENT_KEY).join(taken.select(*SLOT).distinct(), list(SLOT), "left_semi")
+    changes = feeds.unionByName(outdated, allowMissingColumns=True).withColumn("outdated", F.isnull("file_id"))
+    increment.upsert("current_feeds", changes, _CURRENT_KEY, delete="outdated")
+
+
 def update_current_entries(
     files: DataFrame,
     runs: DataFrame,
@@ -98,15 +109,13 @@ def update_current_entries(
 ) -> DataFrame:
     """Apply the runs up to `last`, in time order, to the table `current_feeds`, and return its entries.
 
-    A feed is stored as one row, so a delivery replaces all of its entries or none, and an increment writes
-    only the feeds that it changes. Runs that were applied before are skipped.
+    An increment writes only the feeds that it changes, and replaces all of a feed's entries or none. Runs that
+    were applied before are skipped.
     """
     schedule, journal = Schedule(runs), Journal(files.sparkSession, root)
     for due in schedule.pending(journal, last=last, per_increment=runs_per_increment):
-        latest = last_per_group(schedule.files_of(files, due), SLOT, ["run_ts", *PRECEDENCE])
-        feeds = with_run_entries(latest, schedule).select(*SLOT, "run_ts", "file_id", "entries")
         with journal.increment(map(str, due)) as increment:
-            increment.upsert("current_feeds", feeds, key=SLOT)
+            _replace_feeds(increment, schedule.files_of(files, due), schedule)
     current = journal.read_or_empty("current_feeds", CURRENT_SCHEMA)
     return explode_entries(current, SLOT, ["run_ts", "file_id"]).where("position > 0")
 

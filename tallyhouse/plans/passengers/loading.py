@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import as_int, as_number, cells_at
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.csv_files import read_csv_pieces, with_records
+from tallyhouse.sources.csv_files import explode_records, read_csv_pieces
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import PASSENGER_FILES
 
@@ -51,14 +51,11 @@ def _typed(field: Field) -> Column:
 def parse_passengers(files: DataFrame) -> DataFrame:
     """One typed row per record. A cell that does not fit its type is null, and is kept in the map `bad_cells`."""
     headers = F.lit([field.header for field in _NUMERIC_FIRST])
-    first_no = (F.col("earlier_records") + 1 if "earlier_records" in files.columns else F.lit(1)).alias("first_no")
+    places = F.transform(headers, lambda name: F.array_position("columns", name).cast("int") - 1)
     typed = (
-        with_records(files)
-        .withColumn("places", F.transform(headers, lambda name: F.array_position("columns", name).cast("int") - 1))
-        .select("list_id", "file_name", "places", first_no, F.posexplode("records").alias("place", "record"))
+        explode_records(files, "list_id", "file_name", places.alias("places"))
         .withColumn("cells", cells_at("record", "places"))
         .withColumn("numbers", F.transform(F.slice("cells", 1, len(_NUMERIC)), as_number))
-        .withColumn("record_no", (F.col("first_no") + F.col("place")).cast("long"))
         .select("list_id", "file_name", "record_no", *map(_typed, SCHEMA), "cells")
     )
     misfits = [F.when(F.isnull(field.name), F.get("cells", place)) for place, field in enumerate(_NUMERIC)]

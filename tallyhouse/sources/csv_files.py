@@ -1,4 +1,8 @@
-"""CSV sources. Files that each have their own header are held one per row, in a `csv_text` column."""
+"""CSV sources. Files that each have their own header are held one per row, in a `csv_text` column.
+
+A long file may instead be held as pieces: rows that each repeat the header, are marked `is_long`, and state the
+number of `earlier_records` in the file.
+"""
 
 import io
 import re
@@ -10,21 +14,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.frames import named
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.folders import list_files, with_text
 
-PIECE_CHARACTERS = 4_000_000
+LONG_FILE_SETTING = "spark.tallyhouse.longFileBytes"
+DEFAULT_LONG_FILE_BYTES = 4_000_000
+PIECE_COLUMNS = ("earlier_records", "is_long")
+
+
+def long_file_bytes(spark: SparkSession) -> int:
+    """The size above which a file's records are not left to a single task."""
+    return int(spark.conf.get(LONG_FILE_SETTING, str(DEFAULT_LONG_FILE_BYTES)))
 
 
-def _identified(files: DataFrame) -> DataFrame:
+def _identified(files: DataFrame, *more: Column) -> DataFrame:
     """The id is a hash of the path and the time of the upload, so it stays the same as other files come and go."""
     return files.select(
         F.xxhash64("path", "modified_at").alias("file_id"),
         "file_name",
         F.col("modified_at").alias("arrived_at"),
         F.col("text").alias("csv_text"),
-        F.col("offset").alias("earlier_records"),
+        *more,
     )
 
 
@@ -34,7 +46,7 @@ def read_csv_folder(spark: SparkSession, root: str, wanted: Column, escaped: boo
     Every file has a row, zero-byte ones too, but only those that are `wanted` are opened.
     """
     files = with_text(list_files(spark, root, escaped), root, wanted)
-    return checkpoint(_identified(files).drop("earlier_records"))
+    return checkpoint(_identified(files))
 
 
 def cut_between_records(file: BinaryIO, characters: int) -> Iterator[tuple[int, str]]:
@@ -46,15 +58,32 @@ def cut_between_records(file: BinaryIO, characters: int) -> Iterator[tuple[int,
         opening, earlier_records, cut = header, max(lines_done - 1, 0), 0
         while line := next_line(held, cut):
             header, lines_done, cut = header or line.group(), lines_done + 1, line.end()
-        yield earlier_records, opening + held[:cut]
+        if lines_done - 1 > earlier_records:
+            yield earlier_records, opening + held[:cut]
         held = held[cut:] + more
     yield max(lines_done - 1, 0), header + held
 
 
-def read_csv_pieces(spark: SparkSession, root: str, wanted: Column, characters: int = PIECE_CHARACTERS) -> DataFrame:
-    """`read_csv_folder` for files of any size. A long file becomes many rows, each with its `earlier_records`."""
-    pieces = with_text(list_files(spark, root), root, wanted, partial(cut_between_records, characters=characters))
-    return checkpoint(_identified(pieces).repartition("file_id", "earlier_records"))
+def read_csv_pieces(spark: SparkSession, root: str, wanted: Column, escaped: bool = False) -> DataFrame:
+    """`read_csv_folder` for files of any size. A long one is streamed into pieces that go to different tasks."""
+    limit = long_file_bytes(spark)
+    texts = with_text(list_files(spark, root, escaped), root, wanted, partial(cut_between_records, characters=limit))
+    is_long = (F.col("size_bytes") > limit).alias("is_long")
+    pieces = _identified(texts, F.col("offset").alias("earlier_records"), is_long)
+    return checkpoint(pieces.repartition("file_id", "earlier_records"))
+
+
+def as_pieces(files: DataFrame) -> DataFrame:
+    """Whole files as one piece each, so that a job need not tell them from files that were read in pieces."""
+    if "earlier_records" in files.columns:
+        return files
+    is_long = F.zeroifnull(F.octet_length("csv_text")) > long_file_bytes(files.sparkSession)
+    return files.withColumns({"earlier_records": F.lit(0).cast("long"), "is_long": is_long})
+
+
+def first_pieces(files: DataFrame) -> DataFrame:
+    """One row per file, which holds at least its header and first record."""
+    return as_pieces(files).where("earlier_records = 0")
 
 
 def stream_csv_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -103,6 +132,16 @@ def without_later_records(files: DataFrame) -> DataFrame:
     return files.withColumn("csv_text", csv_text.header_and_first_record("csv_text"))
 
 
+def explode_records(files: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """One row per `record` with its `record_no` from 1. What to `keep` is worked out once per file, from its row."""
+    split = with_records(as_pieces(files)).select(*keep, "earlier_records", "records")
+    return (
+        split.select("*", F.posexplode("records").alias("place", "record"))
+        .withColumn("record_no", F.col("earlier_records") + F.col("place") + 1)
+        .drop("earlier_records", "records", "place")
+    )
+
+
 def explode_cells(files: DataFrame, *keep: str) -> DataFrame:
     """One row per record and header column: `record_no`, `column_no`, `column_name` and `cell`.
 

@@ -71,7 +71,7 @@ class Journal:
         rows = _scan(self.spark, folders, StructType.fromJson(layouts[-1]["schema"]))
         if not key:
             return rows
-        return _live(last_per_group(rows, key, [_VERSION]) if len(folders) > 1 else rows)
+        return _live(_latest(rows, key) if len(folders) > 1 else rows)
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         return self.read(table) if self.has(table) else empty_table(self.spark, schema)
@@ -81,9 +81,9 @@ class Journal:
         """Write tables in a `with` block. They are committed, as covering `units`, if it ends normally."""
         numbers = count(self._commits[-1]["number"] + 1 if self._commits else 1)
         number = next(n for n in numbers if not Location(self.spark, self.folder_of(n)).exists())
-        increment = Increment(self, number)
+        increment = Increment(self, number, list(units))
         yield increment
-        commit = {"number": number, "units": list(units), "tables": increment.tables}
+        commit = {"number": number, "units": increment.units, "tables": increment.tables}
         Location(self.spark, f"{increment.folder}/{MARKER}").create_text(json.dumps(commit))
         self._commits.append(commit)
 
@@ -91,9 +91,10 @@ class Journal:
 class Increment:
     """An increment that is being written. Each write hands back its rows as read from the new files."""
 
-    def __init__(self, journal: Journal, number: int):
+    def __init__(self, journal: Journal, number: int, units: list[str]):
         self.journal = journal
         self.number = number
+        self.units = units
         self.folder = journal.folder_of(number)
         self.tables: dict[str, dict] = {}
 
@@ -108,14 +109,15 @@ class Increment:
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], delete: str | None = None) -> DataFrame:
         """Add rows with distinct keys, each in place of any stored row with its key.
 
-        `delete` names a boolean column, which is not stored; where it is true, the key is taken out instead.
+        `delete` names a boolean column, which is not stored; where it is true, the key is taken out instead,
+        unless another of the rows puts it back.
         """
         rows = rows.withColumnRenamed(delete, _DELETED) if delete else rows.withColumn(_DELETED, F.lit(False))
         rows = rows.withColumn(_VERSION, F.lit(self.number))
         whole = len(self.journal.folders(table)) >= COMPACT_AFTER
         if whole:
             stored = self.journal.read(table).withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)})
-            rows = last_per_group(rows.unionByName(stored), key, [_VERSION]).where(~F.col(_DELETED))
+            rows = _latest(rows.unionByName(stored), key).where(~F.col(_DELETED))
         return _live(self._write(table, rows, whole, key=key).where(F.col(_VERSION) == self.number))
 
     def _write(
@@ -128,6 +130,10 @@ class Increment:
         return _scan(self.journal.spark, [folder], rows.schema)
 
 
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return last_per_group(rows, key, [_VERSION, ~F.col(_DELETED)])
+
+
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
 

@@ -8,8 +8,9 @@ from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.plans.feeds.archive import size_bytes
 from tallyhouse.plans.feeds.documents import lay_out, render, write_documents
+from tallyhouse.plans.feeds.entries import winning_feeds
 from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, eligible_files
-from tallyhouse.plans.feeds.runs import RUN_SLOT, with_run_entries
+from tallyhouse.plans.feeds.runs import RUN_SLOT, run_feeds
 from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, run_folder
 from tallyhouse.session import checkpoint, scratch_folder
 from tallyhouse.sources.csv_files import with_records
@@ -49,19 +50,19 @@ def keep_reports(files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
     name = report_name("advertiser", "end_date", stamp="run_ts")
 
     def report(taken: DataFrame, increment: Increment) -> None:
-        winners = last_per_group(taken, RUN_SLOT, PRECEDENCE)
-        feeds = increment.append("deliveries", render(with_run_entries(winners, schedule)))
+        feeds = increment.append("deliveries", render(run_feeds(taken, schedule)))
         if increment.journal.has("deliveries"):
             recent = increment.journal.read("deliveries").where(F.col("run_ts") >= feeds.agg(F.min("run_ts")).scalar())
             reopened = recent.join(feeds.select(*RUN_REPORT).distinct(), list(RUN_REPORT), "left_semi")
-            feeds = checkpoint(last_per_group(feeds.unionByName(reopened), RUN_SLOT, PRECEDENCE))
+            feeds = checkpoint(winning_feeds(feeds.unionByName(reopened), RUN_SLOT, PRECEDENCE))
         addressed = schedule.with_settings(lay_out(feeds, RUN_REPORT), "target_bucket", "target_root")
         write_documents(addressed, RUN_REPORT, f"{root}/stores", run_folder(), name)
 
     deliveries = commit_batches(schedule.files_of(files), root, report).read_or_empty("deliveries", _DELIVERIES_SCHEMA)
     edition = F.row_number().over(Window.partitionBy(*PERIOD).orderBy("run_ts"))
     editions = deliveries.select(*RUN_REPORT).distinct().withColumn("edition", edition)
-    reported = join_summary(last_per_group(deliveries, RUN_SLOT, PRECEDENCE), editions, RUN_REPORT)
+    sized = deliveries.groupBy(*RUN_SLOT, *PRECEDENCE).agg(F.sum("n_entries").alias("n_entries"))
+    reported = join_summary(last_per_group(sized, RUN_SLOT, PRECEDENCE), editions, RUN_REPORT)
     return reported.select(*RUN_SLOT, "edition", "file_id", "n_entries")
 
 

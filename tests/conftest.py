@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
+from tallyhouse.sources.csv_files import LONG_FILE_SETTING
 from tests.awkward import awkward_tables
 from tests.support import local_session, session_settings, write_tables
 
@@ -25,6 +26,13 @@ def crowded(spark):
         yield
 
 
+@pytest.fixture
+def long_files(spark):
+    """A limit so low that nearly every file takes the route meant for long ones."""
+    with session_settings(spark, {LONG_FILE_SETTING: "12"}):
+        yield
+
+
 @pytest.fixture(params=["roomy", "crowded"])
 def either_route(request):
     """Runs a test once with the usual limits and once with `crowded` ones."""
