@@ -6,6 +6,7 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tallyhouse.catalog import all_queries
 from tallyhouse.functions.cut_rule import DEFAULT_RULE
 from tallyhouse.operators.frames import profile
 from tallyhouse.plans.densities.overall import write_density_curve
-from tallyhouse.plans.feeds.drop_folder import folder_inventory, read_drop_folder, read_drop_folder_pieces
+from tallyhouse.plans.feeds.drop_folder import folder_inventory, read_drop_folder
 from tallyhouse.plans.feeds.notifications import dispatch, spool_sender
 from tallyhouse.plans.feeds.reports import publish_reports
 from tallyhouse.plans.feeds.runs import run_feed_job, update_current_entries
@@ -39,7 +40,7 @@ STREAMS = {
 }
 _CSV_FOLDER = "a folder of CSV files"
 _RAW_READERS = {
-    tables.FEED_FILES: read_drop_folder_pieces,
+    tables.FEED_FILES: partial(read_drop_folder, in_pieces=True),
     tables.PASSENGER_FILES: read_passenger_folder,
     tables.BOOK_LINES: scan_text,
 }
@@ -56,23 +57,24 @@ def _feed_reports(spark: SparkSession, args: Namespace) -> None:
     publish_reports(_source(spark, args, tables.FEED_FILES), args.target, args.run_ts, args.created_ts, args.min_value)
 
 
-def _scheduled(spark: SparkSession, args: Namespace, journal: str) -> tuple[DataFrame, DataFrame]:
+def _scheduled(spark: SparkSession, args: Namespace, journal: str, in_pieces: bool) -> tuple[DataFrame, DataFrame]:
     """The files and the runs of a scheduled job. In a folder, files that earlier runs took are not opened."""
     runs = tables.FEED_RUNS.read_path(spark, args.runs)
     if not args.raw:
         return tables.FEED_FILES.read_path(spark, args.source), runs
-    return read_drop_folder(spark, args.source, after=Schedule(runs).done_until(Journal(spark, journal))), runs
+    after = Schedule(runs).done_until(Journal(spark, journal))
+    return read_drop_folder(spark, args.source, after, in_pieces=in_pieces), runs
 
 
 def _feed_runs(spark: SparkSession, args: Namespace) -> None:
     """Carry out the scheduled runs that are not done yet: report, archive and fill the outbox."""
-    files, runs = _scheduled(spark, args, f"{args.target}/tables")
+    files, runs = _scheduled(spark, args, f"{args.target}/tables", in_pieces=False)
     run_feed_job(files, runs, args.target, args.first, args.last, args.runs_per_increment)
 
 
 def _feed_current(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of current report entries up to date."""
-    files, runs = _scheduled(spark, args, args.target)
+    files, runs = _scheduled(spark, args, args.target, in_pieces=True)
     update_current_entries(files, runs, args.target, args.last, args.runs_per_increment)
 
 

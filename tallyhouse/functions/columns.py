@@ -1,8 +1,10 @@
 """Small helpers for composing Column expressions."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
-from pyspark.sql import Column
+from pyspark import SparkContext
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -19,3 +21,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     refers to a computed array quadratic.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep a large expression for later calls with the same column names and settings.
+
+    Each node of an expression costs several calls to the JVM, which a stream would pay again for every batch.
+    """
+
+    @lru_cache
+    def remembered(_context: SparkContext, *args, **named) -> Column:
+        """An expression lives in the JVM, so it is not carried over to another context."""
+        return build(*args, **named)
+
+    @wraps(build)
+    def expression(*args, **named) -> Column:
+        if any(isinstance(value, Column) for value in (*args, *named.values())):
+            return build(*args, **named)
+        return remembered(SparkSession.active().sparkContext, *args, **named)
+
+    return expression

@@ -7,7 +7,7 @@ and width. A quote is special only at the start of a field, and broken quoting n
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column, let
+from tallyhouse.functions.columns import ColumnOrName, as_column, built_once, let
 from tallyhouse.functions.numeric import finite_or_null
 
 # Cell contents that stand for a missing value.
@@ -55,17 +55,20 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
+@built_once
 def cell_text(field: ColumnOrName) -> Column:
     """What a field holds, untrimmed; null if it is absent or one of the missing tokens."""
     field = as_column(field)
     return F.when(~field.isin(_MISSING_FIELDS), unquote(field))
 
 
+@built_once
 def cells_at(line: ColumnOrName, places: ColumnOrName) -> Column:
     """The cells of a line at the given places from 0; null where the line has no such place."""
     return let(split_fields(line), lambda fields: F.transform(places, lambda place: cell_text(F.get(fields, place))))
 
 
+@built_once
 def column_names(header: ColumnOrName) -> Column:
     """The names in a header line. An empty one reads as `Unnamed: k`, and the j-th repeat of `a` as `a.j`."""
 
@@ -89,6 +92,7 @@ def is_plain_number(cell: Column) -> Column:
     return cell.rlike(_PLAIN_NUMBER)
 
 
+@built_once
 def as_number(cell: ColumnOrName) -> Column:
     """The cell as a finite double, or null. A bare cast would also accept `7d`, `0x1p3` and `inf`."""
     cell = as_column(cell)
@@ -102,6 +106,7 @@ def as_int(number: ColumnOrName) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
+@built_once
 def cell_kind(cell: ColumnOrName) -> Column:
     """`missing`, `text`, `integer` or `decimal`."""
     cell = as_column(cell)

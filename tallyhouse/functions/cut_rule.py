@@ -13,10 +13,10 @@ class CutRule:
     """A feed keeps its `top_rows` largest rows, unless more than that many exceed `heavy_value`.
 
     Such a heavy feed keeps every row of at least `min_value` instead, however many or few. The minimum
-    may be a Column when it differs between feeds.
+    may be the name of a column when it differs between feeds.
     """
 
-    min_value: float | Column = 150
+    min_value: float | str = 150
     heavy_value: float = 100
     top_rows: int = 1000
 
@@ -26,8 +26,11 @@ class CutRule:
     def is_heavy_feed(self, n_heavy: ColumnOrName) -> Column:
         return as_column(n_heavy) > self.top_rows
 
+    def minimum(self) -> Column:
+        return F.col(self.min_value) if isinstance(self.min_value, str) else F.lit(self.min_value)
+
     def reaches_minimum(self, value: ColumnOrName) -> Column:
-        return as_column(value) >= self.min_value
+        return as_column(value) >= self.minimum()
 
     def label(self, n_heavy: ColumnOrName) -> Column:
         """Which half of the rule applies: `minimum` or `top`."""

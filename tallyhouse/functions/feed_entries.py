@@ -1,13 +1,13 @@
 """From the records of one feed file to the ordered entries that its report shows.
 
-A file arrives as one row, so its records are ranked, cut and merged as arrays within that row. No record
-is ever shuffled. An entry is a struct of `key` and `cell`, the value as it was written.
+The file is one row, so its records are ranked, cut and merged as arrays within that row, and none of them is
+shuffled. An entry is a struct of `key` and `cell`, the value as it was written.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column, let
+from tallyhouse.functions.columns import ColumnOrName, as_column, built_once, let
 from tallyhouse.functions.csv_text import as_number, cell_text, split_fields
 from tallyhouse.functions.cut_rule import CutRule
 from tallyhouse.functions.feed_names import FORMATS
@@ -16,6 +16,7 @@ ENTRIES_TYPE = "array<struct<key: string, cell: string>>"
 REJECTED_STATUSES = ("empty", "bad_width", "unknown_format")
 
 
+@built_once
 def feed_status(file_format: ColumnOrName, n_columns: ColumnOrName, n_records: ColumnOrName) -> Column:
     """`empty`, `header_only`, `bad_width`, `key_value`, `counts` or `unknown_format`."""
     file_format, n_columns = as_column(file_format), as_column(n_columns)
@@ -109,6 +110,7 @@ def merge_repeated_keys(entries: Column) -> Column:
     )
 
 
+@built_once
 def feed_entries(status: ColumnOrName, columns: ColumnOrName, records: ColumnOrName, rule: CutRule) -> Column:
     """The entries of a file of any status; an empty array for one that is rejected."""
     status = as_column(status)

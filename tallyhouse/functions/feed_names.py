@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, built_once
 from tallyhouse.functions.dates import day_text, epoch_seconds, timestamp_text
 
 # The period label ("month on month"), the two feed formats and the advertiser that is never reported.
@@ -33,12 +33,14 @@ def _is_excluded(name: Column) -> Column:
     return name.startswith(f"{EXCLUDED_ADVERTISER}-")
 
 
+@built_once
 def is_eligible(name: ColumnOrName) -> Column:
     """Whether a file of this name is a feed to process."""
     name = as_column(name)
     return _mentions_format(name) & ~_is_excluded(name) & name.rlike(_WELL_FORMED)
 
 
+@built_once
 def name_verdict(name: ColumnOrName) -> Column:
     """`eligible`, or the first test that fails: `no_match`, `wrong_kind`, `excluded` or `malformed`."""
     name = as_column(name)

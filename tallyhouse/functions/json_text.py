@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, built_once
 from tallyhouse.functions.csv_text import cell_kind, is_plain_number
 
 _NEEDS_NO_ESCAPE = r'\A[^"\\\x00-\x1F]*+\z'
 _INTEGER_PADDING = r"\A(?:\+|(-))?0*(?=[0-9])"
 
 
+@built_once
 def json_string(text: ColumnOrName) -> Column:
     """The text as a quoted and escaped JSON string; `null` for null."""
     text, quote = as_column(text), F.lit('"')
@@ -28,6 +29,7 @@ def json_cell(cell: Column) -> Column:
     )
 
 
+@built_once
 def json_members(entries: ColumnOrName) -> Column:
     """An array of (key, cell) as the members of a JSON object, in the array's order and without the braces."""
     members = F.transform(

@@ -2,11 +2,12 @@
 
 A window sends a whole group to one task. That is the cheapest plan for ordinary groups and a fatal one for
 hot groups. `per_group` measures the groups first and runs one recipe in two ways: with windows over the
-ordinary groups, and spread across the cluster over the hot ones. Both ways give the same rows.
+ordinary groups, and spread across the cluster over the hot ones. Both ways give the same rows, so where the hot
+groups leave only a few others, all go the second way.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,26 +34,35 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def _largest_groups(df: DataFrame, by: Sequence[str]) -> dict[int, int]:
-    """The sizes of the MAX_HOT_GROUPS largest groups, by the hash of their keys. Reads the key columns once."""
-    sizes = df.groupBy(F.xxhash64(*by).alias("key")).count()
-    return dict(sizes.orderBy(F.desc("count"), "key").limit(MAX_HOT_GROUPS).collect())
+class _Census(NamedTuple):
+    """A test for the rows of hot groups, if there are any, and whether they leave only a few small groups."""
 
+    is_hot: Column | None
+    is_mostly_hot: bool
 
-def _only_hot(spark: SparkSession, sizes: Mapping[int, int]) -> dict[int, int]:
-    limit = hot_group_rows(spark)
-    return {key: size for key, size in sizes.items() if size > limit}
 
-
-def _is_among(by: Sequence[str], groups: Mapping[int, int]) -> Column:
-    """Groups are told apart by a hash. A collision only sends an ordinary group the hot way."""
-    return F.xxhash64(*by).isin(list(groups))
+def _take_census(df: DataFrame, by: Sequence[str]) -> _Census:
+    """Reads the key columns once. Groups are told apart by a hash; a collision only sends a group the hot way."""
+    key, size = F.xxhash64(*by), F.col("count")
+    # All ordinary groups are tallied in one row, with a null key.
+    tallies = (
+        df.groupBy(key.alias("key"))
+        .count()
+        .groupBy(F.when(size > hot_group_rows(df.sparkSession), F.col("key")).alias("key"))
+        .agg(F.sum(size).alias("n_rows"), F.count("*").alias("n_groups"))
+        .orderBy(F.isnull("key"), F.desc("n_rows"), "key")
+        .take(MAX_HOT_GROUPS)
+    )
+    hot = {tally.key: tally.n_rows for tally in tallies if tally.key is not None}
+    if not hot:
+        return _Census(None, False)
+    n_rows, n_groups = sum(tally.n_rows for tally in tallies), sum(tally.n_groups for tally in tallies)
+    return _Census(key.isin(list(hot)), n_groups < MAX_HOT_GROUPS and sum(hot.values()) >= _MOSTLY_HOT * n_rows)
 
 
 def find_hot_groups(df: DataFrame, by: Sequence[str]) -> Column | None:
     """A test for the rows of hot groups, or None if there are none."""
-    hot = _only_hot(df.sparkSession, _largest_groups(df, by))
-    return _is_among(by, hot) if hot else None
+    return _take_census(df, by).is_hot
 
 
 def _pinned(bounded: DataFrame) -> DataFrame:
@@ -180,14 +190,12 @@ def per_group(df: DataFrame, by: Sequence[str], recipe: Callable[[DataFrame, Gro
     """Apply `recipe(rows, groups)` to ordinary and to hot groups. Without keys, the table is one hot group."""
     if not by:
         return recipe(df, SlicedGroups(by))
-    sizes = _largest_groups(df, by)
-    hot = _only_hot(df.sparkSession, sizes)
-    if not hot:
+    is_hot, is_mostly_hot = _take_census(df, by)
+    if is_hot is None:
         return recipe(df, WholeGroups(by))
     # A few small groups beside the hot ones are not worth another scan of the table.
-    if len(sizes) < MAX_HOT_GROUPS and sum(hot.values()) >= _MOSTLY_HOT * sum(sizes.values()):
+    if is_mostly_hot:
         return recipe(df, SlicedGroups(by))
-    is_hot = _is_among(by, hot)
     return recipe(df.where(~is_hot), WholeGroups(by)).unionByName(recipe(df.where(is_hot), SlicedGroups(by)))
 
 

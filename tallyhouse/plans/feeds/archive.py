@@ -8,6 +8,7 @@ from tallyhouse.functions.feed_names import archive_key, is_eligible
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.plans.feeds.schedule import Schedule
 from tallyhouse.session import scratch_folder
+from tallyhouse.sources.csv_files import is_in_pieces
 from tallyhouse.sources.journal import Increment, Journal
 from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
 
@@ -21,6 +22,8 @@ def store_archive(increment: Increment, taken: DataFrame) -> DataFrame:
 
     Of several uploads of a name before one run, the run finds only the last.
     """
+    if is_in_pieces(taken):
+        raise ValueError("An archive keeps files unchanged, so they must be read whole.")
     found = last_per_group(taken, ["run_ts", "file_name"], ["arrived_at", "file_id"])
     if len(increment.units) > 1:
         # Otherwise every task would write a small file for every run.

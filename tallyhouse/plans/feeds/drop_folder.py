@@ -16,19 +16,18 @@ from tallyhouse.sources.tables import FEED_FILES
 FILES_PER_SUBFOLDER = 1000
 
 
-def read_drop_folder(spark: SparkSession, root: str, after: datetime | None = None, escaped: bool = False) -> DataFrame:
+def read_drop_folder(
+    spark: SparkSession, root: str, after: datetime | None = None, escaped: bool = False, in_pieces: bool = False
+) -> DataFrame:
     """A folder and its subfolders in the shape of `feed_files`, where a file arrives when it was last modified.
 
     Stray files, and files that arrived no later than `after`, are listed but not opened. Set `escaped` for a
-    folder that `export_uploads` wrote.
+    folder that `export_uploads` wrote. Files read `in_pieces` may be of any size; reports and current entries
+    can be made from them, but archives and audits need whole files.
     """
     is_new = F.lit(True) if after is None else F.col("modified_at") > timestamp_literal(after)
-    return read_csv_folder(spark, root, wanted=is_eligible("file_name") & is_new, escaped=escaped)
-
-
-def read_drop_folder_pieces(spark: SparkSession, root: str, escaped: bool = False) -> DataFrame:
-    """`read_drop_folder` for feeds of any size, as pieces from which reports can be made."""
-    return read_csv_pieces(spark, root, wanted=is_eligible("file_name"), escaped=escaped)
+    read = read_csv_pieces if in_pieces else read_csv_folder
+    return read(spark, root, wanted=is_eligible("file_name") & is_new, escaped=escaped)
 
 
 def export_uploads(files: DataFrame, root: str) -> int:

@@ -43,7 +43,7 @@ def _entries_within_rows(winners: DataFrame, rule: CutRule) -> DataFrame:
 
 def _ranked_keys(pieces: DataFrame, rule: CutRule) -> DataFrame:
     """The entries of key/value files as one row each: `file_id`, `position` and `entry`."""
-    records = explode_records(pieces.withColumn("min_value", F.lit(rule.min_value)), "file_id", "min_value")
+    records = explode_records(pieces.withColumn("min_value", rule.minimum()), "file_id", "min_value")
     pairs = (
         records.repartition("file_id", "record_no")
         .withColumn("fields", split_fields("record"))
@@ -51,7 +51,7 @@ def _ranked_keys(pieces: DataFrame, rule: CutRule) -> DataFrame:
         .select("file_id", "min_value", "record_no", "key", "cell", as_number("cell").alias("number"))
     )
     usable = checkpoint(pairs).where(F.col("key").isNotNull() & (F.col("number") > 0))
-    own_rule = replace(rule, min_value=F.col("min_value"))
+    own_rule = replace(rule, min_value="min_value")
     keys = cut_and_merge_keys(usable, ["file_id"], "key", "number", "record_no", own_rule, carry=["cell"])
     return keys.select("file_id", "position", F.struct("key", "cell").alias("entry"))
 

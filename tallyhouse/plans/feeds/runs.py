@@ -38,7 +38,7 @@ _CURRENT_KEY = (*SLOT, "earlier_entries")
 def run_feeds(taken: DataFrame, schedule: Schedule, slot: Sequence[str] = RUN_SLOT) -> DataFrame:
     """The feed of each slot, cut by the minimum of the run that takes its file. A later run's file wins."""
     files = schedule.with_settings(taken, "min_value")
-    return fill_slots(files, slot, ("run_ts", *PRECEDENCE), CutRule(F.col("min_value")))
+    return fill_slots(files, slot, ("run_ts", *PRECEDENCE), CutRule(min_value="min_value"))
 
 
 def _work_off(

@@ -53,6 +53,12 @@ def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_cohort_report(files, scratch_folder(spark, "cohort-report"))
 
 
+def cohort_report_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight breakdowns of the raw passenger lists, each mean with its 95% bootstrap interval."""
+    files = PASSENGER_FILES.read(spark, data_dir, spread=True)
+    return write_cohort_report(files, scratch_folder(spark, "cohort-report"), error_bars=True)
+
+
 def cohort_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort means of survival and age with 95% error bars from 1000 bootstrap resamples."""
     return cohort_intervals(_passengers(spark, data_dir), ERROR_BAR_BREAKDOWNS).drop("position")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import as_int, as_number, cells_at
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.csv_files import explode_records, read_csv_pieces
+from tallyhouse.sources.csv_files import PIECE_COLUMNS, explode_records, read_csv_pieces
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import PASSENGER_FILES
 
@@ -39,7 +39,7 @@ _NUMERIC_FIRST = [*_NUMERIC, *(field for field in SCHEMA if field not in _NUMERI
 def read_passenger_folder(spark: SparkSession, root: str) -> DataFrame:
     """The `.csv` files under a folder, in the shape of the `passenger_files` table. Long ones come in pieces."""
     files = read_csv_pieces(spark, root, wanted=F.col("file_name").ilike("%.csv"))
-    return files.select(F.col("file_id").alias("list_id"), "file_name", "csv_text", "earlier_records")
+    return files.select(F.col("file_id").alias("list_id"), "file_name", "csv_text", *PIECE_COLUMNS)
 
 
 def _typed(field: Field) -> Column:

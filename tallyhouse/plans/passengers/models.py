@@ -1,5 +1,6 @@
 """Models of survival: one that explains the odds, and one that predicts them."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +49,9 @@ def _adjustment_terms() -> dict[str, Column]:
 
 
 def _coefficient_table(spark: SparkSession, fit: LogisticFit | None) -> DataFrame:
-    rows = [(term, fit.n, coefficient) for term, coefficient in fit.coefficients.items()] if fit else []
-    return spark.createDataFrame(rows, "term string, n bigint, coefficient double")
+    n, coefficients = fit or (0, {})
+    table = pa.table({"term": [*coefficients], "n": [n] * len(coefficients), "coefficient": [*coefficients.values()]})
+    return spark.createDataFrame(table, "term string, n bigint, coefficient double")
 
 
 def survival_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tallyhouse.sources.folders import list_files, with_text
 LONG_FILE_SETTING = "spark.tallyhouse.longFileBytes"
 DEFAULT_LONG_FILE_BYTES = 4_000_000
 PIECE_COLUMNS = ("earlier_records", "is_long")
+_COMPLETE_LINE = re.compile(csv_text.COMPLETE_LINE)
 
 
 def long_file_bytes(spark: SparkSession) -> int:
@@ -52,11 +53,10 @@ def read_csv_folder(spark: SparkSession, root: str, wanted: Column, escaped: boo
 def cut_between_records(file: BinaryIO, characters: int) -> Iterator[tuple[int, str]]:
     """A CSV file as shorter ones that each repeat the header, with the number of records before each."""
     text = io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="")
-    next_line = re.compile(csv_text.COMPLETE_LINE).match
     header, lines_done, held = "", 0, text.read(characters)
     while more := text.read(characters):
         opening, earlier_records, cut = header, max(lines_done - 1, 0), 0
-        while line := next_line(held, cut):
+        while line := _COMPLETE_LINE.match(held, cut):
             header, lines_done, cut = header or line.group(), lines_done + 1, line.end()
         if lines_done - 1 > earlier_records:
             yield earlier_records, opening + held[:cut]
@@ -73,9 +73,13 @@ def read_csv_pieces(spark: SparkSession, root: str, wanted: Column, escaped: boo
     return checkpoint(pieces.repartition("file_id", "earlier_records"))
 
 
+def is_in_pieces(files: DataFrame) -> bool:
+    return "earlier_records" in files.columns
+
+
 def as_pieces(files: DataFrame) -> DataFrame:
     """Whole files as one piece each, so that a job need not tell them from files that were read in pieces."""
-    if "earlier_records" in files.columns:
+    if is_in_pieces(files):
         return files
     is_long = F.zeroifnull(F.octet_length("csv_text")) > long_file_bytes(files.sparkSession)
     return files.withColumns({"earlier_records": F.lit(0).cast("long"), "is_long": is_long})
@@ -110,21 +114,15 @@ def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_records(files: DataFrame) -> DataFrame:
     """Add each file's `columns` and `records` (its lines after the header), and how many it has of both."""
-    lines = F.col("_lines")
-    names = F.when(F.size(lines) > 0, csv_text.column_names(F.get(lines, 0))).otherwise(F.array())
-    split = _computed_once(files, "_lines", csv_text.split_lines("csv_text"))
-    n_records = F.greatest(F.size(lines) - 1, F.lit(0))
-    return (
-        split.withColumn("columns", names)
-        .withColumns(
-            {
-                "records": F.slice(lines, 2, n_records),
-                "n_columns": F.coalesce(F.array_size(csv_text.split_fields(F.get(lines, 0))), F.lit(0)),
-                "n_records": n_records.cast("long"),
-            }
-        )
-        .drop("_lines")
-    )
+    split = _computed_once(files, "_lines", csv_text.split_lines("csv_text")).withColumn("_header", F.get("_lines", 0))
+    n_records = F.greatest(F.size("_lines") - 1, F.lit(0))
+    parts = {
+        "columns": F.coalesce(csv_text.column_names("_header"), F.array()),
+        "records": F.slice("_lines", 2, n_records),
+        "n_columns": F.zeroifnull(F.array_size(csv_text.split_fields("_header"))),
+        "n_records": n_records.cast("long"),
+    }
+    return split.withColumns(parts).drop("_lines", "_header")
 
 
 def without_later_records(files: DataFrame) -> DataFrame:

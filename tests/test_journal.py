@@ -48,6 +48,15 @@ def test_upserts_and_deletes_hold_across_compaction(spark, tmp_path, monkeypatch
         assert len(journal.folders("rows")) <= 2
 
 
+def test_a_key_that_is_deleted_and_put_back_at_once_stays(spark, tmp_path):
+    journal = Journal(spark, tmp_path)
+    for changes in [[("a", 1), ("b", 1)], [("a", None), ("a", 2), ("b", None)]]:
+        with journal.increment() as increment:
+            rows = pairs(spark, *changes).withColumn("gone", F.isnull("value"))
+            increment.upsert("rows", rows, ["key"], delete="gone")
+    assert_same_rows(journal.read("rows").collect(), [("a", 2)])
+
+
 def test_a_part_is_read_without_the_others(spark, tmp_path):
     journal = Journal(spark, tmp_path)
     with journal.increment() as increment:

@@ -1,6 +1,7 @@
 """Files that are too long for one task give the same reports as short ones, from rows of bounded size."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import HOT_ROWS_SETTING
 from tallyhouse.plans.feeds import sql
 from tallyhouse.plans.feeds.documents import FILE_ENTRIES_SETTING
-from tallyhouse.plans.feeds.drop_folder import export_uploads, read_drop_folder_pieces
+from tallyhouse.plans.feeds.drop_folder import export_uploads, read_drop_folder
 from tallyhouse.plans.feeds.entries import ENTRIES_PER_ROW
 from tallyhouse.plans.feeds.reports import QUERY_RUN_TIME, build_feeds, feed_report_documents, publish_reports
-from tallyhouse.plans.feeds.runs import feed_scheduled_runs, update_current_entries
+from tallyhouse.plans.feeds.runs import feed_scheduled_runs, run_feed_job, update_current_entries
 from tallyhouse.sources.csv_files import LONG_FILE_SETTING
 from tallyhouse.sources.folders import escape_name
 from tallyhouse.sources.journal import Journal
@@ -50,13 +51,26 @@ def test_documents_in_rows_count_a_feed_once(spark, awkward_dir, long_files):
 
 def test_a_folder_is_read_in_pieces(spark, awkward_dir, tmp_path, long_files):
     export_uploads(FEED_FILES.read(spark, awkward_dir), str(tmp_path / "in"))
-    pieces = read_drop_folder_pieces(spark, str(tmp_path / "in"), escaped=True)
+    pieces = read_drop_folder(spark, str(tmp_path / "in"), escaped=True, in_pieces=True)
     publish_reports(pieces, str(tmp_path / "out"), QUERY_RUN_TIME)
     assert_plain_documents(tmp_path / "out", awkward_dir)
     rejected = [row.file_name for row in Journal(spark, tmp_path / "out" / "tables").read("rejected").collect()]
     assert len(rejected) == len(set(rejected)) > 0
 
 
+def test_pieces_make_current_entries_but_no_archive(spark, tmp_path, long_files):
+    upload = tmp_path / "in" / feed_name("pages")
+    upload.parent.mkdir()
+    upload.write_text(heavy_feed(1200))
+    os.utime(upload, (86_400, 86_400))
+    pieces = read_drop_folder(spark, str(upload.parent), in_pieces=True)
+    runs = spark.createDataFrame(RUNS, FEED_RUNS.schema)
+    current = update_current_entries(pieces, runs, str(tmp_path / "current")).orderBy("position")
+    assert [(row.entry_key, row.value_number) for row in current.collect()] == heavy_entries(1200)
+    with pytest.raises(ValueError, match="whole"):
+        run_feed_job(pieces, runs, str(tmp_path / "job"))
+
+
 def test_each_run_applies_its_own_minimum(spark, awkward_dir, long_files):
     assert_matches_sql(feed_scheduled_runs(spark, awkward_dir), sql.FEED_SCHEDULED_RUNS, awkward_dir)
 

@@ -7,7 +7,12 @@ from tallyhouse.operators.bootstrap import BLOCK_VALUES, bootstrap_mean_interval
 from tallyhouse.operators.frames import head_rows
 from tallyhouse.operators.logistic import fit_logistic
 from tallyhouse.plans.passengers import sql
-from tallyhouse.plans.passengers.cohorts import ERROR_BAR_BREAKDOWNS, cohort_bootstrap_intervals, write_cohort_report
+from tallyhouse.plans.passengers.cohorts import (
+    ERROR_BAR_BREAKDOWNS,
+    cohort_bootstrap_intervals,
+    cohort_report_error_bars,
+    write_cohort_report,
+)
 from tallyhouse.plans.passengers.loading import load_passengers, parse_passengers, read_passenger_folder
 from tallyhouse.plans.passengers.models import (
     predict_survival,
@@ -19,7 +24,7 @@ from tallyhouse.plans.passengers.register import preview
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import PASSENGERS
 from tests.awkward import PASSENGER_LISTS
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def labelled(data_dir):
@@ -96,6 +101,17 @@ def test_cohort_intervals(spark, data_dir):
         assert_plausible_interval(row, cohorts[row[:3]])
 
 
+def test_the_report_with_error_bars(spark, data_dir):
+    report = cohort_report_error_bars(spark, data_dir)
+    assert_matches_sql(report.drop("ci_low", "ci_high"), sql.COHORT_REPORT, data_dir)
+    by_port = f"SELECT embarked, list(survived) FROM ({sql.PASSENGER_CSV_LOAD}) WHERE survived IS NOT NULL GROUP BY 1"
+    outcomes = dict(run_sql(by_port, data_dir)[1])
+    ports = report.where("breakdown IN ('port', 'port_ordered')").collect()
+    assert ports
+    for row in ports:
+        assert_plausible_interval(row, np.array(outcomes[row.x]))
+
+
 def test_a_cohort_of_many_blocks_depends_on_the_seed_but_not_on_row_order(spark, either_route):
     values = np.random.default_rng(4).exponential(size=5 * BLOCK_VALUES)
 

@@ -45,8 +45,31 @@ def test_positions(table, either_route):
     assert_same_rows(rows_of(with_position(table, ["key"], largest_first())), expected)
 
 
-def test_positions_in_a_whole_table(table):
-    assert_same_rows(rows_of(with_position(table, [], ["id"])), [(*row, row[2] + 1) for row in ROWS])
+def test_positions_in_a_whole_table_come_out_in_order(spark, table):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(with_position(table, [], ["id"])) == [(*row, row[2] + 1) for row in ROWS]
+
+
+@pytest.mark.parametrize(
+    ("hot_rows", "most_groups", "routes"),
+    [
+        (700, 100, [skew.WholeGroups]),
+        (300, 100, [skew.WholeGroups, skew.SlicedGroups]),
+        (20, 100, [skew.SlicedGroups]),
+        (20, 4, [skew.WholeGroups, skew.SlicedGroups]),
+    ],
+)
+def test_small_groups_join_the_hot_ones_only_if_they_are_few(spark, table, monkeypatch, hot_rows, most_groups, routes):
+    taken = []
+
+    def recipe(rows, groups):
+        taken.append(type(groups))
+        return groups.with_totals(rows, n=F.count("*"))
+
+    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", most_groups)
+    with session_settings(spark, {skew.HOT_ROWS_SETTING: str(hot_rows)}):
+        assert_same_rows(rows_of(per_group(table, ["key"], recipe)), [(*row, _SIZES[row[0]]) for row in ROWS])
+    assert taken == routes
 
 
 def test_hot_groups_beyond_the_most_that_are_tracked_lose_nothing(table, crowded, monkeypatch):
