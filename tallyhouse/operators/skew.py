@@ -11,6 +11,7 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.session import checkpoint
@@ -199,18 +200,32 @@ def per_group(df: DataFrame, by: Sequence[str], recipe: Callable[[DataFrame, Gro
     return recipe(df.where(~is_hot), WholeGroups(by)).unionByName(recipe(df.where(is_hot), SlicedGroups(by)))
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of scalars, strings and numeric arrays against the broadcast limit."""
-    width = F.lit(8 * len(df.columns))
-    for name, data_type in df.dtypes:
-        if data_type in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-        elif data_type.startswith("array"):
-            width += F.coalesce(F.array_size(name), F.lit(0)) * 8
+def _width(value: Column, data_type: DataType) -> Column:
+    """The bytes that a scalar, a string, a numeric array or a struct of those takes in a row."""
+    if isinstance(data_type, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in data_type), F.lit(8))
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+    if isinstance(data_type, ArrayType):
+        return F.coalesce(F.array_size(value), F.lit(0)).cast("long") * 8 + 8
+    return F.lit(8)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a table against the broadcast limit."""
+    width = sum((_width(df[field.name], field.dataType) for field in df.schema), F.lit(0))
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return (df.agg(F.sum(width)).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Have a stored table broadcast if it measures small.
+
+    Otherwise it is joined in a shuffle, whose oversized partitions adaptive execution splits.
+    """
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per group to the rows of those groups; null is a key like any other.
 
@@ -218,7 +233,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: st
     shuffle, while the rows of hot groups stay in place and only their few summary rows are broadcast.
     """
     summary = checkpoint(summary)
-    if _fits_broadcast(summary):
+    if fits_broadcast(summary):
         return join_null_safe(rows, F.broadcast(summary), by, how)
     is_hot = find_hot_groups(rows, by)
     if is_hot is None:
