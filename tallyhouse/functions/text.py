@@ -11,9 +11,14 @@ NON_ASCII = r"[^\x00-\x7F]+"
 COUNT_SEPARATOR = ":\t\t"
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Lower case by Unicode's default rules. Plain `lower` follows the JVM's locale, and in Turkey turns I into ı."""
+    return F.collate(F.lower(F.collate(text, "UTF8_LCASE")), "UTF8_BINARY")
+
+
 def tokenize(text: ColumnOrName) -> Column:
     """The lower-cased words of a text: longest runs of letters, numbers and underscores in any script."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(WORD), 0)
 
 
 def ascii_only(word: ColumnOrName) -> Column:
