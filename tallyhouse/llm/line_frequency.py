@@ -86,10 +86,10 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     text, places, lost = F.col("row.text"), F.col("places"), F.col("lost")
     before = F.length(F.replace(text, F.lit("\n")))
     is_depleted = before - lost < F.greatest(before * limits.kept_share, F.lit(limits.kept_chars))
-    return joined.select(
-        "row.*",
+    additions = F.struct(
         F.when(places.isNull(), text).otherwise(_without_lines(text, places)).alias("clean_text"),
         F.coalesce(F.array_size(places), F.lit(0)).cast("long").alias("n_removed_lines"),
         F.coalesce(lost, F.lit(0)).cast("long").alias("removed_chars"),
         (lost.isNotNull() & is_depleted).alias("depleted"),
     )
+    return joined.select("row", additions.alias("added")).select("row.*", "added.*")

@@ -108,4 +108,4 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     verified = (_verify(F.col("row.text"), number, rule, is_candidate[rule]) for number, rule in enumerate(rules))
     in_order = F.sort_array(F.flatten(F.transform(F.array_compact(F.array(*verified)), _spans)))
     secrets = F.transform(in_order, lambda span: F.struct(span["kind"], span["start"], span["end"]))
-    return rows.select("row.*", secrets.alias("secrets"))
+    return rows.select("row", secrets.alias("secrets")).select("row.*", "secrets")
