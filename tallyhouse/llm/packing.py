@@ -40,7 +40,8 @@ class DeficitRoundRobin:
     def __init__(self, lengths: Sequence[int], weights: Sequence[float], sequence_tokens: int):
         self._lengths = np.array(lengths, np.int64)
         needed, per_round = self._lengths * _CREDIT_PER_TOKEN, sequence_tokens * _CREDIT_PER_TOKEN
-        phases, first_round, credit = [], 0, np.zeros_like(needed)
+        # Deficits start at their average of half a token, so that rounds and sequences begin in step.
+        phases, first_round, credit = [], 0, np.full_like(needed, _CREDIT_PER_TOKEN // 2)
         while (waiting := credit < needed).any():
             shares = np.where(waiting, weights, 0.0)
             quantum = np.maximum((shares / shares.sum() * per_round).astype(np.int64), waiting)
