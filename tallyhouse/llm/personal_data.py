@@ -28,21 +28,25 @@ def _about(df: DataFrame, n_rows: int, total: int, *key: str) -> DataFrame:
 
 
 def _made_up_examples(text: str, n_examples: int) -> Iterator[tuple[str, list[Span]]]:
-    """Passages of `text` around a made-up personal or harmless value, or around nothing new."""
+    """Passages of `text` around one or two made-up values, which may be personal, harmless or just a word."""
     chance, words = random.Random(text), text.split()
     for _ in range(n_examples):
         at = chance.randint(0, len(words))
         before, after = " ".join(words[max(0, at - chance.randint(0, 8)) : at]), " ".join(words[at : at + 12])
         names = re.findall("[A-Za-z]{1,14}", f"{before} {after}")
-        kind = chance.choice([*PERSONAL_FORMS, "email", "phone", *[None] * 6])
-        form = chance.choice(PERSONAL_FORMS[kind] if kind else HARMLESS_FORMS if chance.random() < 0.85 else ("W",))
-        head = f"{before[-TRAINING_CHARS // 2 :]} {chance.choice(_OPENERS)}"
-        value, tail = made_up_value(form, names, chance), f"{chance.choice(_CLOSERS)} {after}"
-        head = head[max(0, len(head) + len(value) + 2 - TRAINING_CHARS) :]
-        end = len(head) + len(value)
+        inserted, spans = " ", []
+        for kind in chance.choices([*PERSONAL_FORMS, "email", "phone", *[None] * 6], k=chance.choice((1, 1, 2))):
+            forms = PERSONAL_FORMS[kind] if kind else HARMLESS_FORMS if chance.random() < 0.85 else ("W",)
+            inserted += chance.choice(_OPENERS)
+            value = made_up_value(chance.choice(forms), names, chance)
+            spans += [Span(kind, len(inserted), len(inserted) + len(value))] if kind else []
+            inserted += f"{value}{chance.choice(_CLOSERS)} "
+        room = max(0, min(len(before), TRAINING_CHARS // 2, TRAINING_CHARS - len(inserted)))
+        before = before[len(before) - room :]
         # A mistyped card number is as private as a valid one, and no tagger could learn the checksum.
-        spans = pattern_spans(head + "|" * len(value) + tail, check_sums=False)
-        yield (head + value + tail)[:TRAINING_CHARS], spans + [Span(kind, len(head), end)] * bool(kind)
+        own = pattern_spans(before + "|" * len(inserted) + after, check_sums=False)
+        made_up = [Span(kind, start + room, end + room) for kind, start, end in spans]
+        yield (before + inserted + after)[:TRAINING_CHARS], own + made_up
 
 
 def labelled_examples(docs: DataFrame, n_examples: int = 16_000, n_docs: int = 2_000) -> DataFrame:
@@ -66,20 +70,20 @@ def labelled_examples(docs: DataFrame, n_examples: int = 16_000, n_docs: int = 2
 def _training_windows(labelled: DataFrame) -> DataFrame:
     """Cut texts into windows, each with the parts of the spans that fall into it."""
     starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(TRAINING_CHARS))
-    at = F.col("at")
-    window = F.substring("text", at + 1, F.lit(TRAINING_CHARS))
+    at, size = F.col("at"), F.length("text")
 
     def overlaps(span: Column) -> Column:
-        is_near = (span["start"] < at + F.length(window)) & (span["end"] > at)
+        is_near = (span["start"] < at + size) & (span["end"] > at)
         return span["kind"].isNotNull() & (span["start"] < span["end"]) & is_near
 
     def clipped(span: Column) -> Column:
-        start, end = F.greatest(span["start"] - at, F.lit(0)), F.least(span["end"] - at, F.length(window))
+        start, end = F.greatest(span["start"] - at, F.lit(0)), F.least(span["end"] - at, size)
         return F.struct(span["kind"].alias("kind"), start.alias("start"), end.alias("end"))
 
     inside = F.transform(F.filter(F.coalesce("spans", F.array()), overlaps), clipped)
     tiled = labelled.where(F.length("text") > 0).select("text", "spans", F.explode(starts).alias("at"))
-    return tiled.select(window.alias("text"), inside.alias("spans"))
+    windows = tiled.withColumn("text", F.substring("text", at + 1, F.lit(TRAINING_CHARS)))
+    return windows.select("text", inside.alias("spans"))
 
 
 def train_tagger(labelled: DataFrame, max_windows: int = 20_000, steps: int = 500, seed: int = 0) -> SpanTagger:
