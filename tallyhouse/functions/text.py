@@ -13,7 +13,7 @@ COUNT_SEPARATOR = ":\t\t"
 
 def lower_case(text: ColumnOrName) -> Column:
     """Lower case by Unicode's default rules. Plain `lower` follows the JVM's locale, and in Turkey turns I into ı."""
-    return F.collate(F.lower(F.collate(text, "UTF8_LCASE")), "UTF8_BINARY")
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def tokenize(text: ColumnOrName) -> Column:

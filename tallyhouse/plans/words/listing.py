@@ -44,16 +44,20 @@ def _lines_of(lines: DataFrame, months: tuple[date, ...]) -> DataFrame:
     return lines.where(in_range & month_start(loaded_at).cast("string").isin(*map(str, months)))
 
 
-def merge_monthly_loads(lines: DataFrame, root: str, max_increments: int | None = None) -> DataFrame:
+def merge_monthly_loads(
+    lines: DataFrame, root: str, max_increments: int | None = None, complete_before: date | None = None
+) -> DataFrame:
     """Merge each month of lines into the `word_counts` table under `root`, and return that table.
 
-    A calendar month of `loaded_at` is one load and must be offered complete. Months that were merged before
-    are skipped, so the job can be stopped, restarted or given the same lines again. Each month is committed
-    by itself, unless `max_increments` has a backlog merged several months at a time.
+    A calendar month of `loaded_at` is one load, and is merged only once. If lines are still coming, name the day
+    that they are `complete_before`; its month and any later ones then wait. Months that were merged before are
+    skipped, so the job can be stopped, restarted or given the same lines again. Each month is committed by itself,
+    unless `max_increments` has a backlog merged several months at a time.
     """
     journal = Journal(lines.sparkSession, root)
     offered = {row[0] for row in lines.select(month_start("loaded_at")).distinct().collect()}
-    pending = sorted(offered - set(map(date.fromisoformat, journal.done())))
+    closed = {month for month in offered if complete_before is None or month < complete_before.replace(day=1)}
+    pending = sorted(closed - set(map(date.fromisoformat, journal.done())))
     at_once = math.ceil(len(pending) / max_increments) if pending and max_increments else 1
     for months in batched(pending, at_once):
         counts = _monthly_counts(_lines_of(lines, months))
@@ -67,7 +71,7 @@ def merge_monthly_loads(lines: DataFrame, root: str, max_increments: int | None
         )
         with journal.increment(map(str, months)) as increment:
             increment.replace("word_counts", merged)
-    return journal.read("word_counts") if journal.has("word_counts") else _monthly_counts(lines)
+    return journal.read("word_counts") if journal.has("word_counts") else _monthly_counts(lines.limit(0))
 
 
 def word_counts_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:

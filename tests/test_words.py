@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from datetime import date, datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -61,6 +62,25 @@ def test_months_count_once_in_any_order_and_however_often_they_are_offered(spark
     assert files_under(tmp_path) == before
 
 
+def test_a_merge_in_mid_month_loses_no_line(spark, tmp_path):
+    days = [datetime(2024, 1, 31), datetime(2024, 2, 10), datetime(2024, 2, 20)]
+    lines = spark.createDataFrame([(1, n, "word", day) for n, day in enumerate(days)], BOOK_LINES.schema)
+    early = merge_monthly_loads(lines.where("line_no < 2"), str(tmp_path), complete_before=date(2024, 2, 15))
+    assert early.first().n == 1
+    assert merge_monthly_loads(lines, str(tmp_path), complete_before=date(2024, 3, 1)).first().n == 3
+
+
+def test_words_are_the_same_under_a_turkish_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        words = spark.range(1).select(tokenize(F.lit("IT IS café ΟΔΟΣ"))).first()[0]
+    finally:
+        locales.setDefault(usual)
+    assert words == ["it", "is", "café", "οδος"]
+
+
 def test_vocabulary_estimates(spark, data_dir):
     books = counts_per_book(data_dir)
     books[None] = sum(books.values(), Counter())
