@@ -1,9 +1,9 @@
 """Percentile-bootstrap intervals of group means.
 
 A resample is fully described by how often it draws each distinct value, so groups are resampled from their
-histograms and the cost follows the number of distinct values, not of rows. A histogram that fits one block is
-resampled exactly, by multinomial draws. A longer one is hashed into blocks that draw independent Poisson counts
-in different tasks (Oza and Russell, 2001), which at that size is indistinguishable.
+histograms and the cost follows the number of distinct values, not of rows. A histogram is hashed into blocks of
+bounded size. The n draws of a resample are shared out between the blocks by one seeded multinomial, and then within
+each block by another, so every resample is exact at every size although the blocks are drawn in different tasks.
 """
 
 from collections.abc import Sequence
@@ -21,14 +21,29 @@ BLOCK_VALUES = 2048
 _DRAWS = pa.struct({"drawn_sum": pa.float64(), "drawn": pa.int64()})
 
 
-def _resample_block(histogram: pa.StructArray, seed: int, is_whole: bool, resamples: int) -> pa.StructArray:
-    """The sum and number of the values that each resample draws from one block."""
+def draws_below(bound: int, n: int, seed: int, resamples: int) -> np.ndarray:
+    """How many of each resample's n draws from the places 0 to n - 1 fall below `bound`.
+
+    The places are halved again and again, and each half gets a binomial share with a seed of its own. Tasks that ask
+    about different bounds therefore get answers about the very same draws.
+    """
+    below, within, low, high = np.zeros(resamples, np.int64), np.full(resamples, n), 0, n
+    while low < bound < high:
+        middle = (low + high) // 2
+        lower = np.random.default_rng([seed, low, high]).binomial(within, (middle - low) / (high - low))
+        if bound < middle:
+            within, high = lower, middle
+        else:
+            below, within, low = below + lower, within - lower, middle
+    return below + within * (bound >= high)
+
+
+def resample_block(histogram: pa.StructArray, end: int, n: int, seed: int, resamples: int) -> pa.StructArray:
+    """The sum and number of the values that each resample draws from a block, which ends at place `end` of n."""
     values, counts = (field.to_numpy() for field in histogram.flatten())
-    random = np.random.default_rng(seed % 2**64)
-    if is_whole:
-        draws = random.multinomial(counts.sum(), counts / counts.sum(), size=resamples)
-    else:
-        draws = random.poisson(counts, size=(resamples, len(counts)))
+    size, seed = int(counts.sum()), seed % 2**64
+    share = draws_below(end, n, seed, resamples) - draws_below(end - size, n, seed, resamples)
+    draws = np.random.default_rng([seed, end, end]).multinomial(share, counts / size)
     return pa.StructArray.from_arrays([draws @ values, draws.sum(axis=1)], fields=list(_DRAWS))
 
 
@@ -48,16 +63,16 @@ def bootstrap_mean_interval(
     """
 
     @F.arrow_udf("array<struct<drawn_sum: double, drawn: bigint>>")
-    def resample(histograms: pa.Array, seeds: pa.Array, is_whole: pa.Array) -> pa.Array:
-        blocks = zip(histograms, seeds.to_pylist(), is_whole.to_pylist())
-        draws = [_resample_block(histogram.values, *settings, resamples) for histogram, *settings in blocks]
+    def resample(histograms: pa.Array, ends: pa.Array, sizes: pa.Array, seeds: pa.Array) -> pa.Array:
+        blocks = zip(histograms, ends.to_pylist(), sizes.to_pylist(), seeds.to_pylist())
+        draws = [resample_block(histogram.values, *settings, resamples) for histogram, *settings in blocks]
         return pa.ListArray.from_arrays(np.arange(len(draws) + 1) * resamples, pa.concat_arrays(draws))
 
     def into_blocks(rows: DataFrame, groups: Groups) -> DataFrame:
         n_blocks = F.ceil(F.col("n_values") / BLOCK_VALUES)
-        return (
-            groups.with_totals(rows, n_values=F.count("*"))
-            .groupBy(*by, F.pmod(F.xxhash64("value"), n_blocks).alias("block"), (n_blocks == 1).alias("is_whole"))
+        blocks = (
+            groups.with_totals(rows, n_values=F.count("*"), group_size=F.sum("copies"))
+            .groupBy(*by, "group_size", F.pmod(F.xxhash64("value"), n_blocks).alias("block"))
             .agg(
                 F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("histogram"),
                 F.sum("copies").alias("n"),
@@ -66,13 +81,14 @@ def bootstrap_mean_interval(
                 F.max("value").alias("largest"),
             )
         )
+        return groups.with_running_total(blocks, ["block"], "n")
 
     histograms = (
         df.where(is_finite(value))
         .groupBy(*by, F.col(value).cast("double").alias("value"))
         .agg(F.sum(F.lit(copies)).alias("copies"))
     )
-    draws = resample("histogram", F.xxhash64(F.lit(seed), "block", *by), "is_whole")
+    draws = resample("histogram", "running_total", "group_size", F.xxhash64(F.lit(seed), *by))
     resampled = (
         per_group(checkpoint(histograms), by, into_blocks)
         .select(*by, "n", "total", "smallest", "largest", F.posexplode(draws).alias("resample", "draw"))

@@ -2,17 +2,22 @@
 
 Rows with the same terms are interchangeable, so Spark reduces the table to one count per pattern of terms.
 However long the table is, that is all the likelihood needs, and no iteration reads the data again.
+Few patterns are fetched once; many stay in a stored table, over which each iteration is a Spark job.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import hot_group_rows
+from tallyhouse.session import stored
+
 INTERCEPT = "intercept"
-MAX_TERMS = 12
 _MAX_NEWTON_STEPS = 200
 _TOLERANCE = 1e-10
 
@@ -26,6 +31,34 @@ def _indicator(term: Column) -> Column:
     return F.when(term, 1.0).otherwise(0.0)
 
 
+def _derivatives(patterns: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """The gradient of the summed log loss of some patterns as a row, above its Hessian."""
+    (n, positives, offsets), design = patterns[:, :3].T, patterns[:, 3:]
+    rate = 1 / (1 + np.exp(-offsets - design @ coefficients))
+    return np.vstack([design.T @ (n * rate - positives), (design.T * (n * rate * (1 - rate))) @ design])
+
+
+def _derivatives_across_tasks(patterns: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _derivatives(np.column_stack(batch.columns), coefficients).ravel()
+            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+
+    sums = patterns.mapInArrow(of_batches, "place long, value double").groupBy("place").sum("value")
+    return np.array([value for _, value in sorted(sums.collect())]).reshape(-1, len(coefficients))
+
+
+def _likelihood(patterns: DataFrame) -> tuple[float, float, Callable[[np.ndarray], np.ndarray]]:
+    """The numbers of rows and of positive ones, and the derivatives as a function of the coefficients."""
+    limit = hot_group_rows(patterns.sparkSession)
+    fetched = patterns.take(limit + 1)
+    if len(fetched) <= limit:
+        table = np.array(sorted(fetched), dtype=float).reshape(-1, len(patterns.columns))
+        return *table[:, :2].sum(axis=0), partial(_derivatives, table)
+    patterns = stored(patterns, "patterns")
+    return *patterns.agg(F.sum("n"), F.sum("positives")).first(), partial(_derivatives_across_tasks, patterns)
+
+
 def fit_logistic(
     df: DataFrame, outcome: str, terms: Mapping[str, Column], penalty: float = 1.0, offset: Column | float = 0.0
 ) -> LogisticFit | None:
@@ -34,30 +67,27 @@ def fit_logistic(
     A null term counts as no. `offset` is a known part of the log-odds; it is taken to one decimal, which keeps
     the number of patterns bounded. There is no fit unless both outcomes occur.
     """
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"At most {MAX_TERMS} terms are supported, since each doubles the possible patterns.")
     indicators = [_indicator(term).alias(name) for name, term in terms.items()]
     patterns = (
         df.groupBy((F.rint(F.lit(offset) * 10) / 10).alias("offset"), *indicators)
         .agg(F.count("*").alias("n"), F.sum(outcome).alias("positives"))
-        .select("n", "positives", "offset", F.lit(1.0), *terms)
+        .select("n", "positives", "offset", F.lit(1.0).alias(INTERCEPT), *terms)
     )
-    table = np.array(sorted(patterns.collect()), dtype=float).reshape(-1, len(patterns.columns))
-    (n, positives, offsets), design = table[:, :3].T, table[:, 3:]
-    if not 0 < positives.sum() < n.sum():
+    n, positives, derivatives_at = _likelihood(patterns)
+    if not 0 < positives < n:
         return None
 
     ridge = np.array([0.0] + [penalty] * len(terms))
     coefficients = np.zeros(len(ridge))
     for _ in range(_MAX_NEWTON_STEPS):
-        rate = 1 / (1 + np.exp(-offsets - design @ coefficients))
-        gradient = design.T @ (n * rate - positives) + ridge * coefficients
-        step = np.linalg.solve((design.T * (n * rate * (1 - rate))) @ design + np.diag(ridge), gradient)
+        derivatives = derivatives_at(coefficients)
+        step = np.linalg.solve(derivatives[1:] + np.diag(ridge), derivatives[0] + ridge * coefficients)
         # A step that moves no log-odds by more than 1 always lowers the loss, so this cannot overshoot.
-        coefficients -= step / max(1.0, np.abs(design @ step).max())
+        furthest = max(abs(step[0] + step[1:].clip(min=0).sum()), abs(step[0] + step[1:].clip(max=0).sum()))
+        coefficients -= step / max(1.0, furthest)
         if np.abs(step).max() < _TOLERANCE:
             break
-    return LogisticFit(int(n.sum()), dict(zip([INTERCEPT, *terms], coefficients.tolist())))
+    return LogisticFit(int(n), dict(zip([INTERCEPT, *terms], coefficients.tolist())))
 
 
 def log_odds(coefficients: Mapping[str, float], terms: Mapping[str, Column]) -> Column:
