@@ -13,7 +13,6 @@ from tallyhouse.functions.numeric import (
     grid_index,
     grid_point,
     is_finite,
-    linspace,
     normal_pdf,
     scott_bandwidth,
     silverman_bandwidth,
@@ -144,17 +143,26 @@ def rug(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def kernel_matrix(
-    df: DataFrame, value: str, by: Sequence[str] = (), smoothing: Smoothing = SILVERMAN
+    df: DataFrame, value: str, by: Sequence[str] = (), smoothing: Smoothing = SILVERMAN, least: float = NEGLIGIBLE
 ) -> DataFrame:
-    """Every row with its own unscaled `kernel` at each grid point (`i`, `x`) of its group.
+    """Each distinct row with its `copies` and its unscaled `kernel` at the grid points (`i`, `x`) of its group.
 
-    Summed per grid point these give the `kernel_sum` of `kernel_density`, at many times its cost.
+    The matrix is sparse: only terms of at least `least` are made. Weighted by their copies and summed per grid
+    point, they give the `kernel_sum` of `kernel_density`, at many times its cost.
     """
+    bandwidth = F.col("bandwidth")
+    radius = bandwidth * F.sqrt(F.greatest(-2 * F.log(bandwidth * (SQRT_TWO_PI * least)), F.lit(0.0)))
 
     def recipe(rows: DataFrame, groups: Groups) -> DataFrame:
-        grid = F.posexplode(linspace("grid_low", "grid_high", smoothing.points)).alias("i", "x")
-        on_grid = _with_extent(rows, groups, value, smoothing).select(*df.columns, "bandwidth", grid)
-        return on_grid.withColumn("kernel", normal_pdf("x", value, "bandwidth")).drop("bandwidth")
+        placed = _with_extent(rows, groups, value, smoothing).where(bandwidth.isNotNull())
+        return (
+            placed.groupBy(*df.columns, "bandwidth", "grid_low", "grid_high")
+            .agg(F.count("*").alias("copies"))
+            .withColumn("i", F.explode(smoothing.indices_around(F.col(value), radius)))
+            .withColumn("x", smoothing.x_at("i"))
+            .select(*df.columns, "i", "x", normal_pdf("x", value, "bandwidth").alias("kernel"), "copies")
+            .where(F.col("kernel") >= least)
+        )
 
     return per_group(finite_sample(df, value, df.columns), by, recipe)
 

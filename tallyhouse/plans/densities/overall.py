@@ -24,7 +24,7 @@ def kernel_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_kernels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivered reading adds to the density curve: its unscaled kernel at every grid point."""
+    """What each copy of a measurement adds to the density curve: its unscaled kernel wherever that is not zero."""
     readings = OBSERVATIONS.read(spark, data_dir, spread=True).select("point_id", "reading")
     return without_noise(kernel_matrix(readings, "reading").drop("reading"))
 

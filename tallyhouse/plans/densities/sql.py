@@ -45,7 +45,10 @@ SELECT i, {shown("x")}, n, {shown("h", "bandwidth")}, {shown("kernel_sum")}, {sh
 """
 
 OBSERVATION_KERNELS = f"""
-WITH {_ALL_READINGS} SELECT point_id, i, {shown("x")}, {shown(KERNEL, "kernel")} FROM sample JOIN grid USING (whole)
+WITH {_ALL_READINGS}
+SELECT point_id, i, {shown("x")}, kernel, count(*) AS copies
+FROM (SELECT *, {KERNEL} AS kernel FROM sample JOIN grid USING (whole))
+WHERE kernel >= 1e-12 GROUP BY point_id, i, x, kernel
 """
 
 SCALED_KERNEL_CURVES = f"""

@@ -6,9 +6,11 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numeric import linspace
 from tallyhouse.operators import skew
 from tallyhouse.operators.density import Smoothing, kernel_density, kernel_matrix, scaled_kernels
 from tallyhouse.plans.densities import series as plans
+from tallyhouse.plans.densities.overall import kernel_density_curve, observation_kernels
 from tallyhouse.sources.tables import OBSERVATIONS
 from tests.support import assert_same_rows, rows_of
 
@@ -61,9 +63,21 @@ def test_a_sample_without_spread_has_a_grid_but_no_density(spark, values):
 def test_cells_give_the_plain_sum_of_kernels_at_any_scale(spark, shift, scale):
     sample = column(spark, (np.random.default_rng(1).standard_t(3, 2000) * scale + shift).tolist())
     smoothing = Smoothing(points=257, pad=0.0, cut=8.0)
-    plain = kernel_matrix(sample, "value", smoothing=smoothing).groupBy("i").agg(F.sum("kernel"))
+    plain = dict(kernel_matrix(sample, "value", (), smoothing, 1e-40 / scale).groupBy("i").sum("kernel").collect())
     curve = kernel_density(sample, "value", smoothing=smoothing).select("i", "kernel_sum")
-    assert_same_rows(rows_of(curve), rows_of(plain), rel=1e-9, abs=1e-30 / scale)
+    assert_same_rows(rows_of(curve), [(i, plain.get(i, 0.0)) for i in range(257)], rel=1e-9, abs=1e-30 / scale)
+
+
+def test_the_sparse_kernels_add_up_to_the_curve(spark, data_dir):
+    terms = observation_kernels(spark, data_dir).toArrow().to_pandas()
+    assert (terms.kernel > 0).all() and not terms.duplicated(["point_id", "i"]).any()
+    sums = (terms.kernel * terms.copies).groupby(terms.i).sum()
+    for point in kernel_density_curve(spark, data_dir).collect():
+        assert point.kernel_sum == pytest.approx(sums.get(point.i, 0.0), rel=1e-9, abs=1e-9)
+
+
+def test_a_grid_includes_both_ends(spark):
+    assert spark.range(1).select(linspace(F.lit(-1.0), F.lit(1.0), 5)).first()[0] == [-1.0, -0.5, 0.0, 0.5, 1.0]
 
 
 def test_scaled_kernels_peak_even_where_the_kernel_underflows(spark):
