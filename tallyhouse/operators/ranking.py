@@ -56,7 +56,7 @@ def cut_and_merge_keys(
         )
         return groups.with_position(keys, ["_first_place"]).drop("_first_place")
 
-    return per_group(df.withColumn("_negated", -F.col(value)), by, recipe)
+    return per_group(df.withColumn("_negated", -F.col(value)), by, recipe, store_hot=True)
 
 
 def _rank_spans(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:

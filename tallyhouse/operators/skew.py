@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, stored
 
 HOT_ROWS_SETTING = "spark.tallyhouse.hotGroupRows"
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
@@ -187,27 +187,34 @@ class SlicedGroups(Groups):
         )
 
 
-def per_group(df: DataFrame, by: Sequence[str], recipe: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """Apply `recipe(rows, groups)` to ordinary and to hot groups. Without keys, the table is one hot group."""
+def per_group(
+    df: DataFrame, by: Sequence[str], recipe: Callable[[DataFrame, Groups], DataFrame], store_hot: bool = False
+) -> DataFrame:
+    """Apply `recipe(rows, groups)` to ordinary and to hot groups. Without keys, the table is one hot group.
+
+    Set `store_hot` for a recipe that makes several passes over hot groups. Their rows are then set aside once, so
+    the table is read three times at most.
+    """
     if not by:
         return recipe(df, SlicedGroups(by))
     is_hot, is_mostly_hot = _take_census(df, by)
     if is_hot is None:
         return recipe(df, WholeGroups(by))
     # A few small groups beside the hot ones are not worth another scan of the table.
-    if is_mostly_hot:
-        return recipe(df, SlicedGroups(by))
-    return recipe(df.where(~is_hot), WholeGroups(by)).unionByName(recipe(df.where(is_hot), SlicedGroups(by)))
+    hot_rows = df if is_mostly_hot else df.where(is_hot)
+    hot = recipe(stored(hot_rows, "hot-groups") if store_hot else hot_rows, SlicedGroups(by))
+    return hot if is_mostly_hot else recipe(df.where(~is_hot), WholeGroups(by)).unionByName(hot)
 
 
 def _width(value: Column, data_type: DataType) -> Column:
-    """The bytes that a scalar, a string, a numeric array or a struct of those takes in a row."""
+    """The bytes that a scalar, a string, an array of fixed-width items or a struct of those takes in a row."""
     if isinstance(data_type, StructType):
         return sum((_width(value[field.name], field.dataType) for field in data_type), F.lit(8))
     if isinstance(data_type, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
     if isinstance(data_type, ArrayType):
-        return F.coalesce(F.array_size(value), F.lit(0)).cast("long") * 8 + 8
+        n_fields = len(data_type.elementType) if isinstance(data_type.elementType, StructType) else 0
+        return F.coalesce(F.array_size(value), F.lit(0)).cast("long") * 8 * (1 + n_fields) + 8
     return F.lit(8)
 
 

@@ -95,7 +95,7 @@ def min_value_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return (
-        per_group(usable, FEED, recipe)
+        per_group(usable, FEED, recipe, store_hot=True)
         .select("*", F.posexplode(settings).alias("setting", "min_value"))
         .groupBy("min_value", "advertiser", "report")
         .agg(
