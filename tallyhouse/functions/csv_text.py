@@ -30,6 +30,11 @@ COMPLETE_LINE = rf"{_BLANK_LINES}{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+[\r\n]"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _PLAIN_NUMBER = r"\A(?!0[0-9])[0-9]{1,18}+(?:\.[0-9]++)?+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
+_INFINITY = r"(?i)\A[+-]?+inf(?:inity)?+\z"
+_BOOLEAN = r"(?i)\A(?:true|false)\z"
+
+# One bit for each type that a cell may fit. A column fits the types that all of its cells do.
+FITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
 def split_lines(text: ColumnOrName) -> Column:
@@ -116,3 +121,15 @@ def cell_kind(cell: ColumnOrName) -> Column:
         .when(cell.rlike(_INTEGER), "integer")
         .otherwise("decimal")
     )
+
+
+def fitting_types(cell: ColumnOrName) -> Column:
+    """The bits in FITS of the types that can hold a cell. A missing cell fits all, and an infinity a double."""
+    cell = as_column(cell)
+    return (
+        F.when(cell.isNull(), sum(FITS.values()))
+        .when(cell.rlike(_INTEGER) & cell.try_cast("bigint").isNotNull(), FITS["bigint"] | FITS["double"])
+        .when(as_number(cell).isNotNull() | cell.rlike(_INFINITY), FITS["double"])
+        .when(cell.rlike(_BOOLEAN), FITS["boolean"])
+        .otherwise(0)
+    )

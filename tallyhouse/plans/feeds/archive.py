@@ -1,66 +1,94 @@
 """The archive of consumed files, and the ledger that accounts for every upload."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp_text
 from tallyhouse.functions.feed_names import archive_key, is_eligible
-from tallyhouse.operators.ranking import last_per_group
-from tallyhouse.plans.feeds.schedule import Schedule
-from tallyhouse.session import scratch_folder
-from tallyhouse.sources.csv_files import is_in_pieces
+from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.plans.feeds.entries import outranked
+from tallyhouse.plans.feeds.manifest import SLOT
+from tallyhouse.plans.feeds.schedule import CONSUMED, RUN_SLOT, Schedule
+from tallyhouse.session import scratch_folder, stored
+from tallyhouse.sources.csv_files import first_pieces, is_in_pieces, long_file_bytes
+from tallyhouse.sources.folders import copy_files
 from tallyhouse.sources.journal import Increment, Journal
 from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
 
+_LANE_BYTES = 128 * 1024 * 1024
+
+
+class Archived(NamedTuple):
+    """Files as they were stored, each with whether it `wins` its slot in its run."""
+
+    files: DataFrame
+    any_is_long: bool
 
-def size_bytes() -> Column:
+
+def size_bytes(files: DataFrame) -> Column:
+    if "size_bytes" in files.columns:
+        return F.col("size_bytes")
     return F.coalesce(F.octet_length("csv_text"), F.lit(0)).cast("long").alias("size_bytes")
 
 
-def store_archive(increment: Increment, taken: DataFrame) -> DataFrame:
-    """Add the files that runs found to the table `archive`, unchanged and in a subfolder per run.
+def run_part() -> Column:
+    """The subfolder of a run. Colons cannot be part of a Hadoop path."""
+    return F.translate(timestamp_text("run_ts"), " :", "T")
+
+
+def ledger(taken: DataFrame, schedule: Schedule) -> DataFrame:
+    """Each taken upload's `outcome`: `overwritten` if its run has a later upload of the name, else `archived`."""
+    overwritten = outranked(taken, ["run_ts", "file_name"], ["arrived_at", "file_id"])
+    uploads = first_pieces(taken).select("file_id", "file_name", "run_ts", size_bytes(taken))
+    traced = uploads.join(overwritten.withColumn("outcome", F.lit("overwritten")), "file_id", "left")
+    key = F.when(F.col("outcome") == "archived", archive_key("archive_root", "run_ts", "file_name"))
+    return schedule.with_settings(traced.fillna({"outcome": "archived"}), "archive_root").select(
+        "file_id", "file_name", "outcome", "run_ts", key.alias("archive_key"), "size_bytes"
+    )
 
-    Of several uploads of a name before one run, the run finds only the last.
+
+def store_archive(
+    increment: Increment, taken: DataFrame, outcomes: DataFrame, drop_folder: str | None = None
+) -> Archived:
+    """Add the files that the stored ledger `outcomes` calls archived to the table `archive`, in a subfolder per run.
+
+    Whole files are unchanged there. Pieces are not, so the files that they were read from are also copied, byte for
+    byte, from their `drop_folder` to `originals/<archive_key>` under the journal's root.
     """
     if is_in_pieces(taken):
-        raise ValueError("An archive keeps files unchanged, so they must be read whole.")
-    found = last_per_group(taken, ["run_ts", "file_name"], ["arrived_at", "file_id"])
-    if len(increment.units) > 1:
-        # Otherwise every task would write a small file for every run.
-        found = found.hint("rebalance", "run_ts")
-    # Colons cannot be part of a Hadoop path.
-    return increment.append("archive", found, part=F.translate(timestamp_text("run_ts"), " :", "T"))
-
-
-def ledger(uploads: DataFrame, archive: DataFrame, schedule: Schedule) -> DataFrame:
-    """Each upload's `outcome`: `left` in the folder, `waiting` for a run, `overwritten` or `archived`."""
-    is_archived = F.col("is_archived")
-    traced = (
-        uploads.select("file_id", "file_name", "arrived_at", size_bytes(), is_eligible("file_name").alias("is_feed"))
-        .withColumn("run_ts", F.when(F.col("is_feed"), schedule.run_of("arrived_at")))
-        .join(archive.select("file_id", F.lit(True).alias("is_archived")), "file_id", "left")
-    )
-    outcome = (
-        F.when(~F.col("is_feed"), "left")
-        .when(F.isnull("run_ts"), "waiting")
-        .when(is_archived, "archived")
-        .otherwise("overwritten")
-    )
-    key = F.when(is_archived, archive_key("archive_root", "run_ts", "file_name"))
-    return schedule.with_settings(traced, "archive_root", how="left").select(
-        "file_id", "file_name", outcome.alias("outcome"), "run_ts", key.alias("archive_key"), "size_bytes"
-    )
+        if drop_folder is None:
+            raise ValueError("An archive keeps files unchanged, so it needs them whole, or else their folder.")
+        keys = outcomes.where("outcome = 'archived'").select("file_id", F.col("archive_key").alias("key"))
+        copies = first_pieces(taken).select("file_id", "path").join(broadcast_if_small(keys), "file_id")
+        copy_files(copies, drop_folder, f"{increment.journal.root}/originals")
+    overwritten = broadcast_if_small(outcomes.where("outcome = 'overwritten'").select("file_id"))
+    total, largest = outcomes.agg(F.zeroifnull(F.sum("size_bytes")), F.zeroifnull(F.max("size_bytes"))).first()
+    # One shuffle into lanes both settles the slots and keeps each task from writing a small file for every run.
+    lane = F.pmod(F.xxhash64(*SLOT), F.lit(total // _LANE_BYTES + 1))
+    last_name = F.max("file_name").over(Window.partitionBy("lane", *RUN_SLOT))
+    found = taken.join(overwritten, "file_id", "left_anti").withColumn("lane", lane).repartition("run_ts", "lane")
+    settled = found.withColumn("wins", F.col("file_name") == last_name).drop("lane")
+    return Archived(increment.append("archive", settled, run_part()), largest > long_file_bytes(taken.sparkSession))
 
 
 def archive_uploads(files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
-    """Archive the files of all runs that are not archived yet under `root`, and renew the `ledger` there."""
+    """Archive the files of all runs that are not archived yet under `root`, and renew the `ledger` there.
+
+    An upload that no run has taken is `waiting` if it is a feed, and is otherwise `left` in the folder.
+    """
     schedule, journal = Schedule(runs), Journal(files.sparkSession, root)
-    for due in schedule.pending(journal):
-        with journal.increment(map(str, due)) as increment:
-            store_archive(increment, schedule.files_of(files, due))
-    archive = journal.read_or_empty("archive", files.schema)
+    for units, taken in schedule.backlog(files, journal, schedule.pending(journal)):
+        with journal.increment(units) as increment:
+            store_archive(increment, taken, increment.append(CONSUMED, ledger(taken, schedule)))
+    consumed = journal.read(CONSUMED) if journal.has(CONSUMED) else ledger(schedule.files_of(files), schedule)
+    outcome = F.when(is_eligible("file_name"), "waiting").otherwise("left").alias("outcome")
+    # The optimizer would move the join below the sizes, and so shuffle the content, if these were not stored first.
+    uploads = stored(files.select("file_id", "file_name", outcome, size_bytes(files)), "upload-sizes")
+    others = uploads.join(consumed, "file_id", "left_anti")
     with journal.increment() as increment:
-        return increment.replace("ledger", ledger(files, archive, schedule))
+        return increment.replace("ledger", consumed.unionByName(others, allowMissingColumns=True))
 
 
 def feed_archive_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

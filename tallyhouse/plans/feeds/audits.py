@@ -12,9 +12,10 @@ from tallyhouse.functions.dates import month_ending_on
 from tallyhouse.functions.feed_names import FORMATS, name_fields, name_verdict
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.operators.skew import Groups, per_group
+from tallyhouse.plans.feeds.entries import ranked_keys, with_status
 from tallyhouse.plans.feeds.manifest import PRECEDENCE, SLOT, SUBJECT, eligible_files
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.csv_files import explode_cells, first_pieces, with_records, without_later_records
+from tallyhouse.sources.csv_files import explode_cells, first_pieces, is_in_pieces, with_records, without_later_records
 from tallyhouse.sources.journal import publish
 from tallyhouse.sources.tables import FEED_FILES
 
@@ -23,19 +24,18 @@ def _feeds(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFram
     return eligible_files(FEED_FILES.read(spark, data_dir, spread))
 
 
-def with_status(feeds: DataFrame) -> DataFrame:
-    """Split each file into columns and records, and add the `status` that they and its format give it."""
-    return with_records(feeds).withColumn("status", feed_entries.feed_status("file_format", "n_columns", "n_records"))
-
-
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The uploads that give a report no data, with the `reason`: a verdict on the name or on the content."""
-    judged = with_status(without_later_records(first_pieces(files)).withColumns(name_fields("file_name")))
+def rejections(judged: DataFrame) -> DataFrame:
+    """Those of the uploads with a `status` that give a report no data, with a verdict on their name or content."""
     bad_content = F.when(F.col("status").isin(*feed_entries.REJECTED_STATUSES), F.col("status"))
     reason = F.coalesce(F.nullif(name_verdict("file_name"), F.lit("eligible")), bad_content)
     return judged.select("file_id", "file_name", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def rejected_files(files: DataFrame) -> DataFrame:
+    """The uploads that give a report no data, with the `reason`."""
+    return rejections(with_status(without_later_records(first_pieces(files)).withColumns(name_fields("file_name"))))
+
+
 def feed_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload that is turned away, and whether for its name, emptiness, width or format."""
     return rejected_files(FEED_FILES.read(spark, data_dir))
@@ -48,8 +48,11 @@ def feed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_status_audit(files: DataFrame, root: str) -> DataFrame:
     """Store each feed file's width, length and status as the table `audit` under `root`."""
-    columns = ("file_id", "advertiser", "file_format", "n_columns", "n_records", "status")
-    return publish(with_status(eligible_files(files)).select(*columns), root, "audit")
+    file, judged = ("file_id", "advertiser", "file_format", "n_columns"), with_status(eligible_files(files))
+    if is_in_pieces(files):
+        totals = F.sum("n_records").alias("n_records"), F.min_by("status", "earlier_records").alias("status")
+        judged = judged.groupBy(*file).agg(*totals)
+    return publish(judged.select(*file, "n_records", "status"), root, "audit")
 
 
 def feed_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,15 @@ def feed_superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _added_up(tallies: DataFrame, pieces: DataFrame, rule: CutRule) -> DataFrame:
+    """The tallies of whole files from those of their pieces. Only the cut and the distinct keys do not add up."""
+    totals = tallies.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in tallies.drop("file_id").columns))
+    keys = ranked_keys(pieces, rule).groupBy("file_id").agg(F.count("*").alias("ranked"))
+    capped = F.least("positive", F.lit(rule.top_rows))
+    uncut = F.when(rule.is_heavy_feed("n_heavy"), F.col("at_minimum")).otherwise(capped)
+    return totals.join(keys, "file_id", "left").withColumns({"uncut": uncut, "unique": F.coalesce("ranked", "unique")})
+
+
 def reconcile_records(files: DataFrame, rule: CutRule = DEFAULT_RULE) -> DataFrame:
     """Count each record of every key/value file under the first reason that drops it, or as kept."""
     readable = with_status(eligible_files(files)).where("status = 'key_value'")
@@ -94,22 +106,35 @@ def reconcile_records(files: DataFrame, rule: CutRule = DEFAULT_RULE) -> DataFra
         readable.select("file_id", "n_records", feed_entries.key_value_pairs("records").alias("pairs"))
         .withColumn("keyed", F.filter("pairs", lambda pair: pair["key"].isNotNull()))
         .withColumn("usable", feed_entries.usable_pairs("keyed"))
-        .withColumn("uncut", feed_entries.cut_pairs("usable", rule))
-        .withColumn("n_heavy", feed_entries.count_heavy("usable", rule).cast("long"))
+        .withColumn("kept", feed_entries.cut_pairs("usable", rule))
+    )
+    tallies = staged.select(
+        "file_id",
+        "n_records",
+        feed_entries.count_heavy("usable", rule).cast("long").alias("n_heavy"),
+        F.size(F.filter("usable", lambda pair: rule.reaches_minimum(pair["number"]))).alias("at_minimum"),
+        F.size("keyed").alias("with_key"),
+        F.size(F.array_compact("keyed.cell")).alias("with_value"),
+        F.size(F.array_compact("keyed.number")).alias("with_number"),
+        F.size("usable").alias("positive"),
+        F.size("kept").alias("uncut"),
+        F.size(F.array_distinct("kept.key")).alias("unique"),
     )
+    if is_in_pieces(files):
+        tallies = _added_up(tallies, readable.where("is_long"), rule)
     # How many records are left after each reason has had its turn.
     left_after = {
-        "n_no_key": F.size("keyed"),
-        "n_no_value": F.size(F.array_compact("keyed.cell")),
-        "n_not_number": F.size(F.array_compact("keyed.number")),
-        "n_not_positive": F.size("usable"),
-        "n_cut": F.size("uncut"),
-        "n_repeated": F.size(F.array_distinct("uncut.key")),
+        "n_no_key": F.col("with_key"),
+        "n_no_value": F.col("with_value"),
+        "n_not_number": F.col("with_number"),
+        "n_not_positive": F.col("positive"),
+        "n_cut": F.col("uncut"),
+        "n_repeated": F.least("unique", "uncut"),
         "n_kept": F.lit(0),
     }
     steps = pairwise([F.col("n_records"), *left_after.values()])
     counts = ((before - after).cast("long").alias(name) for name, (before, after) in zip(left_after, steps))
-    return staged.select("file_id", rule.label("n_heavy").alias("cut_rule"), "n_records", "n_heavy", *counts)
+    return tallies.select("file_id", rule.label("n_heavy").alias("cut_rule"), "n_records", "n_heavy", *counts)
 
 
 def feed_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

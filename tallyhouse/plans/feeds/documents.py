@@ -1,23 +1,20 @@
 """Putting feeds together into JSON documents of the shape `data[audience][report][key]`.
 
-Each row of a feed becomes the text that it adds to its document, punctuation included. A document is then only
-those texts in order of file name, which also keeps the feeds of an audience together.
+Entries are rendered as JSON wherever their rows happen to be. A document is then those texts in order of file name,
+which also keeps the feeds of an audience together, so the one task that writes it has only bytes to copy.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import feed_names
 from tallyhouse.functions.json_text import json_members, json_string
-from tallyhouse.operators.skew import join_summary
 from tallyhouse.plans.feeds.manifest import PERIOD, period_start
-from tallyhouse.sources.folders import write_files
+from tallyhouse.sources.folders import write_from_rows
 
-FILE_ENTRIES_SETTING = "spark.tallyhouse.reportFileEntries"
-# About a gigabyte of JSON.
-DEFAULT_FILE_ENTRIES = 20_000_000
 _ORDER = ("file_name", "earlier_entries")
 
 
@@ -26,89 +23,71 @@ def render(feeds: DataFrame) -> DataFrame:
     return feeds.withColumn("members", json_members("entries")).drop("entries")
 
 
-def lay_out(feeds: DataFrame, report: Sequence[str]) -> DataFrame:
-    """Give each row of a feed its report's `start_date` and `n_parts`, and the `part` that it goes in.
+def _heading() -> Column:
+    fields = map(json_string, ("advertiser", F.lit(feed_names.PERIOD), "start_date", "end_date"))
+    return F.format_string('{"advertiser":%s,"period":%s,"start_date":%s,"end_date":%s,"data":{', *fields)
 
-    A report has one part, unless it is too large for one task to write or for any reader to load. Its feeds are
-    then dealt out by a hash, so that a rerun makes the same parts, and a feed that overfills a part goes on in
-    the next. The first part is never empty.
-    """
-    limit = int(feeds.sparkSession.conf.get(FILE_ENTRIES_SETTING, str(DEFAULT_FILE_ENTRIES)))
-    reports = feeds.groupBy(*report).agg(
-        period_start().alias("report_start"),
-        (F.min("start_date") < F.max("start_date")).alias("starts_differ"),
-        F.max("file_name").alias("last_name"),
-        F.ceil((F.sum("n_entries") + F.count_if(F.col("earlier_entries") == 0)) / limit).alias("n_parts"),
-    )
-    # Most reports have nothing to tell their feeds. Leaving them out keeps the rest small enough to broadcast.
-    unusual = reports.where("starts_differ OR n_parts > 1").drop("starts_differ")
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    dealt = F.when(F.col("file_name") != F.col("last_name"), F.hash("audience", "report")).otherwise(0)
-    layout = {
-        "start_date": F.coalesce("report_start", "start_date"),
-        "n_parts": n_parts,
-        "part": F.pmod(dealt + F.floor(F.col("earlier_entries") / limit), n_parts) + 1,
-    }
-    return join_summary(feeds, unusual, report, "left").withColumns(layout).drop("report_start", "last_name")
-
-
-def _with_text(rendered: DataFrame, document: Sequence[str], further_members: Column) -> DataFrame:
-    in_order = Window.partitionBy(*document).orderBy(*_ORDER)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rendered.withColumns(
-        {
-            "start_date": F.last("start_date").over(whole),
-            "previous_audience": F.lag("audience").over(in_order),
-            "opens_feed": ~F.col("file_name").eqNullSafe(F.lag("file_name").over(in_order)),
-            "is_last": F.lead("file_name").over(in_order).isNull(),
-        }
-    )
-    audience = json_string("audience")
-    heading = F.format_string(
-        '{"advertiser":%s,"period":%s,"start_date":%s,"end_date":%s,%s"data":{%s:{',
-        *map(json_string, ("advertiser", F.lit(feed_names.PERIOD), "start_date", "end_date")),
-        further_members,
-        audience,
-    )
-    before_feed = (
-        F.when(F.isnull("previous_audience"), heading)
-        .when(F.col("previous_audience") != F.col("audience"), F.format_string("}},%s:{", audience))
-        .otherwise("},")
-    )
-    opening = F.when(F.col("opens_feed"), F.concat(before_feed, json_string("report"), F.lit(":{")))
-    closing = F.when(F.col("is_last"), "}}}}").otherwise("")
-    return placed.withColumn("text", F.concat(opening.otherwise(","), "members", closing))
 
+def _punctuated(heading: bytes, feeds: Iterable[tuple[bytes, bytes, bytes]]) -> Iterator[bytes]:
+    """The text of a document, from rows of the quoted audience, the quoted report and some members."""
+    yield heading
+    open_audience = open_report = None
+    for audience, report, members in feeds:
+        if audience != open_audience:
+            yield b"%s%s:{%s:{" % (b"}}," if open_audience else b"", audience, report)
+        else:
+            yield b"," if report == open_report else b"},%s:{" % report
+        yield members
+        open_audience, open_report = audience, report
+    yield b"}}}}"
 
-def write_documents(laid_out: DataFrame, report: Sequence[str], root: str, folder: Column, name: Column) -> int:
-    """Stream rendered feeds into the files `<root>/<folder>/<name>`; no document has to fit in memory.
 
-    The parts of a split report are documents of the usual shape that also state `part` and `parts`. The first
-    has the report's name, and the others end in `.<part>-of-<parts>.json`.
+def write_documents(reports: DataFrame, rendered: DataFrame, root: str, edition: Sequence[str] = ()) -> int:
+    """Stream each report into one file, whatever its size; no document has to fit in memory.
+
+    `reports` has one row for each period and `edition` among the `rendered` feeds, with its `start_date` and its
+    `key` under `root`. If editions share a key, the last one stays.
     """
-    document = [*report, "part"]
-    numbering = F.when(F.col("n_parts") > 1, F.format_string('"part":%s,"parts":%s,', "part", "n_parts"))
-    later_name = F.regexp_replace(name, F.lit(r"json\z"), F.format_string("%s-of-%s.json", "part", "n_parts"))
-    address = {
-        "file_key": F.xxhash64(*document),
-        "folder": folder,
-        "name": F.when(F.col("part") > 1, later_name).otherwise(name),
-    }
-    pieces = _with_text(laid_out, document, numbering.otherwise("")).sortWithinPartitions(*document, *_ORDER)
-    return write_files(pieces.withColumns(address), root)
+    report = [*PERIOD, *edition]
+
+    def files_in(rows: Iterator[tuple]) -> Iterator[tuple[str, Iterable[bytes]]]:
+        for _, group in groupby(rows, key=lambda row: row[: len(report)]):
+            *_, key, _, _, heading = next(group)
+            yield key, _punctuated(heading, (row[-3:] for row in group))
+
+    names = (json_string(level).alias(level) for level in ("audience", "report"))
+    headings = reports.select(*report, "key", _heading().alias("members"))
+    rows = headings.unionByName(rendered.select(*report, *_ORDER, *names, "members"), allowMissingColumns=True)
+    # A heading has no file name, so it comes first.
+    in_order = rows.repartition(*PERIOD).sortWithinPartitions(*report, *_ORDER)
+    texts = (F.col(name).cast("binary") for name in ("audience", "report", "members"))
+    return write_from_rows(in_order.select(*report, "key", *texts), root, files_in)
 
 
 def whole_documents(rendered: DataFrame, name: Column) -> DataFrame:
     """One row per advertiser and period: the `report_name`, the report's size and the `document` itself."""
-    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "text")))
-    return (
-        _with_text(rendered, PERIOD, F.lit(""))
-        .groupBy("advertiser", "start_date", "end_date")
-        .agg(
-            name.alias("report_name"),
-            F.count_if(~F.col("audience").eqNullSafe(F.col("previous_audience"))).alias("n_audiences"),
-            F.count_if(F.col("earlier_entries") == 0).alias("n_feeds"),
-            F.sum("n_entries").alias("n_entries"),
-            F.array_join(in_order["text"], "").alias("document"),
-        )
+    opening = F.when(F.col("earlier_entries") == 0, F.concat(json_string("report"), F.lit(":{")))
+    row = F.struct(*_ORDER, json_string("audience").alias("audience"), opening.alias("opening"), "members")
+    periods = rendered.groupBy(*PERIOD).agg(
+        period_start(),
+        F.count_if(F.col("earlier_entries") == 0).alias("n_feeds"),
+        F.sum("n_entries").alias("n_entries"),
+        F.sort_array(F.collect_list(row)).alias("rows"),
+    )
+
+    def text(row: Column, place: Column) -> Column:
+        stays_in_audience = row["audience"] == F.get("rows", place - 1)["audience"]
+        new_audience = F.concat(F.when(place > 0, "}},").otherwise(""), row["audience"], F.lit(":{"))
+        before = F.concat(F.when(stays_in_audience, "},").otherwise(new_audience), row["opening"])
+        return F.concat(F.coalesce(before, F.lit(",")), row["members"])
+
+    return periods.select(
+        "advertiser",
+        "start_date",
+        "end_date",
+        name.alias("report_name"),
+        F.size(F.array_distinct("rows.audience")).cast("long").alias("n_audiences"),
+        "n_feeds",
+        "n_entries",
+        F.concat(_heading(), F.array_join(F.transform("rows", text), ""), F.lit("}}}}")).alias("document"),
     )

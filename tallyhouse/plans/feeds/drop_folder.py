@@ -1,11 +1,8 @@
 """The drop folder as real files, rather than as the `feed_files` table."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.feed_names import is_eligible
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.session import scratch_folder
@@ -17,17 +14,15 @@ FILES_PER_SUBFOLDER = 1000
 
 
 def read_drop_folder(
-    spark: SparkSession, root: str, after: datetime | None = None, escaped: bool = False, in_pieces: bool = False
+    spark: SparkSession, root: str, known: DataFrame | None = None, escaped: bool = False, in_pieces: bool = False
 ) -> DataFrame:
     """A folder and its subfolders in the shape of `feed_files`, where a file arrives when it was last modified.
 
-    Stray files, and files that arrived no later than `after`, are listed but not opened. Set `escaped` for a
-    folder that `export_uploads` wrote. Files read `in_pieces` may be of any size; reports and current entries
-    can be made from them, but archives and audits need whole files.
+    Stray files are listed but not opened, and uploads whose `file_id` is `known` are left out. Set `escaped` for a
+    folder that `export_uploads` wrote. Files read `in_pieces` may be of any size.
     """
-    is_new = F.lit(True) if after is None else F.col("modified_at") > timestamp_literal(after)
     read = read_csv_pieces if in_pieces else read_csv_folder
-    return read(spark, root, wanted=is_eligible("file_name") & is_new, escaped=escaped)
+    return read(spark, root, is_eligible("file_name"), escaped, known)
 
 
 def export_uploads(files: DataFrame, root: str) -> int:

@@ -1,6 +1,6 @@
 """From feed files to feeds: the file that wins each slot, with the entries that its report shows.
 
-Files are shuffled once, to settle which one fills each slot. An ordinary file's entries are then made within
+Files are shuffled at most once, to settle which one fills each slot. An ordinary file's entries are then made within
 its row. A long file is taken apart instead, and its records are cut and ranked across the cluster.
 
 A row of feeds holds `entries` in report order, their number `n_entries`, and the number of `earlier_entries` in
@@ -10,22 +10,26 @@ other rows of the same feed. Every feed has a row in which that is 0; only a lon
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import as_number, cell_text, header_and_first_record, split_fields
 from tallyhouse.functions.cut_rule import CutRule
-from tallyhouse.functions.feed_entries import feed_entries
+from tallyhouse.functions.feed_entries import feed_entries, feed_status
 from tallyhouse.operators.ranking import cut_and_merge_keys, last_per_group
-from tallyhouse.operators.skew import join_summary
-from tallyhouse.plans.feeds.audits import with_status
-from tallyhouse.session import checkpoint
-from tallyhouse.sources.csv_files import PIECE_COLUMNS, as_pieces, explode_records, first_pieces
+from tallyhouse.operators.skew import broadcast_if_small, join_summary
+from tallyhouse.session import checkpoint, stored
+from tallyhouse.sources.csv_files import PIECE_COLUMNS, as_pieces, explode_records, first_pieces, with_records
 
 ENTRIES_PER_ROW = 500
 _ENTRY_COLUMNS = ("entries", "earlier_entries", "n_entries")
 
 
+def with_status(feeds: DataFrame) -> DataFrame:
+    """Split each file into columns and records, and add the `status` that they and its format give it."""
+    return with_records(feeds).withColumn("status", feed_status("file_format", "n_columns", "n_records"))
+
+
 def _counted(feeds: DataFrame) -> DataFrame:
     return feeds.withColumn("n_entries", F.size("entries").cast("long"))
 
@@ -41,7 +45,7 @@ def _entries_within_rows(winners: DataFrame, rule: CutRule) -> DataFrame:
     return _counted(feeds)
 
 
-def _ranked_keys(pieces: DataFrame, rule: CutRule) -> DataFrame:
+def ranked_keys(pieces: DataFrame, rule: CutRule) -> DataFrame:
     """The entries of key/value files as one row each: `file_id`, `position` and `entry`."""
     records = explode_records(pieces.withColumn("min_value", rule.minimum()), "file_id", "min_value")
     pairs = (
@@ -59,7 +63,7 @@ def _ranked_keys(pieces: DataFrame, rule: CutRule) -> DataFrame:
 def _entries_across_tasks(winners: DataFrame, pieces: DataFrame, rule: CutRule) -> DataFrame:
     """Give long key/value files, whose content is among the `pieces`, their entries in rows of bounded size."""
     ids = winners.select("file_id")
-    keys = _ranked_keys(join_summary(pieces, ids, ["file_id"]), rule)
+    keys = ranked_keys(join_summary(pieces, ids, ["file_id"]), rule)
     # A null entry is not collected, but it gives a first row to a feed of which nothing is kept.
     padded = keys.unionByName(ids.withColumn("position", F.lit(1)), allowMissingColumns=True)
     place = F.col("position") - 1
@@ -70,27 +74,54 @@ def _entries_across_tasks(winners: DataFrame, pieces: DataFrame, rule: CutRule)
     return join_summary(_counted(rows), winners, ["file_id"])
 
 
-def fill_slots(files: DataFrame, slot: Sequence[str], precedence: Sequence[str], rule: CutRule) -> DataFrame:
-    """The feeds of eligible files, which may come whole or in pieces. The last by `precedence` wins its slot."""
-    pieces, is_long = as_pieces(files), F.col("is_long")
-    if pieces.where(is_long).isEmpty():
-        return _entries_within_rows(last_per_group(pieces.drop(*PIECE_COLUMNS), slot, precedence), rule)
+def outranked(files: DataFrame, by: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The `file_id` of each file that is not the last of its group by `precedence`. No content is read."""
+    heads = first_pieces(files).select(*dict.fromkeys(["file_id", *by, *precedence]))
+    return heads.join(last_per_group(heads, by, precedence), "file_id", "left_anti").select("file_id")
+
+
+def with_wins(files: DataFrame, slot: Sequence[str], precedence: Sequence[str], contends: Column) -> DataFrame:
+    """Add whether a file `wins` its slot among those that contend. Only the ids of the losers travel to the files."""
+    losers = stored(outranked(files.where(contends), slot, precedence), "outranked").withColumn("wins", F.lit(False))
+    return files.join(broadcast_if_small(losers), "file_id", "left").withColumn("wins", F.coalesce("wins", contends))
 
+
+def parse_files(files: DataFrame, rule: CutRule) -> DataFrame:
+    """Read the content once, and store each file's `status` with what `finished_feeds` needs if the file `wins`."""
+    wins, is_long, text = F.col("wins"), F.col("is_long"), F.col("csv_text")
     # The first record settles a file's status, and all of its entries unless it is a key/value feed.
-    head = F.when(is_long, header_and_first_record("csv_text")).otherwise(F.col("csv_text"))
-    winners = last_per_group(first_pieces(pieces).withColumn("csv_text", head), slot, precedence)
-    feeds = checkpoint(_entries_within_rows(winners, rule))
-    needs_all_records = is_long & (F.col("status") == "key_value")
+    texts = {
+        "csv_text": F.when(wins & ~is_long, text).otherwise(header_and_first_record(text)),
+        "long_text": F.when(wins & is_long, text),
+    }
+    return stored(_entries_within_rows(as_pieces(files).withColumns(texts), rule), "parsed-files")
+
+
+def finished_feeds(parsed: DataFrame, rule: CutRule) -> DataFrame:
+    """The feeds of the winners among parsed files."""
+    winners = parsed.where("wins").drop("wins")
+    feeds = first_pieces(winners).drop("long_text")
+    needs_all_records = F.col("is_long") & (F.col("status") == "key_value")
     unfinished = feeds.where(needs_all_records).drop(*_ENTRY_COLUMNS)
-    finished = _entries_across_tasks(unfinished, pieces.where(is_long), rule)
-    return feeds.where(~needs_all_records).unionByName(finished).drop(*PIECE_COLUMNS)
+    if not unfinished.isEmpty():
+        pieces = winners.where("is_long").withColumnRenamed("long_text", "csv_text")
+        feeds = feeds.where(~needs_all_records).unionByName(_entries_across_tasks(unfinished, pieces, rule))
+    return feeds.drop(*PIECE_COLUMNS)
+
+
+def feeds_of(winners: DataFrame, rule: CutRule, any_is_long: bool) -> DataFrame:
+    """The feeds of files that are known to win their slots."""
+    if any_is_long:
+        return finished_feeds(parse_files(winners.withColumn("wins", F.lit(True)), rule), rule)
+    return _entries_within_rows(winners.drop("wins", *PIECE_COLUMNS), rule)
 
 
-def winning_feeds(feeds: DataFrame, slot: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Of feeds that were made at different times for the same slot, all rows of the last by `precedence`."""
-    first_rows = last_per_group(feeds.where("earlier_entries = 0"), slot, precedence)
-    later_rows = feeds.where("earlier_entries > 0").join(first_rows.select("file_id"), "file_id", "left_semi")
-    return first_rows.unionByName(later_rows)
+def fill_slots(files: DataFrame, slot: Sequence[str], precedence: Sequence[str], rule: CutRule) -> DataFrame:
+    """The feeds of eligible files, which may come whole or in pieces. The last by `precedence` wins its slot."""
+    pieces = as_pieces(files)
+    if pieces.where("is_long").isEmpty():
+        return feeds_of(last_per_group(pieces, slot, precedence), rule, any_is_long=False)
+    return feeds_of(with_wins(pieces, slot, precedence, F.lit(True)).where("wins"), rule, any_is_long=True)
 
 
 def explode_entries(feeds: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_seconds, timestamp_text
-from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, planned_reports
+from tallyhouse.plans.feeds.schedule import CONSUMED, RUN_REPORT, Schedule, planned_reports
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, escape_name
 from tallyhouse.sources.journal import Increment, Journal
-from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
+from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS, empty_table
 
 MESSAGE = (*RUN_REPORT, "destination_no")
 OUTBOX_SCHEMA = (
@@ -73,14 +73,21 @@ def completion_messages(reports: DataFrame, settings: MessageSettings = DEFAULT_
     )
 
 
-def store_outbox(increment: Increment, reports: DataFrame, settings: MessageSettings) -> None:
+def destination_part() -> Column:
     """Each destination gets a subfolder, named by a hash because a destination may be empty or a long URL."""
-    increment.append("outbox", completion_messages(reports, settings), part=F.md5("destination"))
+    return F.md5("destination")
+
+
+def store_outbox(increment: Increment, reports: DataFrame, settings: MessageSettings) -> None:
+    increment.append("outbox", completion_messages(reports, settings), destination_part())
 
 
 def read_outbox(spark: SparkSession, root: str, destination: str) -> DataFrame:
     """The messages for one destination, without reading those of any other."""
-    return Journal(spark, root).read("outbox", part=hashlib.md5(destination.encode()).hexdigest())
+    journal = Journal(spark, root)
+    if not journal.has("outbox"):
+        return empty_table(spark, OUTBOX_SCHEMA)
+    return journal.read("outbox", part=hashlib.md5(destination.encode()).hexdigest())
 
 
 def write_outbox(
@@ -88,9 +95,10 @@ def write_outbox(
 ) -> DataFrame:
     """Add the messages of all runs that are not yet in the `outbox` under `root`, and return the outbox."""
     schedule, journal = Schedule(runs), Journal(files.sparkSession, root)
-    for due in schedule.pending(journal):
-        with journal.increment(map(str, due)) as increment:
-            store_outbox(increment, planned_reports(schedule.files_of(files, due), schedule), settings)
+    for units, taken in schedule.backlog(files, journal, schedule.pending(journal)):
+        with journal.increment(units) as increment:
+            store_outbox(increment, planned_reports(taken, schedule), settings)
+            increment.append(CONSUMED, taken.select("file_id"))
     return journal.read_or_empty("outbox", OUTBOX_SCHEMA)
 
 
@@ -121,10 +129,10 @@ def dispatch(outbox: DataFrame, send: Sender, root: str) -> DataFrame:
 
     spark = outbox.sparkSession
     journal = Journal(spark, root)
-    delivery_id = F.md5(F.to_json(F.struct(*MESSAGE))).alias("delivery_id")
+    delivery_id = F.md5(F.to_json(F.struct(*MESSAGE, "report_key"))).alias("delivery_id")
     unsent = outbox.select(*MESSAGE, "destination", "report_key", delivery_id, "payload")
     if journal.has("receipts"):
-        unsent = unsent.join(journal.read("receipts").where("sent"), list(MESSAGE), "left_anti")
+        unsent = unsent.join(journal.read("receipts").where("sent"), "delivery_id", "left_anti").select(*unsent.columns)
     # Sending takes time rather than space, so every core gets a share however small the outbox is.
     receipts = unsent.repartition(spark.sparkContext.defaultParallelism, "delivery_id").mapInArrow(
         send_all, unsent.drop("payload").schema.toDDL() + ", error string"
@@ -141,7 +149,7 @@ def spool_sender(spark: SparkSession, root: str) -> Sender:
     def send(destination: str, delivery_id: str, payload: str) -> None:
         if not re.fullmatch(r"\S+", destination):
             raise ValueError(f"{destination!r} is not a queue name.")
-        spool.write([destination, f"{delivery_id}.json"], [payload.encode()])
+        spool.write(f"{escape_name(destination)}/{delivery_id}.json", [payload.encode()])
 
     return send
 

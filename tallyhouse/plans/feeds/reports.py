@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import feed_names
 from tallyhouse.functions.cut_rule import DEFAULT_RULE, CutRule
 from tallyhouse.functions.dates import timestamp_literal
-from tallyhouse.plans.feeds.audits import rejected_files
-from tallyhouse.plans.feeds.documents import lay_out, render, whole_documents, write_documents
-from tallyhouse.plans.feeds.entries import explode_entries, fill_slots
-from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, SLOT, eligible_files
+from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.plans.feeds.audits import rejections
+from tallyhouse.plans.feeds.documents import render, whole_documents, write_documents
+from tallyhouse.plans.feeds.entries import explode_entries, fill_slots, finished_feeds, parse_files, with_wins
+from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, SLOT, eligible_files, period_start
 from tallyhouse.session import checkpoint, scratch_folder
+from tallyhouse.sources.csv_files import first_pieces
 from tallyhouse.sources.folders import write_files
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import FEED_FILES
@@ -44,21 +46,31 @@ def publish_reports(
     """Report all the given files in one run, and return the reports' entries.
 
     Documents go to `<target>/<day before the run>/`; running again with the same times leaves one copy of
-    each. The tables `feeds` and `rejected` go to `<target>/tables`. Without an eligible file, nothing is written.
+    each. The tables `reports` and `rejected` go to `<target>/tables`. Without an eligible file, nothing is written.
+    The content of the files is read once.
     """
-    feeds = build_feeds(files, CutRule(min_value))
-    if not eligible_files(files).isEmpty():
-        with Journal(files.sparkSession, f"{target}/tables").increment() as increment:
-            increment.replace("rejected", rejected_files(files))
-            feeds = lay_out(increment.replace("feeds", feeds), PERIOD)
-            name = report_name(timestamp_literal(created_ts or run_ts))
-            write_documents(render(feeds), PERIOD, target, _dated_folder(run_ts), name)
-    return explode_entries(feeds, ["advertiser", "start_date", "end_date", "audience", "report"])
+    rule, columns = CutRule(min_value), ["advertiser", "start_date", "end_date", "audience", "report"]
+    if eligible_files(files).isEmpty():
+        return explode_entries(build_feeds(files.limit(0), rule), columns)
+    uploads = files.withColumns(feed_names.name_fields("file_name"))
+    parsed = parse_files(with_wins(uploads, SLOT, PRECEDENCE, feed_names.is_eligible("file_name")), rule)
+    feeds = finished_feeds(parsed, rule)
+    key = F.concat_ws("/", _dated_folder(run_ts), report_name(timestamp_literal(created_ts or run_ts)))
+    reports = feeds.groupBy(*PERIOD).agg(period_start(), (F.min("start_date") < F.max("start_date")).alias("is_mixed"))
+    with Journal(files.sparkSession, f"{target}/tables").increment() as increment:
+        increment.replace("rejected", rejections(first_pieces(parsed)))
+        reports = increment.replace("reports", reports.withColumn("key", key))
+        write_documents(reports, render(feeds), target)
+    # Only a period with mixed start dates has one to tell its feeds, and there are few of those.
+    starts = broadcast_if_small(reports.where("is_mixed").select(*PERIOD, F.col("start_date").alias("period_start")))
+    dated = feeds.join(starts, list(PERIOD), "left").withColumn("start_date", F.coalesce("period_start", "start_date"))
+    return explode_entries(dated, columns)
 
 
 def feed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole drop folder as one JSON report per advertiser and period; the rows are the reports' entries."""
-    return publish_reports(FEED_FILES.read(spark, data_dir), scratch_folder(spark, "reports"), QUERY_RUN_TIME)
+    files = FEED_FILES.read(spark, data_dir, spread=True)
+    return publish_reports(files, scratch_folder(spark, "reports"), QUERY_RUN_TIME)
 
 
 def publish_documents(files: DataFrame, target: str, run_ts: datetime, rule: CutRule = DEFAULT_RULE) -> DataFrame:
@@ -70,7 +82,7 @@ def publish_documents(files: DataFrame, target: str, run_ts: datetime, rule: Cut
     documents = checkpoint(documents)
     name = F.col("report_name")
     as_files = {"file_key": name, "folder": _dated_folder(run_ts), "name": name, "text": F.col("document")}
-    write_files(documents.withColumns(as_files), target)
+    write_files(documents.withColumns(as_files), target, escaped=False)
     return documents
 
 

@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cut_rule import CutRule
 from tallyhouse.functions.feed_entries import ENTRIES_TYPE
-from tallyhouse.plans.feeds.archive import ledger, store_archive
-from tallyhouse.plans.feeds.documents import lay_out, render, write_documents
-from tallyhouse.plans.feeds.entries import explode_entries, fill_slots
+from tallyhouse.plans.feeds.archive import Archived, ledger, store_archive
+from tallyhouse.plans.feeds.documents import render, write_documents
+from tallyhouse.plans.feeds.entries import explode_entries, feeds_of, fill_slots
 from tallyhouse.plans.feeds.manifest import PRECEDENCE, SLOT
 from tallyhouse.plans.feeds.notifications import DEFAULT_SETTINGS, MessageSettings, store_outbox
-from tallyhouse.plans.feeds.reports import report_name
-from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, planned_reports, run_folder
+from tallyhouse.plans.feeds.schedule import CONSUMED, RUN_REPORT, RUN_SLOT, Schedule, planned_reports
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.journal import Increment, Journal
 from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
 
-RUN_SLOT = ("run_ts", *SLOT)
+RUN_RULE = CutRule(min_value="min_value")
 REPORTS_SCHEMA = (
     "run_ts timestamp_ntz, advertiser string, start_date string, end_date string, report_key string, "
     "n_files bigint, n_entries bigint, n_messages int"
@@ -38,27 +37,36 @@ _CURRENT_KEY = (*SLOT, "earlier_entries")
 def run_feeds(taken: DataFrame, schedule: Schedule, slot: Sequence[str] = RUN_SLOT) -> DataFrame:
     """The feed of each slot, cut by the minimum of the run that takes its file. A later run's file wins."""
     files = schedule.with_settings(taken, "min_value")
-    return fill_slots(files, slot, ("run_ts", *PRECEDENCE), CutRule(min_value="min_value"))
+    return fill_slots(files, slot, ("run_ts", *PRECEDENCE), RUN_RULE)
 
 
-def _work_off(
-    increment: Increment, taken: DataFrame, schedule: Schedule, stores: str, settings: MessageSettings
-) -> None:
-    """Archive the files of some runs, write their reports from the archive, and only then announce them."""
-    archive = store_archive(increment, taken)
-    increment.append("ledger", ledger(taken, archive, schedule))
-
-    feeds = increment.append("feeds", render(run_feeds(archive, schedule)))
-    addressed = schedule.with_settings(lay_out(feeds, RUN_REPORT), "target_bucket", "target_root", "created_ts")
-    write_documents(addressed, RUN_REPORT, stores, run_folder(), report_name("created_ts"))
-
-    reports = planned_reports(archive, schedule, F.count("*").alias("n_files"))
-    sizes = feeds.groupBy(*RUN_REPORT).agg(F.sum("n_entries").alias("n_entries"))
+def summarise_reports(files: DataFrame, feeds: DataFrame, schedule: Schedule) -> DataFrame:
+    """The rows of the table `reports` for the files of some runs and the feeds that were made of them."""
+    names = files.select(*RUN_REPORT, "start_date", "file_name")
+    both = names.unionByName(feeds.select(*names.columns, "n_entries"), allowMissingColumns=True)
+    sizes = F.count_distinct("file_name").alias("n_files"), F.sum("n_entries").alias("n_entries")
     n_messages = F.coalesce(F.array_size(F.split("destinations", ",")), F.lit(0)).alias("n_messages")
-    summary = reports.join(sizes, list(RUN_REPORT)).select(
+    return planned_reports(both, schedule, *sizes).select(
         "run_ts", "advertiser", "start_date", "end_date", "report_key", "n_files", "n_entries", n_messages
     )
-    store_outbox(increment, increment.append("reports", summary).join(schedule.runs, "run_ts"), settings)
+
+
+def write_run_documents(reports: DataFrame, rendered: DataFrame, stores: str) -> None:
+    """Write each of the `reports`, which have their run's settings, at `<stores>/<target_bucket>/<report_key>`."""
+    addressed = reports.withColumn("key", F.concat_ws("/", "target_bucket", "report_key"))
+    write_documents(addressed, rendered, stores, edition=["run_ts"])
+
+
+def _report_and_announce(
+    increment: Increment, archived: Archived, schedule: Schedule, stores: str, settings: MessageSettings
+) -> None:
+    """Write the reports of some runs from their archive, and only then their messages."""
+    winners = schedule.with_settings(archived.files.where("wins"), "min_value")
+    feeds = increment.append("feeds", render(feeds_of(winners, RUN_RULE, archived.any_is_long)))
+    reports = increment.append("reports", summarise_reports(archived.files, feeds, schedule))
+    reports = reports.join(schedule.runs, "run_ts")
+    write_run_documents(reports, feeds, stores)
+    store_outbox(increment, reports, settings)
 
 
 def run_feed_job(
@@ -69,19 +77,23 @@ def run_feed_job(
     last: datetime | None = None,
     runs_per_increment: int | None = None,
     settings: MessageSettings = DEFAULT_SETTINGS,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Carry out the runs from `first` to `last` that are not done yet, and return all `reports` so far.
 
     Documents go to `<root>/stores/<target_bucket>/<report_key>`. The tables `archive`, `ledger`, `feeds`,
     `reports` and `outbox` under `<root>/tables` are committed together once the documents exist. After a stop,
-    the unfinished runs are done again and write the same documents under the same names.
+    the unfinished runs are done again and write the same documents under the same names. Files that were read
+    in pieces need their `drop_folder`, from which they are archived.
     """
     schedule, journal = Schedule(runs), Journal(files.sparkSession, f"{root}/tables")
-    for due in schedule.pending(journal, first, last, runs_per_increment):
-        taken = schedule.files_of(files, due)
-        with journal.increment(map(str, due)) as increment:
+    pending = schedule.pending(journal, first, last, runs_per_increment)
+    for units, taken in schedule.backlog(files, journal, pending, consumed="ledger"):
+        with journal.increment(units) as increment:
             if not taken.isEmpty():
-                _work_off(increment, taken, schedule, f"{root}/stores", settings)
+                outcomes = increment.append("ledger", ledger(taken, schedule))
+                archived = store_archive(increment, taken, outcomes, drop_folder)
+                _report_and_announce(increment, archived, schedule, f"{root}/stores", settings)
     return journal.read_or_empty("reports", REPORTS_SCHEMA)
 
 
@@ -113,9 +125,10 @@ def update_current_entries(
     were applied before are skipped.
     """
     schedule, journal = Schedule(runs), Journal(files.sparkSession, root)
-    for due in schedule.pending(journal, last=last, per_increment=runs_per_increment):
-        with journal.increment(map(str, due)) as increment:
-            _replace_feeds(increment, schedule.files_of(files, due), schedule)
+    for units, taken in schedule.backlog(files, journal, schedule.pending(journal, None, last, runs_per_increment)):
+        with journal.increment(units) as increment:
+            _replace_feeds(increment, taken, schedule)
+            increment.append(CONSUMED, taken.select("file_id"))
     current = journal.read_or_empty("current_feeds", CURRENT_SCHEMA)
     return explode_entries(current, SLOT, ["run_ts", "file_id"]).where("position > 0")
 

@@ -1,54 +1,68 @@
 """Which run takes which files. A file belongs to the earliest run at or after its arrival.
 
-A run is carried out once, so it must not be asked for before its time, when some of its files may still come.
+A run is carried out once. A file that only becomes visible after that goes to the next run that is still to come.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
-from itertools import batched, takewhile
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import run_dates, timestamp_literal
 from tallyhouse.functions.feed_names import report_folder
-from tallyhouse.plans.feeds.manifest import PERIOD, eligible_files, period_start
+from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.plans.feeds.manifest import PERIOD, SLOT, eligible_files, period_start
 from tallyhouse.plans.feeds.reports import report_name
+from tallyhouse.session import stored
+from tallyhouse.sources.csv_files import first_pieces
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
 
 # Each run reports only its own files, so a period gets a further, partial report when files come late.
 RUN_REPORT = ("run_ts", *PERIOD)
-MAX_RUNS = 10_000
+RUN_SLOT = ("run_ts", *SLOT)
+# The table in which a scheduled job records the `file_id` of every file that it has taken.
+CONSUMED = "consumed"
+_BROADCAST_RUNS = 10_000
+
+
+def _first_at_or_after(times: Sequence[datetime], moment: str) -> Column:
+    """A binary search in the sorted `times`; null if they are all earlier."""
+    listed = F.split(F.lit(",".join(map(str, times))), ",").try_cast("array<timestamp_ntz>")
+    strides = F.lit([1 << bit for bit in range(len(times).bit_length(), -1, -1)])
+
+    def advance(n_earlier: Column, stride: Column) -> Column:
+        return n_earlier + F.when(F.get(listed, n_earlier + stride - 1) < F.col(moment), stride).otherwise(0)
+
+    return F.get(listed, F.aggregate(strides, F.lit(0), advance))
 
 
 class Schedule:
     """The table of runs with their settings. It lists the calendar, so it does not grow with the data."""
 
     def __init__(self, runs: DataFrame):
-        self.times = sorted(run[0] for run in runs.select("run_ts").take(MAX_RUNS + 1))
-        if len(self.times) > MAX_RUNS:
-            raise ValueError(f"A schedule may list at most {MAX_RUNS} runs.")
-        self.runs = F.broadcast(runs)
-
-    def run_of(self, arrived_at: str) -> Column:
-        """The run that takes a file; null if it has to wait for one that is not scheduled yet."""
-        times = F.split(F.lit(",".join(map(str, self.times))), ",").try_cast("array<timestamp_ntz>")
-        return F.get(F.filter(times, lambda run: run >= F.col(arrived_at)), 0)
+        self.times = sorted(run[0] for run in runs.select("run_ts").collect())
+        self.runs = F.broadcast(runs) if len(self.times) <= _BROADCAST_RUNS else broadcast_if_small(runs)
 
     def with_settings(self, df: DataFrame, *settings: str, how: str = "inner") -> DataFrame:
         return df.join(self.runs.select("run_ts", *settings), "run_ts", how)
 
-    def files_of(self, files: DataFrame, due: Sequence[datetime] | None = None) -> DataFrame:
-        """The eligible files of the `due` runs, by default of all runs, with their `run_ts`.
+    def arrivals_of(self, rows: DataFrame, due: Sequence[datetime] | None = None) -> DataFrame:
+        """The rows that belong to the `due` runs, by default to any run, with their `run_ts`.
 
-        They are picked by ranges of arrival time, which lets the scan skip what other runs take.
+        They are picked by ranges of `arrived_at`, which lets the scan skip what other runs take.
         """
-        arrived_at, in_range = F.col("arrived_at"), F.lit(False)
-        for after, until in self._arrival_ranges(self.times if due is None else due):
+        due, arrived_at, in_range = self.times if due is None else sorted(due), F.col("arrived_at"), F.lit(False)
+        for after, until in self._arrival_ranges(due):
             is_new = F.lit(True) if after is None else arrived_at > timestamp_literal(after)
             in_range |= is_new & (arrived_at <= timestamp_literal(until))
-        return eligible_files(files.where(in_range)).withColumn("run_ts", self.run_of("arrived_at"))
+        return rows.where(in_range).withColumn("run_ts", _first_at_or_after(due, "arrived_at"))
+
+    def files_of(self, files: DataFrame, due: Sequence[datetime] | None = None) -> DataFrame:
+        """The eligible files among the `arrivals_of` these runs."""
+        return self.arrivals_of(eligible_files(files), due)
 
     def pending(
         self,
@@ -60,12 +74,34 @@ class Schedule:
         """The runs from `first` to `last` that the journal lacks, in groups to be committed together."""
         done = journal.done()
         due = [run for run in self.times if (first or run) <= run <= (last or run) and str(run) not in done]
-        return list(batched(due, per_increment or MAX_RUNS))
+        return list(batched(due, per_increment or len(due) or 1))
+
+    def backlog(
+        self, files: DataFrame, journal: Journal, pending: Sequence[Sequence[datetime]], consumed: str = CONSUMED
+    ) -> Iterator[tuple[list[str], DataFrame]]:
+        """For each group of `pending` runs, its units of work and its files, with those that earlier runs missed.
 
-    def done_until(self, journal: Journal) -> datetime | None:
-        """The run up to which the journal lacks none. Files that arrived by then need not be read again."""
+        The caller has to add the ids of these files to the journal's table `consumed`.
+        """
+        missed = self._missed(files, journal, consumed) if pending else None
+        for due in pending:
+            taken = self.files_of(files, due)
+            if missed is not None:
+                own = missed.where(F.col("run_ts").between(timestamp_literal(min(due)), timestamp_literal(max(due))))
+                taken = taken.unionByName(eligible_files(files).join(broadcast_if_small(own), "file_id"))
+            yield list(map(str, due)), taken
+
+    def _missed(self, files: DataFrame, journal: Journal, consumed: str) -> DataFrame | None:
+        """The `file_id` and the new `run_ts` of the files that finished runs did not see, if there are any."""
         done = journal.done()
-        return max(takewhile(lambda run: str(run) in done, self.times), default=None)
+        finished = [run for run in self.times if str(run) in done]
+        if not finished:
+            return None
+        known = journal.read_or_empty(consumed, "file_id bigint")
+        next_run = _first_at_or_after([run for run in self.times if str(run) not in done], "arrived_at")
+        unseen = first_pieces(self.files_of(files, finished)).join(known, "file_id", "left_anti")
+        missed = stored(unseen.select("file_id", next_run.alias("run_ts")), "missed-files")
+        return None if missed.isEmpty() else missed
 
     def _arrival_ranges(self, due: Sequence[datetime]) -> list[tuple[datetime | None, datetime]]:
         """Consecutive runs share one range."""
@@ -77,11 +113,6 @@ class Schedule:
         return ranges
 
 
-def run_folder() -> Column:
-    """Where a run's reports go: its store, and within it the dated folder of the report keys."""
-    return F.concat_ws("/", "target_bucket", report_folder("target_root", "run_ts"))
-
-
 def planned_reports(taken: DataFrame, schedule: Schedule, *figures: Column) -> DataFrame:
     """One row per run, advertiser and period with files: its `report_key` and the settings of its run."""
     reports = taken.groupBy(*RUN_REPORT).agg(period_start(), *figures)

@@ -12,12 +12,14 @@ from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.functions import csv_text
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.frames import named
-from tallyhouse.session import checkpoint
+from tallyhouse.session import stored
 from tallyhouse.sources.folders import list_files, with_text
+from tallyhouse.sources.storage import Location
 
 LONG_FILE_SETTING = "spark.tallyhouse.longFileBytes"
 DEFAULT_LONG_FILE_BYTES = 4_000_000
@@ -30,24 +32,29 @@ def long_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(LONG_FILE_SETTING, str(DEFAULT_LONG_FILE_BYTES)))
 
 
-def _identified(files: DataFrame, *more: Column) -> DataFrame:
-    """The id is a hash of the path and the time of the upload, so it stays the same as other files come and go."""
-    return files.select(
-        F.xxhash64("path", "modified_at").alias("file_id"),
-        "file_name",
-        F.col("modified_at").alias("arrived_at"),
-        F.col("text").alias("csv_text"),
-        *more,
-    )
+def _uploads(spark: SparkSession, root: str, escaped: bool, known: DataFrame | None) -> DataFrame:
+    """The listing without the `known` ids. An id is a hash of path, time and size, so a new upload has a new one."""
+
+    def unknown(listing: DataFrame) -> DataFrame:
+        uploads = listing.withColumn("file_id", F.xxhash64("path", "modified_at", "size_bytes"))
+        return uploads if known is None else uploads.join(known.select("file_id"), "file_id", "left_anti")
+
+    return list_files(spark, root, escaped, unknown)
+
+
+def _as_table(files: DataFrame, *more: Column | str) -> DataFrame:
+    arrived_at, text = F.col("modified_at").alias("arrived_at"), F.col("text").alias("csv_text")
+    return files.select("file_id", "file_name", arrived_at, text, *more)
 
 
-def read_csv_folder(spark: SparkSession, root: str, wanted: Column, escaped: bool = False) -> DataFrame:
+def read_csv_folder(
+    spark: SparkSession, root: str, wanted: Column, escaped: bool = False, known: DataFrame | None = None
+) -> DataFrame:
     """A snapshot of a folder: `file_id`, `file_name`, `arrived_at` and `csv_text`.
 
-    Every file has a row, zero-byte ones too, but only those that are `wanted` are opened.
+    Every file whose id is not `known` has a row, zero-byte ones too, but only those that are `wanted` are opened.
     """
-    files = with_text(list_files(spark, root, escaped), root, wanted)
-    return checkpoint(_identified(files))
+    return stored(_as_table(with_text(_uploads(spark, root, escaped, known), root, wanted)), "csv-files")
 
 
 def cut_between_records(file: BinaryIO, characters: int) -> Iterator[tuple[int, str]]:
@@ -64,13 +71,19 @@ def cut_between_records(file: BinaryIO, characters: int) -> Iterator[tuple[int,
     yield max(lines_done - 1, 0), header + held
 
 
-def read_csv_pieces(spark: SparkSession, root: str, wanted: Column, escaped: bool = False) -> DataFrame:
-    """`read_csv_folder` for files of any size. A long one is streamed into pieces that go to different tasks."""
-    limit = long_file_bytes(spark)
-    texts = with_text(list_files(spark, root, escaped), root, wanted, partial(cut_between_records, characters=limit))
-    is_long = (F.col("size_bytes") > limit).alias("is_long")
-    pieces = _identified(texts, F.col("offset").alias("earlier_records"), is_long)
-    return checkpoint(pieces.repartition("file_id", "earlier_records"))
+def read_csv_pieces(
+    spark: SparkSession, root: str, wanted: Column, escaped: bool = False, known: DataFrame | None = None
+) -> DataFrame:
+    """`read_csv_folder` for files of any size, with each file's `path` and `size_bytes`.
+
+    A long one is streamed into pieces, and only those are dealt out to other tasks.
+    """
+    limit, uploads = long_file_bytes(spark), _uploads(spark, root, escaped, known)
+    is_long, cut = F.col("size_bytes") > limit, partial(cut_between_records, characters=limit)
+    short, long = (with_text(uploads.where(which), root, wanted, cut) for which in (~is_long, is_long))
+    pieces = short.unionByName(long.repartition("file_id", "offset"))
+    details = F.col("offset").alias("earlier_records"), is_long.alias("is_long"), "path", "size_bytes"
+    return stored(_as_table(pieces, *details), "csv-pieces")
 
 
 def is_in_pieces(files: DataFrame) -> bool:
@@ -90,21 +103,17 @@ def first_pieces(files: DataFrame) -> DataFrame:
     return as_pieces(files).where("earlier_records = 0")
 
 
-def stream_csv_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The `.csv` files that appear under a folder, as a stream with the columns of `read_csv_folder`.
+def spool_csv_folder(spark: SparkSession, root: str, spool: str) -> None:
+    """Add the `.csv` uploads under `root` that it lacks to the Parquet table `spool`, which a stream can follow.
 
-    Spark's file stream takes each path once and gives no row for a zero-byte file.
+    Spark's own file stream would pass over zero-byte files and over a name that is uploaded again. The table is its
+    own record of what it holds, so a stop at any moment loses and repeats nothing.
     """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFilesPerTrigger": files_per_batch}
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).options(**options).load(root)
-    since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("arrived_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
+    Location(spark, spool).create_folder()
+    known = spark.read.schema("file_id bigint").parquet(spool)
+    uploads = _uploads(spark, root, False, known).where(F.col("file_name").endswith(".csv"))
+    if not uploads.isEmpty():
+        _as_table(with_text(uploads, root, F.lit(True))).write.mode("append").parquet(spool)
 
 
 def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -146,33 +155,41 @@ def explode_cells(files: DataFrame, *keep: str) -> DataFrame:
     Numbers count from 1. So that every file appears, one without records has a record 0 of null cells, and
     one without a header a column 0.
     """
-    records = with_records(files).select("*", F.posexplode_outer("records").alias("record_place", "record"))
+    pieces = with_records(as_pieces(files)).where("earlier_records = 0 OR n_records > 0")
+    records = pieces.select("*", F.posexplode_outer("records").alias("record_place", "record"))
+    record_no = F.zeroifnull(F.col("earlier_records") + F.col("record_place") + 1).alias("record_no")
     cells = records.withColumn("fields", csv_text.split_fields("record")).select(
-        *keep, "record_place", "fields", F.posexplode_outer("columns").alias("column_place", "column_name")
+        *keep, record_no, "fields", F.posexplode_outer("columns").alias("column_place", "column_name")
     )
     return cells.select(
         *keep,
-        F.coalesce(F.col("record_place") + 1, F.lit(0)).cast("long").alias("record_no"),
+        "record_no",
         F.coalesce(F.col("column_place") + 1, F.lit(0)).alias("column_no"),
         "column_name",
         csv_text.cell_text(F.get("fields", "column_place")).alias("cell"),
     )
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """CSV files of any size that share one header, with each column as bigint, double or string.
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, split_files: bool = False
+) -> DataFrame:
+    """CSV files of any size that share one header, with each column as bigint, double, boolean or string.
 
     Spark's own inference knows a single missing token and would take a numeric column holding `NA` for text.
-    Set `multi_line` if fields hold line breaks; a file can then no longer be split between tasks.
+    A `schema` picks columns by name and spares the scan that infers types; a cell that does not fit it is null.
+    Set `split_files` to share a large file between tasks, but only if no field holds a line break.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    cells = {name: F.when(~named(name).isin(*csv_text.MISSING_TOKENS), named(name)) for name in raw.columns}
-    types = ("bigint", "double", "string")
+    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=not split_files)
+
+    def cell(name: str) -> Column:
+        return F.when(~named(name).isin(*csv_text.MISSING_TOKENS), named(name))
 
-    def narrowest_type(cell: Column) -> Column:
-        kind = csv_text.cell_kind(cell)
-        fits_bigint = (kind == "integer") & cell.try_cast("bigint").isNotNull()
-        return F.when(cell.isNull() | fits_bigint, 0).when(kind != "text", 1).otherwise(2)
+    def narrowest(fits: int | None) -> str:
+        return next((data_type for data_type, bit in csv_text.FITS.items() if bit & (fits or 0)), "string")
 
-    widest = raw.agg(*(F.max(narrowest_type(cell)) for cell in cells.values())).first()
-    return raw.select(*(cell.cast(types[w or 0]).alias(name) for (name, cell), w in zip(cells.items(), widest)))
+    if schema is None:
+        fitting = raw.agg(*(F.bit_and(csv_text.fitting_types(cell(name))) for name in raw.columns)).first()
+        types = zip(raw.columns, map(narrowest, fitting))
+    else:
+        types = ((f.name, f.dataType) for f in (DataType.fromDDL(schema) if isinstance(schema, str) else schema))
+    return raw.select(*(cell(name).try_cast(data_type).alias(name) for name, data_type in types))

@@ -6,12 +6,13 @@ here use Arrow's file systems: local or mounted paths, HDFS, S3, GCS and Azure.
 """
 
 import hashlib
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, reduce
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial, reduce
+from itertools import batched, groupby
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -28,6 +29,7 @@ _UNSAFE = re.compile(r"[%/\\:\x00-\x1f]|\A\.(?=\.?\Z)")
 _EMPTY_NAME, _CONTINUED, _DRAFT = "%", "%/", "%~draft-"
 _MAX_NAME_BYTES = 255
 _NAME_PIECE_CHARACTERS = 60
+_BATCH_FILES = 10_000
 _BATCH_BYTES = 16 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 # Opening a file costs about as much as reading this many bytes of it.
@@ -66,20 +68,40 @@ class Folder:
     def _connection(self) -> tuple[arrow_fs.FileSystem, str]:
         return arrow_fs.FileSystem.from_uri(self._uri)
 
-    def children(self, path: str) -> dict[str, arrow_fs.FileInfo]:
-        """The files and folders directly under a subfolder, by their relative paths."""
+    def children(self, path: str) -> Iterator[dict[str, arrow_fs.FileInfo]]:
+        """The files and folders directly under a subfolder by their relative paths, in batches of bounded size."""
+        found = (info for info in self._entries(path) if not info.base_name.startswith(_DRAFT))
+        for infos in batched(found, _BATCH_FILES):
+            yield {posixpath.join(path, info.base_name): info for info in infos}
+
+    def _entries(self, path: str) -> Iterator[arrow_fs.FileInfo]:
+        """A mounted folder is streamed. For other stores, Arrow can only hand over a folder's entries at once."""
         files, root = self._connection
-        found = files.get_file_info([root] if self._is_file else arrow_fs.FileSelector(posixpath.join(root, path)))
-        return {posixpath.join(path, info.base_name): info for info in found if not info.base_name.startswith(_DRAFT)}
+        if self._is_file:
+            yield files.get_file_info(root)
+        elif isinstance(files, arrow_fs.LocalFileSystem):
+            with os.scandir(posixpath.join(root, path)) as entries:
+                yield from (files.get_file_info(entry.path) for entry in entries)
+        else:
+            yield from files.get_file_info(arrow_fs.FileSelector(posixpath.join(root, path)))
+
+    def path_of(self, key: str) -> str:
+        """The key itself, but for steps that would leave the folder or that its file system cannot hold."""
+        forbidden = "\0:" if self._uri.startswith(("hdfs:", "viewfs:")) else "\0"
+
+        def is_literal(step: str) -> bool:
+            return step not in (".", "..") and len(step.encode()) <= _MAX_NAME_BYTES and set(step).isdisjoint(forbidden)
+
+        return "/".join(step if is_literal(step) else escape_name(step) for step in key.split("/") if step)
 
     def open(self, path: str) -> pa.NativeFile:
         files, root = self._connection
         return files.open_input_stream(root if self._is_file else posixpath.join(root, path), compression=None)
 
-    def write(self, names: Sequence[str], pieces: Iterable[bytes]) -> None:
+    def write(self, path: str, pieces: Iterable[bytes]) -> None:
         """Write a file under a draft name and then give it its own, so a repeated task leaves one whole copy."""
         files, root = self._connection
-        path = posixpath.join(root, *map(escape_name, names))
+        path = posixpath.join(root, path)
         parent = posixpath.dirname(path)
         draft = posixpath.join(parent, f"{_DRAFT}{uuid.uuid4().hex}")
         if parent != self._last_parent:
@@ -91,38 +113,66 @@ class Folder:
         files.move(draft, path)
 
 
-def write_files(pieces: DataFrame, root: str) -> int:
-    """Write UTF-8 files at `<root>/<folder>/<name>` and return how many there are.
-
-    `pieces` has the columns `file_key`, `folder`, `name` and `text`. Neighbouring rows of a partition with
-    the same key are streamed into one file, so a file never has to fit in memory.
-    """
-    Location(pieces.sparkSession, root).create_folder()
-    target = Folder(pieces.sparkSession, root)
+def write_from_rows(
+    rows: DataFrame, root: str, files_in: Callable[[Iterator[tuple]], Iterator[tuple[str, Iterable[bytes]]]]
+) -> int:
+    """Write the files that `files_in` makes of each partition's rows, as keys and contents; return their number."""
+    Location(rows.sparkSession, root).create_folder()
+    target = Folder(rows.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        values = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         written = 0
-        for (_, folder, name), group in groupby(rows, key=lambda row: row[:3]):
-            target.write([*filter(None, folder.split("/")), name], (row[3] or b"" for row in group))
+        for key, content in files_in(values):
+            target.write(target.path_of(key), content)
             written += 1
         yield pa.record_batch({"written": [written]})
 
-    rows = pieces.select("file_key", "folder", "name", F.col("text").cast("binary"))
     return sum(task["written"] for task in rows.mapInArrow(write, "written bigint").collect())
 
 
-def list_files(spark: SparkSession, root: str, escaped: bool = False) -> DataFrame:
+def write_files(pieces: DataFrame, root: str, escaped: bool = True) -> int:
+    """Write UTF-8 files at `<root>/<folder>/<name>` and return how many there are.
+
+    `pieces` has the columns `file_key`, `folder`, `name` and `text`. Neighbouring rows of a partition with
+    the same key are streamed into one file, so a file never has to fit in memory. Names are `escaped` so that a
+    listing can restore any of them; otherwise they are written as they are wherever that is possible.
+    """
+
+    def files_in(rows: Iterator[tuple]) -> Iterator[tuple[str, Iterable[bytes]]]:
+        for (_, folder, name), group in groupby(rows, key=lambda row: row[:3]):
+            yield f"{folder}/{escape_name(name) if escaped else name}", (row[3] or b"" for row in group)
+
+    return write_from_rows(pieces.select("file_key", "folder", "name", F.col("text").cast("binary")), root, files_in)
+
+
+def copy_files(copies: DataFrame, source_root: str, root: str) -> int:
+    """Stream the file at each `path` under `source_root`, byte for byte, to its `key` under `root`."""
+    source = Folder(copies.sparkSession, source_root)
+
+    def files_in(rows: Iterator[tuple]) -> Iterator[tuple[str, Iterable[bytes]]]:
+        for path, key in rows:
+            with source.open(path) as file:
+                yield key, iter(partial(file.read, _BATCH_BYTES), b"")
+
+    return write_from_rows(copies.select("path", "key"), root, files_in)
+
+
+def list_files(
+    spark: SparkSession, root: str, escaped: bool = False, refine: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Every file under `root`: its relative `path`, `file_name`, `size_bytes` and `modified_at`.
 
     The folders of each depth are listed in parallel. With `escaped`, names are read back as `write_files`
-    was given them. The rows are partitioned so that a task can go on to read the files that it holds.
+    was given them. After `refine` has had its turn, the rows are partitioned so that a task can go on to read the
+    files that it holds.
     """
     source = Folder(spark, root)
     name_of = unescape_name if escaped else posixpath.basename
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in (source.children(path) for batch in batches for path in batch["path"].to_pylist()):
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        for found in (some for path in paths for some in source.children(path)):
             infos = found.values()
             yield pa.record_batch(
                 {
@@ -143,7 +193,8 @@ def list_files(spark: SparkSession, root: str, escaped: bool = False) -> DataFra
         work += cost or 0
         levels.append(level.where("NOT is_folder AND size_bytes IS NOT NULL").drop("is_folder"))
         folders = level.where("is_folder").select("path").repartition(max(1, min(cores, n_folders)))
-    return reduce(DataFrame.unionByName, levels).repartition(max(cores, work // _TASK_BYTES), "path")
+    listing = reduce(DataFrame.unionByName, levels)
+    return (refine(listing) if refine else listing).repartition(max(cores, work // _TASK_BYTES), "path")
 
 
 def with_checksum(listing: DataFrame, root: str) -> DataFrame:

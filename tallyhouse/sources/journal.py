@@ -43,11 +43,15 @@ class Journal:
         """The units of work that have been committed."""
         return {unit for commit in self._commits for unit in commit["units"]}
 
-    def folders(self, table: str) -> list[str]:
+    def last_change(self, table: str) -> int:
+        """The number of the last increment that wrote to a table, or 0."""
+        return max((commit["number"] for commit in self._commits if table in commit["tables"]), default=0)
+
+    def folders(self, table: str, after: int = 0) -> list[str]:
         """The folders that make up a table now: its last full copy and whatever was added since."""
         folders = []
         for commit in self._commits:
-            if table in commit["tables"]:
+            if table in commit["tables"] and commit["number"] > after:
                 if commit["tables"][table]["whole"]:
                     folders.clear()
                 folders.append(f"{self.folder_of(commit['number'])}/{table}")
@@ -59,12 +63,12 @@ class Journal:
     def has(self, table: str) -> bool:
         return bool(self.folders(table))
 
-    def read(self, table: str, part: str | None = None) -> DataFrame:
-        """The current rows of a table, or of one of the parts that it was written in."""
+    def read(self, table: str, part: str | None = None, after: int = 0) -> DataFrame:
+        """The current rows of a table; or just those of one `part`, or those written `after` an increment."""
         layouts = [commit["tables"][table] for commit in self._commits if table in commit["tables"]]
         if not layouts:
             raise FileNotFoundError(f"No table {table!r} has been committed under {self.root}.")
-        folders, key = self.folders(table), layouts[-1]["key"]
+        folders, key = self.folders(table, after), layouts[-1]["key"]
         if part is not None:
             parts = (f"{folder}/{_PART}={part}" for folder in folders)
             folders = [folder for folder in parts if Location(self.spark, folder).exists()]
@@ -106,7 +110,9 @@ class Increment:
         """Make these rows the whole table. Earlier copies stay on disk but are no longer read."""
         return self._write(table, rows, whole=True)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], delete: str | None = None) -> DataFrame:
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], delete: str | None = None, part: Column | None = None
+    ) -> DataFrame:
         """Add rows with distinct keys, each in place of any stored row with its key.
 
         `delete` names a boolean column, which is not stored; where it is true, the key is taken out instead,
@@ -118,7 +124,7 @@ class Increment:
         if whole:
             stored = self.journal.read(table).withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)})
             rows = _latest(rows.unionByName(stored), key).where(~F.col(_DELETED))
-        return _live(self._write(table, rows, whole, key=key).where(F.col(_VERSION) == self.number))
+        return _live(self._write(table, rows, whole, key, part).where(F.col(_VERSION) == self.number))
 
     def _write(
         self, table: str, rows: DataFrame, whole: bool, key: Sequence[str] = (), part: Column | None = None

@@ -1,36 +1,51 @@
-"""Feed files as they arrive: an intake ledger, and reports in editions."""
+"""Feed files as they arrive: an intake ledger, and the whole cycle of archiving, reporting and notifying."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.feed_names import NAME_FIELDS, report_name
-from tallyhouse.operators.ranking import last_per_group
-from tallyhouse.operators.skew import join_summary
-from tallyhouse.plans.feeds.archive import size_bytes
-from tallyhouse.plans.feeds.documents import lay_out, render, write_documents
-from tallyhouse.plans.feeds.entries import winning_feeds
-from tallyhouse.plans.feeds.manifest import PERIOD, PRECEDENCE, eligible_files
-from tallyhouse.plans.feeds.runs import RUN_SLOT, run_feeds
-from tallyhouse.plans.feeds.schedule import RUN_REPORT, Schedule, run_folder
-from tallyhouse.session import checkpoint, scratch_folder
-from tallyhouse.sources.csv_files import with_records
-from tallyhouse.sources.journal import Increment
-from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
-from tallyhouse.streaming.runner import commit_batches, drain, replay
-
-_DELIVERIES_SCHEMA = (
+from tallyhouse.functions.feed_names import NAME_FIELDS
+from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.plans.feeds.archive import ledger, run_part, size_bytes
+from tallyhouse.plans.feeds.documents import render
+from tallyhouse.plans.feeds.manifest import PERIOD, eligible_files
+from tallyhouse.plans.feeds.notifications import (
+    DEFAULT_SETTINGS,
+    MESSAGE,
+    MessageSettings,
+    completion_messages,
+    destination_part,
+)
+from tallyhouse.plans.feeds.runs import run_feeds, summarise_reports, write_run_documents
+from tallyhouse.plans.feeds.schedule import RUN_REPORT, RUN_SLOT, Schedule
+from tallyhouse.session import scratch_folder, stored
+from tallyhouse.sources.csv_files import as_pieces, spool_csv_folder, with_records
+from tallyhouse.sources.journal import Increment, Journal
+from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS, empty_table
+from tallyhouse.streaming.runner import commit_batches, drain, read_stream, replay
+
+_EDITIONS_SCHEMA = (
     "run_ts timestamp_ntz, advertiser string, end_date string, audience string, report string, "
-    "file_name string, arrived_at timestamp_ntz, file_id bigint, n_entries bigint"
+    "edition int, file_id bigint, n_entries bigint"
+)
+_TRACE_SCHEMA = (
+    "file_id bigint, run_ts timestamp_ntz, archive_key string, checksum string, report_key string, "
+    "n_entries bigint, n_messages int"
 )
 
 
+def stream_drop_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The uploads in a drop folder as a stream, zero-byte, old and repeated ones too, by way of `<root>/spool`."""
+    spool_csv_folder(spark, folder, f"{root}/spool")
+    return read_stream(spark, FEED_FILES, f"{root}/spool")
+
+
 def keep_intake_ledger(files: DataFrame, root: str) -> DataFrame:
     """Append each arriving feed file, exactly once, to the Parquet table at `<root>/ledger`."""
-    spark, ledger = files.sparkSession, f"{root}/ledger"
+    spark, table = files.sparkSession, f"{root}/ledger"
     feeds = with_records(eligible_files(files))
-    intake = feeds.select("file_id", *NAME_FIELDS, "arrived_at", size_bytes(), "n_records")
-    drain(spark, intake.writeStream.format("parquet").option("path", ledger), root)
-    return spark.read.schema(intake.schema).parquet(ledger)
+    intake = feeds.select("file_id", *NAME_FIELDS, "arrived_at", size_bytes(files), "n_records")
+    drain(spark, intake.writeStream.format("parquet").option("path", table), root)
+    return spark.read.schema(intake.schema).parquet(table)
 
 
 def stream_feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,30 +54,65 @@ def stream_feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_intake_ledger(stream, scratch_folder(spark, "intake"))
 
 
+def _files_to_report(journal: Journal) -> DataFrame:
+    """All files of the reports that have gained one since reports were last written."""
+    fresh = journal.read("archive", after=journal.last_change("reports"))
+    if not journal.has("reports"):
+        return fresh
+    touched = stored(fresh.select(*RUN_REPORT).distinct(), "touched-reports")
+    recent = journal.read("archive").where(F.col("run_ts") >= touched.agg(F.min("run_ts")).scalar())
+    return recent.join(broadcast_if_small(touched), list(RUN_REPORT), "left_semi")
+
+
+def _publish(increment: Increment, schedule: Schedule, stores: str, settings: MessageSettings) -> None:
+    """Settle the ledger and the documents of the reports with new files, and only then their messages."""
+    journal, files = increment.journal, _files_to_report(increment.journal)
+    increment.upsert("ledger", ledger(files, schedule), ["file_id"])
+    feeds = stored(render(run_feeds(files, schedule)), "feeds")
+    sizes = feeds.groupBy(*RUN_SLOT, "file_id").agg(F.sum("n_entries").alias("n_entries"))
+    increment.upsert("deliveries", sizes, RUN_SLOT)
+    reports = increment.upsert("reports", summarise_reports(files, feeds, schedule), RUN_REPORT)
+    if journal.has("reports"):
+        renamed = journal.read("reports").join(reports, list(RUN_REPORT), "left_semi")
+        increment.append("withdrawn", renamed.join(reports, [*RUN_REPORT, "report_key"], "left_anti"))
+    reports = reports.join(schedule.runs, "run_ts")
+    write_run_documents(reports, feeds, stores)
+    increment.upsert("outbox", completion_messages(reports, settings), MESSAGE, part=destination_part())
+
+
+def deliver_feeds(
+    files: DataFrame, runs: DataFrame, root: str, settings: MessageSettings = DEFAULT_SETTINGS
+) -> Journal:
+    """Archive, report and announce a stream of uploads, with the keys and messages of the scheduled job.
+
+    A batch only adds its files, unchanged, to the table `archive`. Once the stream has caught up, each report that
+    gained a file is written once under `<root>/stores`, and the tables `ledger`, `deliveries`, `reports` and `outbox`
+    are committed together. A stop at any point leaves the rest to the next call.
+
+    A file that a later call finds for a report rewrites it. If that changes its start date, and so its key, the
+    messages point to the new key and the table `withdrawn` lists the old one, since no job deletes a file.
+    """
+    schedule = Schedule(runs)
+    checksum = F.md5(F.coalesce("csv_text", F.lit(""))).alias("checksum")
+    taken = as_pieces(schedule.files_of(files)).select("*", size_bytes(files), checksum)
+    journal = commit_batches(taken, root, lambda batch, increment: increment.append("archive", batch, run_part()))
+    if journal.last_change("archive") > journal.last_change("reports"):
+        with journal.increment() as increment:
+            _publish(increment, schedule, f"{root}/stores", settings)
+    return journal
+
+
 def keep_reports(files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
-    """Maintain one JSON report per run, advertiser and period under `<root>/stores`; return the feeds in them.
+    """Deliver a stream of uploads, and return the feeds of all reports so far.
 
     Files that come after their period was reported make a further `edition`, which stands beside the earlier.
-    One run's files may span batches, so a batch rewrites the reports that it adds to. Their names leave out
-    the start date, which a further file could change.
     """
-    schedule = Schedule(runs)
-    name = report_name("advertiser", "end_date", stamp="run_ts")
-
-    def report(taken: DataFrame, increment: Increment) -> None:
-        feeds = increment.append("deliveries", render(run_feeds(taken, schedule)))
-        if increment.journal.has("deliveries"):
-            recent = increment.journal.read("deliveries").where(F.col("run_ts") >= feeds.agg(F.min("run_ts")).scalar())
-            reopened = recent.join(feeds.select(*RUN_REPORT).distinct(), list(RUN_REPORT), "left_semi")
-            feeds = checkpoint(winning_feeds(feeds.unionByName(reopened), RUN_SLOT, PRECEDENCE))
-        addressed = schedule.with_settings(lay_out(feeds, RUN_REPORT), "target_bucket", "target_root")
-        write_documents(addressed, RUN_REPORT, f"{root}/stores", run_folder(), name)
-
-    deliveries = commit_batches(schedule.files_of(files), root, report).read_or_empty("deliveries", _DELIVERIES_SCHEMA)
+    journal = deliver_feeds(files, runs, root)
+    if not journal.has("reports"):
+        return empty_table(files.sparkSession, _EDITIONS_SCHEMA)
     edition = F.row_number().over(Window.partitionBy(*PERIOD).orderBy("run_ts"))
-    editions = deliveries.select(*RUN_REPORT).distinct().withColumn("edition", edition)
-    sized = deliveries.groupBy(*RUN_SLOT, *PRECEDENCE).agg(F.sum("n_entries").alias("n_entries"))
-    reported = join_summary(last_per_group(sized, RUN_SLOT, PRECEDENCE), editions, RUN_REPORT)
+    editions = journal.read("reports").select(*RUN_REPORT, edition.alias("edition"))
+    reported = journal.read("deliveries").join(editions, list(RUN_REPORT))
     return reported.select(*RUN_SLOT, "edition", "file_id", "n_entries")
 
 
@@ -70,3 +120,26 @@ def stream_feed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edition of every report after all uploads have streamed by, as one row per feed in it."""
     files = replay(spark, FEED_FILES, data_dir, "arrived_at")
     return keep_reports(files, FEED_RUNS.read(spark, data_dir), scratch_folder(spark, "report-stream"))
+
+
+def trace_uploads(journal: Journal) -> DataFrame:
+    """For each upload that `deliver_feeds` has archived, where it is kept and what it gave to which report."""
+    if not journal.has("reports"):
+        return empty_table(journal.spark, _TRACE_SCHEMA)
+    archived = journal.read("ledger").where("outcome = 'archived'").select("file_id", "archive_key")
+    report = [*RUN_REPORT, "report_key"]
+    mentions = journal.read("reports").select(*report).unionByName(journal.read("outbox").select(*report))
+    announced = mentions.groupBy(*report).agg((F.count("*") - 1).cast("int").alias("n_messages"))
+    return (
+        archived.join(journal.read("archive").select("file_id", *RUN_REPORT, "checksum"), "file_id")
+        .join(journal.read("deliveries").select("file_id", "n_entries"), "file_id", "left")
+        .join(announced, list(RUN_REPORT))
+        .fillna({"n_entries": 0})
+        .select("file_id", "run_ts", "archive_key", "checksum", "report_key", "n_entries", "n_messages")
+    )
+
+
+def stream_feed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived upload traced to its checksum, report and messages, after all have streamed through the cycle."""
+    files = replay(spark, FEED_FILES, data_dir, "arrived_at")
+    return trace_uploads(deliver_feeds(files, FEED_RUNS.read(spark, data_dir), scratch_folder(spark, "delivery")))

@@ -27,7 +27,9 @@ _STATE_DEFAULTS = {
 
 def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark silently ignores a new file that is dated over a week before the newest one it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}
+    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
 def replay(spark: SparkSession, table: Table, data_dir: str, time: str, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from tallyhouse.plans.densities.sql import KERNEL, SILVERMAN, shown
 from tallyhouse.plans.feed_rows.sql import FEED, RANKED
-from tallyhouse.plans.feeds.sql import PARSED, RUN_WINNERS, SLOT, entries_of
+from tallyhouse.plans.feeds.sql import FEED_ARCHIVE_LEDGER, FEED_SCHEDULED_RUNS, PARSED, RUN_WINNERS, SLOT, entries_of
 from tallyhouse.plans.passengers.sql import labelled
 from tallyhouse.plans.words.sql import BOOK_WORDS
 
@@ -47,4 +47,14 @@ SELECT run_ts, {SLOT}, (dense_rank() OVER (PARTITION BY advertiser, end_date ORD
 FROM winners LEFT JOIN entries USING (file_id) GROUP BY run_ts, {SLOT}, file_id
 """
 
+STREAM_FEED_DELIVERY = f"""
+SELECT file_id, run_ts, archive_key, md5(coalesce(csv_text, '')) AS checksum, report_key,
+       coalesce(given, 0) AS n_entries, n_messages
+FROM (SELECT *, split_part(file_name, '-', 1) AS advertiser, split_part(file_name, '-', 8)[:8] AS end_date
+      FROM ({FEED_ARCHIVE_LEDGER}) WHERE outcome = 'archived')
+JOIN feed_files USING (file_id)
+JOIN ({FEED_SCHEDULED_RUNS}) USING (run_ts, advertiser, end_date)
+LEFT JOIN (SELECT file_id, n_entries AS given FROM ({STREAM_FEED_REPORTS})) USING (file_id)
+"""
+
 STREAM_ADAPTIVE_TOP_ROWS = f"WITH {RANKED} SELECT row_id, {FEED}, entry_key, entry_value, cut_rule FROM kept"

@@ -1,15 +1,15 @@
 """Each feed's publishable rows, kept current as its rows trickle in.
 
-The state lives in two stored tables rather than in a state store, which would put all of a hot feed's rows
-through one task. `feed_weights` counts each feed's heavy values, and `kept_rows` holds what the rule keeps.
+The state lives in stored tables rather than in a state store, which would put all of a hot feed's rows through one
+task. `feed_weights` counts each feed's heavy values, and `kept_rows` holds what the rule keeps. If the minimum is so
+low that it admits values that are not heavy, `reserve` holds those until their feed turns heavy.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cut_rule import DEFAULT_RULE, CutRule
-from tallyhouse.operators.ranking import adaptive_cut
-from tallyhouse.operators.skew import SlicedGroups, find_hot_groups, join_summary
+from tallyhouse.operators.skew import SlicedGroups, broadcast_if_small, hot_group_rows
 from tallyhouse.plans.feed_rows.ranking import FEED, ROW, is_usable, largest_first
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.journal import Increment
@@ -24,33 +24,30 @@ _KEPT_KEY = ("row_id", *FEED, "cut_rule")
 
 
 def _weights_after(arrived: DataFrame, before: DataFrame, rule: CutRule) -> DataFrame:
-    """The feeds that a batch touches, each with its heavy values so far."""
+    """The feeds that a batch touches, each with its `n_arrived` rows and its heavy values before and after them."""
     return (
         arrived.groupBy(*FEED)
-        .agg(F.count_if(rule.is_heavy_value("entry_value")).alias("added"))
-        .join(before, list(FEED), "left")
-        .select(*FEED, (F.col("added") + F.zeroifnull("n_heavy")).alias("n_heavy"))
+        .agg(F.count("*").alias("n_arrived"), F.count_if(rule.is_heavy_value("entry_value")).alias("added"))
+        .join(before.select(*FEED, F.col("n_heavy").alias("n_before")), list(FEED), "left")
+        .fillna({"n_before": 0})
+        .select(*FEED, "n_arrived", "n_before", (F.col("n_before") + F.col("added")).alias("n_heavy"))
     )
 
 
-def _thin_hot_feeds(arrived: DataFrame, rule: CutRule) -> DataFrame:
-    """What the rule drops from a batch alone, it drops from the whole feed too."""
-    is_hot = find_hot_groups(arrived, FEED)
-    if is_hot is None:
-        return arrived
-    thinned = adaptive_cut(arrived.where(is_hot), SlicedGroups(FEED), "entry_value", largest_first(), rule)
-    return arrived.where(~is_hot).unionByName(thinned.select(*ROW))
+def _thinned(entrants: DataFrame, rule: CutRule) -> DataFrame:
+    """A row of a light feed that is not among the first of its batch is not among the first of the feed either."""
+    heavy = rule.is_heavy_feed("n_heavy")
+    return SlicedGroups(FEED).top_k(entrants, largest_first(), rule.top_rows, exempt=heavy).drop("position")
 
 
-def _changes(entrants: DataFrame, kept: DataFrame, weights: DataFrame, rule: CutRule) -> DataFrame:
+def _changes(field: DataFrame, rule: CutRule) -> DataFrame:
     """The rows that enter the table, and those that are `displaced` from it. Rows kept by the minimum are final."""
-    holders = kept.where("cut_rule = 'top'").join(weights, list(FEED), "left_semi")
-    field = join_summary(entrants.unionByName(holders, allowMissingColumns=True), weights, FEED)
-
     # A heavy feed may be of any length, so its rows do not meet in a window; they are judged one by one.
     heavy = rule.is_heavy_feed("n_heavy")
     contest = Window.partitionBy(*FEED, F.when(heavy, F.col("row_id"))).orderBy(*largest_first())
-    keeps = F.when(heavy, rule.reaches_minimum("entry_value")).otherwise(F.row_number().over(contest) <= rule.top_rows)
+    # A stored row whose value is not heavy comes back through the reserve, if at all.
+    qualifies = rule.reaches_minimum("entry_value") & (F.isnull("cut_rule") | rule.is_heavy_value("entry_value"))
+    keeps = F.when(heavy, qualifies).otherwise(F.row_number().over(contest) <= rule.top_rows)
     before_and_after = F.create_map(F.lit(True), "cut_rule", F.lit(False), "verdict")
     return (
         field.withColumn("verdict", F.when(keeps, rule.label("n_heavy")))
@@ -60,18 +57,36 @@ def _changes(entrants: DataFrame, kept: DataFrame, weights: DataFrame, rule: Cut
     )
 
 
-def keep_publishable_rows(rows: DataFrame, root: str, rule: CutRule = DEFAULT_RULE) -> DataFrame:
-    """Maintain `kept_rows`, each with the `cut_rule` that keeps it. A batch writes only what it changes."""
+def _apply_batch(arrived: DataFrame, increment: Increment, rule: CutRule) -> None:
+    journal, heavy = increment.journal, rule.is_heavy_feed("n_heavy")
+    weights = _weights_after(arrived, journal.read_or_empty("feed_weights", _WEIGHTS_SCHEMA), rule)
+    weights = increment.upsert("feed_weights", weights, FEED)
+    end_dates, largest_light = weights.agg(F.collect_set("end_date"), F.max(F.when(~heavy, F.col("n_arrived")))).first()
+    weights, is_in_touched_period = broadcast_if_small(weights), F.col("end_date").isin(end_dates)
+
+    field = entrants = arrived.join(weights, list(FEED))
+    if (largest_light or 0) > hot_group_rows(arrived.sparkSession):
+        field = _thinned(entrants, rule)
     if rule.min_value <= rule.heavy_value:
-        raise ValueError("The minimum must exceed the heavy value, or a displaced row could qualify again.")
-
-    def update(arrived: DataFrame, increment: Increment) -> None:
-        stored = increment.journal
-        weights = _weights_after(arrived, stored.read_or_empty("feed_weights", _WEIGHTS_SCHEMA), rule)
-        weights = increment.upsert("feed_weights", weights, FEED)
-        kept = stored.read_or_empty("kept_rows", _KEPT_SCHEMA)
-        changes = _changes(_thin_hot_feeds(arrived, rule), kept, weights, rule)
-        increment.upsert("kept_rows", changes, _KEPT_KEY, delete="displaced")
+        may_qualify_later = ~heavy & rule.reaches_minimum("entry_value") & ~rule.is_heavy_value("entry_value")
+        increment.append("reserve", entrants.where(may_qualify_later).select(*ROW))
+        reserve = journal.read_or_empty("reserve", arrived.schema).where(is_in_touched_period)
+        field = field.unionByName(reserve.join(weights, list(FEED)).where(heavy & ~rule.is_heavy_feed("n_before")))
+    kept = journal.read_or_empty("kept_rows", _KEPT_SCHEMA)
+    holders = kept.where((F.col("cut_rule") == "top") & is_in_touched_period).join(weights, list(FEED))
+    changes = _changes(field.unionByName(holders, allowMissingColumns=True), rule)
+    # With the rows in order of period, later batches can skip the stored pages of other periods.
+    increment.upsert("kept_rows", changes.sortWithinPartitions("end_date"), _KEPT_KEY, delete="displaced")
+
+
+def keep_publishable_rows(rows: DataFrame, root: str, rule: CutRule = DEFAULT_RULE) -> DataFrame:
+    """Maintain `kept_rows`, each with the `cut_rule` that keeps it. A batch is read once and writes only changes."""
+
+    def update(batch: DataFrame, increment: Increment) -> None:
+        try:
+            _apply_batch(batch.persist(), increment, rule)
+        finally:
+            batch.unpersist()
 
     journal = commit_batches(rows.where(is_usable()).select(*ROW), root, update)
     return journal.read_or_empty("kept_rows", _KEPT_SCHEMA)

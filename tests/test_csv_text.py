@@ -128,6 +128,14 @@ def test_scan_infers_types_despite_missing_tokens(spark, tmp_path):
     assert_same_rows(table.collect(), [(1, None, 'Lee, "Al"'), (2, 0.5, None), (3, 7.0, "7d")])
 
 
+def test_scan_reads_quoted_line_breaks_infinities_and_booleans(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,age,aboard\n"Ann\nLee",30,TRUE\nBo,-Inf,false\nCy,+infinity,NA\n')
+    expected = [("Ann\nLee", 30.0, True), ("Bo", float("-inf"), False), ("Cy", float("inf"), None)]
+    assert_same_rows(scan_csv(spark, str(tmp_path)).collect(), expected)
+    declared = scan_csv(spark, str(tmp_path), "aboard string, age int")
+    assert_same_rows(declared.collect(), [("TRUE", 30), ("false", None), (None, None)])
+
+
 def test_scan_refuses_files_with_different_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n1,2\n")

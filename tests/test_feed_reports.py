@@ -10,10 +10,8 @@ from collections import Counter
 import pytest
 
 from tallyhouse.functions.csv_text import MISSING_TOKENS
-from tallyhouse.plans.feeds.documents import FILE_ENTRIES_SETTING
 from tallyhouse.plans.feeds.drop_folder import read_drop_folder
 from tallyhouse.plans.feeds.reports import QUERY_RUN_TIME, feed_report_documents, publish_documents, publish_reports
-from tallyhouse.sources.folders import escape_name
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import FEED_FILES
 from tests.awkward import FIRST_RUN, VALUE_RUNS, feed_name
@@ -72,6 +70,12 @@ def respelled(document):
     return json.dumps(json.loads(document))
 
 
+def assert_plain_documents(target, data_dir):
+    """Every name is literal, except for a step that would lead out of the folder."""
+    written = {name: respelled(content.decode()) for name, content in files_under(target / "20250131").items()}
+    assert written == {name.replace("../", "%2E./"): text for name, text in plain_documents(data_dir).items()}
+
+
 def test_documents_and_their_counts(spark, data_dir):
     documents = feed_report_documents(spark, data_dir).collect()
     assert {row.report_name: respelled(row.document) for row in documents} == plain_documents(data_dir)
@@ -85,30 +89,19 @@ def test_documents_and_their_counts(spark, data_dir):
 def test_running_twice_leaves_one_copy_of_each_document(spark, awkward_dir, tmp_path, publish):
     for _ in range(2):
         publish(FEED_FILES.read(spark, awkward_dir), str(tmp_path), QUERY_RUN_TIME)
-    written = {name: respelled(content.decode()) for name, content in files_under(tmp_path / "20250131").items()}
-    assert written == {escape_name(name): text for name, text in plain_documents(awkward_dir).items()}
+    assert_plain_documents(tmp_path, awkward_dir)
 
 
-def test_oversized_reports_are_split_into_parts_that_hold_every_feed_once(spark, awkward_dir, tmp_path):
-    def feeds_in(documents):
-        return sorted(
-            (document["advertiser"], document["start_date"], document["end_date"], audience, report, json.dumps(feed))
-            for document in documents
-            for audience, reports in document["data"].items()
-            for report, feed in reports.items()
-        )
-
-    with session_settings(spark, {FILE_ENTRIES_SETTING: "2000"}):
-        for _ in range(2):
-            publish_reports(FEED_FILES.read(spark, awkward_dir), str(tmp_path), QUERY_RUN_TIME)
-    written = {name: json.loads(content) for name, content in files_under(tmp_path / "20250131").items()}
-    whole = plain_documents(awkward_dir)
-
-    assert feeds_in(written.values()) == feeds_in(map(json.loads, whole.values()))
-    (first,) = (name for name, document in written.items() if document.get("part") == 1)
-    assert first in whole and written[first]["parts"] == 3
-    later = written.keys() - set(map(escape_name, whole))
-    assert later == {first.replace(".json", f".{part}-of-3.json") for part in (2, 3)}
+@pytest.mark.parametrize("publish", [publish_reports, publish_documents])
+def test_a_report_from_many_tasks_is_one_file_under_its_literal_name(spark, tmp_path, publish):
+    advertiser, numbers = "100%cotton: a\\b", range(1000, 1500)
+    uploads = [(n, feed_name(n, advertiser=advertiser, audience=n // 100), FIRST_RUN, f"k,v\nx,{n}") for n in numbers]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publish(spark.createDataFrame(uploads, FEED_FILES.schema).repartition(8), str(tmp_path), FIRST_RUN)
+    ((name, content),) = files_under(tmp_path / "20240131").items()
+    assert name == f"{advertiser}-analytics-mom-20240101-20240131_1706774400.json"
+    feeds = [feed for audience in json.loads(content)["data"].values() for feed in audience.items()]
+    assert feeds == [(str(n), {"x": n}) for n in numbers]
 
 
 def test_a_real_folder_with_every_status(spark, tmp_path):

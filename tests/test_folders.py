@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.feeds.drop_folder import folder_inventory
+from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import read_csv_folder
 from tallyhouse.sources.folders import escape_name, unescape_name, write_files
 from tests.support import assert_same_rows, files_under
@@ -43,6 +44,14 @@ def test_the_inventory_misses_no_file(spark, tmp_path):
     assert_same_rows(inventory.collect(), expected)
 
 
+def test_a_flat_folder_is_listed_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_BATCH_FILES", 4)
+    for number in range(10):
+        (tmp_path / f"{number}.csv").touch()
+    assert list(map(len, folders.Folder(spark, str(tmp_path)).children(""))) == [4, 4, 2]
+    assert folders.list_files(spark, str(tmp_path)).distinct().count() == 10
+
+
 def test_a_single_file_reads_as_a_folder_of_one(spark, tmp_path):
     inventory = folder_inventory(spark, f"{fill(tmp_path)}/_deep/er/a.csv").select("file_name", "checksum")
     assert_same_rows(inventory.collect(), [("a.csv", hashlib.md5(b"nested").hexdigest())])

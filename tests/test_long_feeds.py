@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HOT_ROWS_SETTING
 from tallyhouse.plans.feeds import sql
-from tallyhouse.plans.feeds.documents import FILE_ENTRIES_SETTING
+from tallyhouse.plans.feeds.audits import reconcile_records, write_status_audit
 from tallyhouse.plans.feeds.drop_folder import export_uploads, read_drop_folder
 from tallyhouse.plans.feeds.entries import ENTRIES_PER_ROW
 from tallyhouse.plans.feeds.reports import QUERY_RUN_TIME, build_feeds, feed_report_documents, publish_reports
 from tallyhouse.plans.feeds.runs import feed_scheduled_runs, run_feed_job, update_current_entries
-from tallyhouse.sources.csv_files import LONG_FILE_SETTING
-from tallyhouse.sources.folders import escape_name
+from tallyhouse.sources.csv_files import LONG_FILE_SETTING, explode_cells
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import FEED_FILES, FEED_RUNS
 from tests.awkward import FIRST_RUN, HOUR, RUNS, feed_name
-from tests.support import assert_matches_sql, files_under, session_settings, write_tables
-from tests.test_feed_reports import plain_documents, respelled
+from tests.support import assert_matches_sql, assert_same_rows, files_under, rows_of, session_settings, write_tables
+from tests.test_feed_reports import assert_plain_documents, plain_documents, respelled
 from tests.test_streaming import Inbox, keep_reports
 
 
@@ -32,11 +31,6 @@ def heavy_entries(n_records):
     return [(f"k{number}", 300 + number) for number in reversed(range(n_records))]
 
 
-def assert_plain_documents(target, data_dir):
-    written = {name: respelled(content.decode()) for name, content in files_under(target / "20250131").items()}
-    assert written == {escape_name(name): text for name, text in plain_documents(data_dir).items()}
-
-
 def test_entries_and_documents_from_a_table(spark, awkward_dir, tmp_path, long_files, either_route):
     entries = publish_reports(FEED_FILES.read(spark, awkward_dir), str(tmp_path), QUERY_RUN_TIME)
     assert_matches_sql(entries, sql.FEED_REPORTS, awkward_dir)
@@ -58,7 +52,7 @@ def test_a_folder_is_read_in_pieces(spark, awkward_dir, tmp_path, long_files):
     assert len(rejected) == len(set(rejected)) > 0
 
 
-def test_pieces_make_current_entries_but_no_archive(spark, tmp_path, long_files):
+def test_pieces_make_current_entries_and_are_archived_from_their_folder(spark, tmp_path, long_files):
     upload = tmp_path / "in" / feed_name("pages")
     upload.parent.mkdir()
     upload.write_text(heavy_feed(1200))
@@ -69,6 +63,24 @@ def test_pieces_make_current_entries_but_no_archive(spark, tmp_path, long_files)
     assert [(row.entry_key, row.value_number) for row in current.collect()] == heavy_entries(1200)
     with pytest.raises(ValueError, match="whole"):
         run_feed_job(pieces, runs, str(tmp_path / "job"))
+    (report,) = run_feed_job(pieces, runs, str(tmp_path / "job"), drop_folder=str(upload.parent)).collect()
+    assert (report.n_files, report.n_entries) == (1, 1200)
+    (entry,) = Journal(spark, tmp_path / "job" / "tables").read("ledger").collect()
+    assert (tmp_path / "job" / "tables" / "originals" / entry.archive_key).read_bytes() == upload.read_bytes()
+    assert entry.size_bytes == upload.stat().st_size
+
+
+def test_cells_and_audits_are_the_same_for_whole_and_pieced_files(spark, awkward_dir, tmp_path, long_files):
+    export_uploads(FEED_FILES.read(spark, awkward_dir), str(tmp_path / "in"))
+    whole, pieces = (read_drop_folder(spark, str(tmp_path / "in"), None, True, cut) for cut in (False, True))
+    assert pieces.count() > 10 * whole.count()
+    audits = (
+        lambda files: explode_cells(files, "file_id"),
+        lambda files: write_status_audit(files, str(tmp_path / "audit")),
+        reconcile_records,
+    )
+    for audit in audits:
+        assert_same_rows(rows_of(audit(pieces)), rows_of(audit(whole)))
 
 
 def test_each_run_applies_its_own_minimum(spark, awkward_dir, long_files):
@@ -110,11 +122,8 @@ def test_a_later_batch_replaces_one_long_feed_and_keeps_another(spark, tmp_path,
     assert feeds["pages"] == {"a": 1} and list(feeds["zones"].items()) == heavy_entries(1200)
 
 
-def test_a_feed_that_overfills_a_part_goes_on_in_the_next(spark, tmp_path, long_files):
+def test_a_feed_of_many_rows_is_written_whole_and_in_order(spark, tmp_path, long_files):
     files = spark.createDataFrame([(1, feed_name("pages"), FIRST_RUN, heavy_feed(2600))], FEED_FILES.schema)
-    with session_settings(spark, {FILE_ENTRIES_SETTING: "1000"}):
-        publish_reports(files, str(tmp_path), QUERY_RUN_TIME)
-    parts = sorted(map(json.loads, files_under(tmp_path / "20250131").values()), key=lambda part: part["part"])
-    stretches = [list(part["data"]["all"]["pages"].items()) for part in parts]
-    assert list(map(len, stretches)) == [1000, 1000, 600]
-    assert [entry for stretch in stretches for entry in stretch] == heavy_entries(2600)
+    publish_reports(files, str(tmp_path), QUERY_RUN_TIME)
+    (document,) = files_under(tmp_path / "20250131").values()
+    assert list(json.loads(document)["data"]["all"]["pages"].items()) == heavy_entries(2600)

@@ -1,19 +1,24 @@
 """Streams give the same stored table across batch boundaries, restarts and repeated batches."""
 
 import json
+import os
 import random
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.cut_rule import CutRule
+from tallyhouse.plans.feeds.notifications import read_outbox
+from tallyhouse.plans.feeds.runs import run_feed_job
 from tallyhouse.sources import tables
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.storage import Location
 from tallyhouse.streaming import feeds, sql, statistics, top_rows
 from tallyhouse.streaming.runner import read_stream, replay
 from tests.awkward import FIRST_RUN, HOUR, RUNS, feed_name
-from tests.support import assert_matches_sql, files_under, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, files_under, rows_of, write_rows
 
 
 def keep_reports(files, root):
@@ -31,7 +36,10 @@ JOURNALED = {
 
 
 class Inbox:
-    """A folder into which rows arrive file by file, and a stream job that works them off one file per batch."""
+    """A folder into which rows arrive file by file, and a stream job that works them off one file per batch.
+
+    Each file is dated a month before the one that came before it, as in a backfill.
+    """
 
     def __init__(self, spark, folder, table, keep):
         self.spark, self.table, self.keep = spark, table, keep
@@ -40,7 +48,9 @@ class Inbox:
 
     def deliver(self, rows):
         self.files += 1
-        write_rows(self.source / f"{self.files}.parquet", self.table, rows)
+        path = self.source / f"{self.files}.parquet"
+        write_rows(path, self.table, rows)
+        os.utime(path, (FIRST_RUN.timestamp() - self.files * 30 * 86_400,) * 2)
         return self
 
     def run(self):
@@ -92,17 +102,58 @@ def test_intake_takes_each_file_once(spark, awkward, awkward_dir, tmp_path):
 def test_a_run_that_spans_batches_has_one_report_and_a_late_file_another(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, tables.FEED_FILES, keep_reports)
     late = (1, feed_name("late"), FIRST_RUN + HOUR, "k,v\nc,3")
-    inbox.deliver([late, (2, feed_name("pages"), FIRST_RUN, "k,v\na,1")]).run()
+    inbox.deliver([late, (2, feed_name("pages"), FIRST_RUN, "k,v\na,1")]).run_until_stopped(after_commit=True)
     reported = inbox.deliver([(3, feed_name("zones", start="20240115"), FIRST_RUN, "k,v\nb,2")]).run()
 
     assert {row.report: row.edition for row in reported.collect()} == {"pages": 1, "zones": 1, "late": 2}
     documents = [json.loads(text) for _, text in sorted(files_under(inbox.root / "stores").items())]
     assert [(document["start_date"], document["data"]["all"]) for document in documents] == [
-        ("20240115", {"pages": {"a": 1}, "zones": {"b": 2}}),
         ("20240101", {"late": {"c": 3}}),
+        ("20240115", {"pages": {"a": 1}, "zones": {"b": 2}}),
     ]
 
 
+def test_the_stream_leaves_the_documents_and_messages_of_the_scheduled_job(spark, awkward, awkward_dir, tmp_path):
+    uploads, runs = awkward[tables.FEED_FILES], tables.FEED_RUNS.read(spark, awkward_dir)
+    run_feed_job(tables.FEED_FILES.read(spark, awkward_dir), runs, str(tmp_path / "batch"))
+    inbox = Inbox(spark, tmp_path, tables.FEED_FILES, lambda files, root: feeds.deliver_feeds(files, runs, root))
+    inbox.deliver(uploads[::2]).run_until_stopped(after_commit=True)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feeds, "completion_messages", Mock(side_effect=InterruptedError))
+        inbox.deliver(uploads[1::2]).run()
+    assert not Journal(spark, inbox.root / "tables").has("outbox")
+
+    journal = inbox.run()
+    assert files_under(inbox.root / "stores") == files_under(tmp_path / "batch" / "stores")
+    for table in ("outbox", "ledger", "reports"):
+        assert_same_rows(rows_of(journal.read(table)), rows_of(Journal(spark, tmp_path / "batch/tables").read(table)))
+
+
+def test_a_report_that_gets_a_new_key_after_it_was_announced_withdraws_the_old_one(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, tables.FEED_FILES, keep_reports)
+    inbox.deliver([(1, feed_name("pages"), FIRST_RUN, "k,v\na,1")]).run()
+    inbox.deliver([(2, feed_name("zones", start="20240115"), FIRST_RUN, "k,v\nb,2")]).run()
+    (message,) = read_outbox(spark, str(inbox.root / "tables"), "board").collect()
+    document = json.loads((inbox.root / "stores" / "store_a" / message.report_key).read_text())
+    assert document["data"]["all"] == {"pages": {"a": 1}, "zones": {"b": 2}}
+    (withdrawn,) = Journal(spark, inbox.root / "tables").read("withdrawn").collect()
+    assert withdrawn.report_key == message.report_key.replace("20240115", "20240101")
+
+
+def test_zero_byte_old_and_repeated_uploads_in_a_real_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for report, text, day in [("pages", "k,v\na,1", 40), ("blank", "", 1), ("pages", "k,v\na,2", 41)]:
+        (tmp_path / "in" / feed_name(report)).write_text(text)
+        os.utime(tmp_path / "in" / feed_name(report), (day * 86_400,) * 2)
+        if report == "pages":
+            files = feeds.stream_drop_folder(spark, str(tmp_path / "in"), str(tmp_path))
+            intake = feeds.keep_intake_ledger(files, str(tmp_path / "intake"))
+            keep_reports(files, str(tmp_path / "job"))
+    assert_same_rows(intake.select("report", "size_bytes").collect(), [("blank", 0), ("pages", 7), ("pages", 7)])
+    (document,) = files_under(tmp_path / "job" / "stores").values()
+    assert json.loads(document)["data"]["all"] == {"blank": {}, "pages": {"a": 2}}
+
+
 def test_rows_are_displaced_until_the_feed_turns_heavy(spark, tmp_path):
     def rows(ids, value):
         return [(row_id, "acme", "all", "pages", FIRST_RUN.date(), "key", value, FIRST_RUN) for row_id in ids]
@@ -122,7 +173,12 @@ def test_a_table_of_one_file_is_replayed_in_several_batches(spark, sample_dir, t
     assert len(Journal(spark, tmp_path / "tables").done()) == 3
 
 
-def test_a_minimum_that_could_bring_back_displaced_rows_is_refused(spark, tmp_path):
-    rows = read_stream(spark, tables.FEED_ROWS, str(tmp_path))
-    with pytest.raises(ValueError, match="minimum"):
-        top_rows.keep_publishable_rows(rows, str(tmp_path / "job"), CutRule(min_value=50))
+def test_a_low_minimum_brings_back_displaced_rows_when_the_feed_turns_heavy(spark, tmp_path, either_route):
+    rule, values = CutRule(min_value=100, top_rows=3), {}
+    inbox = Inbox(spark, tmp_path, tables.FEED_ROWS, partial(top_rows.keep_publishable_rows, rule=rule))
+    for batch in ([100.0] * 25 + [99.0, 101.0], [102.0, 103.0, 104.0, 100.0, 5.0]):
+        arrivals = dict(enumerate(batch, len(values)))
+        values |= arrivals
+        rows = [(n, "acme", "all", "pages", FIRST_RUN.date(), "key", value, FIRST_RUN) for n, value in arrivals.items()]
+        kept = sorted(row.row_id for row in inbox.deliver(rows).run().collect())
+        assert kept == ([0, 1, 26] if inbox.files == 1 else [n for n, value in values.items() if value >= 100])
