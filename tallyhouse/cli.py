@@ -2,10 +2,11 @@
 
 import argparse
 import inspect
+import json
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,21 @@ from tallyhouse.catalog import all_queries
 from tallyhouse.functions.cut_rule import DEFAULT_RULE
 from tallyhouse.operators.frames import profile
 from tallyhouse.plans.densities.overall import write_density_curve
+from tallyhouse.plans.feed_rows.history import update_history
 from tallyhouse.plans.feeds.drop_folder import folder_inventory, read_drop_folder
+from tallyhouse.plans.feeds.importing import import_reports
 from tallyhouse.plans.feeds.notifications import dispatch, spool_sender
 from tallyhouse.plans.feeds.reports import publish_reports
 from tallyhouse.plans.feeds.runs import run_feed_job, update_current_entries
-from tallyhouse.plans.feeds.schedule import Schedule
+from tallyhouse.plans.feeds.schedule import CONSUMED
 from tallyhouse.plans.passengers.cohorts import write_cohort_report
+from tallyhouse.plans.passengers.inference import load_inferred
 from tallyhouse.plans.passengers.loading import load_passengers, read_passenger_folder
 from tallyhouse.plans.passengers.models import predict_survival
 from tallyhouse.plans.words.listing import merge_monthly_loads, write_word_list
 from tallyhouse.session import build_session
 from tallyhouse.sources import tables
-from tallyhouse.sources.csv_files import scan_csv, stream_csv_folder
+from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.journal import Journal, publish
 from tallyhouse.sources.text_files import scan_text
 from tallyhouse.streaming import feeds, statistics, top_rows
@@ -47,8 +51,10 @@ _RAW_READERS = {
 
 
 def _source(spark: SparkSession, args: Namespace, table: tables.Table | None = None) -> DataFrame:
+    if table is None and args.raw:
+        return scan_csv(spark, args.source, args.schema, args.split_files)
     if table is None:
-        return scan_csv(spark, args.source) if args.raw else spark.read.parquet(args.source)
+        return spark.read.parquet(args.source)
     return _RAW_READERS[table](spark, args.source) if args.raw else table.read_path(spark, args.source, spread=True)
 
 
@@ -57,24 +63,24 @@ def _feed_reports(spark: SparkSession, args: Namespace) -> None:
     publish_reports(_source(spark, args, tables.FEED_FILES), args.target, args.run_ts, args.created_ts, args.min_value)
 
 
-def _scheduled(spark: SparkSession, args: Namespace, journal: str, in_pieces: bool) -> tuple[DataFrame, DataFrame]:
+def _scheduled(spark: SparkSession, args: Namespace, journal: str, consumed: str) -> tuple[DataFrame, DataFrame]:
     """The files and the runs of a scheduled job. In a folder, files that earlier runs took are not opened."""
     runs = tables.FEED_RUNS.read_path(spark, args.runs)
     if not args.raw:
         return tables.FEED_FILES.read_path(spark, args.source), runs
-    after = Schedule(runs).done_until(Journal(spark, journal))
-    return read_drop_folder(spark, args.source, after, in_pieces=in_pieces), runs
+    known = Journal(spark, journal).read_or_empty(consumed, "file_id bigint")
+    return read_drop_folder(spark, args.source, known, in_pieces=True), runs
 
 
 def _feed_runs(spark: SparkSession, args: Namespace) -> None:
     """Carry out the scheduled runs that are not done yet: report, archive and fill the outbox."""
-    files, runs = _scheduled(spark, args, f"{args.target}/tables", in_pieces=False)
-    run_feed_job(files, runs, args.target, args.first, args.last, args.runs_per_increment)
+    files, runs = _scheduled(spark, args, f"{args.target}/tables", "ledger")
+    run_feed_job(files, runs, args.target, args.first, args.last, args.runs_per_increment, drop_folder=args.source)
 
 
 def _feed_current(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of current report entries up to date."""
-    files, runs = _scheduled(spark, args, args.target, in_pieces=True)
+    files, runs = _scheduled(spark, args, args.target, CONSUMED)
     update_current_entries(files, runs, args.target, args.last, args.runs_per_increment)
 
 
@@ -84,6 +90,22 @@ def _feed_dispatch(spark: SparkSession, args: Namespace) -> None:
     dispatch(Journal(spark, args.source).read("outbox"), send, f"{args.target}/tables")
 
 
+def _import_reports(spark: SparkSession, args: Namespace) -> None:
+    """Load the reports that a stored outbox announces to one destination."""
+    import_reports(spark, args.source, args.stores, args.destination, args.target)
+
+
+def _row_history(spark: SparkSession, args: Namespace) -> None:
+    """Bring the history of published feed rows up to date."""
+    rows, runs = tables.FEED_ROWS.read_path(spark, args.source), tables.FEED_RUNS.read_path(spark, args.runs)
+    update_history(rows, runs, args.target, args.last)
+
+
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files with any headers, each with its own inferred column types."""
+    load_inferred(_source(spark, args, tables.PASSENGER_FILES), args.target, args.types)
+
+
 def _inventory(spark: SparkSession, args: Namespace) -> None:
     """List every file under a folder with its size and checksum."""
     publish(folder_inventory(spark, args.source), args.target, "inventory")
@@ -95,8 +117,9 @@ def _word_list(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_words(spark: SparkSession, args: Namespace) -> None:
-    """Merge new months of lines into a stored word-count table."""
-    merge_monthly_loads(tables.BOOK_LINES.read_path(spark, args.source, spread=True), args.target)
+    """Merge the months of lines that have ended into a stored word-count table."""
+    lines = tables.BOOK_LINES.read_path(spark, args.source, spread=True)
+    merge_monthly_loads(lines, args.target, complete_before=args.complete_before)
 
 
 def _load_passengers(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +154,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _arriving_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_csv_folder(spark, args.source) if args.raw else read_stream(spark, tables.FEED_FILES, args.source)
+    if args.raw:
+        return feeds.stream_drop_folder(spark, args.source, args.target)
+    return read_stream(spark, tables.FEED_FILES, args.source)
 
 
 def _stream_intake(spark: SparkSession, args: Namespace) -> None:
@@ -140,8 +165,8 @@ def _stream_intake(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_reports(spark: SparkSession, args: Namespace) -> None:
-    """Work newly arrived feed files into editions of their reports."""
-    feeds.keep_reports(_arriving_files(spark, args), tables.FEED_RUNS.read_path(spark, args.runs), args.target)
+    """Archive newly arrived feed files, write their reports and fill the outbox."""
+    feeds.deliver_feeds(_arriving_files(spark, args), tables.FEED_RUNS.read_path(spark, args.runs), args.target)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -177,22 +202,34 @@ def build_parser() -> argparse.ArgumentParser:
     runs = job("feed-runs", _feed_runs, raw=_CSV_FOLDER)
     runs.add_argument("--first", type=_utc, help="the first run to carry out (default: the earliest)")
     current = job("feed-current", _feed_current, raw=_CSV_FOLDER)
-    for command in (runs, current):
+    history = job("row-history", _row_history)
+    for command in (runs, current, history):
         command.add_argument("--last", type=_utc, default=now, help="the last run to carry out (default: now)")
+    for command in (runs, current):
         command.add_argument("--runs-per-increment", type=int, help="runs committed together (default: all)")
-    for command in (runs, current, job("stream-reports", _stream_reports, raw=_CSV_FOLDER)):
+    for command in (runs, current, history, job("stream-reports", _stream_reports, raw=_CSV_FOLDER)):
         command.add_argument("--runs", required=True, help="the Parquet table of runs and their settings")
 
     sending = job("feed-dispatch", _feed_dispatch)
     sending.add_argument("--sender", help="module:function that sends one message (default: spool folders)")
 
+    importing = job("import-reports", _import_reports)
+    importing.add_argument("--stores", required=True, help="the folder that holds the buckets of reports")
+    importing.add_argument("--destination", required=True, help="the queue whose messages to follow")
+
+    loading = job("load-csv", _load_csv, raw=_CSV_FOLDER)
+    loading.add_argument("--types", type=json.loads, help='column types such as {"Age": "float"} (default: inferred)')
+
     job("stream-intake", _stream_intake, raw=_CSV_FOLDER)
     job("inventory", _inventory)
     job("word-list", _word_list, raw="UTF-8 text")
-    job("merge-words", _merge_words)
     job("load-passengers", _load_passengers, raw=_CSV_FOLDER)
     job("predict-survival", _predict_survival)
-    job("profile", _profile, raw="CSV with a header")
+
+    merging = job("merge-words", _merge_words)
+    merging.add_argument(
+        "--complete-before", type=date.fromisoformat, default=now.date(), help="no earlier line is still to come"
+    )
 
     cohorts = job("cohort-report", _cohort_report, raw=_CSV_FOLDER)
     cohorts.add_argument("--error-bars", action="store_true", help="add a bootstrap interval to each mean")
@@ -201,6 +238,9 @@ def build_parser() -> argparse.ArgumentParser:
     density.add_argument("--column", required=True)
     density.add_argument("--points", type=int, default=100, help="the size of the grid")
     density.add_argument("--pad", type=float, default=2.0, help="how far the grid overhangs the values")
+    for command in (density, job("profile", _profile, raw="CSV with a header")):
+        command.add_argument("--schema", help="columns and types of the CSV, such as 'age double' (default: inferred)")
+        command.add_argument("--split-files", action="store_true", help="no CSV field holds a line break")
 
     job("stream", _stream).add_argument("--keep", required=True, choices=STREAMS)
     job("query", _query).add_argument("--name", required=True, choices=all_queries(), metavar="NAME")

@@ -98,3 +98,21 @@ JOIN comparable USING (advertiser, audience, report, month_start)
 FEED_VALUE_DENSITY = log_density_of(
     f"SELECT report, log10(CASE WHEN {_IS_USABLE} THEN entry_value END) AS v FROM feed_rows", "report"
 )
+
+PUBLISHED_ROW_HISTORY = f"""
+WITH {_USABLE},
+taken AS (SELECT *, (SELECT min(run_ts) FROM feed_runs WHERE run_ts >= arrived_at) AS own_run FROM usable),
+verdicts AS (
+  SELECT row_id, {FEED}, entry_key, entry_value, run_ts,
+         CASE WHEN count(*) FILTER (entry_value > 100) OVER (PARTITION BY {FEED}, run_ts) > 1000
+              THEN entry_value >= min_value
+              ELSE row_number() OVER (PARTITION BY {FEED}, run_ts ORDER BY entry_value DESC, row_id) <= 1000
+              END AS shown
+  FROM taken JOIN (SELECT DISTINCT {FEED}, own_run AS run_ts FROM taken) USING ({FEED}) JOIN feed_runs USING (run_ts)
+  WHERE own_run <= run_ts
+),
+flips AS (FROM verdicts QUALIFY shown <> lag(shown, 1, false) OVER (PARTITION BY row_id ORDER BY run_ts))
+SELECT row_id, {FEED}, entry_key, entry_value, run_ts AS valid_from,
+       lead(run_ts) OVER (PARTITION BY row_id ORDER BY run_ts) AS valid_to
+FROM flips QUALIFY shown
+"""

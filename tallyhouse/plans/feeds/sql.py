@@ -62,7 +62,7 @@ listed AS (
 ),
 entries AS (
   SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY min(place)) AS position, entry_key,
-         last(number ORDER BY place) AS value_number,
+         last(cell ORDER BY place) AS cell, last(number ORDER BY place) AS value_number,
          last(CASE WHEN number IS NULL THEN cell END ORDER BY place) AS value_text
   FROM listed GROUP BY file_id, entry_key
 )"""
@@ -288,3 +288,19 @@ FEED_CURRENT_UPSERT = f"""
 WITH {entries_of(f"FROM ({RUN_WINNERS}) QUALIFY run_ts = max(run_ts) OVER (PARTITION BY {SLOT})")}
 SELECT {SLOT}, position, entry_key, value_number, value_text, run_ts, file_id FROM winners JOIN entries USING (file_id)
 """
+
+FEED_REPORT_IMPORT = f"""
+WITH {entries_of(RUN_WINNERS)}, {_RUN_REPORTS},
+announced AS (
+  SELECT run_ts, advertiser, end_date, start_date, target_bucket AS bucket, report_key FROM run_reports
+  WINDOW same_place AS (PARTITION BY target_bucket, report_key)
+  QUALIFY run_ts = max(run_ts) OVER same_place
+      AND bool_or(list_contains(string_split(destinations, ','), 'queue_board')) OVER same_place
+)
+SELECT bucket, report_key, advertiser, announced.start_date, end_date, audience, report,
+       coalesce(position, 0) AS position, entry_key, value_number,
+       CASE WHEN value_number IS NOT NULL AND NOT regexp_matches(cell, '[.eE]') THEN try_cast(cell AS BIGINT)
+            WHEN value_number = floor(value_number) THEN try_cast(value_number AS BIGINT) END AS value_integer,
+       value_text
+FROM announced JOIN winners USING (run_ts, advertiser, end_date) LEFT JOIN entries USING (file_id)
+"""

@@ -160,3 +160,19 @@ SELECT pclass, sex, i, {shown("max(x)", "x")}, {shown("sum(weight)", "total_weig
 FROM (SELECT *, exp(-pow((x - v) / h, 2) / 2) AS weight FROM sample JOIN grid USING (pclass, sex) WHERE h IS NOT NULL)
 GROUP BY pclass, sex, i
 """
+
+CSV_INFERRED_LOAD = f"""
+WITH {csv_tables("passenger_files", "list_id")}
+SELECT list_id, column_no, column_name,
+       CASE WHEN count(record_no) = 0 THEN 'text'
+            WHEN count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, ' *[+-]?[0-9]+ *')) = count(*)
+            THEN 'integer'
+            WHEN bool_and(cell IS NULL OR number IS NOT NULL OR regexp_full_match(cell, '(?i)[+-]?inf(inity)?'))
+            THEN 'float'
+            WHEN bool_and(cell IS NULL OR lower(cell) IN ('true', 'false')) THEN 'boolean'
+            ELSE 'text' END AS column_type,
+       count(record_no) AS n_records, count(cell) AS n_present,
+       CASE WHEN column_type IN ('integer', 'float') THEN min(number) END AS smallest,
+       CASE WHEN column_type IN ('integer', 'float') THEN max(number) END AS largest
+FROM headers LEFT JOIN cells USING (list_id, column_no, column_name) GROUP BY list_id, column_no, column_name
+"""

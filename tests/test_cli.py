@@ -15,6 +15,8 @@ from tests.support import files_under, session_settings
 # A job, its input table, further arguments, and a table that it must leave.
 TABLE_JOBS = [
     ("feed-current", "feed_files", "--runs {runs}", "current_feeds"),
+    ("row-history", "feed_rows", "--runs {runs}", "history"),
+    ("load-csv", "passenger_files", "", "values"),
     ("merge-words", "book_lines", "", "word_counts"),
     ("load-passengers", "passenger_files", "", "bad_cells"),
     ("cohort-report", "passenger_files", "--error-bars", "breakdowns"),
@@ -60,6 +62,9 @@ def test_one_run_and_then_its_messages(spark, awkward_dir, tmp_path):
     main(["feed-dispatch", str(tmp_path / "job" / "tables"), str(tmp_path / "sent")])
     n_reports = len(files_under(tmp_path / "job" / "stores"))
     assert len(files_under(tmp_path / "sent" / "queues")) == 2 * n_reports > 0
+    following = ["--stores", str(tmp_path / "job" / "stores"), "--destination", "board"]
+    main(["import-reports", str(tmp_path / "job" / "tables"), str(tmp_path / "board"), *following])
+    assert Journal(spark, tmp_path / "board").read("imported").count() == n_reports
 
 
 def test_the_density_of_a_csv_column(spark, tmp_path):

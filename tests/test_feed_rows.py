@@ -1,14 +1,15 @@
-"""The estimates over feed rows, against exact figures from pandas."""
+"""The estimates over feed rows, against exact figures from pandas, and the history of published rows."""
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.feed_rows.history import update_history
 from tallyhouse.plans.feed_rows.totals import approx_distinct_keys, approx_feed_value_quantiles, track_distinct_keys
-from tallyhouse.sources.tables import FEED_ROWS
-from tests.awkward import FIRST_RUN
-from tests.support import write_tables
+from tallyhouse.sources.tables import FEED_ROWS, FEED_RUNS
+from tests.awkward import FIRST_RUN, HOUR, RUNS
+from tests.support import assert_same_rows, rows_of, write_tables
 
 
 def assert_distinct_keys(estimates, data_dir):
@@ -54,3 +55,18 @@ def test_estimates_hold_once_the_sketches_have_to_forget(spark, tmp_path):
     data_dir = write_tables(tmp_path, {FEED_ROWS: rows})
     test_quantiles(spark, data_dir)
     test_distinct_keys(spark, data_dir)
+
+
+def test_history_follows_each_runs_minimum_however_runs_are_grouped(spark, tmp_path):
+    times = [FIRST_RUN + number * HOUR for number in range(5)]
+    runs = [(run, run, minimum, *RUNS[0][3:]) for run, minimum in zip(times, (150, 150, 10, 100, 150))]
+    arrivals = [(100.0, times[0]), *[(200.0, times[1])] * 1001, (5.0, times[3]), (5.0, times[4])]
+    rows = [(n, "acme", "all", "pages", FIRST_RUN.date(), "key", *arrival) for n, arrival in enumerate(arrivals)]
+    data_dir = write_tables(tmp_path, {FEED_ROWS: rows, FEED_RUNS: runs})
+    tables = FEED_ROWS.read(spark, data_dir), FEED_RUNS.read(spark, data_dir)
+    expected = [(0, times[0], times[1]), (0, times[3], times[4]), *((n, times[1], None) for n in range(1, 1002))]
+
+    update_history(*tables, str(tmp_path / "stepwise"), last=times[0])
+    for root, at_once in [("together", 5), ("stepwise", 3), ("stepwise", 1)]:
+        history = update_history(*tables, str(tmp_path / root), runs_per_increment=at_once)
+        assert_same_rows(rows_of(history.select("row_id", "valid_from", "valid_to")), expected)

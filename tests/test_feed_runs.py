@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.feeds import runs as runs_module
 from tallyhouse.plans.feeds import sql
 from tallyhouse.plans.feeds.archive import archive_uploads, feed_archive_ledger
+from tallyhouse.plans.feeds.importing import import_reports
 from tallyhouse.plans.feeds.notifications import (
     dispatch,
     feed_notification_dispatch,
@@ -81,6 +82,65 @@ def test_a_late_file_makes_a_partial_report_that_its_message_points_to(spark, ru
     assert announced == {FIRST_RUN: {"early": {"a": 1}}, FIRST_RUN + HOUR: {"late": {"b": 2}}}
 
 
+def test_a_file_that_shows_up_after_its_run_goes_to_the_next_exactly_once(spark, runs, tmp_path):
+    uploads = [(1, feed_name("seen"), FIRST_RUN, "k,v\na,1"), (2, feed_name("hidden"), FIRST_RUN - HOUR, "k,v\nb,2")]
+    visible, everything = (spark.createDataFrame(rows, FEED_FILES.schema) for rows in (uploads[:1], uploads))
+    for files, last in [(visible, FIRST_RUN), (everything, FIRST_RUN + HOUR), (everything, None)]:
+        reports = run_feed_job(files, runs, str(tmp_path), last=last)
+        current = update_current_entries(files, runs, str(tmp_path / "current"), last)
+    taken_at = {1: FIRST_RUN, 2: FIRST_RUN + HOUR}
+    tables = Journal(spark, tmp_path / "tables")
+    assert_same_rows(reports.select("run_ts", "n_entries").collect(), [(run, 1) for run in taken_at.values()])
+    assert_same_rows(tables.read("outbox").groupBy("run_ts").count().collect(), zip(taken_at.values(), (2, 4)))
+    for table in (current, tables.read("archive"), tables.read("ledger").where("outcome = 'archived'")):
+        assert_same_rows(table.select("file_id", "run_ts").collect(), taken_at.items())
+
+    first_run = runs.orderBy("run_ts").limit(1)
+    steps = [(visible, first_run), (everything, first_run), (everything, runs)]
+    ledgers = [archive_uploads(*step, str(tmp_path / "archive")).select("file_id", "outcome") for step in steps]
+    assert [dict(ledger.collect()).get(2) for ledger in ledgers] == [None, "waiting", "archived"]
+
+
+def test_a_calendar_of_twenty_thousand_runs(spark, tmp_path):
+    times = [FIRST_RUN + number * HOUR for number in range(20_000)]
+    uploads = [(number, feed_name("pages"), times[number] - HOUR / 2, "k,v\na,1") for number in (0, 16_384, 19_999)]
+    data_dir = write_tables(tmp_path, {FEED_FILES: uploads, FEED_RUNS: [(run, run, *RUNS[0][2:]) for run in times]})
+    files, runs = FEED_FILES.read(spark, data_dir), FEED_RUNS.read(spark, data_dir)
+    run_feed_job(files, runs, str(tmp_path / "job"), last=times[-2])
+    reports = run_feed_job(files, runs, str(tmp_path / "job"))
+    assert sorted(report.run_ts for report in reports.collect()) == [times[number] for number, *_ in uploads]
+
+
+def test_reports_are_imported_once_and_broken_ones_wait_until_they_are_mended(spark, runs, tmp_path):
+    advertisers, text = ("100%cotton", "cut", "gone"), "k,v\na,1\nb,2.5"
+    uploads = [(n, feed_name("pages", advertiser=a), FIRST_RUN + HOUR, text) for n, a in enumerate(advertisers)]
+    run_feed_job(spark.createDataFrame(uploads, FEED_FILES.schema), runs, str(tmp_path))
+    _, cut, gone = sorted((tmp_path / "stores").rglob("*.json"))
+    originals = {path: path.read_bytes() for path in (cut, gone)}
+
+    def imported():
+        entries = import_reports(spark, f"{tmp_path}/tables", f"{tmp_path}/stores", "board", f"{tmp_path}/board")
+        failed = {row.advertiser for row in Journal(spark, tmp_path / "board").read("failed").collect()}
+        return sorted(entries.select("advertiser", "position", "entry_key", "value_integer").collect()), failed
+
+    expected = [(advertiser, *entry) for advertiser in advertisers for entry in [(1, "b", None), (2, "a", 1)]]
+    # The damage is made up for the test.
+    cut.write_bytes(originals[cut][:-2])
+    gone.unlink()
+    assert imported() == (expected[:2], {"cut", "gone"})
+    for path, content in originals.items():
+        path.write_bytes(content)
+    assert imported() == imported() == (expected, set())
+
+
+def test_of_two_runs_with_one_key_the_later_document_stays(spark, tmp_path):
+    runs = spark.createDataFrame([RUNS[0], (FIRST_RUN + HOUR, *RUNS[0][1:])], FEED_RUNS.schema)
+    uploads = [(n, feed_name("pages"), FIRST_RUN + n * HOUR, f"k,v\nrun {n},1") for n in (1, 0)]
+    run_feed_job(spark.createDataFrame(uploads, FEED_FILES.schema), runs, str(tmp_path))
+    (document,) = files_under(tmp_path / "stores").values()
+    assert json.loads(document)["data"] == {"all": {"pages": {"run 1": 1}}}
+
+
 def test_runs_without_eligible_files_write_no_report_or_message(spark, runs, tmp_path):
     files = spark.createDataFrame([(1, "notes.txt", FIRST_RUN, "")], FEED_FILES.schema)
     assert run_feed_job(files, runs, str(tmp_path)).isEmpty()

@@ -1,9 +1,10 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.bootstrap import BLOCK_VALUES, bootstrap_mean_interval
+from tallyhouse.operators.bootstrap import BLOCK_VALUES, bootstrap_mean_interval, resample_block
 from tallyhouse.operators.frames import head_rows
 from tallyhouse.operators.logistic import fit_logistic
 from tallyhouse.plans.passengers import sql
@@ -13,6 +14,7 @@ from tallyhouse.plans.passengers.cohorts import (
     cohort_report_error_bars,
     write_cohort_report,
 )
+from tallyhouse.plans.passengers.inference import load_inferred
 from tallyhouse.plans.passengers.loading import load_passengers, parse_passengers, read_passenger_folder
 from tallyhouse.plans.passengers.models import (
     predict_survival,
@@ -125,6 +127,50 @@ def test_a_cohort_of_many_blocks_depends_on_the_seed_but_not_on_row_order(spark,
     assert interval(values, 1, seed=2).ci_low != pytest.approx(first.ci_low, rel=1e-9)
 
 
+@pytest.mark.parametrize("n_blocks", [1, 2, 7])
+def test_every_resample_draws_exactly_n_values_however_many_blocks_share_them(n_blocks):
+    counts = np.random.default_rng(0).integers(1, 4, 3000)
+    n, blocks, drawn = int(counts.sum()), np.array_split(counts, n_blocks), []
+    for block, end in zip(blocks, np.cumsum([block.sum() for block in blocks]).tolist()):
+        histogram = pa.StructArray.from_arrays([np.ones(len(block)), block], ["value", "copies"])
+        drawn.append(resample_block(histogram, end, n, seed=-5, resamples=2000).field("drawn").to_numpy())
+        share = block.sum() / n
+        assert drawn[-1].mean() == pytest.approx(n * share, rel=0.005)
+        assert drawn[-1].var() == pytest.approx(n * share * (1 - share), rel=0.15)
+    assert set(sum(drawn)) == {n}
+
+
+def test_a_logistic_fit_with_many_terms(spark, either_route):
+    terms = {f"t{bit}": F.getbit(F.xxhash64("id"), F.lit(bit)) == 1 for bit in range(16)}
+    is_positive = F.pmod(F.hash("id"), 10) < 4 + terms["t3"].cast("int")
+    rows = spark.range(0, 2000, 1, 2).withColumn("y", is_positive.cast("int"))
+    coefficients = np.array(list(fit_logistic(rows, "y", terms, penalty=0.0).coefficients.values()))
+    table = np.array(rows.select("y", F.lit(1), *terms.values()).collect(), float)
+    outcome, design = table[:, 0], table[:, 1:]
+    assert np.abs(design.T @ (1 / (1 + np.exp(-design @ coefficients)) - outcome)).max() < 1e-6
+
+
+def test_typed_values_follow_each_files_own_schema_or_a_supplied_one(spark, tmp_path, long_files):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('n,ok,note\n9007199254740993,TRUE,"two\nlines"\n -2 ,NA,7\n')
+    (tmp_path / "in" / "b.csv").write_text("n\n1.5\n-INF\n")
+    files = read_passenger_folder(spark, str(tmp_path / "in"))
+
+    def loaded(schema):
+        columns = load_inferred(files, str(tmp_path / "out"), schema).select("column_name", "column_type", "smallest")
+        values = Journal(spark, tmp_path / "out").read("values").collect()
+        return set(map(tuple, columns.collect())), {value for row in values for value in row[4:]} - {None}
+
+    assert loaded(None) == (
+        {("n", "integer", -2.0), ("ok", "boolean", None), ("note", "text", None), ("n", "float", 1.5)},
+        {9007199254740993, -2, True, "two\nlines", "7", 1.5, -np.inf},
+    )
+    assert loaded({"note": "integer"}) == (
+        {("n", "text", None), ("ok", "text", None), ("note", "integer", 7.0)},
+        {"9007199254740993", " -2 ", "TRUE", "two\nlines", 7, "1.5", "-INF"},
+    )
+
+
 def test_the_logistic_fit_is_where_the_penalised_loss_is_level(spark, data_dir):
     known = labelled(data_dir).query("survived in (0, 1)")
     child = known.age < 12
