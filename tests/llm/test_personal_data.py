@@ -127,7 +127,8 @@ def test_a_kind_is_learned_from_annotated_texts(spark):
         before, badge = prose(i, 3 + i % 20) + " ", f"EMP#{i * 7919 % 100_000:05d}"
         return f"{before}{badge} {prose(-i, 9)}", [("badge", len(before), len(before) + len(badge)), (None, 0, 1)]
 
-    labelled = table(spark, [*map(annotated, range(300)), (None, None), ("x", None)], f"text string, spans {SPANS_TYPE}")
+    rows = [*map(annotated, range(300)), (None, None), ("x", None)]
+    labelled = table(spark, rows, f"text string, spans {SPANS_TYPE}")
     texts, spans = zip(*map(annotated, range(1000, 1020)))
     assert train_tagger(labelled, steps=60).tag(texts) == [own[:1] for own in spans]
 
