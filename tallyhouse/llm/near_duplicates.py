@@ -22,10 +22,10 @@ from tallyhouse.llm.batches import map_batches
 from tallyhouse.llm.components import connected_components, with_label
 from tallyhouse.llm.order_sketch import (
     ROUNDING,
-    aligns,
+    are_near_duplicates,
+    distinct,
     hash_functions,
     kmers,
-    occurrence_labelled,
     order_sketch,
     word_hashes,
 )
@@ -87,11 +87,11 @@ def _word_sequences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The stored pairs (`a`, `b`) that align. `a` may have many partners, so it is joined last and moves only once."""
+    """The stored pairs (`a`, `b`) that are links. `a` may have many partners, so it is joined last and moves once."""
 
     def verify(batch: pa.StructArray) -> list[bool]:
         sides = ((kmers(words, method.k) for words in side.to_pylist()) for side in batch.flatten())
-        return [aligns(a, b, method.threshold) for a, b in zip(*sides)]
+        return [are_near_duplicates(a, b, method.threshold) for a, b in zip(*sides)]
 
     joined = pairs.distinct()
     for end in ("b", "a"):
@@ -109,19 +109,20 @@ def _unsettled_nodes(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _rare_kmer_profiles(sequences: DataFrame, method: OrderMinHash) -> DataFrame:
-    """For each node, its `size` in k-mers, how many it shares with any other, their `parity` and the `rarest` of them.
+    """Each node's `length` and distinct `size` in k-mers; how many it shares, their `parity` and the `rarest` of them.
 
     Rank the shared k-mers rarest first. From the first one that two similar texts have in common, each must still
     have `threshold` of its size to go (prefix filtering; Xiao et al., 2008). `rarest` lists those that qualify.
     """
 
-    def label(batch: pa.Array) -> list[np.ndarray]:
-        return [occurrence_labelled(kmers(words, method.k)).view(np.int64) for words in batch.to_pylist()]
+    def describe(batch: pa.Array) -> list[tuple]:
+        all_kmers = (kmers(words, method.k) for words in batch.to_pylist())
+        return [(len(own), distinct(own).view(np.int64)) for own in all_kmers]
 
-    labelled = map_batches(sequences.sparkSession, F.col("words"), "array<long>", lambda: label)
-    labelled = stored(sequences.select("node", labelled.alias("kmers")), "kmers")
-    held = labelled.select("node", F.size("kmers").alias("size"), "kmers")
-    held = held.select("node", "size", F.explode("kmers").alias("kmer"))
+    described = map_batches(sequences.sparkSession, F.col("words"), "length long, kmers array<long>", lambda: describe)
+    sets = sequences.select("node", described.alias("text")).select("node", "text.*")
+    sets = stored(sets.withColumn("size", F.size("kmers")), "kmers")
+    held = sets.select("node", "length", "size", F.explode("kmers").alias("kmer"))
     shared = stored(held.groupBy("kmer").count().where(F.col("count") > 1), "shared-kmers")
     kmer = F.col("kmer")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), kmer.bitwiseAND(63).cast("int"))
@@ -129,7 +130,7 @@ def _rare_kmer_profiles(sequences: DataFrame, method: OrderMinHash) -> DataFrame
     parity = F.array(*(F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS)))
     n_rarest = F.count("*") - F.ceil(method.threshold * F.col("size") - ROUNDING) + 1
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "kmer")))["kmer"], 1, F.greatest(n_rarest, F.lit(0)))
-    by_node = held.join(broadcast_if_small(shared), "kmer").groupBy("node", "size")
+    by_node = held.join(broadcast_if_small(shared), "kmer").groupBy("node", "length", "size")
     return by_node.agg(F.count("*").alias("n_shared"), parity.alias("parity"), rarest.alias("rarest"))
 
 
@@ -164,7 +165,7 @@ def _pivot_pairs(members: DataFrame, classes: DataFrame, turn: int, method: Orde
     """
     labelled = with_label(with_label(members, classes, "node", "label"), classes, "leader", "leader_label")
     labelled = labelled.withColumn("with_leader", F.col("label") == F.col("leader_label"))
-    member = F.struct("node", "label", "with_leader", "turn", "size", "n_shared", "reach", "parity")
+    member = F.struct("node", "label", "with_leader", "turn", "length", "size", "n_shared", "reach", "parity")
     slices = F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_members") - 1) / _SLICE_MEMBERS))
     pivots = labelled.where((F.col("turn") == turn) & (F.lit(turn == 0) | ~F.col("with_leader")))
     pivots = pivots.select("bucket", F.explode(slices).alias("slice"), member.alias("a"))
@@ -175,7 +176,12 @@ def _pivot_pairs(members: DataFrame, classes: DataFrame, turn: int, method: Orde
     # Each differing parity bit proves a k-mer that only one of the two has (Sandes, Teodoro and Melo, 2020).
     unlike = reduce(add, (F.bit_count(a["parity"][at].bitwiseXOR(b["parity"][at])) for at in range(_PARITY_WORDS)))
     most_matches = F.least(a["reach"], b["reach"], (a["n_shared"] + b["n_shared"] - unlike) / 2)
-    may_link = (a["label"] != b["label"]) & is_due & (most_matches >= method.needed_matches(a["size"], b["size"]))
+    may_link = (
+        (a["label"] != b["label"])
+        & is_due
+        & (F.least(a["length"], b["length"]) >= method.needed_matches(a["length"], b["length"]))
+        & (most_matches >= method.needed_matches(a["size"], b["size"]))
+    )
     return pivots.join(others, ["bucket", "slice"]).where(may_link).select(a["node"].alias("a"), b["node"].alias("b"))
 
 

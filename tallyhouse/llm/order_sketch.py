@@ -2,7 +2,7 @@
 
 The similarity of two texts is the identity of the best alignment of their k-mer sequences: matched k-mers over all
 columns, where every other column is an insertion or a deletion. It equals the Jaccard similarity of the k-mers as long
-as the shared ones keep their order, and falls when passages are moved.
+as the shared ones keep their order, and falls when passages are moved. Near duplicates need the threshold in both.
 """
 
 from math import ceil
@@ -36,6 +36,11 @@ def kmers(words: bytes, k: int) -> np.ndarray:
     return combined
 
 
+def distinct(sequence: np.ndarray) -> np.ndarray:
+    ranked = np.sort(sequence)
+    return ranked[np.append(True, ranked[1:] != ranked[:-1])]
+
+
 def occurrence_labelled(sequence: np.ndarray) -> np.ndarray:
     """Make k-mers distinct within their text by hashing each with the number of its earlier occurrences."""
     ranked = np.sort(sequence)
@@ -103,3 +108,9 @@ def aligns(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
             return False
         band *= _BAND_GROWTH
     return True
+
+
+def are_near_duplicates(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
+    """Whether two k-mer sequences align, and not just by a filler that is repeated until it outweighs the rest."""
+    n_all, n_both = len(distinct(np.concatenate([a, b]))), len(distinct(a)) + len(distinct(b))
+    return n_both - n_all >= threshold * n_all - ROUNDING and aligns(a, b, threshold)

@@ -48,7 +48,8 @@ def plain_classes(texts: dict[int, str]) -> dict[int, int]:
         for shingle in own:
             holders[shingle].add(doc_id)
     pairs = {pair for group in set(map(frozenset, holders.values())) for pair in combinations(sorted(group), 2)}
-    alike = (pair for pair in pairs if 0.8 <= len(shingles[pair[0]]) / len(shingles[pair[1]]) <= 1.25)
+    sets = {doc_id: set(own) for doc_id, own in shingles.items()}
+    alike = ((a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8)
     return least_of_component(texts, [(a, b) for a, b in alike if similarity(shingles[a], shingles[b]) >= 0.8])
 
 
@@ -102,7 +103,7 @@ def test_crowded_buckets_lose_no_link_and_gain_none(spark, either_route):
     assert sorted(map(tuple, found)) == [(i, least, sizes[least], i == least) for i, least in expected.items()]
 
 
-def test_odd_rows_long_texts_and_moved_passages(spark):
+def test_odd_rows_long_texts_moved_passages_and_shared_filler(spark):
     long_text, first, second = prose("long", 70_000), prose("first", 300), prose("second", 300)
     rows = [
         *enumerate(ODD_TEXTS),
@@ -113,13 +114,16 @@ def test_odd_rows_long_texts_and_moved_passages(spark):
         (14, f"{second} {first}"),
         *[(15, "two words")] * 3,
         (15, "an id used twice"),
+        (16, prose("own", 100) + " buy now" * 1000),
+        (17, prose("another", 100) + " buy now" * 1000),
         (None, "Two\nwords"),
         (None, "only this has no id"),
     ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert [row["doc_id"] for row in records(kept.sort("doc_id"))] == [None, 0, 3, 4, 5, 6, 10, 12, 13, 14, 15, 15]
+    kept_ids = [row["doc_id"] for row in records(kept.sort("doc_id"))]
+    assert kept_ids == [None, 0, 3, 4, 5, 6, 10, 12, 13, 14, 15, 15, 16, 17]
 
 
 def test_an_empty_table(spark):
