@@ -27,18 +27,24 @@ def _about(df: DataFrame, n_rows: int, total: int, *key: str) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(*key), F.lit(max(total, 1))) < n_rows)
 
 
+def _pick_form(chance: random.Random) -> tuple[str | None, str]:
+    """A kind of personal data with one of its layouts, or no kind with a harmless layout or just a word."""
+    kind = chance.choice([*PERSONAL_FORMS, "email", "phone", "card", *[None] * 6])
+    return kind, chance.choice(PERSONAL_FORMS[kind] if kind else HARMLESS_FORMS if chance.random() < 0.85 else ("W",))
+
+
 def _made_up_examples(text: str, n_examples: int) -> Iterator[tuple[str, list[Span]]]:
-    """Passages of `text` around one or two made-up values, which may be personal, harmless or just a word."""
+    """Passages of `text` around a made-up value, two different ones, or two alike as in a list."""
     chance, words = random.Random(text), text.split()
     for _ in range(n_examples):
         at = chance.randint(0, len(words))
         before, after = " ".join(words[max(0, at - chance.randint(0, 8)) : at]), " ".join(words[at : at + 12])
         names = re.findall("[A-Za-z]{1,14}", f"{before} {after}")
         inserted, spans = " ", []
-        for kind in chance.choices([*PERSONAL_FORMS, "email", "phone", *[None] * 6], k=chance.choice((1, 1, 2))):
-            forms = PERSONAL_FORMS[kind] if kind else HARMLESS_FORMS if chance.random() < 0.85 else ("W",)
+        first, other = _pick_form(chance), _pick_form(chance)
+        for kind, form in chance.choices([[first], [first, other], [first, first]], weights=(3, 1, 2))[0]:
             inserted += chance.choice(_OPENERS)
-            value = made_up_value(chance.choice(forms), names, chance)
+            value = made_up_value(form, names, chance)
             spans += [Span(kind, len(inserted), len(inserted) + len(value))] if kind else []
             inserted += f"{value}{chance.choice(_CLOSERS)} "
         room = max(0, min(len(before), TRAINING_CHARS // 2, TRAINING_CHARS - len(inserted)))

@@ -39,11 +39,12 @@ RULES = (
     Rule("email", "@", r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"),
     Rule("ip", string.digits, r"([0-9]++(?:\.[0-9]++){3})|[0-9]+", _has_byte_parts),
     Rule("card", string.digits, r"([0-9](?:[ -]?[0-9])+)", lambda value: 14 <= len(_digits(value)) <= 19, _passes_luhn),
-    Rule("phone", "+", r"(\+[ ().0-9-]+[0-9])", lambda value: 10 <= len(_digits(value)) <= 15),
+    Rule("phone", "+", r"(\+[0-9][ ().0-9-]+[0-9])", lambda value: 10 <= len(_digits(value)) <= 15),
 )
 BASE_KINDS = tuple(rule.kind for rule in RULES)
 
-# Layouts of made-up values: 9 is a digit, B a number up to 255, H a hex digit, W a word and T a top-level domain.
+# Layouts of made-up values: 9 is a digit, B a number up to 255, H a hex digit, W a word, T a top-level domain and
+# K a jumble of letters and digits.
 PERSONAL_FORMS = {
     "email": ("W@W.T", "W.W@W.T", "W.99@W9.W.T", "W_W9@W-W.T", "W [at] W [dot] T", "W(at)W.T", "W.W[at]W.T"),
     "ip": ("B.B.B.B", "B.B.B.B", "B[.]B[.]B[.]B", "HHHH:HHHH:HHHH:HHH:HHHH:HH:HHHH:HHHH"),
@@ -66,6 +67,7 @@ HARMLESS_FORMS = (
     "$B.99", "9,999,999", "9 999 999", "B.9%", "+B", "-9.999999", "9 + 9 = 99", "9.9", "9.9.", "v9.99.9", "B.B.B",
     "[B]", "[W]", "(W)", "W9", "W-B", "@W", "W @ W", "W.T", "www.W.T/W", "https://W.W.T/B", "W.W()", "W_W", "W: B",
     "HHHHHHHH", '"HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH"', "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH",
+    "K", "KK", "W=K", "W_W=KK",
 )
 _TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "co.uk", "io")
 
@@ -90,10 +92,15 @@ def made_up_value(form: str, words: list[str], chance: random.Random) -> str:
             return chance.choice(words)
         return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9)))
 
+    def jumble() -> str:
+        letters = chance.choice((string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters))
+        return "".join(chance.choices(letters + string.digits, k=chance.randint(6, 14)))
+
     fillers = {
         "9": lambda: chance.choice(string.digits),
         "B": lambda: str(chance.randrange(chance.choice((10, 100, 256, 256)))),
         "H": lambda: chance.choice("0123456789abcdef"),
+        "K": jumble,
         "W": word,
         "T": lambda: chance.choice(_TOP_LEVEL_DOMAINS),
     }
