@@ -3,6 +3,9 @@
 import os
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.storage import Location
 from tallyhouse.sources.tables import Table
 
 DOCUMENTS = Table("documents", ("doc_id",), "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -12,6 +15,12 @@ BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents. A table with fewer files or row groups than there are cores is dealt out to all of them."""
+    n_parts = Location(spark, DOCUMENTS.path(data_dir)).parquet_parts()
+    return DOCUMENTS.read(spark, data_dir, spread=n_parts < spark.sparkContext.defaultParallelism)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, which defaults to the environment variable `TOKENIZER_DIR`."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.exact_duplicates import exact_duplicate_groups
-from tallyhouse.llm.inputs import BYTE_BPE_FILE, DOCUMENTS, PIECE_MODEL_FILE, tokenizer_file
+from tallyhouse.llm.inputs import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_documents, tokenizer_file
 from tallyhouse.llm.language import identify_languages, train_language_model
 from tallyhouse.llm.licences import scan_licences
 from tallyhouse.llm.line_frequency import remove_frequent_lines
@@ -33,14 +33,14 @@ def _span_report(base_spans: Column, spans: Column, base_kinds: Sequence[str]) -
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens that all have the corpus's mix of sources."""
-    pieces = pack_documents(DOCUMENTS.read(spark, data_dir), tokenizer_file(BYTE_BPE_FILE))
+    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_file(BYTE_BPE_FILE))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the third of them that is marked as held out."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -48,7 +48,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: what the patterns prove, and what the tagger adds."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     found = find_personal_data(docs, train_tagger(labelled_examples(docs)))
     return found.select("doc_id", *_span_report(F.col("base_spans"), F.col("spans"), BASE_KINDS))
 
@@ -58,7 +58,7 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = F.col("licences")
     best = F.get(found, F.array_position(found["dice"], F.array_max(found["dice"])).cast("int") - 1)
     spans = F.transform(found, lambda match: F.concat_ws(":", match["licence"], match["start"], match["end"]))
-    return scan_licences(DOCUMENTS.read(spark, data_dir)).select(
+    return scan_licences(read_documents(spark, data_dir)).select(
         "doc_id",
         best["licence"].alias("licence"),
         best["dice"].alias("dice"),
@@ -70,7 +70,7 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the SentencePiece ids of every document, and of the text that they decode to."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL_FILE))
-    return decode_pieces(encode_pieces(DOCUMENTS.read(spark, data_dir), model), model).select(
+    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -82,23 +82,23 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document: assignments, access keys and long hex strings, and known credential formats."""
     base_kinds = [rule.kind for rule in BASE_RULES]
     base_spans = F.filter("secrets", lambda span: span["kind"].isin(base_kinds))
-    found = scan_secrets(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+    found = scan_secrets(read_documents(spark, data_dir).select("doc_id", "text"))
     return found.select("doc_id", *_span_report(base_spans, F.col("secrets"), base_kinds))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, at a similarity of 0.8 over runs of five words."""
-    return near_duplicate_classes(DOCUMENTS.read(spark, data_dir)).select("doc_id", "class_id", "class_size", "kept")
+    return near_duplicate_classes(read_documents(spark, data_dir)).select("doc_id", "class_id", "class_size", "kept")
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of all with the same text apart from white space."""
-    return exact_duplicate_groups(DOCUMENTS.read(spark, data_dir)).drop("n_rows", "key")
+    return exact_duplicate_groups(read_documents(spark, data_dir)).drop("n_rows", "key")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word and repetition counts, and whether it passes them and survives losing frequent lines."""
-    cleaned = remove_frequent_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text", "source"))
+    cleaned = remove_frequent_lines(read_documents(spark, data_dir).select("doc_id", "text", "source"))
     base_failed = is_short_or_repetitive(F.col("statistics"))
     return cleaned.withColumn("statistics", text_statistics(whole_text())).select(
         "doc_id",
