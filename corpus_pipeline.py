@@ -1,19 +1,21 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py TABLES TARGET`.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns of `documents`. Null, empty and repeated rows are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.exact_duplicates import drop_exact_duplicates
-from tallyhouse.llm.inputs import BYTE_BPE_FILE, DOCUMENTS, tokenizer_file
+from tallyhouse.llm.inputs import BYTE_BPE_FILE, read_documents, tokenizer_file
 from tallyhouse.llm.language import keep_identified, train_language_model
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.personal_data import labelled_examples, redact_personal_data, train_tagger
-from tallyhouse.session import stored
+from tallyhouse.session import build_session, stored
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
