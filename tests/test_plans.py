@@ -6,9 +6,12 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import all_queries
-from tallyhouse.plans.feeds.reports import build_feeds
+from tallyhouse.operators.skew import HOT_ROWS_SETTING
+from tallyhouse.plans.feed_rows.ranking import publishable_keys
+from tallyhouse.plans.feeds.reports import QUERY_RUN_TIME, build_feeds, publish_reports
 from tallyhouse.plans.feeds.schedule import Schedule
 from tallyhouse.session import shared_folder
 from tallyhouse.sources import tables
@@ -60,6 +63,32 @@ def test_feed_files_are_thinned_then_shuffled_once_and_split_once(spark, sample_
     assert plan.count("regexp_extract_all(coalesce(csv_text") == 1
 
 
+def counting_reads(df, column):
+    """The table with a column that counts how often it is read, and a function that gives the passes so far."""
+    n_read, n_rows = df.sparkSession.sparkContext.accumulator(0), df.count()
+
+    @F.arrow_udf(df.schema[column].dataType)
+    def counted(values: pa.Array) -> pa.Array:
+        n_read.add(len(values))
+        return values
+
+    return df.withColumn(column, counted.asNondeterministic()(column)), lambda: n_read.value / n_rows
+
+
+def test_reports_read_the_content_of_the_files_once(spark, awkward_dir, tmp_path):
+    files, passes = counting_reads(FEED_FILES.read(spark, awkward_dir), "csv_text")
+    publish_reports(files, str(tmp_path), QUERY_RUN_TIME).collect()
+    assert passes() == 1
+
+
+@pytest.mark.parametrize("hot_rows", ["20", "1100"], ids=["mostly hot", "one hot feed"])
+def test_hot_feeds_are_cut_in_three_passes_at_most(spark, awkward_dir, hot_rows):
+    rows, passes = counting_reads(tables.FEED_ROWS.read(spark, awkward_dir), "advertiser")
+    with session_settings(spark, {HOT_ROWS_SETTING: hot_rows}):
+        publishable_keys(rows).collect()
+    assert 1 < passes() <= 3
+
+
 def test_a_single_run_scans_only_its_own_arrivals(spark, sample_dir, plan_of):
     schedule = Schedule(FEED_RUNS.read(spark, sample_dir))
     plan = plan_of(schedule.files_of(FEED_FILES.read(spark, sample_dir), schedule.times[5:6]))
