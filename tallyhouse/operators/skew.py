@@ -202,8 +202,9 @@ def per_group(
         return recipe(df, WholeGroups(by))
     # A few small groups beside the hot ones are not worth another scan of the table.
     hot_rows = df if is_mostly_hot else df.where(is_hot)
+    ordinary = None if is_mostly_hot else recipe(df.where(~is_hot), WholeGroups(by))
     hot = recipe(stored(hot_rows, "hot-groups") if store_hot else hot_rows, SlicedGroups(by))
-    return hot if is_mostly_hot else recipe(df.where(~is_hot), WholeGroups(by)).unionByName(hot)
+    return hot if ordinary is None else ordinary.unionByName(hot)
 
 
 def _width(value: Column, data_type: DataType) -> Column:
