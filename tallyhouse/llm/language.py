@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.labels import recode
 from tallyhouse.llm.batches import map_batches
 from tallyhouse.llm.rows import whole_text
+from tallyhouse.session import stored
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
@@ -119,9 +121,10 @@ class LanguageModel(NamedTuple):
 
 def _sample(labelled: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
     """Up to `per_language` distinct texts of each language, with their `rank`. About twice as many are shuffled."""
-    rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([2.0 * per_language / size for size in sizes.values()]))
+    rate = recode("lang", {lang: 2.0 * per_language / size for lang, size in sizes.items()})
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
-    drawn = labelled.where(draw < rates[F.col("lang")]).select("lang", "text").distinct()
+    is_drawn = (draw < rate) & F.col("text").rlike(r"\p{L}")
+    drawn = labelled.where(is_drawn).select("lang", "text").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
     return drawn.withColumn("rank", rank).where(F.col("rank") <= per_language)
 
@@ -159,20 +162,21 @@ def train_language_model(
     list form one further family. With no usable row, the model calls everything `und`. More than MAX_LANGUAGES
     labels, or a model of more than MAX_MACHINES machines (64 KiB each), is an error.
     """
-    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    labelled = docs.where(F.isnotnull("lang")).select("doc_id", "text", "lang")
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"`lang` has more than {MAX_LANGUAGES} different values.")
+    sample = stored(_sample(labelled, sizes, per_language), "language-sample") if sizes else labelled
     family_of = {lang: family for family, members in families.items() for lang in members}
     relatives: dict[str | None, tuple[str, ...]] = {}
-    for lang in sorted(sizes):
+    for (lang,) in sorted(sample.select("lang").distinct().collect()):
         relatives[family_of.get(lang)] = (*relatives.get(family_of.get(lang), ()), lang)
     fields = [list(relatives.values()), *([(lang,) for lang in family] for family in relatives.values())]
     duels = [list(combinations(rivals, 2)) for rivals in fields]
     all_duels = [duel for field in duels for duel in field]
-    if len(sizes) > MAX_LANGUAGES or len(all_duels) > MAX_MACHINES:
-        raise ValueError("There are too many languages, or too many in one family.")
-    weights = np.zeros((0, _N_FEATURES), np.float32)
-    if all_duels:
-        weights = _fit_machines(_sample(labelled, sizes, per_language), all_duels, per_language)
+    if len(all_duels) > MAX_MACHINES:
+        raise ValueError("A family has too many languages; divide it in `families`.")
+    weights = _fit_machines(sample, all_duels, per_language) if all_duels else np.zeros((0, _N_FEATURES), np.float32)
     between, *within = map(Tournament, fields, np.split(weights, np.cumsum([len(field) for field in duels])[:-1]))
     return LanguageModel(between, within)
 
