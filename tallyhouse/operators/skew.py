@@ -35,6 +35,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size above which a table is not broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class _Census(NamedTuple):
     """A test for the rows of hot groups, if there are any, and whether they leave only a few small groups."""
 
@@ -222,8 +227,7 @@ def _width(value: Column, data_type: DataType) -> Column:
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table against the broadcast limit."""
     width = sum((_width(df[field.name], field.dataType) for field in df.schema), F.lit(0))
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (df.agg(F.sum(width)).first()[0] or 0) <= limit
+    return (df.agg(F.sum(width)).first()[0] or 0) <= broadcast_bytes(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
