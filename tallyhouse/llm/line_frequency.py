@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import let
 from tallyhouse.functions.text import lower_case
-from tallyhouse.llm.rows import document_key, whole_text
+from tallyhouse.llm.rows import document_key, spare_names, whole_text
 from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.session import stored
 
-ADDED_COLUMNS = ("clean_text", "n_removed_lines", "removed_chars", "depleted")
-
 
 class LineLimits(NamedTuple):
     """How many documents of a host may hold a line, and how much a document must keep of its lines' characters.
@@ -45,6 +43,19 @@ def _frequent_lines(outlines: DataFrame, lines: DataFrame, limits: LineLimits) -
     return with_limit.where(F.isnull("limit") | (F.col("n_docs") > F.col("limit"))).select("host", "line")
 
 
+def _sum_of(sizes: Column) -> Column:
+    return F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
+
+
+def _removals(lines: DataFrame, frequent: DataFrame, limits: LineLimits) -> DataFrame:
+    """For each document with frequent lines: their `places`, the characters `lost`, and whether it is `depleted`."""
+    removed = F.collect_set(F.struct("place", "size"))
+    doomed = lines.join(broadcast_if_small(frequent), ["host", "line"], "left_semi").groupBy("key", "host", "total")
+    losses = doomed.agg(removed["place"].alias("places"), _sum_of(removed["size"]).alias("lost"))
+    needed = F.greatest(F.col("total") * limits.kept_share, F.lit(limits.kept_chars))
+    return losses.withColumn("depleted", F.col("total") - F.col("lost") < needed).drop("total")
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     def others(lines: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda at: lines[at])
@@ -65,31 +76,20 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     identity = document_key().alias("key"), F.xxhash64(host).alias("host")
     line_sizes = F.transform(F.split(whole_text(), "\n"), lambda line: F.length(line))
     outlines = docs.select(*identity, line_hashes(whole_text()).alias("lines"), line_sizes.alias("sizes"))
-    outlines = stored(outlines, "line-hashes")
-    lines = outlines.select("key", "host", "sizes", F.posexplode("lines").alias("place", "line"))
+    outlines = stored(outlines.withColumn("total", _sum_of(F.col("sizes"))), "line-hashes")
+    lines = outlines.select("key", "host", "sizes", "total", F.posexplode("lines").alias("place", "line"))
     lines = lines.where(F.isnotnull("line")).withColumn("size", F.col("sizes")[F.col("place")]).drop("sizes")
     frequent = stored(_frequent_lines(outlines, lines, limits), "frequent-lines")
-    removals = (
-        lines.join(broadcast_if_small(frequent), ["host", "line"], "left_semi")
-        .groupBy("key", "host")
-        .agg(F.map_from_entries(F.collect_set(F.struct("place", "size"))).alias("removed"))
-        .select(
-            "key",
-            "host",
-            F.map_keys("removed").alias("places"),
-            F.aggregate(F.map_values("removed"), F.lit(0), lambda total, size: total + size).alias("lost"),
-        )
-    )
-    rows = docs.drop(*ADDED_COLUMNS).select(F.struct("*").alias("row"), *identity)
-    joined = rows.join(broadcast_if_small(stored(removals, "removed-lines")), ["key", "host"], "left")
-
-    text, places, lost = F.col("row.text"), F.col("places"), F.col("lost")
-    before = F.length(F.replace(text, F.lit("\n")))
-    is_depleted = before - lost < F.greatest(before * limits.kept_share, F.lit(limits.kept_chars))
-    additions = F.struct(
-        F.when(places.isNull(), text).otherwise(_without_lines(text, places)).alias("clean_text"),
-        F.coalesce(F.array_size(places), F.lit(0)).cast("long").alias("n_removed_lines"),
-        F.coalesce(lost, F.lit(0)).cast("long").alias("removed_chars"),
-        (lost.isNotNull() & is_depleted).alias("depleted"),
+    owner, loss = spare_names(docs, "owner", "loss")
+    removals = stored(_removals(lines, frequent, limits), "removed-lines").select(
+        F.struct("key", "host").alias(owner), F.struct("places", "lost", "depleted").alias(loss)
     )
-    return joined.select("row", additions.alias("added")).select("row.*", "added.*")
+    keyed, removals = docs.withColumn(owner, F.struct(*identity)), broadcast_if_small(removals)
+    text, places = F.col("text"), F.col(loss)["places"]
+    additions = {
+        "clean_text": F.when(places.isNull(), text).otherwise(_without_lines(text, places)),
+        "n_removed_lines": F.coalesce(F.array_size(places), F.lit(0)).cast("long"),
+        "removed_chars": F.coalesce(F.col(loss)["lost"], F.lit(0)).cast("long"),
+        "depleted": F.coalesce(F.col(loss)["depleted"], F.lit(False)),
+    }
+    return keyed.join(removals, keyed[owner] == removals[owner], "left").withColumns(additions).drop(owner, loss)

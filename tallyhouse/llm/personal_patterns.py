@@ -60,7 +60,7 @@ PERSONAL_FORMS = {
     ),
     "ssn": ("999-99-9999",),
 }
-# Layouts of dates, amounts, versions, references and markup, which look similar but say nothing about a person.
+# Layouts of dates, amounts, versions, citations and markup, which look similar but say nothing about a person.
 HARMLESS_FORMS = (
     "B", "9999", "99999", "9999999", "999999999", "B B", "9999 9999", "B, B, B", "9999-9999", "B-B", "(9999)", "(B)",
     "9999-99-99", "99/99/9999", "99.99.9999", "99-99-9999", "99:99", "99:99:99", "9999-99-99 99:99",

@@ -98,9 +98,10 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word and repetition counts, and whether it passes them and survives losing frequent lines."""
-    cleaned = remove_frequent_lines(read_documents(spark, data_dir).select("doc_id", "text", "source"))
+    # With the counts taken first, no text is needed where the documents meet their removed lines.
+    counted = read_documents(spark, data_dir).withColumn("statistics", text_statistics(whole_text()))
     base_failed = is_short_or_repetitive(F.col("statistics"))
-    return cleaned.withColumn("statistics", text_statistics(whole_text())).select(
+    return remove_frequent_lines(counted).select(
         "doc_id",
         "statistics.*",
         base_failed.alias("base_failed"),

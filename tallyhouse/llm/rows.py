@@ -12,6 +12,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def spare_names(df: DataFrame, *stems: str) -> list[str]:
+    """Names for working columns that none of the caller's columns has."""
+    prefix = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in df.columns))
+    return [prefix + stem for stem in stems]
+
+
 def document_key() -> Column:
     """A short value that stands for a document in joins, even where ids are null or used twice.
 

@@ -28,7 +28,7 @@ ODD_TEXTS = (
 CLASHING_NAMES = (
     "row", "key", "ids", "decoded", "score", "lang_pred", "spans", "base_spans", "secrets", "licences", "kept", "salt",
     "chunk", "node", "label", "host", "lines", "places", "clean_text", "queue", "position", "rank", "n_rows", "a.b",
-    "satisfies", "added", "lost", "folded", "draw",
+    "maps", "slot", "lost", "folded", "draw", "_hits", "_owner", "__loss",
 )
 
 
@@ -64,6 +64,9 @@ def assert_matches_statement(df: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(rows_of(df), expected.fetchall())
 
 
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_no_python(df: DataFrame) -> None:
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "InArrow", "InPandas"))
+    assert not any(word in plan_of(df) for word in ("Python", "InArrow", "InPandas"))
