@@ -104,7 +104,9 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
             index = trigram_index(docs, (trigram for query in queries.values() for trigram in query.trigrams()))
         hits = stored(candidates(index, list(queries.values())), "secret-candidates")
         rows = rows.join(broadcast_if_small(hits), F.col("row.doc_id") == hits["doc_id"], "left")
-        is_candidate |= {rule: F.isnull("row.doc_id") | F.col("satisfies")[i] for i, rule in enumerate(queries)}
+        # A null here would not stop the pattern from being run, so the answer has to be a definite no.
+        unlisted = F.isnull("row.doc_id")
+        is_candidate |= {rule: F.coalesce(F.col("satisfies")[i], unlisted) for i, rule in enumerate(queries)}
     verified = (_verify(F.col("row.text"), number, rule, is_candidate[rule]) for number, rule in enumerate(rules))
     in_order = F.sort_array(F.flatten(F.transform(F.array_compact(F.array(*verified)), _spans)))
     secrets = F.transform(in_order, lambda span: F.struct(span["kind"], span["start"], span["end"]))
