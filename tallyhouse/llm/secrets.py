@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import let
-from tallyhouse.llm.trigrams import ANY_TEXT, candidates, trigram_index, trigram_query
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.llm.rows import spare_names
+from tallyhouse.llm.trigrams import ANY_TEXT, candidate_maps, is_listed, slot_of, trigram_index, trigram_query
+from tallyhouse.operators.skew import broadcast_bytes
 from tallyhouse.session import stored
 
 _TOTALS_AT_ONCE = 512
@@ -91,23 +92,25 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     Matches are leftmost and do not overlap within a rule; they are ordered by start and then by rule. A rule with
     mandatory trigrams is verified only on the documents that the postings give, and any other rule reads every text.
     No rule may match the empty string. Pass a stored `trigram_index` of the same documents to save building one.
+    The candidates travel to the texts as bit maps that are folded to fit the broadcast limit, so no text is shuffled.
 
     Texts of any length are scanned whole, and a null or empty one has no secrets. Every row is returned once, so
     repeated rows and empty tables pass through. A row with a null id is a candidate for all rules. Other columns are
     kept, except one that is already named `secrets`.
     """
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
-    rows = docs.drop("secrets").select(F.struct("*").alias("row"))
-    is_candidate = dict.fromkeys(rules, F.lit(True))
+    is_candidate, doc_id, (hits,) = dict.fromkeys(rules, F.lit(True)), F.col("doc_id"), spare_names(docs, "hits")
     if queries:
         if index is None:
             index = trigram_index(docs, (trigram for query in queries.values() for trigram in query.trigrams()))
-        hits = stored(candidates(index, list(queries.values())), "secret-candidates")
-        rows = rows.join(broadcast_if_small(hits), F.col("row.doc_id") == hits["doc_id"], "left")
-        # A null here would not stop the pattern from being run, so the answer has to be a definite no.
-        unlisted = F.isnull("row.doc_id")
-        is_candidate |= {rule: F.coalesce(F.col("satisfies")[i], unlisted) for i, rule in enumerate(queries)}
-    verified = (_verify(F.col("row.text"), number, rule, is_candidate[rule]) for number, rule in enumerate(rules))
+        n_slots = max(1, broadcast_bytes(docs.sparkSession) // (8 * (len(queries) + 2)))
+        slots = stored(candidate_maps(index, list(queries.values()), n_slots), "secret-candidates")
+        slots = F.broadcast(slots.select(F.struct("*").alias(hits)))
+        docs = docs.join(slots, F.col(hits)["slot"] == slot_of(doc_id, n_slots), "left")
+        for number, rule in enumerate(queries):
+            # A null would not stop the pattern from being run, so a missing map has to be a definite no.
+            is_candidate[rule] = F.coalesce(is_listed(doc_id, F.col(hits)["maps"][number]), doc_id.isNull())
+    verified = (_verify(F.col("text"), number, rule, is_candidate[rule]) for number, rule in enumerate(rules))
     in_order = F.sort_array(F.flatten(F.transform(F.array_compact(F.array(*verified)), _spans)))
     secrets = F.transform(in_order, lambda span: F.struct(span["kind"], span["start"], span["end"]))
-    return rows.select("row", secrets.alias("secrets")).select("row.*", "secrets")
+    return docs.withColumn("secrets", secrets).drop(hits)

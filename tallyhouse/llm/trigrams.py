@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import lower_case
 
 _BLOCK_BITS = 6
-_BLOCK_DOCS = 1 << _BLOCK_BITS
 # A part of a pattern is spelled out only while it matches at most this many different strings.
 _MAX_SPELLINGS = 8
 _PRINTABLE = range(ord(" "), ord("~") + 1)
@@ -117,6 +116,14 @@ def trigram_query(pattern: str) -> Query:
     return _read_sequence(map(_read, tree)).query
 
 
+def _block_of(doc_id: Column) -> Column:
+    return F.shiftright(doc_id.cast("long"), _BLOCK_BITS)
+
+
+def _place_of(doc_id: Column) -> Column:
+    return F.pmod(doc_id.cast("long"), F.lit(1 << _BLOCK_BITS)).cast("int")
+
+
 def trigram_index(docs: DataFrame, vocabulary: Iterable[str] | None = None) -> DataFrame:
     """The postings (`trigram`, `block`, `bits`) of the lower-cased texts of all rows that have a `doc_id`.
 
@@ -128,13 +135,13 @@ def trigram_index(docs: DataFrame, vocabulary: Iterable[str] | None = None) -> D
         held = F.array_distinct(F.regexp_extract_all(folded, F.lit("(?=([ -~]{3}))"), 1))
     else:
         held = F.filter(F.lit(sorted(set(vocabulary))).cast("array<string>"), lambda trigram: folded.contains(trigram))
-    doc_id = F.col("doc_id").cast("long")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, F.lit(_BLOCK_DOCS)).cast("int"))
+    doc_id = F.col("doc_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _place_of(doc_id))
     return (
         docs.where(doc_id.isNotNull())
         .select("doc_id", lower_case("text").alias("folded"))
         .select("doc_id", F.explode(held).alias("trigram"))
-        .groupBy("trigram", F.shiftright(doc_id, _BLOCK_BITS).alias("block"))
+        .groupBy("trigram", _block_of(doc_id).alias("block"))
         .agg(F.bit_or(bit).alias("bits"))
     )
 
@@ -146,15 +153,23 @@ def _evaluate(term: Query | str, postings: Column) -> Column:
     return reduce(lambda left, right: left.bitwiseAND(right) if term.needs_all else left.bitwiseOR(right), bit_maps)
 
 
-def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """Each `doc_id` that satisfies a query, with `satisfies`, a flag for each. No query may be ANY_TEXT."""
+def candidate_maps(index: DataFrame, queries: Sequence[Query], n_slots: int) -> DataFrame:
+    """Intersect the postings into at most `n_slots` rows of `maps`, one for each query. None may be ANY_TEXT.
+
+    Blocks that fall into the same `slot` are merged. That can add candidates, but never loses one.
+    """
     wanted = sorted({trigram for query in queries for trigram in query.trigrams()})
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "bits"))).alias("postings")
     blocks = index.where(F.col("trigram").isin(wanted)).groupBy("block").agg(postings)
-    answers = blocks.select("block", F.array(*(_evaluate(query, F.col("postings")) for query in queries)).alias("maps"))
-    place = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DOCS - 1))).alias("place")
-    flagged = answers.select("*", place).select(
-        (F.shiftleft("block", _BLOCK_BITS) + F.col("place")).alias("doc_id"),
-        F.transform("maps", lambda bits: F.getbit(bits, "place") == 1).alias("satisfies"),
-    )
-    return flagged.where(F.array_contains("satisfies", True))
+    maps = F.array(*(F.bit_or(_evaluate(query, F.col("postings"))) for query in queries))
+    slots = blocks.groupBy(F.pmod("block", F.lit(n_slots)).alias("slot")).agg(maps.alias("maps"))
+    return slots.where(F.exists("maps", lambda bits: bits != 0))
+
+
+def slot_of(doc_id: Column, n_slots: int) -> Column:
+    return F.pmod(_block_of(doc_id), F.lit(n_slots))
+
+
+def is_listed(doc_id: Column, bits: Column) -> Column:
+    """Whether a map of the document's slot lists it; null if there is no map."""
+    return F.getbit(bits, _place_of(doc_id)) == 1
