@@ -5,6 +5,7 @@ than those they were trained on. Arrays are laid out as (position, feature, wind
 product over many windows. Tag 0 is outside any span; tags 2k + 1 and 2k + 2 begin and continue a span of kind k.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -19,6 +20,7 @@ TRAINING_CHARS = 72
 _HIDDEN, _EMBEDDED, _N_SYMBOLS = 16, 10, 128
 _WINDOWS_AT_ONCE, _TRAINING_BATCH = 512, 48
 _LEARNING_RATE, _MAX_GRADIENT_NORM = 0.03, 5.0
+_CACHE_LINE_BYTES = 64
 _BLANK = ord(" ")
 # The ASCII character that stands for each Unicode category, or class of categories.
 _STAND_INS = {"Lu": "X", "L": "x", "M": "x", "Nd": "0", "Pd": "-", "Z": " "}
@@ -52,27 +54,41 @@ def _symbols(text: str) -> np.ndarray:
     return np.maximum(symbols, _BLANK)
 
 
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An array that starts on a cache line, on which vector instructions run up to twice as fast."""
+    n_bytes = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(n_bytes + _CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE_BYTES
+    return memory[start : start + n_bytes].view(dtype).reshape(shape)
+
+
 def _emissions(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
     """The score of each tag at each position. Both directions advance together; `trace` gets what training needs."""
-    n_chars, n_windows = symbols.shape
-    state = np.zeros((2, _HIDDEN + _EMBEDDED + 1, n_windows), weights.gates.dtype)
+    (n_chars, n_windows), n_tags = symbols.shape, len(weights.bias)
+
+    def buffer(*shape: int) -> np.ndarray:
+        return _aligned_zeros((*shape, n_windows), weights.gates.dtype)
+
+    state, gates, scores = buffer(2, _HIDDEN + _EMBEDDED + 1), buffer(3, 2, _HIDDEN), buffer(2, n_tags)
     state[:, -1] = 1
-    hidden, cell = state[:, :_HIDDEN], np.zeros((2, _HIDDEN, n_windows), state.dtype)
-    emissions = np.tile(weights.bias[:, None], (n_chars, 1, n_windows))
+    hidden, (proposal, admit, reveal), sigmoids = state[:, :_HIDDEN], gates, gates[1:]
+    cell, squashed = buffer(2, 2, _HIDDEN)
+    by_gate = np.stack(np.split(weights.gates, 3, axis=1))
+    emissions = np.empty((n_chars, n_tags, n_windows), state.dtype)
+    emissions[:] = weights.bias[:, None]
     for step in range(n_chars):
         weights.embedding.take(symbols[step], axis=1, out=state[0, _HIDDEN:-1], mode="clip")
         weights.embedding.take(symbols[~step], axis=1, out=state[1, _HIDDEN:-1], mode="clip")
-        gates = weights.gates @ state
-        np.tanh(gates, out=gates)
-        gates[:, _HIDDEN:] *= 0.5
-        gates[:, _HIDDEN:] += 0.5
-        change = gates[:, :_HIDDEN] - cell
-        cell += gates[:, _HIDDEN : 2 * _HIDDEN] * change
-        squashed = np.tanh(cell)
+        np.tanh(np.matmul(by_gate, state, out=gates), out=gates)
+        sigmoids *= 0.5
+        sigmoids += 0.5
         if trace is not None:
-            trace.append((state.copy(), gates, change, squashed))
-        np.multiply(gates[:, 2 * _HIDDEN :], squashed, out=hidden)
-        forward, backward = weights.output @ hidden
+            trace.append((state.copy(), np.concatenate(gates, axis=1), cell.copy()))
+        proposal -= cell
+        proposal *= admit
+        cell += proposal
+        np.multiply(reveal, np.tanh(cell, out=squashed), out=hidden)
+        forward, backward = np.matmul(weights.output, hidden, out=scores)
         emissions[step] += forward
         emissions[~step] += backward
     return emissions
@@ -100,8 +116,10 @@ def _gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> Weigh
     """The gradient of the negative log-likelihood of `tags`, by backpropagation through time."""
     trace: list = []
     d_emissions, d_transitions = _crf_gradients(_emissions(weights, symbols, trace), weights.transitions, tags)
-    state, gates, change, squashed = map(np.stack, zip(*trace))
+    state, gates, cell_before = map(np.stack, zip(*trace))
     proposal, admit, reveal = np.split(gates, 3, axis=2)
+    change = proposal - cell_before
+    squashed = np.tanh(cell_before + admit * change)
     d_scores = np.stack([d_emissions, d_emissions[::-1]], axis=1)
     d_hidden = weights.output.swapaxes(1, 2) @ d_scores
     through_cell, retain = reveal * (1 - squashed**2), 1 - admit
