@@ -58,14 +58,11 @@ def ragged_range(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class WordMemo:
     """Tokenizes texts word by word, and works out each distinct word only once while memory allows.
 
-    `word_starts` marks the UTF-8 bytes before which no token can be in progress. `encode_words` turns words into
-    lists of ids.
+    `word_starts` marks the UTF-8 bytes before which no token can be in progress, and `encode_word` gives a word's ids.
     """
 
-    def __init__(
-        self, word_starts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[list[str]], pa.ListArray]
-    ):
-        self._word_starts, self._encode_words = word_starts, encode_words
+    def __init__(self, word_starts: Callable[[np.ndarray], np.ndarray], encode_word: Callable[[str], list[int]]):
+        self._word_starts, self._encode_word = word_starts, encode_word
         self._forget()
 
     def _forget(self) -> None:
@@ -80,13 +77,14 @@ class WordMemo:
         by_word = self._look_up(words)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, bounds)), by_word.values)
 
-    def _look_up(self, words: pa.Array, at_once: int = 4096) -> pa.ListArray:
+    def _look_up(self, words: pa.Array, at_once: int = 1024) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._forget()
         n_known = len(self._words)
         # Dictionary codes follow first appearance, so the known words keep theirs.
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = coded.dictionary
-        fresh = (self._words[at : at + at_once].to_pylist() for at in range(n_known, len(self._words), at_once))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, fresh)])
+        fresh = (self._words[at : at + at_once] for at in range(n_known, len(self._words), at_once))
+        encoded = (list(map(self._encode_word, some.to_numpy(zero_copy_only=False))) for some in fresh)
+        self._ids = pa.concat_arrays([self._ids, *(pa.array(ids, self._ids.type) for ids in encoded)])
         return self._ids.take(coded.indices[n_known:])

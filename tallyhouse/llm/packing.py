@@ -7,15 +7,14 @@ takes up the schedule with exactly the deficits that a single sequential packer
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.batches import WordMemo, flat_bytes, map_batches, ragged_range
+from tallyhouse.llm.batches import flat_bytes, map_batches, ragged_range
+from tallyhouse.llm.byte_pairs import BytePairTokenizer
 from tallyhouse.llm.rows import whole_text
 from tallyhouse.session import stored
 
@@ -27,8 +26,6 @@ PIECE_SCHEMA = (
 
 _CREDIT_PER_TOKEN = 1 << 16
 _LOT_TOKENS, _MIN_LOT_BITS = 1 << 24, 10
-# The last byte but one of every white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 class DeficitRoundRobin:
@@ -70,15 +67,6 @@ class DeficitRoundRobin:
         return sent(queue, elapsed), sent(queue, elapsed + 1), sent_before
 
 
-def _space_after_word(data: np.ndarray) -> np.ndarray:
-    """Marks spaces that follow anything but white space. A byte-level tokenizer always starts afresh there."""
-    starts = data == ord(" ")
-    starts[1:] &= data[:-1] > ord(" ")
-    for byte in _WIDE_SPACE_BYTES:
-        starts[2:] &= data[:-2] != byte
-    return starts
-
-
 def _binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)
     slices = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
@@ -87,22 +75,11 @@ def _binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
     """Each document's ids, stored as integers of the narrowest type that holds them, and that type."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    probe = Tokenizer.from_str(definition)
-    splitter = probe.pre_tokenizer
-    if probe.normalizer or not isinstance(splitter, pre_tokenizers.ByteLevel) or splitter.add_prefix_space:
-        raise ValueError("Packing needs a byte-level tokenizer that neither normalises texts nor adds a space.")
-    id_type = np.dtype("<u2" if max(probe.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
+    tokenizer = BytePairTokenizer(tokenizer_path)
+    id_type = np.dtype("<u2" if max(tokenizer.largest_id, end_id) < 1 << 16 else "<u4")
 
     def start_task():
-        tokenizer = Tokenizer.from_str(definition)
-
-        def encode_words(words: list[str]) -> pa.ListArray:
-            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(encoding.ids, pa.int32()))
-
-        memo = WordMemo(_space_after_word, encode_words)
+        memo = tokenizer.memo()
 
         def encode(texts: pa.Array) -> pa.Array:
             ids = memo.encode(texts)
@@ -195,6 +172,7 @@ def pack_documents(
     under the key None, or else the least weight. By default the MAX_QUEUES largest sources have a queue each, the
     rest share one, and all get their share of the corpus. A source that runs out leaves its share to the others.
 
+    The spelling of a special token in a text becomes that token, as the tokenizer has it by default.
     A null or empty text is just the end id, and a long one runs through many sequences. Every row is packed,
     repeated ones and those with a null id too. An empty table gives no pieces. Other columns are ignored.
     """

@@ -148,8 +148,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         return is_space & ~np.roll(is_space, 1) & words_stand_alone
 
     def start_task():
-        encoder = PrefixTableEncoder(model)
-        memo = WordMemo(word_starts, lambda words: pa.array(list(map(encoder.encode, words)), pa.list_(pa.int32())))
+        memo = WordMemo(word_starts, PrefixTableEncoder(model).encode)
         return lambda texts: memo.encode(pc.replace_substring(texts, SPACE_MARK, " "))
 
     spaced = F.when(whole_text() == "", "").otherwise(F.concat(F.lit(" "), "text"))
