@@ -46,8 +46,8 @@ class Schedule:
         self.times = sorted(run[0] for run in runs.select("run_ts").collect())
         self.runs = F.broadcast(runs) if len(self.times) <= _BROADCAST_RUNS else broadcast_if_small(runs)
 
-    def with_settings(self, df: DataFrame, *settings: str, how: str = "inner") -> DataFrame:
-        return df.join(self.runs.select("run_ts", *settings), "run_ts", how)
+    def with_settings(self, df: DataFrame, *settings: str) -> DataFrame:
+        return df.join(self.runs.select("run_ts", *settings), "run_ts")
 
     def arrivals_of(self, rows: DataFrame, due: Sequence[datetime] | None = None) -> DataFrame:
         """The rows that belong to the `due` runs, by default to any run, with their `run_ts`.
