@@ -8,6 +8,8 @@ product over many windows. Tag 0 is outside any span; tags 2k + 1 and 2k + 2 beg
 import math
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ _HIDDEN, _EMBEDDED, _N_SYMBOLS = 16, 10, 128
 _WINDOWS_AT_ONCE, _TRAINING_BATCH = 512, 48
 _LEARNING_RATE, _MAX_GRADIENT_NORM = 0.03, 5.0
 _CACHE_LINE_BYTES = 64
+_ROUNDING = 0.05
 _BLANK = ord(" ")
 # The ASCII character that stands for each Unicode category, or class of categories.
 _STAND_INS = {"Lu": "X", "L": "x", "M": "x", "Nd": "0", "Pd": "-", "Z": " "}
@@ -75,7 +78,7 @@ def _emissions(weights: Weights, symbols: np.ndarray, trace: list | None = None)
     cell, squashed = buffer(2, 2, _HIDDEN)
     by_gate = np.stack(np.split(weights.gates, 3, axis=1))
     emissions = np.empty((n_chars, n_tags, n_windows), state.dtype)
-    emissions[:] = weights.bias[:, None]
+    so_far = [buffer(n_tags) + weights.bias[:, None]] * n_chars
     for step in range(n_chars):
         weights.embedding.take(symbols[step], axis=1, out=state[0, _HIDDEN:-1], mode="clip")
         weights.embedding.take(symbols[~step], axis=1, out=state[1, _HIDDEN:-1], mode="clip")
@@ -88,9 +91,8 @@ def _emissions(weights: Weights, symbols: np.ndarray, trace: list | None = None)
         proposal *= admit
         cell += proposal
         np.multiply(reveal, np.tanh(cell, out=squashed), out=hidden)
-        forward, backward = np.matmul(weights.output, hidden, out=scores)
-        emissions[step] += forward
-        emissions[~step] += backward
+        for at, score in zip((step, ~step), np.matmul(weights.output, hidden, out=scores)):
+            so_far[at] = np.add(so_far[at], score, out=emissions[at])
     return emissions
 
 
@@ -154,6 +156,24 @@ def best_paths(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags
 
 
+def may_hold_span(emissions: np.ndarray, transitions: np.ndarray, margin: int) -> np.ndarray:
+    """For each window, whether its best path can have a span between the margins; at a fraction of Viterbi's cost.
+
+    A run of tags is only on the best path if it scores no less than tag 0 would there. This bounds the gain of every
+    run at once, by granting each position its best tag together with the best transition into that tag.
+    """
+    moves = transitions - transitions[0, 0]
+    into = moves[1:].max(axis=0)
+    gains = reduce(np.maximum, (emissions[:, tag] + into[tag] for tag in range(1, len(into)))) - emissions[:, 0]
+    up_to = np.cumsum(gains, axis=0)
+    before = up_to - gains
+    before[1:] -= (moves[0] - into)[1:].max()
+    before[0] += into[1:].min()
+    before[len(before) - margin :] = np.inf
+    up_to[:-1] += moves[1:, 0].max()
+    return (up_to - np.minimum.accumulate(before, axis=0))[margin:].max(axis=0) >= -_ROUNDING
+
+
 class SpanTagger(NamedTuple):
     """A trained network, and the kinds of span that its tags stand for."""
 
@@ -185,29 +205,29 @@ class SpanTagger(NamedTuple):
                     found[doc[first]].append(Span(kind, max(start + shift, 0), min(end + shift, length)))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
+    def _doubtful_windows(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The number and the emissions of each window whose core might hold a span."""
+        for at in range(0, len(windows), _WINDOWS_AT_ONCE):
+            emissions = _emissions(self.weights, np.ascontiguousarray(windows[at : at + _WINDOWS_AT_ONCE].T))
+            for window in np.flatnonzero(may_hold_span(emissions, self.weights.transitions, MARGIN_CHARS)).tolist():
+                yield at + window, emissions[:, :, window].copy()
+
     def _windows_with_spans(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The number and the emissions of each window whose own best path has a span in its core."""
-        transitions, core = self.weights.transitions, slice(MARGIN_CHARS, -MARGIN_CHARS)
-        emissions = _emissions(self.weights, np.ascontiguousarray(windows.T, np.intp))
-        # A tag touches two transitions. Where tag 0 leads by more than they can gain, there is nothing to decode.
-        lead = (emissions[core, 0] - emissions[core, 1:].max(axis=1)).min(axis=0)
-        doubtful = np.flatnonzero(lead <= 2 * (transitions.max() - transitions[0, 0]))
-        if len(doubtful):
-            for window in doubtful[best_paths(emissions[:, :, doubtful], transitions)[core].any(axis=0)].tolist():
-                yield window, emissions[:, :, window].copy()
+        """Those of the doubtful windows whose own best path has a span in its core."""
+        for some in batched(self._doubtful_windows(windows), _WINDOWS_AT_ONCE):
+            tags = best_paths(np.stack([emissions for _, emissions in some], axis=2), self.weights.transitions)
+            yield from compress(some, tags[MARGIN_CHARS:-MARGIN_CHARS].any(axis=0))
 
     def _decode_chains(self, windows: np.ndarray, core_no: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each run of neighbouring windows with spans, its first window and the best path through all of it."""
         chains: dict[int, list[np.ndarray]] = {}
         first = following = None
-        for at in range(0, len(windows), _WINDOWS_AT_ONCE):
-            for window, emissions in self._windows_with_spans(windows[at : at + _WINDOWS_AT_ONCE]):
-                if at + window == following and core_no[following] > 0:
-                    chains[first][-1:] = chains[first][-1][:-MARGIN_CHARS], emissions[MARGIN_CHARS:]
-                else:
-                    first = at + window
-                    chains[first] = [emissions]
-                following = at + window + 1
+        for window, emissions in self._windows_with_spans(windows):
+            if window == following and core_no[window] > 0:
+                chains[first][-1:] = chains[first][-1][:-MARGIN_CHARS], emissions[MARGIN_CHARS:]
+            else:
+                first, chains[window] = window, [emissions]
+            following = window + 1
         for n_windows in set(map(len, chains.values())):
             firsts = [first for first, chain in chains.items() if len(chain) == n_windows]
             for at in range(0, len(firsts), _WINDOWS_AT_ONCE):

@@ -19,7 +19,7 @@ from tallyhouse.llm.personal_data import (
 )
 from tallyhouse.llm.personal_patterns import pattern_spans
 from tallyhouse.llm.queries import personal_data_report
-from tallyhouse.llm.span_tagger import CORE_CHARS, Weights, best_paths
+from tallyhouse.llm.span_tagger import CORE_CHARS, Weights, best_paths, may_hold_span
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, sample_documents, table
 
 PLAIN_PATTERNS = {
@@ -77,6 +77,15 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert tuple(path) == max(scores, key=scores.get)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_bound_spares_decoding_only_where_the_best_path_has_no_span(seed):
+    random = np.random.default_rng(seed)
+    emissions, transitions = random.normal(size=(12, 5, 5000)), random.normal(size=(5, 5))
+    emissions[:, 0] += np.linspace(0, 20, 5000)
+    has_span, may = best_paths(emissions, transitions)[3:-3].any(axis=0), may_hold_span(emissions, transitions, 3)
+    assert may[has_span].all() and 0 < has_span.mean() <= may.mean() < 0.9
+
+
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(2)
     weights = Weights(*(random.normal(0, 0.4, array.shape) for array in span_tagger._initial_weights(3, random)))
