@@ -7,14 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import broadcast_if_small, hot_group_rows
+from tallyhouse.llm.joins import join_lookup
+from tallyhouse.operators.skew import hot_group_rows
 from tallyhouse.session import stored
 
 
 def with_label(df: DataFrame, labels: DataFrame, node: str, into: str) -> DataFrame:
-    """Add the label of the node in column `node`. A node that `labels` does not list is its own label."""
+    """Add the label of the node in column `node`. A node that the stored `labels` do not list is its own label."""
     lookup = labels.select(F.col("node").alias(node), F.col("label").alias(into))
-    return df.join(lookup, node, "left").withColumn(into, F.coalesce(into, node))
+    return join_lookup(df, lookup, [node], "left").withColumn(into, F.coalesce(into, node))
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,9 +47,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     nearby = ends.select("node", F.explode(F.array(a, b)).alias("near"))
     hooks = nearby.groupBy("node").agg(F.min_by("near", F.xxhash64("near", F.lit(depth))).alias("label"))
     hooks = stored(hooks, "hooks")
-    lookup = broadcast_if_small(hooks)
-    merged = with_label(with_label(edges, lookup, "a", "x"), lookup, "b", "y").where(F.col("x") != F.col("y"))
+    merged = with_label(with_label(edges, hooks, "a", "x"), hooks, "b", "y").where(F.col("x") != F.col("y"))
     contracted = merged.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    rest = broadcast_if_small(connected_components(stored(contracted, "contracted"), depth + 1))
+    rest = connected_components(stored(contracted, "contracted"), depth + 1)
     labelled = with_label(hooks.withColumnRenamed("label", "hook"), rest, "hook", "label")
     return stored(labelled.drop("hook"), "components")

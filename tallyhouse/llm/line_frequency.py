@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import let
 from tallyhouse.functions.text import lower_case
+from tallyhouse.llm.joins import join_lookup
 from tallyhouse.llm.rows import document_key, spare_names, whole_text
 from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.session import stored
@@ -50,7 +51,7 @@ def _sum_of(sizes: Column) -> Column:
 def _removals(lines: DataFrame, frequent: DataFrame, limits: LineLimits) -> DataFrame:
     """For each document with frequent lines: their `places`, the characters `lost`, and whether it is `depleted`."""
     removed = F.collect_set(F.struct("place", "size"))
-    doomed = lines.join(broadcast_if_small(frequent), ["host", "line"], "left_semi").groupBy("key", "host", "total")
+    doomed = join_lookup(lines, frequent, ["host", "line"], "left_semi").groupBy("key", "host", "total")
     losses = doomed.agg(removed["place"].alias("places"), _sum_of(removed["size"]).alias("lost"))
     needed = F.greatest(F.col("total") * limits.kept_share, F.lit(limits.kept_chars))
     return losses.withColumn("depleted", F.col("total") - F.col("lost") < needed).drop("total")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_batches
 from tallyhouse.llm.components import connected_components, with_label
+from tallyhouse.llm.joins import join_lookup, join_salted
 from tallyhouse.llm.order_sketch import (
     ROUNDING,
     are_near_duplicates,
@@ -30,7 +31,7 @@ from tallyhouse.llm.order_sketch import (
     word_hashes,
 )
 from tallyhouse.llm.rows import document_key, elect, kept_rows, whole_text
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.operators.skew import broadcast_if_small, find_hot_groups
 from tallyhouse.session import stored
 
 _PARITY_WORDS = 8
@@ -73,7 +74,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.xxhash64("digest").alias("draw"), F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_members"), F.min_by("node", "draw").alias("leader"))
     shared = stored(buckets.where(F.col("n_members") > 1), "buckets")
-    return entries.drop("draw").join(broadcast_if_small(shared), "bucket")
+    return join_lookup(entries.drop("draw"), shared, ["bucket"])
 
 
 def _word_sequences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -87,25 +88,24 @@ def _word_sequences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The stored pairs (`a`, `b`) that are links. `a` may have many partners, so it is joined last and moves once."""
+    """The stored pairs (`a`, `b`) that are links. `a` may have many partners, so it is joined last and salted."""
 
     def verify(batch: pa.StructArray) -> list[bool]:
         sides = ((kmers(words, method.k) for words in side.to_pylist()) for side in batch.flatten())
         return [are_near_duplicates(a, b, method.threshold) for a, b in zip(*sides)]
 
-    joined = pairs.distinct()
-    for end in ("b", "a"):
-        joined = joined.join(sequences.select(F.col("node").alias(end), F.col("words").alias(f"{end}_words")), end)
+    a_words, b_words = (sequences.withColumnsRenamed({"node": end, "words": f"{end}_words"}) for end in "ab")
+    joined = join_salted(pairs.distinct().join(b_words, "b"), a_words, ["a"], find_hot_groups(pairs, ["a"]))
     is_link = map_batches(pairs.sparkSession, F.struct("a_words", "b_words"), "boolean", lambda: verify)
     return stored(joined.select("a", "b", is_link.alias("is_link")).where("is_link").drop("is_link"), "links")
 
 
 def _unsettled_nodes(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets in which two nodes of different classes have not met."""
-    crowded = members.where(F.col("n_members") > 2)
-    labelled = with_label(with_label(crowded, classes, "node", "label"), classes, "leader", "leader_label")
-    split = labelled.where(F.col("label") != F.col("leader_label")).select("bucket").distinct()
-    return crowded.join(broadcast_if_small(stored(split, "split-buckets")), "bucket").select("node").distinct()
+    crowded = members.where(F.col("n_members") > 2).select("bucket", "node")
+    buckets = with_label(crowded, classes, "node", "label").groupBy("bucket")
+    split = buckets.agg((F.min("label") < F.max("label")).alias("is_split")).where("is_split").select("bucket")
+    return join_lookup(crowded, stored(split, "split-buckets"), ["bucket"]).select("node").distinct()
 
 
 def _rare_kmer_profiles(sequences: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -130,7 +130,7 @@ def _rare_kmer_profiles(sequences: DataFrame, method: OrderMinHash) -> DataFrame
     parity = F.array(*(F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS)))
     n_rarest = F.count("*") - F.ceil(method.threshold * F.col("size") - ROUNDING) + 1
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "kmer")))["kmer"], 1, F.greatest(n_rarest, F.lit(0)))
-    by_node = held.join(broadcast_if_small(shared), "kmer").groupBy("node", "length", "size")
+    by_node = join_lookup(held, shared, ["kmer"]).groupBy("node", "length", "size")
     return by_node.agg(F.count("*").alias("n_shared"), parity.alias("parity"), rarest.alias("rarest"))
 
 
@@ -146,7 +146,7 @@ def _rare_kmer_members(profiles: DataFrame, method: OrderMinHash) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max_by("node", F.col("reach") / F.col("size")).alias("leader"),
     )
-    members = entries.join(broadcast_if_small(stored(buckets.where(F.col("n_members") > 1), "buckets")), "bucket")
+    members = join_lookup(entries, stored(buckets.where(F.col("n_members") > 1), "buckets"), ["bucket"])
     seat = F.pmod(F.xxhash64("node"), F.col("n_members"))
     later_turn = F.floor(F.log(float(_PIVOT_GROWTH), seat + 1)) + 1
     return members.where(F.col("reach") >= method.needed_matches(F.col("size"), F.col("least_size"))).withColumns(
@@ -192,7 +192,7 @@ def _linked_classes(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) ->
     sequences = stored(_word_sequences(docs, wanted), "word-sequences")
     led = members.where(F.col("node") != F.col("leader")).select(F.col("leader").alias("a"), F.col("node").alias("b"))
     links = _verified(led, sequences, method)
-    classes = broadcast_if_small(connected_components(links))
+    classes = connected_components(links)
 
     unsettled = stored(_unsettled_nodes(members, classes), "unsettled")
     if unsettled.isEmpty():
@@ -204,7 +204,7 @@ def _linked_classes(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) ->
         pairs = stored(_pivot_pairs(members, classes, turn, method), "pairs")
         if not pairs.isEmpty():
             links = links.unionByName(_verified(pairs, sequences, method))
-            classes = broadcast_if_small(connected_components(links))
+            classes = connected_components(links)
     return classes
 
 
@@ -222,9 +222,9 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     sketches = stored(_sketched(docs, method), "sketches")
     distinct_texts = sketches.dropDuplicates(["digest"])
     nodes = stored(distinct_texts.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
-    linked = nodes.join(_linked_classes(docs, nodes, method), "node").select("digest", "label")
+    linked = nodes.join(broadcast_if_small(_linked_classes(docs, nodes, method)), "node").select("digest", "label")
     documents = sketches.groupBy("key", "digest").agg(F.count("*").alias("n_rows"))
-    documents = documents.join(broadcast_if_small(stored(linked, "linked-texts")), "digest", "left")
+    documents = join_lookup(documents, stored(linked, "linked-texts"), ["digest"], "left")
     group = F.struct("label", F.when(F.isnull("label"), F.col("digest")).alias("lone_text"))
     return elect(documents.select("key", "n_rows", group.alias("group")), "group", F.col("key")).select(
         "key.doc_id",

@@ -39,6 +39,11 @@ def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
     assert hosts == {"over floor", "over share", "ceiling"}
 
 
+def test_a_line_in_every_document_of_a_large_host_goes_once_from_each(spark, crowded):
+    found = cleaned(spark, [(i, f"menu\n{prose(i, 9)}", "a") for i in range(90)])
+    assert [(row["clean_text"], row["removed_chars"]) for row in found] == [(prose(i, 9), 4) for i in range(90)]
+
+
 def test_documents_are_counted_rather_than_lines_or_rows(spark):
     rows = [*[(1, "menu\n" * 50, "a")] * 5, (2, "menu", "a"), *((i, "banner", None) for i in (None, 3, 4))]
     found = cleaned(spark, rows)
