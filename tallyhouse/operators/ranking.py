@@ -11,7 +11,7 @@ from tallyhouse.operators.skew import Groups, Order, WholeGroups, per_group
 
 def with_position(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Number the rows of each group from 1 as `position`. Without keys, the whole table comes out sorted by it."""
-    return per_group(df, by, lambda rows, groups: groups.with_position(rows, order))
+    return per_group(df, by, lambda rows, groups: groups.with_position(groups.gather(rows), order))
 
 
 def top_k_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -8,8 +8,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.cut_rule import CutRule
 from tallyhouse.operators import skew
-from tallyhouse.operators.ranking import exact_median, exact_percentiles, top_k_per_group, with_position
+from tallyhouse.operators.ranking import (
+    cut_and_merge_keys,
+    exact_median,
+    exact_percentiles,
+    top_k_per_group,
+    with_position,
+)
 from tallyhouse.operators.skew import find_hot_groups, join_summary, per_group
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -121,3 +128,39 @@ def test_a_hot_group_of_tied_values_is_ranked_by_many_tasks(spark):
         ranked = with_position(rows.withColumn("value", F.lit(1)), ["key"], largest_first())
         shares = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
     assert max(share[1] for share in shares) < 80_000 / 4
+
+
+@pytest.fixture
+def small_tasks(spark):
+    with session_settings(spark, {"spark.tallyhouse.taskRows": "2000", skew.HOT_ROWS_SETTING: "100"}):
+        yield
+
+
+def largest_task(df):
+    return max(share["count"] for share in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("n_groups", [1000, 4000])
+def test_more_groups_are_cut_by_more_tasks_rather_than_larger_ones(spark, small_tasks, capsys, n_groups):
+    columns = "id", "id div 10 AS feed", "id % 10 % 8 AS key", "9 - id % 10 AS value"
+    rows = spark.range(10 * n_groups).selectExpr(*columns)
+    keys = cut_and_merge_keys(rows, ["feed"], "key", "value", "id", CutRule(top_rows=9))
+    keys.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert largest_task(keys) < 2000
+    expected = [(feed, key, 9 - key if key else 1, key + 1) for feed in range(n_groups) for key in range(8)]
+    assert_same_rows(rows_of(keys.select("feed", "key", "value", "position")), expected)
+
+
+@pytest.mark.parametrize("group_rows", [10, 101], ids=["ordinary", "hot but untracked"])
+def test_groups_beside_a_hot_one_are_gathered_in_small_tasks(spark, small_tasks, monkeypatch, group_rows):
+    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 1)
+    rows = spark.range(40_000).selectExpr("id", f"if(id < 5000, -1, id div {group_rows}) AS key")
+    gathered = per_group(rows, ["key"], lambda some, groups: groups.gather(some))
+    assert largest_task(gathered.where("key >= 0")) < 2000
+    assert gathered.count() == 40_000
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(300_000, 200), (400_000, 200), (600_000, 300)])
+def test_tasks_are_filled_to_the_limit_before_the_shuffle_has_to_buffer(spark, small_tasks, n_rows, n_tasks):
+    assert skew.WholeGroups(["id"], n_rows).gather(spark.range(10)).rdd.getNumPartitions() == n_tasks
