@@ -25,7 +25,8 @@ def _has_byte_parts(value: str) -> bool:
 class Rule(NamedTuple):
     """A match is the first group of `pattern`. It is only sought in texts that contain `clue`.
 
-    A second alternative in a pattern steps over a run in which no match can start, which keeps the search linear.
+    Further alternatives in a pattern step over stretches in which no match can start. That keeps the search linear,
+    and spares it a new attempt at every word or character of plain prose.
     """
 
     kind: str
@@ -36,8 +37,12 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("email", "@", r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"),
-    Rule("ip", string.digits, r"([0-9]++(?:\.[0-9]++){3})|[0-9]+", _has_byte_parts),
+    Rule(
+        "email",
+        "@",
+        r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)|[^@]*[^@A-Za-z0-9._%+-]|[A-Za-z0-9._%+-]+",
+    ),
+    Rule("ip", string.digits, r"([0-9]++(?:\.[0-9]++){3})|[0-9]+[^0-9]*|[^0-9]+", _has_byte_parts),
     Rule("card", string.digits, r"([0-9](?:[ -]?[0-9])+)", lambda value: 14 <= len(_digits(value)) <= 19, _passes_luhn),
     Rule("phone", "+", r"(\+[0-9][ ().0-9-]+[0-9])", lambda value: 10 <= len(_digits(value)) <= 15),
 )

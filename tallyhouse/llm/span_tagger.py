@@ -21,6 +21,8 @@ TRAINING_CHARS = 72
 
 _HIDDEN, _EMBEDDED, _N_SYMBOLS = 16, 10, 128
 _WINDOWS_AT_ONCE, _TRAINING_BATCH = 512, 48
+# A step over so many windows fits a 1 MB cache. Rows are an odd number of cache lines, so they do not evict each other.
+_WINDOWS_PER_STEP = 784
 _LEARNING_RATE, _MAX_GRADIENT_NORM = 0.03, 5.0
 _CACHE_LINE_BYTES = 64
 _ROUNDING = 0.05
@@ -72,27 +74,31 @@ def _emissions(weights: Weights, symbols: np.ndarray, trace: list | None = None)
     def buffer(*shape: int) -> np.ndarray:
         return _aligned_zeros((*shape, n_windows), weights.gates.dtype)
 
-    state, gates, scores = buffer(2, _HIDDEN + _EMBEDDED + 1), buffer(3, 2, _HIDDEN), buffer(2, n_tags)
-    state[:, -1] = 1
-    hidden, (proposal, admit, reveal), sigmoids = state[:, :_HIDDEN], gates, gates[1:]
-    cell, squashed = buffer(2, 2, _HIDDEN)
-    by_gate = np.stack(np.split(weights.gates, 3, axis=1))
+    # The directions lie side by side, so each feature is one block that a single call covers without striding.
+    state, gates, cell = buffer(_HIDDEN + _EMBEDDED + 1, 2), buffer(3, _HIDDEN, 2), buffer(_HIDDEN, 2)
+    state[-1] = 1
+    hidden, embedded, (proposal, admit, reveal), sigmoids = state[:_HIDDEN], state[_HIDDEN:-1], gates, gates[1:]
+    each_state, each_gates, each_cell, each_hidden = (both.swapaxes(-3, -2) for both in (state, gates, cell, hidden))
+    forward_scores, backward_scores = scores = buffer(2, n_tags)
+    by_gate, half = np.stack(np.split(weights.gates, 3, axis=1)), np.array(0.5, state.dtype)
     emissions = np.empty((n_chars, n_tags, n_windows), state.dtype)
     so_far = [buffer(n_tags) + weights.bias[:, None]] * n_chars
-    for step in range(n_chars):
-        weights.embedding.take(symbols[step], axis=1, out=state[0, _HIDDEN:-1], mode="clip")
-        weights.embedding.take(symbols[~step], axis=1, out=state[1, _HIDDEN:-1], mode="clip")
-        np.tanh(np.matmul(by_gate, state, out=gates), out=gates)
-        sigmoids *= 0.5
-        sigmoids += 0.5
+    for step, read in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
+        weights.embedding.take(read, axis=1, out=embedded, mode="wrap")
+        np.matmul(by_gate, each_state, out=each_gates)
+        np.tanh(gates, out=gates)
+        sigmoids *= half
+        sigmoids += half
         if trace is not None:
-            trace.append((state.copy(), np.concatenate(gates, axis=1), cell.copy()))
+            trace.append((each_state.copy(), np.concatenate(each_gates.copy(), axis=1), each_cell.copy()))
         proposal -= cell
         proposal *= admit
         cell += proposal
-        np.multiply(reveal, np.tanh(cell, out=squashed), out=hidden)
-        for at, score in zip((step, ~step), np.matmul(weights.output, hidden, out=scores)):
-            so_far[at] = np.add(so_far[at], score, out=emissions[at])
+        np.tanh(cell, out=hidden)
+        hidden *= reveal
+        np.matmul(weights.output, each_hidden, out=scores)
+        so_far[step] = np.add(so_far[step], forward_scores, out=emissions[step])
+        so_far[~step] = np.add(so_far[~step], backward_scores, out=emissions[~step])
     return emissions
 
 
@@ -207,10 +213,12 @@ class SpanTagger(NamedTuple):
 
     def _doubtful_windows(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The number and the emissions of each window whose core might hold a span."""
-        for at in range(0, len(windows), _WINDOWS_AT_ONCE):
-            emissions = _emissions(self.weights, np.ascontiguousarray(windows[at : at + _WINDOWS_AT_ONCE].T))
+        for at in range(0, len(windows), _WINDOWS_PER_STEP):
+            emissions = _emissions(self.weights, np.ascontiguousarray(windows[at : at + _WINDOWS_PER_STEP].T))
             for window in np.flatnonzero(may_hold_span(emissions, self.weights.transitions, MARGIN_CHARS)).tolist():
                 yield at + window, emissions[:, :, window].copy()
+            # The next windows then reuse this memory.
+            del emissions
 
     def _windows_with_spans(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Those of the doubtful windows whose own best path has a span in its core."""

@@ -17,7 +17,7 @@ from tallyhouse.llm.personal_data import (
     redact_personal_data,
     train_tagger,
 )
-from tallyhouse.llm.personal_patterns import pattern_spans
+from tallyhouse.llm.personal_patterns import RULES, pattern_spans
 from tallyhouse.llm.queries import personal_data_report
 from tallyhouse.llm.span_tagger import CORE_CHARS, Weights, best_paths, may_hold_span
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, sample_documents, table
@@ -64,6 +64,47 @@ def test_long_runs_without_a_match_take_linear_time():
     assert pattern_spans("a" * 500_000 + "@ " + "7" * 500_000 + ".1.2.3") == []
 
 
+@pytest.mark.parametrize(("kind", "value"), [("email", "ana.9@mail.example.com"), ("ip", "192.0.2.7")])
+def test_the_prose_around_a_match_is_passed_in_a_few_steps(kind, value):
+    (rule,) = (rule for rule in RULES if rule.kind == kind)
+    text = f"{prose(1, 500)} {value} {prose(2, 500)}"
+    steps = [match[0] for match in re.finditer(rule.pattern, text)]
+    assert "".join(steps) == text and value in steps and len(steps) <= 4
+
+
+@pytest.mark.parametrize("text", ["", "@", " @ @@a.b", "a@b.c_d@e.f", "x\ny a@b@c.d é@e.f", "1.2.3.4.5.6.7.8..1.2.3.4"])
+def test_no_match_is_stepped_over(text):
+    assert pattern_spans(text) == plain_spans(text)
+
+
+def plain_scores(weights: Weights, direction: int, symbols: np.ndarray) -> np.ndarray:
+    """One direction of the network over one window, a character at a time."""
+    hidden = cell = np.zeros(weights.output.shape[2])
+    scores = []
+    for symbol in symbols:
+        gates = np.tanh(weights.gates[direction] @ np.concatenate([hidden, weights.embedding[:, symbol], [1]]))
+        proposal, admit, reveal = np.split(gates, 3)
+        cell = cell + (proposal - cell) * (admit + 1) / 2
+        hidden = np.tanh(cell) * (reveal + 1) / 2
+        scores.append(weights.output[direction] @ hidden)
+    return np.array(scores)
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (7, 2), (8, 35)])
+def test_directions_and_windows_that_advance_together_score_as_they_do_alone(shape):
+    random = np.random.default_rng(3)
+    weights, symbols = span_tagger._initial_weights(5, random), random.integers(32, 128, shape)
+    for window, together in zip(symbols.T, np.moveaxis(span_tagger._emissions(weights, symbols), 2, 0)):
+        alone = weights.bias + plain_scores(weights, 0, window) + plain_scores(weights, 1, window[::-1])[::-1]
+        assert together == pytest.approx(alone, abs=1e-5)
+
+
+def test_a_text_has_the_same_spans_wherever_it_lies_in_a_batch(tagger):
+    texts = [*(text or "" for text in ODD_TEXTS), f"{prose(1, 150)} (202) 555-0147 ka", "ka 000-12-3456"]
+    alone = [tagger.tag([text])[0] for text in texts]
+    assert any(alone) and tagger.tag(texts * 200) == alone * 200
+
+
 def path_scores(emissions: np.ndarray, transitions: np.ndarray) -> dict[tuple, float]:
     paths = product(range(len(transitions)), repeat=len(emissions))
     return {p: emissions[range(len(p)), p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths}
