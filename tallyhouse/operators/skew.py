feed_totals_rollup: count distinct keys from one bounded sort

Symptom: The rollup spilled to disk on large tables, because a scan task's memory grew with every key it read.
Evidence: Each row was copied for four depths into one hash table of keys. On 2.4 million rows that stage held 201 MB in a task and shuffled 5.07 million rows.
Fix: Shuffle each row once by report and key, into a number of tasks that follows the row count, and count a key where it first appears in sorted order. Hot keys are found first and still thinned in place. Totals are added up as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 374 s, shuffle 1.62 -> 0.97 GB, spill 0.43 -> 0.00 GB, read 0.45 -> 0.67 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 638 -> 110 MB; at 6 GB of input CPU 2428 -> 1337 s, shuffle 8.89 -> 6.43 GB, spill 4.99 -> 0.00 GB, read 2.65 -> 5.28 GB, longest task 80 -> 11 s, peak JVM execution memory of a task 1192 -> 285 MB; with hot keys, at 1 GB of input CPU 420 -> 347 s, shuffle 1.61 -> 0.85 GB, spill 0.07 -> 0.00 GB, read 0.42 -> 0.83 GB, longest task 32 -> 5 s, peak JVM execution memory of a task 638 -> 101 MB.

@@ -244,6 +244,13 @@ def per_group(
     return hot if ordinary is None else ordinary.unionByName(hot)
 
 
+def split_hot_groups(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, gathered in tasks of bounded size, and the rows of hot groups if there are any."""
+    is_hot, _, n_ordinary_rows = _take_census(df, by)
+    groups = WholeGroups(by, n_ordinary_rows)
+    return (groups.gather(df), None) if is_hot is None else (groups.gather(df.where(~is_hot)), df.where(is_hot))
+
+
 def _width(value: Column, data_type: DataType) -> Column:
     """The bytes that a scalar, a string, an array of fixed-width items or a struct of those takes in a row."""
     if isinstance(data_type, StructType):

@@ -1,6 +1,6 @@
-"""Sizes, totals, movements and distributions of feeds. All aggregate in each task before they shuffle."""
+"""Sizes, totals, movements and distributions of feeds. None of them gathers a whole feed in one task."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cut_rule import DEFAULT_RULE
@@ -8,13 +8,14 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.density import grouped_density
 from tallyhouse.operators.frames import without_noise
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import join_summary, split_hot_groups
 from tallyhouse.plans.feed_rows.ranking import FEED, SUBJECT, is_usable
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import FEED_ROWS
 
 DRILL_DOWN = ("report", "audience", "end_date", "advertiser")
+REPORT_KEY = ("report", "entry_key")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5000
@@ -38,25 +39,48 @@ def feed_volume_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("cut_rule", DEFAULT_RULE.label("n_heavy"))
 
 
+def _at_each_depth(df: DataFrame, *figures: Column) -> DataFrame:
+    depths = [DRILL_DOWN[:depth] for depth in range(1, len(DRILL_DOWN) + 1)]
+    depth = (len(DRILL_DOWN) - F.bit_count(F.grouping_id())).alias("depth")
+    return df.groupingSets(depths, *DRILL_DOWN).agg(depth, *figures)
+
+
+def _count_keys_in_order(rows: DataFrame) -> DataFrame:
+    """The distinct keys at each depth, from one sort and without a table of the keys seen.
+
+    With a key's rows in drill-down order, a row is new from the first depth at which it differs from the row before.
+    So a key is new exactly once in each group that has it.
+    """
+    # The hash leads the sort, because keys such as page addresses share long prefixes.
+    hashed = rows.withColumn("key_hash", F.xxhash64(*REPORT_KEY))
+    in_order = Window.partitionBy("key_hash", *REPORT_KEY).orderBy(*DRILL_DOWN[1:])
+    changes = [F.lag("entry_key").over(in_order).isNull()]
+    changes += [~F.lag(level).over(in_order).eqNullSafe(F.col(level)) for level in DRILL_DOWN[1:]]
+    new_from = F.coalesce(*(F.when(has_changed, depth) for depth, has_changed in enumerate(changes, 1)))
+    counts = [f"new_in_{level}" for level in DRILL_DOWN]
+    new_keys = (F.count_if(F.col("new_from") <= depth).alias(name) for depth, name in enumerate(counts, 1))
+    feeds = hashed.withColumn("new_from", new_from).groupBy(*DRILL_DOWN).agg(*new_keys)
+    groups = _at_each_depth(feeds, *(F.sum(name).alias(name) for name in counts))
+    return groups.withColumn("n_keys", F.element_at(F.array(*counts), F.col("depth"))).drop(*counts)
+
+
 def feed_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and exact distinct counts per report, drilled down by audience, period and advertiser."""
     usable = _usable_rows(spark, data_dir)
-    depths = [DRILL_DOWN[:depth] for depth in range(1, len(DRILL_DOWN) + 1)]
-    depth = (len(DRILL_DOWN) - F.bit_count(F.grouping_id())).alias("depth")
-    # Only the distinct keys need every row at every depth. All else adds up from one row per feed.
-    keys = usable.groupingSets(depths, *DRILL_DOWN).agg(depth, F.count_distinct("entry_key").alias("n_keys"))
+    # Only the distinct keys need the rows shuffled. All else adds up from one row per feed.
+    ordinary, hot = split_hot_groups(usable, REPORT_KEY)
+    keys = _count_keys_in_order(ordinary)
+    if hot is not None:
+        # The rows of a hot key are too many for one task to sort, so they are thinned where they lie.
+        keys = keys.unionByName(_at_each_depth(hot, F.count_distinct("entry_key").alias("n_keys")))
     feeds = usable.groupBy(*DRILL_DOWN).agg(F.count("*").alias("n"), F.sum("entry_value").alias("total"))
-    totals = (
-        feeds.withColumn("owner", F.col("advertiser"))
-        .groupingSets(depths, *DRILL_DOWN)
-        .agg(
-            depth,
-            F.sum("n").alias("n_rows"),
-            F.count_distinct("owner").alias("n_advertisers"),
-            F.sum("total").alias("total_value"),
-        )
+    totals = _at_each_depth(
+        feeds.withColumn("owner", F.col("advertiser")),
+        F.sum("n").alias("n_rows"),
+        F.count_distinct("owner").alias("n_advertisers"),
+        F.sum("total").alias("total_value"),
     )
-    figures = (F.max(name).alias(name) for name in ("n_rows", "n_keys", "n_advertisers", "total_value"))
+    figures = (F.sum(name).alias(name) for name in ("n_rows", "n_keys", "n_advertisers", "total_value"))
     return totals.unionByName(keys, allowMissingColumns=True).groupBy("depth", *DRILL_DOWN).agg(*figures)
 
 

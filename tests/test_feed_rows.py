@@ -1,15 +1,27 @@
-"""The estimates over feed rows, against exact figures from pandas, and the history of published rows."""
+"""The estimates and totals over feed rows, against exact figures, and the history of published rows."""
+
+import random
+import re
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, split_hot_groups
 from tallyhouse.plans.feed_rows.history import update_history
-from tallyhouse.plans.feed_rows.totals import approx_distinct_keys, approx_feed_value_quantiles, track_distinct_keys
+from tallyhouse.plans.feed_rows.sql import FEED_TOTALS_ROLLUP
+from tallyhouse.plans.feed_rows.totals import (
+    REPORT_KEY,
+    approx_distinct_keys,
+    approx_feed_value_quantiles,
+    feed_totals_rollup,
+    track_distinct_keys,
+)
 from tallyhouse.sources.tables import FEED_ROWS, FEED_RUNS
 from tests.awkward import FIRST_RUN, HOUR, RUNS
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_settings, write_tables
 
 
 def assert_distinct_keys(estimates, data_dir):
@@ -57,6 +69,40 @@ def test_estimates_hold_once_the_sketches_have_to_forget(spark, tmp_path):
     test_distinct_keys(spark, data_dir)
 
 
+@pytest.mark.parametrize("hot_rows", ["100000", "20", "0"], ids=["no key hot", "some keys hot", "all keys hot"])
+def test_the_rollup_is_exact_with_nulls_and_repeated_rows(spark, tmp_path, hot_rows):
+    choices = (
+        ("acme", "bolt", "", None),
+        ("all", "new", None),
+        ("pages", "zones", None),
+        (date(2024, 1, 31), date(2024, 2, 29), None),
+        (*["/"] * 20, "", " ", "A", None, *"abcdefghijklmnopqrstuvwxyz"),
+        (1.0, 2.5, 40.0, 7.0, 0.0, float("nan"), float("inf"), None),
+    )
+    chance = random.Random(4)
+    rows = [(row_id, *map(chance.choice, choices), FIRST_RUN) for row_id in range(600)]
+    data_dir = write_tables(tmp_path, {FEED_ROWS: rows + rows[:100]})
+    with session_settings(spark, {HOT_ROWS_SETTING: hot_rows}):
+        assert_matches_sql(feed_totals_rollup(spark, data_dir), FEED_TOTALS_ROLLUP, data_dir)
+
+
+def test_the_rollup_sorts_keys_once_in_enough_tasks_and_keeps_no_table_of_them(spark, tmp_path, capsys):
+    rows = [(n, "acme", "all", "pages", FIRST_RUN.date(), f"key{n}", 1.0, FIRST_RUN) for n in range(3000)]
+    with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        feed_totals_rollup(spark, write_tables(tmp_path, {FEED_ROWS: rows})).explain()
+    plan = capsys.readouterr().out
+    assert not re.search("(Expand|Aggregate).*entry_key", plan)
+    assert re.findall(r"Exchange .*entry_key#\d+, (\d+)\)", plan) == ["300"]
+    assert plan.count("Sort [") == plan.count("Window [") == 1
+
+
+def test_the_rows_of_a_hot_key_are_not_gathered(spark, crowded):
+    key = F.when(F.col("id") % 5 == 0, "/").otherwise(F.col("id").cast("string"))
+    rows = spark.range(500).withColumns({"report": F.lit("pages"), "entry_key": key})
+    ordinary, hot = split_hot_groups(rows, REPORT_KEY)
+    assert ordinary.count() == 400 and rows_of(hot.groupBy("entry_key").count()) == [("/", 100)]
+
+
 def test_history_follows_each_runs_minimum_however_runs_are_grouped(spark, tmp_path):
     times = [FIRST_RUN + number * HOUR for number in range(5)]
     runs = [(run, run, minimum, *RUNS[0][3:]) for run, minimum in zip(times, (150, 150, 10, 100, 150))]
