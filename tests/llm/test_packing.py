@@ -1,9 +1,11 @@
+import re
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.inputs import BYTE_BPE_FILE, tokenizer_file
@@ -113,6 +115,34 @@ def test_sequences_are_padded_and_do_not_depend_on_partitioning(spark, encode):
     assert Counter(stored.tolist()) == Counter(tokens + [7] * (-len(tokens) % 128))
 
 
+def test_token_ids_are_neither_shuffled_nor_sorted(spark, capsys):
+    docs = documents(spark, [(i, prose(i, 30), "en", f"source {i % 3}") for i in range(20)])
+    pack_documents(docs, tokenizer_file(BYTE_BPE_FILE)).explain("formatted")
+    plan = capsys.readouterr().out
+    moved = re.findall(r"\(\d+\) (?:Exchange|Sort)\nInput (.*)", plan)
+    assert moved and not any("ids#" in columns for columns in moved) and "Broadcast" not in plan
+
+
+def test_rows_with_one_id_and_source_are_queued_in_the_order_of_their_tokens(spark, encode):
+    rows = [((None, 7, 8, 100 + i)[i % 4], prose(i, 1 + i), "en", ("a", "b", None)[i % 3]) for i in range(40)]
+    rows += [*rows[:6], (7, None, "en", "a"), (7, "", "en", "a")]
+    docs = documents(spark, rows)
+    draws = dict(docs.select("doc_id", F.xxhash64("doc_id", F.lit(0))).collect())
+
+    def place(row: tuple) -> tuple:
+        doc_id, text, _, source = row
+        return draws[doc_id], source or "", np.array(encode(text), "<u2").tobytes()
+
+    pieces = pack(docs, weights={None: 1}, sequence_tokens=64)
+    packed = [
+        (piece["doc_id"], piece["source"], token)
+        for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"]))
+        for token in np.frombuffer(piece["ids"], "<u4").tolist()
+    ]
+    assert_gapless(pieces, 64)
+    assert packed == [(row[0], row[3], token) for row in sorted(rows, key=place) for token in encode(row[1])]
+
+
 def test_an_empty_table_and_bad_settings(spark):
     assert pack(documents(spark, [])) == []
     with pytest.raises(ValueError, match="positive"):
